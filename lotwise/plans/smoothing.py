@@ -1,0 +1,73 @@
+"""Exponential smoothing of series too long for one task.
+
+The recurrence is linear. Each slice is smoothed as if it started from zero, and the true starting
+level, found from the slices' end points, is added afterwards with the weight it has left.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lotwise.plans.ordering import SLICE
+
+
+def _linear_scan(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Compose the steps ``x -> weight * x + level`` along each group, in ``order``.
+
+    On the way in, ``weight`` and ``level`` describe a row's own step; on the way out, all steps up to
+    and including it. ``is_edge`` is true for the last row of every group and of every Arrow batch.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, open_weight, open_level = None, 1.0, 0.0
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy() for name in group])
+            weight, level = batch["weight"].to_numpy().copy(), batch["level"].to_numpy().copy()
+            if tuple(keys[0]) == open_key:
+                level[0] += weight[0] * open_level
+                weight[0] *= open_weight
+
+            is_edge = np.append((keys[1:] != keys[:-1]).any(axis=1), True)
+            run = np.cumsum(is_edge) - is_edge
+            # Doubling the reach of every row takes log2(rows) vectorised steps (Hillis and Steele, 1986).
+            reach = 1
+            while (later := np.flatnonzero(run[reach:] == run[:-reach]) + reach).size:
+                level[later] += weight[later] * level[later - reach]
+                weight[later] *= weight[later - reach]
+                reach *= 2
+
+            open_key, open_weight, open_level = tuple(keys[-1]), weight[-1], level[-1]
+            columns = dict(zip(batch.schema.names, batch.columns))
+            yield pa.record_batch(columns | {"weight": weight, "level": level, "is_edge": is_edge})
+
+    in_order = rows.repartition(*group).sortWithinPartitions(*group, *order)
+    return in_order.mapInArrow(scan, rows.withColumn("is_edge", F.lit(True)).schema.toNullable())
+
+
+def smooth_slices(
+    sliced: DataFrame, series: str, order: Sequence[str], value: str, alpha: float
+) -> DataFrame:
+    """Smooth ``value`` within each slice of each series, starting from zero.
+
+    A row's true level is ``level + weight * start``, with ``start`` from ``starting_levels``. Rows
+    whose ``is_edge`` is false may be filtered out before that call.
+    """
+    steps = sliced.withColumns({"weight": F.lit(1.0 - alpha), "level": alpha * F.col(value)})
+    return _linear_scan(steps.drop(value), [series, SLICE], order)
+
+
+def starting_levels(smoothed: DataFrame, series: str, order: Sequence[str]) -> DataFrame:
+    """The level ``start`` at which each series enters each of its slices."""
+    ends = (
+        smoothed.where("is_edge")
+        .groupBy(series, SLICE)
+        .agg(F.max(F.struct(*order, "weight", "level")).alias("end"))
+        .select(series, SLICE, "end.weight", "end.level")
+    )
+    start = F.lag("level", default=0.0).over(Window.partitionBy(series).orderBy(SLICE))
+    return _linear_scan(ends, [series], [SLICE]).select(series, SLICE, start.alias("start"))
