@@ -19,6 +19,11 @@ def is_finite(value: Column | str = "value") -> Column:
     return (as_column(value) > -math.inf) & (as_column(value) < math.inf)
 
 
+def finite_value() -> Column:
+    """The reading if it is an ordinary number, else null."""
+    return F.when(is_finite(), F.col("value"))
+
+
 def nan_to_null(value: Column | str = "value") -> Column:
     """A missing reading is stored as null, since NaN would poison every mean. Infinity stays."""
     return F.nanvl(as_column(value), F.lit(None).cast("double"))

@@ -75,7 +75,7 @@ class Load:
             loaded = draft.read(FILE_LOG).where("accepted").select("file_name")
             lines = lookup(lines, loaded, "file_name", "left_anti")
         self._draft, self._lines, self._workspace = draft, lines, workspace
-        self._judged = wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines)))
+        self._judged = workspace.keep(wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines))))
         self.files = draft.merge(FILE_LOG, wide_csv.judge_files(self._judged))
         self.kept_out = self.files.where(~F.col("accepted")).drop("accepted", "n_sensors")
 
@@ -110,7 +110,7 @@ class Load:
         return self._draft.append(LOTS, self._lots.withColumn("created_at", F.localtimestamp()))
 
     def write_readings(self) -> DataFrame:
-        """Follows ``write_sensors`` and ``write_lots``."""
+        """Follows ``write_sensors``."""
         n_cells, cores = self.expected[READINGS.name], self._draft.spark.sparkContext.defaultParallelism
         tasks = max(min(cores, n_cells // MIN_CELLS_PER_TASK), 1 + n_cells // MAX_CELLS_PER_TASK)
         place = list(wide_csv.FILE_ORDER)
@@ -122,13 +122,15 @@ class Load:
 
     def run(self) -> dict[str, int]:
         """Write everything, check it as written, and return the number of rows added to each table."""
-        sensors, lots, _ = side_by_side(
-            self._draft.spark, self.write_sensors, self.write_lots, self.write_quarantine
+        spark = self._draft.spark
+        sensors, *_ = side_by_side(spark, self.write_sensors, lambda: self._lots, lambda: self.expected)
+        lots, readings, n_sensors, _ = side_by_side(
+            spark, self.write_lots, self.write_readings, sensors.count, self.write_quarantine
         )
-        counts = require_sound(Model(self._draft.read(SENSORS), lots, self.write_readings()))
+        counts = require_sound(Model(self._draft.read(SENSORS), lots, readings))
         if any(counts[table.name] != self.expected[table.name] for table in (LOTS, READINGS)):
             raise IntegrityError(f"wrote {counts}, but the files hold {self.expected}")
-        return counts | {SENSORS.name: sensors.count()}
+        return counts | {SENSORS.name: n_sensors}
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, append: bool = False) -> LoadReport:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.rates import percent
 from lotwise.functions.values import passed
 from lotwise.learning.features import FeatureSpace, squared_length
-from lotwise.plans.concurrency import side_by_side
+from lotwise.plans.joins import lookup
 from lotwise.plans.scratch import checkpoint
 
+# A cluster with less than this share of the lots is a few spikes rather than an operating mode.
+MIN_MODE_SHARE = 0.02
+
 # A component with less variance than this is rounding noise.
 MIN_VARIANCE = 1e-9
 
@@ -25,51 +26,52 @@ def _with_vector(lots: DataFrame) -> DataFrame:
     return lots.withColumn("vector", array_to_vector(F.col("features")))
 
 
-def _best_centres(lots: DataFrame, k: int, starts: int) -> list[np.ndarray]:
-    """k-means from several seeds, since a single start can spend its centres on a few spikes."""
-
-    def fit(seed: int):
-        return KMeans(featuresCol="vector", k=k, seed=seed, tol=0.005, maxIter=100).fit(_with_vector(lots))
-
-    fits = side_by_side(lots.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-    return min(fits, key=lambda fitted: fitted.summary.trainingCost).clusterCenters()
+def _fit_modes(vectors: DataFrame, k: int, max_starts: int) -> KMeansModel:
+    """k-means, started anew from another seed for as long as it spends a centre on a few spikes."""
+    fits = []
+    for seed in range(max_starts):
+        learner = KMeans(featuresCol="vector", predictionCol="mode", k=k, seed=seed, tol=0.01, maxIter=100)
+        fits.append(learner.fit(vectors))
+        sizes = fits[-1].summary.clusterSizes
+        if min(sizes) >= MIN_MODE_SHARE * sum(sizes):
+            break
+    return min(fits, key=lambda fitted: fitted.summary.trainingCost)
 
 
-def _nearest(lots: DataFrame, centres: list[np.ndarray]) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest centre, from 1, and the squared ``distance`` to it."""
-    distances = [squared_length(F.zip_with("features", F.lit(centre), lambda x, c: x - c)) for centre in centres]
-    return (
-        lots.withColumn("distances", F.array(*distances))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster_id", F.array_position("distances", F.col("distance")))
-    )
+def _fill_empty_modes(assigned: DataFrame, empty_modes: list[int]) -> DataFrame:
+    """k-means can leave a mode without lots. It then takes the copies of one vector from a mixed mode."""
+    for mode in empty_modes:
+        extremes = assigned.groupBy("mode").agg(F.min("features").alias("low"), F.max("features").alias("high"))
+        mixed = extremes.where(F.col("low") != F.col("high")).orderBy("mode").first()
+        if mixed is None:
+            break
+        is_taken = F.col("features") == F.lit(np.array(mixed.high))
+        assigned = assigned.withColumn("mode", F.when(is_taken, mode).otherwise(F.col("mode")))
+    return assigned
 
 
-def lot_clusters(lots: DataFrame, readings: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
+def lot_clusters(lots: DataFrame, readings: DataFrame, k: int = 4, max_starts: int = 4) -> DataFrame:
     """Each lot's operating mode, ``cluster_id``, and the yield of that mode.
 
-    There are ``k`` modes unless the lots have fewer distinct vectors. k-means can leave a centre
-    without lots; such a centre moves to the lot that is furthest from its own.
+    There are ``k`` modes, numbered from the most common, unless there are fewer distinct vectors.
     """
     space = FeatureSpace.of(lots, readings)
-    vectors = checkpoint(space.vectors(lots, readings).select("lot_code", "pass_fail", "features"))
-    centres = _best_centres(vectors, k, starts) if space.width else [np.zeros(0)]
-    while True:
-        modes = (
-            _nearest(vectors, centres)
-            .groupBy("cluster_id")
-            .agg(F.max("distance").alias("radius"), percent(F.count_if(passed()), F.count("*")).alias("rate"))
-            .collect()
-        )
-        modes.sort(key=lambda mode: mode.cluster_id)
-        centres = [centres[mode.cluster_id - 1] for mode in modes] or centres
-        if len(modes) == k or not any(mode.radius for mode in modes):
-            break
-        centres.append(np.array(_nearest(vectors, centres).orderBy(F.desc("distance")).first().features))
-
-    rates = F.lit(np.array([mode.rate for mode in modes], dtype=float))
-    cluster_yield = F.get(rates, F.col("cluster_id").cast("int") - 1)
-    return _nearest(vectors, centres).select("lot_code", "cluster_id", cluster_yield.alias("cluster_yield_pct"))
+    if space.width:
+        features = space.vectors(lots, readings).select("lot_code", "pass_fail", "features")
+        vectors = _with_vector(checkpoint(features))
+        fitted = _fit_modes(vectors, k, max_starts)
+        empty_modes = [mode for mode, size in enumerate(fitted.summary.clusterSizes) if not size]
+        assigned = _fill_empty_modes(fitted.transform(vectors), empty_modes)
+    else:
+        assigned = lots.withColumn("mode", F.lit(0))
+
+    number = F.row_number().over(Window.orderBy(F.desc("n_lots"), "mode")).cast("bigint")
+    modes = checkpoint(
+        assigned.groupBy("mode")
+        .agg(F.count("*").alias("n_lots"), F.count_if(passed()).alias("n_passed"))
+        .select("mode", number.alias("cluster_id"), percent("n_passed", "n_lots").alias("cluster_yield_pct"))
+    )
+    return lookup(assigned.select("lot_code", "mode"), modes, "mode").drop("mode")
 
 
 def anomaly_scores(lots: DataFrame, readings: DataFrame, n_components: int = 3) -> DataFrame:

@@ -145,22 +145,26 @@ def estimate_missing(sensors: DataFrame, readings: DataFrame, min_abs: float = 0
         .join(means, "sensor_id", "left")
     )
 
-    known = F.when(is_finite(), F.struct("sensor_id", "value"))
-    gaps = (
-        readings.groupBy("lot_id")
+    # Only sensors that have sources are sources themselves, so only their readings are regrouped.
+    values, paired = readings.select("lot_id", "sensor_id", "value"), recipes.dropna(subset=["sources"])
+    lone_gaps = lookup(values.where(F.isnull("value")), paired.select("sensor_id"), "sensor_id", "left_anti")
+    paired_gaps = (
+        lookup(values, paired.select("sensor_id"), "sensor_id", "left_semi")
+        .groupBy("lot_id")
         .agg(
             F.collect_list(F.when(F.isnull("value"), F.col("sensor_id"))).alias("missed"),
-            F.collect_list(known).alias("known"),
+            F.collect_list(F.when(is_finite(), F.struct("sensor_id", "value"))).alias("known"),
         )
-        .where(F.array_size("missed") > 0)
-        .withColumn("known", F.map_from_entries("known"))
         .select("lot_id", F.explode("missed").alias("sensor_id"), "known")
     )
+    gaps = paired_gaps.unionByName(lone_gaps.drop("value"), allowMissingColumns=True)
+
     usable = F.filter("sources", lambda line: F.try_element_at("known", line["source_id"]).isNotNull())
     offset = F.try_element_at("known", F.col("best.source_id")) - F.col("best.source_mean")
     estimate = F.coalesce(F.col("best.target_mean") + F.col("best.slope") * offset, "fallback")
     return (
-        lookup(gaps, recipes, "sensor_id")
+        lookup(gaps, recipes, "sensor_id", like=readings)
+        .withColumn("known", F.map_from_entries("known"))
         .withColumn("best", F.get(usable, 0))
         .select("lot_id", "sensor_code", "best.source_code", estimate.alias("estimate"))
     )

@@ -12,7 +12,7 @@ from lotwise.operators.readings import MIN_BASELINE, baselines, finite, with_nam
 from lotwise.plans.joins import lookup
 from lotwise.plans.ordering import SLICE, running_totals, with_slices
 from lotwise.plans.scratch import checkpoint
-from lotwise.plans.smoothing import smooth_slices, starting_levels
+from lotwise.plans.series import smooth_slices, starting_levels, trailing_outliers
 
 TIME_ORDER = ("measure_time", "lot_id")
 
@@ -53,38 +53,9 @@ def outages(sensors: DataFrame, readings: DataFrame, min_missing: int = 3) -> Da
 
 
 def jumps(sensors: DataFrame, readings: DataFrame, history: int = 30, sigmas: float = 4.0) -> DataFrame:
-    """Values more than ``sigmas`` deviations from the mean of the ``history`` values before them.
-
-    Most values find their whole history inside their slice. The first few of a slice are judged in a
-    second, small window over only the first and last ``history`` values of every slice, which is
-    where all of their predecessors lie.
-    """
-
-    def with_recent(rows: DataFrame, *group: str) -> DataFrame:
-        recent = Window.partitionBy(*group).orderBy(*TIME_ORDER).rowsBetween(-history, -1)
-        return rows.withColumns(
-            {
-                "recent_count": F.count("*").over(recent),
-                "recent_mean": F.avg("value").over(recent),
-                "recent_stddev": F.stddev_samp("value").over(recent),
-            }
-        )
-
-    is_jump = (
-        (F.col("recent_count") == history)
-        & (F.col("recent_stddev") > 0)
-        & (F.abs(F.col("value") - F.col("recent_mean")) > sigmas * F.col("recent_stddev"))
-    )
-    in_slice = Window.partitionBy("sensor_id", SLICE).orderBy(*TIME_ORDER)
-    at_edge = F.col("is_head") | F.col("is_tail")
-    notable = checkpoint(
-        with_recent(finite(_sliced_histories(readings)), "sensor_id", SLICE)
-        .withColumn("is_head", F.col("recent_count") < history)
-        .withColumn("is_tail", F.isnull(F.lead("value", history).over(in_slice)))
-        .where(is_jump | at_edge)
-    )
-    heads = with_recent(notable.where(at_edge), "sensor_id").where("is_head")
-    return _with_codes(notable.unionByName(heads).where(is_jump), sensors).select(
+    """Values more than ``sigmas`` deviations from the mean of the ``history`` values before them."""
+    outliers = trailing_outliers(finite(_sliced_histories(readings)), "sensor_id", TIME_ORDER, history, sigmas)
+    return _with_codes(outliers, sensors).select(
         "sensor_code", "lot_id", "measure_time", "value", "recent_mean", "recent_stddev"
     )
 

@@ -23,10 +23,10 @@ def resolve_keys(feed: DataFrame, sensors: DataFrame, lots: DataFrame, strict: b
     makes ``lot_code`` a hot key, hence ``lookup``.
     """
     messages = feed.distinct().withColumn("value", nan_to_null())
-    with_sensors = lookup(messages, sensors.select("sensor_code", "sensor_id"), "sensor_code", "left")
-    with_lots = lookup(with_sensors, lots.select("lot_code", "lot_id"), "lot_code", "left")
+    for ids in (sensors.select("sensor_code", "sensor_id"), lots.select("lot_code", "lot_id")):
+        messages = lookup(messages, ids, ids.columns[0], "left", like=feed)
     status = F.when(F.isnull("lot_id"), "unknown_lot").when(F.isnull("sensor_id"), "unknown_sensor")
-    resolved = with_lots.withColumn("status", status.otherwise(RESOLVED))
+    resolved = messages.withColumn("status", status.otherwise(RESOLVED))
 
     if strict and (miss := resolved.where(F.col("status") != RESOLVED).first()):
         raise UnknownCodeError(

@@ -1,4 +1,7 @@
-"""Level and spread of every sensor, and the rankings built on them."""
+"""Level and spread of every sensor, and the rankings built on them.
+
+An infinite reading counts as present but enters no mean or spread, which it would only wipe out.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import month_label, month_of
 from lotwise.functions.moments import mean, spread
 from lotwise.functions.rates import percent, points_change
-from lotwise.functions.values import is_finite, row_counts
+from lotwise.functions.values import finite_value, row_counts
 from lotwise.model import Model
 from lotwise.operators.health import UNRELIABLE_PCT
 from lotwise.operators.readings import with_names, with_verdicts
@@ -24,10 +27,6 @@ def _rounded(*names: str) -> list[Column]:
     return [F.round(name, PLACES).alias(name) for name in names]
 
 
-def _finite_value() -> Column:
-    return F.when(is_finite(), F.col("value"))
-
-
 def _variation(min_abs_mean: float) -> Column:
     return F.when(F.abs("mean_val") > min_abs_mean, F.col("stddev_val") / F.abs("mean_val"))
 
@@ -36,8 +35,9 @@ def _class_gap() -> Column:
     return F.round(F.abs(F.col("avg_pass") - F.col("avg_fail")), PLACES)
 
 
-def _profiles(model: Model, value: Column) -> DataFrame:
+def _profiles(model: Model) -> DataFrame:
     """Counts, means and spread of the sensors that have rows. Spark drops what a caller leaves unused."""
+    value = finite_value()
     return (
         with_verdicts(model.readings, model.lots)
         .groupBy("sensor_id")
@@ -54,7 +54,7 @@ def _profiles(model: Model, value: Column) -> DataFrame:
 def sensor_stats(model: Model) -> DataFrame:
     """Every sensor's counts, its means in passing and in failing lots, and its spread."""
     return (
-        model.sensors.join(_profiles(model, F.col("value")), "sensor_id", "left")
+        model.sensors.join(_profiles(model), "sensor_id", "left")
         .fillna(0, ["n_rows", "n_nulls"])
         .withColumns({"n_readings": F.col("n_rows") - F.col("n_nulls"), "std_all": F.col("stddev_val")})
         .select(
@@ -70,7 +70,7 @@ def sensor_stats(model: Model) -> DataFrame:
 def pass_fail_gap(model: Model, n: int = 10) -> DataFrame:
     """The ``n`` sensors whose unrounded class means differ most, in the sensor's own unit."""
     return (
-        with_names(_profiles(model, F.col("value")), model.sensors)
+        with_names(_profiles(model), model.sensors)
         .withColumn("abs_diff", _class_gap())
         .select("sensor_code", "process_step", *_rounded("avg_pass", "avg_fail"), "abs_diff")
         .orderBy(F.desc_nulls_last("abs_diff"), "sensor_code")
@@ -90,7 +90,8 @@ def gap_from_stats(stats: DataFrame, n: int = 10) -> DataFrame:
 
 def variation(sensors: DataFrame, readings: DataFrame, min_abs_mean: float = MIN_ABS_MEAN) -> DataFrame:
     """Mean, spread and their ratio ``cv`` for every sensor that has rows."""
-    levels = readings.groupBy("sensor_id").agg(mean().alias("mean_val"), spread().alias("stddev_val"))
+    value = finite_value()
+    levels = readings.groupBy("sensor_id").agg(mean(value).alias("mean_val"), spread(value).alias("stddev_val"))
     return with_names(levels, sensors).select(
         "sensor_code", "process_step", "mean_val", "stddev_val", _variation(min_abs_mean).alias("cv")
     )
@@ -109,7 +110,7 @@ def least_stable_per_step(sensors: DataFrame, readings: DataFrame, k: int = 3) -
 def monthly_trend(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Missing rate, level and spread per sensor and month, beside the sensor's previous month."""
     history = Window.partitionBy("sensor_id").orderBy("month")
-    value = _finite_value()
+    value = finite_value()
     months = (
         readings.groupBy("sensor_id", month_of().alias("month"))
         .agg(*row_counts(), mean(value).alias("mean_val"), spread(value).alias("stddev_val"))
@@ -135,7 +136,7 @@ def maintenance_shortlist(
         ranking = Window.partitionBy(*group).orderBy(score.desc_nulls_last(), "sensor_code")
         return score.isNotNull() & (F.row_number().over(ranking) <= k)
 
-    flagged = with_names(_profiles(model, _finite_value()), model.sensors).select(
+    flagged = with_names(_profiles(model), model.sensors).select(
         "sensor_code",
         "process_step",
         (percent("n_nulls", "n_rows") > min_pct).alias("mostly_missing"),

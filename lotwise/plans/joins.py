@@ -12,6 +12,7 @@ ROW_OVERHEAD_BYTES = 16
 
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
+HOT_KEY_SAMPLE = 0.05
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -29,38 +30,62 @@ def _variable_bytes(field: StructField) -> Column | None:
     return None
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit. This runs them, so checkpoint costly ones first."""
+def _spark_will_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of the files behind ``rows`` already passes Spark's own check."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def _measured_bytes(rows: DataFrame) -> int:
     sizes = [F.sum(size) for size in map(_variable_bytes, rows.schema) if size is not None]
     n_rows, *variable = rows.agg(F.count("*"), *sizes).first()
-    fixed = n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns))
-    return fixed + sum(size or 0 for size in variable) <= BROADCAST_BYTES
+    return n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)) + sum(filter(None, variable))
+
+
+def _for_broadcast(rows: DataFrame) -> DataFrame | None:
+    """``rows`` in a form that a join will broadcast, or None if they are too large for that.
+
+    Spark's estimate does not shrink with a filter or an aggregate, and by the time adaptive
+    execution knows better, the large side is being shuffled. So such rows are run and measured.
+    """
+    if _spark_will_broadcast(rows):
+        return rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= BROADCAST_BYTES else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """For joins on an evenly spread key: beyond the limit they shuffle as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """For joins on an evenly spread key, which shuffle as usual beyond the limit.
+
+    This may run ``rows``, so checkpoint costly ones first.
+    """
+    small = _for_broadcast(rows)
+    return rows if small is None else small
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` that has one row per key.
 
     ``how`` is any join that preserves only the left side: inner, left, left_semi or left_anti.
+    ``like`` is a cheaper DataFrame in which the same keys are hot.
     """
     keys = [key] if isinstance(key, str) else key
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    small = _for_broadcast(table)
+    return salted_join(rows, table, keys, how, like) if small is None else rows.join(small, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that scatters the rows of hot keys, null included, over all partitions.
 
-    Only the table rows of those keys are copied to each salt. The salt is a hash of the row, not a
-    random number, so a task that is run again sends its rows to the same places.
+    A sample names the hot keys, and only their table rows are copied to each salt. The salt is a hash
+    of the row, not a random number, so a task that is run again sends its rows to the same places.
     """
     fingerprint = F.xxhash64(*keys)
-    hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    sample = (rows if like is None else like).select(fingerprint.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    hot_keys = sample.freqItems(["key"], HOT_SHARE).first()[0]
     salts = F.when(fingerprint.isin(hot_keys), 4 * shuffle_partitions(rows)).otherwise(1).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -18,7 +18,7 @@ from lotwise.plans.joins import shuffle_partitions
 
 SLICE = "_slice"
 
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 16
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 4
@@ -34,7 +34,7 @@ def _cut_levels(keys: DataFrame) -> list[Column]:
     """
     n_rows = keys.count()
     wanted = max(SLICES_PER_TASK * shuffle_partitions(keys), n_rows / ROWS_PER_SLICE)
-    depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
+    depth = math.ceil(math.log2(min(wanted, MAX_SLICES, 1 + n_rows / SAMPLES_PER_SLICE)))
     fraction = min(1.0, SAMPLES_PER_SLICE * 2**depth / max(n_rows, 1))
     in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
     as_text = F.transform(in_order, lambda key: F.to_json(key, _FULL_PRECISION))
@@ -53,11 +53,12 @@ def with_slices(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = N
     The cuts are literals in the plan, so every use of the result, and every retried task, agrees on
     them. ``like`` is a cheaper DataFrame with similarly spread keys from which to take the cuts.
     """
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    key, so_far = F.struct(*keys), F.col(SLICE)
+    sliced = rows.withColumns({SLICE: F.lit(0), "_key": F.struct(*keys)})
+    so_far, key = F.col(SLICE), F.col("_key")
+    lower_half, upper_half = 2 * so_far, 2 * so_far + 1
     for cuts in _cut_levels((rows if like is None else like).select(*keys)):
-        sliced = sliced.withColumn(SLICE, 2 * so_far + F.when(F.get(cuts, so_far) <= key, 1).otherwise(0))
-    return sliced
+        sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, so_far) <= key, upper_half).otherwise(lower_half))
+    return sliced.drop("_key")
 
 
 def running_totals(

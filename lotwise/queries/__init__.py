@@ -6,3 +6,39 @@ Each is a function of ``(spark, data_dir)``. Those that write do so to a new fol
 A constant ending in ``_SQL`` states the result of the query beside it in plain DuckDB SQL, with no
 regard for scale. The tests hold each query to its statement.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "loading",
+    "storage",
+    "integrity",
+    "changes",
+    "tracking",
+    "yields",
+    "health",
+    "statistics",
+    "failures",
+    "correlations",
+    "learning",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -63,9 +63,10 @@ def sensor_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_CV_SQL = f"""
-SELECT sensor_code, process_step, avg(value) AS mean_val, {spread_sql("value")} AS stddev_val,
-       if(abs(mean_val) > 0.001, stddev_val / abs(mean_val), NULL) AS cv
-FROM sensor_data JOIN sensors USING (sensor_id) GROUP BY sensor_code, process_step
+WITH {_CLASS_MEANS_CTE}
+SELECT sensor_code, process_step, mean AS mean_val, sd AS stddev_val,
+       if(abs(mean) > 0.001, sd / abs(mean), NULL) AS cv
+FROM sensors SEMI JOIN sensor_data USING (sensor_id) LEFT JOIN means USING (sensor_id)
 """
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more than the default hundred generated classes, and would compile them all each time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Per-sensor sketches stay in a hash map instead of falling back to a sort after 128 sensors.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -56,11 +56,14 @@ VIEWS = (
         """
         WITH failing AS (
             SELECT lot_id, true AS failed FROM {prefix}lots WHERE pass_fail <> -1
+        ), judged AS (
+            SELECT *, if(abs(value) < double('inf'), value, NULL) AS x
+            FROM {prefix}sensor_data LEFT JOIN failing USING (lot_id)
         ), profiles AS (
             SELECT sensor_id, count(value) AS n_values, count_if(value IS NULL) AS n_missing,
-                   avg(if(failed, NULL, value)) AS passing_mean, avg(if(failed, value, NULL)) AS failing_mean,
-                   if(count(value) > 1 AND min(value) = max(value), 0, stddev_samp(value)) AS spread
-            FROM {prefix}sensor_data LEFT JOIN failing USING (lot_id)
+                   avg(if(failed, NULL, x)) AS passing_mean, avg(if(failed, x, NULL)) AS failing_mean,
+                   if(count(x) > 1 AND min(x) = max(x), 0, stddev_samp(x)) AS spread
+            FROM judged
             GROUP BY sensor_id
         )
         SELECT sensor_code, process_step,

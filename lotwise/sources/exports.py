@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.values import passed
 from lotwise.model import Model
 from lotwise.plans.joins import lookup
-from lotwise.schema import PASS
 from lotwise.sources.filesystem import escape_glob
 from lotwise.sources.wide_csv import LABEL_HEADER, TIME_HEADER, sensor_cells
 
@@ -35,7 +38,7 @@ def _wide_line(n_columns: int) -> Column:
 
     def with_leading_commas(cell: Column, index: Column) -> Column:
         commas = F.repeat(F.lit(","), cell["column_no"] - column_no(index - 1))
-        return F.concat(commas, cell["value"].cast("string"))
+        return F.concat(commas, F.replace(cell["value"].cast("string"), F.lit("Infinity"), F.lit("inf")))
 
     return F.concat_ws(
         "",
@@ -66,38 +69,63 @@ def export_wide(model: Model, path: str) -> None:
     lines.write.csv(str(path), header=True, sep="\t", **_EXACT_TEXT)
 
 
+def _filled_cells(lines: DataFrame) -> DataFrame:
+    """``column_no``, ``value`` and the line's ``pass_fail`` for every cell that is not empty.
+
+    Nearly all cells of an export are empty. So lines are not split: the filled fields are found as
+    runs of bytes, and a field's column is the number of commas before it.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ended = [line + b"," for line in batch["line"].to_pylist()]
+            line_starts = np.cumsum([0, *map(len, ended)])
+            text = np.frombuffer(b"".join(ended), np.uint8)
+            in_field = text != ord(",")
+            starts, ends = np.flatnonzero(np.diff(in_field, prepend=False)).reshape(-1, 2).T
+            offsets = np.append(0, np.cumsum(ends - starts))
+            fields = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (offsets, text[in_field])))
+
+            bounds = np.searchsorted(starts, line_starts)
+            times, labels = bounds[:-1], bounds[1:] - 1
+            cells = np.delete(np.arange(len(fields)), np.append(times, labels))
+            line_of = np.searchsorted(times, cells) - 1
+            commas_before = starts - offsets[:-1]
+            yield pa.record_batch(
+                {
+                    "column_no": commas_before[cells] - commas_before[times[line_of]],
+                    "value": fields.take(cells).cast(pa.float64()),
+                    "pass_fail": fields.take(labels).cast(pa.float64()).take(line_of),
+                }
+            )
+
+    as_bytes = lines.select(F.col("line").cast("binary"))
+    return as_bytes.mapInArrow(scan, "column_no bigint, value double, pass_fail double")
+
+
 def profile_wide(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back: per sensor column, its filled and empty cells and its extremes."""
     lines = spark.read.text(escape_glob(str(path))).toDF("line")
     is_header = F.col("line").startswith(f"{TIME_HEADER},")
     columns = (
-        lines.where(is_header)
-        .distinct()
+        lines.agg(F.max(F.when(is_header, F.col("line"))).alias("line"), F.count_if(~is_header).alias("n_lots"))
         .where(F.col("line") != f"{TIME_HEADER},{LABEL_HEADER}")
-        .select(F.posexplode(sensor_cells()).alias("position", "code"))
+        .select("n_lots", F.posexplode(sensor_cells()).alias("index", "code"))
+        .withColumn("column_no", (F.col("index") + 1).cast("bigint"))
     )
-    failed = F.substring_index("line", ",", -1) != str(PASS)
-    value = F.when(F.col("cell") != "", F.col("cell").cast("double"))
     profiles = (
-        lines.where(~is_header)
-        .withColumn("failed", failed)
-        .select("failed", F.posexplode(sensor_cells()).alias("position", "cell"))
-        .withColumn("value", value)
-        .groupBy("position")
+        _filled_cells(lines.where(~is_header))
+        .groupBy("column_no")
         .agg(
-            F.count("value").alias("n_values"),
-            F.count_if(F.isnull("value")).alias("n_empty"),
-            F.count_if(F.isnotnull("value") & F.col("failed")).alias("n_fail_values"),
+            F.count("*").alias("n_values"),
+            F.count_if(~passed()).alias("n_fail_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
     )
     return (
-        columns.join(profiles, "position", "left")
-        .fillna(0, ["n_values", "n_empty", "n_fail_values"])
-        .select(
-            F.url_decode("code").alias("sensor_code"),
-            (F.col("position") + 1).cast("bigint").alias("column_no"),
-            *profiles.columns[1:],
-        )
+        columns.join(profiles, "column_no", "left")
+        .fillna(0, ["n_values", "n_fail_values"])
+        .withColumns({"sensor_code": F.url_decode("code"), "n_empty": F.col("n_lots") - F.col("n_values")})
+        .select("sensor_code", "column_no", "n_values", "n_empty", "n_fail_values", "min_value", "max_value")
     )

@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.bitmaps import bit_of, distinct_bits, word_of
 from lotwise.functions.dates import fab_time, month_label, month_of
 from lotwise.functions.values import row_counts
 from lotwise.model import Model
@@ -96,17 +97,19 @@ def census(model: Model) -> DataFrame:
     cell = ["month", "process_step"]
     steps = model.sensors.select("sensor_id", "process_step")
     readings = lookup(model.readings, steps, "sensor_id").withColumn("month", month_of())
-    per_lot = readings.groupBy(*cell, "lot_id").agg(
-        *row_counts(), F.min("measure_time").alias("first_time"), F.max("measure_time").alias("last_time")
-    )
     totals = (
-        with_verdicts(per_lot, model.lots)
+        with_verdicts(readings, model.lots)
+        .groupBy(*cell, word_of("lot_id"))
+        .agg(
+            *row_counts(),
+            F.count_if("failed").alias("n_fail_rows"),
+            distinct_bits(bit_of("lot_id")).alias("n_lots"),
+            F.min("measure_time").alias("first_time"),
+            F.max("measure_time").alias("last_time"),
+        )
         .groupBy(*cell)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_nulls").alias("n_nulls"),
-            F.sum(F.when(F.col("failed"), F.col("n_rows")).otherwise(0)).alias("n_fail_rows"),
-            F.count("*").alias("n_lots"),
+            *(F.sum(count).alias(count) for count in ("n_rows", "n_nulls", "n_fail_rows", "n_lots")),
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
         )

@@ -48,6 +48,13 @@ def write_folder(folder: Path, tables: dict[Table, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The answer of DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
