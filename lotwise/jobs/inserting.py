@@ -11,7 +11,7 @@ from lotwise.operators.checks import first_breach
 from lotwise.operators.keys import RESOLVED, resolve_keys
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.picking import earliest_messages, union_all
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.scratch import Workspace, new_workspace
 from lotwise.schema import LOT_FEED, LOTS, READING_FEED, READINGS, SENSOR_FEED, SENSORS, Table
 from lotwise.sources.warehouse import Draft, Warehouse
 
@@ -24,7 +24,7 @@ def _insert(draft: Draft, workspace: Workspace, table: Table, judged: DataFrame)
     The losers are found by ``msg_id`` and not by key, which a much repeated measurement would skew.
     """
     judged = workspace.keep(judged)
-    firsts = earliest_messages(judged.where(F.isnull("reason")), table.key)
+    firsts = workspace.keep(earliest_messages(judged.where(F.isnull("reason")), table.key))
     winners = workspace.keep(firsts.join(stored_matches(draft, table, firsts), list(table.key), "left_anti"))
     losers = judged.join(winners, "msg_id", "left_anti").fillna({"reason": "duplicate"})
     if table is READINGS:
@@ -45,7 +45,7 @@ def insert_feeds(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     ``reference`` (its lot or sensor does not exist) or ``duplicate``. Stored rows never change.
     """
     draft = warehouse.draft()
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
 
         def insert_parents(table: Table, rules: Table, feed: DataFrame) -> DataFrame:
             return _insert(draft, workspace, table, feed.distinct().withColumn("reason", first_breach(rules)))

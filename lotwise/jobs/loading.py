@@ -16,7 +16,7 @@ from lotwise.operators.audit import IntegrityError, reconcile_counts, require_so
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import union_all
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.scratch import Workspace, new_workspace
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, WIDE_LINES, Table
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Warehouse
@@ -141,7 +141,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, append: bool = False) ->
     draft = warehouse.draft()
     if not append and draft.has(LOTS):
         raise AlreadyLoadedError(f"{warehouse.root} is loaded already; append to it instead")
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
         load = Load(draft, lines, workspace)
         rows_added = load.run()
     draft.publish()
@@ -151,7 +151,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, append: bool = False) ->
 
 def load_folder(warehouse: Warehouse, csv_folder: str, append: bool = False) -> LoadReport:
     """``load_lines`` for a folder of CSV files."""
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
         lines = wide_csv.number_lines(wide_csv.scan_folder(warehouse.spark, csv_folder), workspace.keep)
         return load_lines(warehouse, lines, append)
 
@@ -159,7 +159,7 @@ def load_folder(warehouse: Warehouse, csv_folder: str, append: bool = False) ->
 def audit_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """A dry run: publish the verdict on every file and its faulty lines, unchanged, but load nothing."""
     draft = warehouse.draft()
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
         judged = wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines)))
         side_by_side(
             warehouse.spark,
@@ -175,7 +175,7 @@ def rehearse_recovery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     The first attempt is abandoned before its readings, the second runs through, and the third
     repeats it. After each, the rows that a reader sees are reconciled with those in the files.
     """
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
         abandoned = Load(warehouse.draft(), lines, workspace)
         side_by_side(warehouse.spark, abandoned.write_sensors, abandoned.write_lots)
         expected = abandoned.expected

@@ -16,8 +16,8 @@ from lotwise.operators.keys import RESOLVED, resolve_keys
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small
 from lotwise.plans.ordering import assign_ids
-from lotwise.plans.picking import latest_messages
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.picking import latest_messages, union_all
+from lotwise.plans.scratch import Workspace, new_workspace
 from lotwise.schema import FEED_TABLES, LOT_FEED, LOTS, MODEL_TABLES, READINGS, SENSOR_FEED, SENSORS, Table
 from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -51,22 +51,23 @@ def with_lot_times(messages: DataFrame, lots: DataFrame) -> DataFrame:
 def _merge(draft: Draft, workspace: Workspace, table: Table, winners: DataFrame, fields: Sequence[str]) -> None:
     """Insert the winners with a new key, and update ``fields`` of the stored rows where they differ."""
     winners = workspace.keep(winners)
-    stored = stored_matches(draft, table, winners).select(*table.key, F.struct(*table.columns).alias("old"))
-    old = F.col("old")
-    differs = any_of(~F.col(name).eqNullSafe(old[name]) for name in fields)
-    compared = workspace.keep(winners.join(stored, list(table.key), "left").where(old.isNull() | differs))
-
-    inserted = as_new_rows(draft, table, compared.where(old.isNull()))
-    updated = compared.where(old.isNotNull()).select(
-        *(F.col(name) if name in fields else old[name].alias(name) for name in table.columns)
+    stored = stored_matches(draft, table, winners).select(*table.key, table.id, F.struct(*fields).alias("old"))
+    is_new = F.isnull(table.id)
+    differs = any_of(~F.col(name).eqNullSafe(F.col("old")[name]) for name in fields)
+    changes = workspace.keep(winners.join(stored, list(table.key), "left").where(is_new | differs).drop("old"))
+
+    updated = changes.where(~is_new).select(table.id, *fields)
+    draft.update(table, updated, on=table.id)
+    inserted = draft.append(table, as_new_rows(draft, table, changes.where(is_new)))
+    actions = (
+        rows.select(table.id, F.lit(action).alias("action"))
+        for action, rows in (("updated", updated), ("inserted", inserted))
     )
-    changes = draft.merge(table, inserted.unionByName(updated)).select(table.id)
-    actions = updated.select(table.id, F.lit("updated").alias("action"))
-    draft.replace(CHANGE_LOGS[table], changes.join(actions, table.id, "left").fillna({"action": "inserted"}))
+    draft.replace(CHANGE_LOGS[table], union_all(actions))
 
 
 def _upsert(draft: Draft, table: Table, judged: DataFrame, winners: DataFrame, fields: Sequence[str]) -> None:
-    with Workspace(draft.spark) as workspace:
+    with new_workspace(draft.spark) as workspace:
         side_by_side(
             draft.spark,
             lambda: _merge(draft, workspace, table, winners, fields),
@@ -86,7 +87,7 @@ def _retime_readings(draft: Draft, earlier_lots: DataFrame) -> None:
         lots.select("lot_id", "measure_time").join(updated, "lot_id", "left_semi")
         for lots in (earlier_lots, draft.read(LOTS))
     )
-    draft.update(READINGS, after.join(before, after.columns, "left_anti"), "lot_id")
+    draft.update(READINGS, after.join(before, after.columns, "left_anti"), on="lot_id")
 
 
 def upsert_sensors(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
@@ -113,7 +114,7 @@ def upsert_readings(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     draft = warehouse.draft()
     sensors, lots, _ = draft.model()
     reason = F.nullif("status", F.lit(RESOLVED))
-    with Workspace(warehouse.spark) as workspace:
+    with new_workspace(warehouse.spark) as workspace:
         judged = workspace.keep(resolve_keys(feed, sensors, lots).withColumn("reason", reason))
         _upsert(draft, READINGS, judged, with_lot_times(_winners(judged, READINGS), lots), ["value"])
     return draft.publish()

@@ -17,6 +17,7 @@ from lotwise.jobs.deleting import requested_ids
 from lotwise.model import Model
 from lotwise.operators import yields
 from lotwise.operators.checks import any_of
+from lotwise.operators.readings import readings_of
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.scratch import checkpoint
 from lotwise.schema import Table
@@ -86,14 +87,13 @@ def restated_days(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def _measure(lots: DataFrame, readings: DataFrame) -> DataFrame:
     """Per sensor, the nulls and each class's moments in these lots, in columns named ``delta_...``."""
-    verdicts = broadcast_if_small(lots.select("lot_id", "pass_fail"))
     moments = [
         column
         for verdict, member in zip(CLASSES, (passed(), ~passed()))
         for column in Moments.aggregate(F.when(member & is_finite(), F.col("value"))).named(f"delta_{verdict}")
     ]
     nulls = F.count_if(F.isnull("value")).alias("delta_nulls")
-    return readings.join(verdicts, "lot_id").groupBy("sensor_id").agg(nulls, *moments)
+    return readings_of(lots.select("lot_id", "pass_fail"), readings).groupBy("sensor_id").agg(nulls, *moments)
 
 
 def _combine(stored: DataFrame, delta: DataFrame, sign: int) -> DataFrame:

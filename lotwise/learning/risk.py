@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.values import passed
 from lotwise.learning.features import FeatureSpace
 from lotwise.model import Model
-from lotwise.operators.readings import failing_lots, finite, with_names, z_score
-from lotwise.plans.joins import broadcast_if_small, lookup
+from lotwise.operators.readings import failing_lots, finite, readings_of, with_names, z_score
+from lotwise.plans.joins import lookup
 from lotwise.plans.scratch import checkpoint
 from lotwise.schema import Table
 from lotwise.sources.warehouse import Snapshot, Warehouse
@@ -49,7 +49,7 @@ class RiskModel:
 
         Without both classes, or without features, the model gives every lot the failure share.
         """
-        readings = readings.join(broadcast_if_small(lots.select("lot_id")), "lot_id", "left_semi")
+        readings = readings_of(lots.select("lot_id"), readings)
         space = FeatureSpace.of(lots, readings)
         n_failed = failing_lots(lots).count()
         n_passed = space.n_lots - n_failed
@@ -95,7 +95,7 @@ class RiskModel:
 
     def score(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
         """Add ``fail_probability`` to the lots, from their readings alone."""
-        readings = readings.join(broadcast_if_small(lots.select("lot_id")), "lot_id", "left_semi")
+        readings = readings_of(lots.select("lot_id"), readings)
         totals = self.contributions(readings).groupBy("lot_id").agg(F.sum("contribution").alias("total"))
         scored = lots.join(totals, "lot_id", "left")
         return scored.withColumn("fail_probability", self._probability(F.col("total"))).drop("total")

@@ -43,12 +43,15 @@ def _from_sums(sums: DataFrame, normal: DataFrame) -> DataFrame:
 
 
 def _from_readings(pairs: DataFrame, readings: DataFrame) -> DataFrame:
-    """``PAIR_COLUMNS`` of the listed pairs from their readings; those with a constant side are left out."""
+    """``PAIR_COLUMNS`` of the listed pairs from their readings; those with a constant side are left out.
+
+    The join starts from ``id_b``, the sensor with fewer readings, so a busy sensor's are not multiplied.
+    """
     values = finite(readings).select("lot_id", "sensor_id", "value")
     return (
-        values.toDF("lot_id", "id_a", "a")
-        .join(broadcast_if_small(pairs.select("id_a", "id_b")), "id_a")
-        .join(values.toDF("lot_id", "id_b", "b"), ["lot_id", "id_b"])
+        values.toDF("lot_id", "id_b", "b")
+        .join(broadcast_if_small(pairs.select("id_a", "id_b")), "id_b")
+        .join(values.toDF("lot_id", "id_a", "a"), ["lot_id", "id_a"])
         .groupBy("id_a", "id_b")
         .agg(
             F.count("*").alias("n_lots"),

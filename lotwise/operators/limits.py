@@ -30,6 +30,8 @@ def robust_limits(
     What a sensor has kept is always an interval of values. So the state between passes is one row
     per sensor, and a pass is a scan that shuffles only per-sensor sums. Settled sensors drop out.
     """
+    if sigmas < 1:
+        raise ValueError("limits of less than one deviation could trim away every value")
     values = finite(readings).select("sensor_id", "value")
     lower = F.col("mean_val") - sigmas * F.col("stddev_val")
     upper = F.col("mean_val") + sigmas * F.col("stddev_val")

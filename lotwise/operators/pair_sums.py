@@ -77,9 +77,9 @@ def _task_sums(lots: DataFrame, tile: int) -> DataFrame:
 
 
 def pair_sums(readings: DataFrame, normal: DataFrame, tile: int = TILE_SENSORS) -> DataFrame:
-    """The ``SUMS`` of z-scores over the shared lots of each pair ``id_a``, ``id_b``, listed once.
+    """The ``SUMS`` of z-scores over the shared lots of each pair ``id_a``, ``id_b``.
 
-    ``normal`` holds the baselines of the sensors to consider.
+    A pair is listed once, the busier sensor first. ``normal`` holds the baselines of the sensors to consider.
     """
     busiest_first = Window.orderBy(F.desc("base_count"), "sensor_id")
     placed = checkpoint(normal.withColumn("place", F.row_number().over(busiest_first) - 1))

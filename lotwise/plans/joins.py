@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -12,7 +14,8 @@ ROW_OVERHEAD_BYTES = 16
 
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.05
+HOT_KEY_SAMPLE = 0.02
+SALTS_PER_PARTITION = 64
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -75,6 +78,17 @@ def lookup(
     return salted_join(rows, table, keys, how, like) if small is None else rows.join(small, keys, how)
 
 
+def _salt_counts(rows: DataFrame, keys: list[str]) -> Column:
+    """How many salts a row's key needs: one, or for a hot key a number in proportion to its share."""
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
+    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    budget = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    hot = shares.where(F.col("share") >= HOT_SHARE).collect()
+    entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in hot)
+    return F.expr(f"coalesce(try_element_at(map({entries}), {fingerprint}), 1)" if hot else "1")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
@@ -83,10 +97,7 @@ def salted_join(
     A sample names the hot keys, and only their table rows are copied to each salt. The salt is a hash
     of the row, not a random number, so a task that is run again sends its rows to the same places.
     """
-    fingerprint = F.xxhash64(*keys)
-    sample = (rows if like is None else like).select(fingerprint.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    hot_keys = sample.freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(fingerprint.isin(hot_keys), 4 * shuffle_partitions(rows)).otherwise(1).cast("bigint")
+    salts = _salt_counts(rows if like is None else like, keys).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.sources.filesystem import Folder
+from lotwise.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,20 +39,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@dataclass(frozen=True)
 class Workspace:
-    """Parquet copies of a job's intermediate results, in a new folder that goes when the job ends."""
+    """A job's own folder for intermediate results."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = Folder(spark, scratch_path(spark, "work"))
-
-    def __enter__(self) -> Workspace:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._folder.remove()
+    spark: SparkSession
+    path: str
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        path = self._folder.child(uuid.uuid4().hex)
+        """Compute ``rows`` once into Parquet, which also tells Spark their true size."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def new_workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace in the shared folder that lasts as long as the block."""
+    with Folder(spark, shared_folder(spark)).temporary_child("lotwise-work") as path:
+        yield Workspace(spark, path)

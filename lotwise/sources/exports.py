@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -30,6 +31,10 @@ def export_report(report: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def _header_field(code: str) -> str:
+    return re.sub(r'[,"\\%+\x00-\x1f]', lambda awkward: quote(awkward.group()), code)
+
+
 def _wide_line(n_columns: int) -> Column:
     """A lot's line from its sorted filled ``cells``. The empty ones are just runs of commas."""
 
@@ -53,10 +58,11 @@ def export_wide(model: Model, path: str) -> None:
     """Write one line per lot and one column per sensor, in id order, as files that each have a header.
 
     Lines are assembled as text, so the cost follows the readings and not lots times sensors. The
-    format has no quoting, so codes in the header are percent-encoded; times keep whole seconds.
+    format has no quoting, so awkward characters in the header are percent-encoded. Times keep whole
+    seconds.
     """
     columns = model.sensors.withColumn("column_no", F.row_number().over(Window.orderBy("sensor_id")))
-    codes = [quote(row.sensor_code) for row in columns.orderBy("column_no").select("sensor_code").collect()]
+    codes = [_header_field(row.sensor_code) for row in columns.orderBy("column_no").select("sensor_code").collect()]
     values = model.readings.where(F.isnotnull("value")).select("lot_id", "sensor_id", "value")
     cells = (
         lookup(values, columns.select("sensor_id", "column_no"), "sensor_id")

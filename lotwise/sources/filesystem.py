@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,5 +47,12 @@ class Folder:
         if self.has(name) or not self._files.rename(pending, self._to_path(self.child(name))):
             raise FileExistsError(self.child(name))
 
-    def remove(self) -> None:
-        self._files.delete(self._to_path(self.path), True)
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in this one, and remove just that when the block ends."""
+        made = self._to_path(self.child(f"{prefix}-{uuid.uuid4().hex}"))
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)

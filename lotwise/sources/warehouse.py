@@ -19,9 +19,11 @@ from lotwise.model import Model
 from lotwise.plans.joins import broadcast_if_small
 from lotwise.plans.picking import union_all
 from lotwise.schema import MODEL_TABLES, Table
-from lotwise.sources.filesystem import Folder
+from lotwise.sources.filesystem import Folder, escape_glob
 from lotwise.sources.tables import read_parquet, table_path
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -57,7 +59,14 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. Only the draft itself sees its changes."""
+    """The next version while it is being written. Only the draft itself sees its changes.
+
+    Different tables may be changed from different threads at the same time.
+    """
+
+    def __init__(self, base: Snapshot):
+        super().__init__(base.warehouse, base.version + 1, dict(base.paths), dict(base.marks))
+        self.grown: set[Table] = set()
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.warehouse.root}/{table.name}/{uuid.uuid4().hex}"
@@ -66,6 +75,7 @@ class Draft(Snapshot):
 
     def _add(self, table: Table, path: str) -> DataFrame:
         self.paths[table.name] = [*self.paths.get(table.name, ()), path]
+        self.grown.add(table)
         return read_parquet(self.spark, table, path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -83,20 +93,22 @@ class Draft(Snapshot):
         self.delete(table, read_parquet(self.spark, table, path).select(*table.key))
         return self._add(table, path)
 
-    def _rewrite(self, table: Table, key_sets: list[DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to just the files that hold one of the keys, found by scanning key columns."""
-        stored = self.read(table)
-        located = stored.withColumn("file", F.col("_metadata.file_path"))
-        hits = union_all(located.join(keys, keys.columns, "left_semi").select("file") for keys in key_sets)
-        hit_paths = {urlparse(row.file).path for row in hits.distinct().collect()}
-        if not hit_paths:
+    def _rewrite(self, table: Table, files: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the rows of just the listed files. Spark holds the list of all anyway."""
+        listed = {urlparse(row.file).path for row in files.distinct().collect()}
+        if not listed:
             return
         touched, untouched = [], []
-        for uri in stored.inputFiles():
-            (touched if urlparse(uri).path in hit_paths else untouched).append(unquote(uri))
+        for uri in self.read(table).inputFiles():
+            (touched if urlparse(uri).path in listed else untouched).append(unquote(uri))
         rewritten = self._write(table, change(read_parquet(self.spark, table, *touched)))
         self.paths[table.name] = [*untouched, rewritten]
 
+    def _files_holding(self, table: Table, *key_sets: DataFrame) -> DataFrame:
+        """The files with a row that matches any of the keys, found by scanning only key columns."""
+        located = self.read(table).withColumn("file", F.col("_metadata.file_path"))
+        return union_all(located.join(keys, keys.columns, "left_semi").select("file") for keys in key_sets)
+
     def delete(self, table: Table, *key_sets: DataFrame) -> None:
         """Drop the rows that match a row of any key set on all of that set's columns."""
         if not self.has(table):
@@ -108,7 +120,7 @@ class Draft(Snapshot):
                 rows = rows.join(keys, keys.columns, "left_anti")
             return rows
 
-        self._rewrite(table, hinted, survivors)
+        self._rewrite(table, self._files_holding(table, *hinted), survivors)
 
     def update(self, table: Table, changes: DataFrame, on: str) -> None:
         """Copy the other columns of ``changes``, which has each ``on`` once, into the matching rows."""
@@ -118,7 +130,15 @@ class Draft(Snapshot):
         hinted = broadcast_if_small(changes).select(on, F.struct(*fields).alias("new"))
         new = F.col("new")
         values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in fields}
-        self._rewrite(table, [hinted.select(on)], lambda rows: rows.join(hinted, on, "left").withColumns(values))
+        files = self._files_holding(table, hinted.select(on))
+        self._rewrite(table, files, lambda rows: rows.join(hinted, on, "left").withColumns(values))
+
+    def compact(self, table: Table) -> None:
+        """Gather the small files that many appends leave behind into few, without changing a row."""
+        if self.has(table):
+            files = self.spark.read.format("binaryFile").load([escape_glob(path) for path in self.paths[table.name]])
+            small = files.where(F.col("length") < SMALL_FILE_BYTES).selectExpr("_metadata.file_path AS file")
+            self._rewrite(table, small, lambda rows: rows.hint("rebalance"))
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Raises ``FileExistsError`` if another job was first."""
@@ -146,7 +166,9 @@ class Warehouse:
         """
         warehouse = cls(spark, root)
         source = Folder(spark, str(data_dir)).path
-        Draft(warehouse, 1, {table.name: [table_path(source, table)] for table in tables}, {}).publish()
+        draft = Draft(warehouse.snapshot(0))
+        draft.paths = {table.name: [table_path(source, table)] for table in tables}
+        draft.publish()
         return warehouse
 
     def latest_version(self) -> int:
@@ -167,8 +189,7 @@ class Warehouse:
         return Snapshot(self, version, **json.loads(self.manifests.read_text(_manifest_name(version))))
 
     def draft(self) -> Draft:
-        current = self.snapshot()
-        return Draft(self, current.version + 1, current.paths, current.marks)
+        return Draft(self.snapshot())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.jobs.loading import LOT_ORIGINS, Load
 from lotwise.operators.health import lot_counts
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.scratch import new_workspace
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 from lotwise.streaming.runner import start_publishing
@@ -22,7 +22,7 @@ def start_file_loader(
     """
 
     def load(draft: Draft, scanned: DataFrame) -> None:
-        with Workspace(warehouse.spark) as workspace:
+        with new_workspace(warehouse.spark) as workspace:
             Load(draft, wide_csv.number_lines(scanned, workspace.keep), workspace).run()
 
     arrivals = wide_csv.watch_folder(warehouse.spark, csv_folder, files_per_batch)

@@ -15,10 +15,10 @@ from lotwise.operators.readings import finite
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import latest_messages, union_all
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.scratch import new_workspace
 from lotwise.schema import FAIL, LABELS, LOT_FEED, PASS, Table
 from lotwise.sources.warehouse import Draft, Warehouse
-from lotwise.streaming.runner import start_publishing
+from lotwise.streaming.runner import distinct_messages, start_publishing
 
 TEST = ["lot_code", "measure_time"]
 
@@ -121,16 +121,12 @@ def start_sensor_stats(
 
     A reading takes the verdict of the latest message with its lot code and time.
     """
-    readings = (
-        finite(reading_feed)
-        .join(broadcast_if_small(sensors.select("sensor_code")), "sensor_code", "left_semi")
-        .dropDuplicates(["msg_id"])
-        .select(*TEST, "sensor_code", "value")
-    )
+    known = finite(reading_feed).join(broadcast_if_small(sensors.select("sensor_code")), "sensor_code", "left_semi")
+    readings = distinct_messages(known.select("msg_id", *TEST, "sensor_code", "value")).drop("msg_id")
     verdicts = lot_feed.dropna(subset=TEST).where(F.col("pass_fail").isin(*LABELS))
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        with Workspace(warehouse.spark) as workspace:
+        with new_workspace(warehouse.spark) as workspace:
             _apply(draft, workspace.keep(batch))
 
     both = readings.unionByName(verdicts, allowMissingColumns=True)

@@ -14,10 +14,10 @@ from lotwise.operators.limits import SIGMAS
 from lotwise.operators.readings import finite, passing_baselines, with_names, with_verdicts, z_score
 from lotwise.plans.joins import broadcast_if_small
 from lotwise.plans.picking import running_latest
-from lotwise.plans.scratch import Workspace
+from lotwise.plans.scratch import new_workspace
 from lotwise.schema import READING_FEED, Table
 from lotwise.sources.warehouse import Draft, Warehouse
-from lotwise.streaming.runner import start_publishing
+from lotwise.streaming.runner import distinct_messages, start_publishing
 
 LIVE_READINGS = READING_FEED.extended("live_readings")
 STEP_HEALTH = Table.of(
@@ -63,11 +63,13 @@ def start_step_health(
     feed: DataFrame, sensors: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each step's daily missing rate in ``STEP_HEALTH``; over half missing is unreliable."""
-    health = (
+    placed = (
         feed.where(F.isnotnull("measure_time"))
         .join(broadcast_if_small(sensors.select("sensor_code", "process_step")), "sensor_code")
         .select("msg_id", day_of().alias("measure_date"), "process_step", "value")
-        .dropDuplicates(["msg_id"])
+    )
+    health = (
+        distinct_messages(placed)
         .groupBy(*STEP_HEALTH.key)
         .agg(*_message_counts())
         .withColumn("null_pct", percent("n_missing", "n_messages"))
@@ -103,13 +105,12 @@ def start_limit_alarms(
         .join(broadcast_if_small(snapshot.read(ALARM_LIMITS)), "sensor_code")
         .select(*feed.columns, z_score().alias("z_score"))
         .where(F.abs("z_score") > sigmas)
-        .dropDuplicates(["msg_id"])
     )
 
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(LIMIT_ALARMS, batch)
 
-    return start_publishing("limit_alarms", alarms, warehouse, append, interval=interval)
+    return start_publishing("limit_alarms", distinct_messages(alarms), warehouse, append, interval=interval)
 
 
 def _join_runs(pieces: DataFrame, gap_minutes: int) -> DataFrame:
@@ -145,12 +146,11 @@ def start_lot_runs(
     span = [F.min("measure_time").alias("run_start"), F.max("measure_time").alias("run_end")]
 
     def extend(draft: Draft, batch: DataFrame) -> None:
-        with Workspace(warehouse.spark) as workspace:
+        with new_workspace(warehouse.spark) as workspace:
             slots = batch.groupBy("lot_code", *slot).agg(*span, *_message_counts()).drop("day", "slot")
             slots = workspace.keep(slots)
             stored = draft.read(LOT_RUNS).join(slots, "lot_code", "left_semi").select(*slots.columns)
             draft.merge(LOT_RUNS, _join_runs(stored.unionByName(slots), gap_minutes))
 
-    messages = feed.select("msg_id", "lot_code", "measure_time", "value")
-    messages = messages.dropna(subset=["lot_code", "measure_time"]).dropDuplicates(["msg_id"])
-    return start_publishing("lot_runs", messages, warehouse, extend, interval=interval)
+    messages = feed.dropna(subset=["lot_code", "measure_time"]).select("msg_id", "lot_code", "measure_time", "value")
+    return start_publishing("lot_runs", distinct_messages(messages), warehouse, extend, interval=interval)

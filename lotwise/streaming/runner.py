@@ -6,14 +6,19 @@ state grows with the keys seen, and is therefore kept in RocksDB and not on the
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.sources.warehouse import Draft, Warehouse
 
+BATCHES_PER_COMPACTION = 50
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +26,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
+
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once, however often and however late it is delivered again.
+
+    Spark's streaming deduplication sends every copy to the task that owns its id. So each task first
+    thins out its own rows, lest a sender stuck on one message pile a whole batch onto one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["msg_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["msg_id"])
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -58,10 +80,13 @@ def start_publishing(
             batch.write.format("noop").mode("append").save()
             return
         apply_batch(draft, batch)
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in draft.grown:
+                draft.compact(table)
         draft.marks[mark] = batch_no
         draft.publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _starting, _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

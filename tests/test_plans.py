@@ -104,7 +104,7 @@ def test_components_close_long_shuffled_chains(spark):
 
 def test_workspace_removes_only_its_own_folder(spark):
     shared = Path(scratch.shared_folder(spark))
-    with scratch.Workspace(spark) as workspace:
+    with scratch.new_workspace(spark) as workspace:
         kept = Path(urlparse(workspace.keep(spark.range(3)).inputFiles()[0]).path)
         assert kept.exists() and kept.is_relative_to(shared)
     assert shared.exists() and not kept.exists()

@@ -12,7 +12,7 @@ import pytest
 from lotwise import Model, read_model
 from lotwise.operators import health, histories, sketches, statistics, tracking
 from lotwise.operators.pair_sums import pair_sums
-from lotwise.operators.readings import baselines
+from lotwise.operators.readings import baselines, readings_of
 from lotwise.queries.shared import VALUES_CTE
 from lotwise.schema import LOTS, READINGS, SENSORS
 from tests.support import assert_same_frames, assert_same_rows, duck, frame, physical_plan, tuples
@@ -80,6 +80,16 @@ def test_tracing_a_lot_pushes_its_id_into_both_scans(spark, sample):
     assert plan.count("EqualTo(lot_id,") == 2
 
 
+@pytest.mark.parametrize(
+    ("chosen", "pushed"), [("lot_id < 9", "In(lot_id"), ("lot_code > 'LOT05000'", "GreaterThanOrEqual(lot_id")]
+)
+def test_the_ids_of_some_lots_reach_the_scan_of_their_readings(spark, sample, chosen, pushed):
+    _, lots, readings = read_model(spark, sample)
+    ids = lots.where(chosen).select("lot_id")
+    assert pushed in physical_plan(readings_of(ids, readings))
+    assert_same_frames(readings_of(ids, readings), readings.join(ids, "lot_id"))
+
+
 def test_missing_rates_read_only_two_columns_of_the_readings(spark, sample):
     sensors, _, readings = read_model(spark, sample)
     plan = physical_plan(health.null_rates(health.sensor_counts(sensors, readings)))

@@ -125,6 +125,15 @@ def test_a_correction_withdraws_an_alert_while_the_stream_runs(inbox, warehouse)
     assert tuples(warehouse.read(verdicts.ALERT_HISTORY), "version", "change") == [(1, "raised"), (2, "withdrawn")]
 
 
+def test_a_long_stream_gathers_its_small_files(inbox, warehouse, monkeypatch):
+    monkeypatch.setattr("lotwise.streaming.runner.BATCHES_PER_COMPACTION", 3)
+    for batch in range(3):
+        inbox.deliver(READING_FEED, [(10 * batch + i, f"LOT{batch}", f"S{i}", 1.0, NOON, NOON) for i in range(10)])
+        readings.start_latest_readings(inbox.stream(READING_FEED), warehouse).awaitTermination()
+    current = warehouse.read(readings.LIVE_READINGS)
+    assert (current.count(), len(current.inputFiles())) == (30, 1)
+
+
 def test_a_late_message_joins_two_runs(inbox, warehouse):
     def runs_after(*minutes: int) -> list[tuple]:
         inbox.deliver(READING_FEED, [(m, "A", None, 1.0, NOON + timedelta(minutes=m), NOON) for m in minutes])
