@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.dates import fab_time
 from lotwise.functions.values import passed
 from lotwise.learning.features import FeatureSpace
 from lotwise.model import Model
@@ -44,12 +46,16 @@ class RiskModel:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, lots: DataFrame, readings: DataFrame, penalty: float = PENALTY) -> RiskModel:
-        """Learn from ``lots``; the readings of other lots play no part.
+    def fit(
+        cls, lots: DataFrame, readings: DataFrame, before: date | str | None = None, penalty: float = PENALTY
+    ) -> RiskModel:
+        """Learn from all lots, or from nothing but those measured ``before`` a time.
 
         Without both classes, or without features, the model gives every lot the failure share.
         """
-        readings = readings_of(lots.select("lot_id"), readings)
+        if before is not None:
+            lots = lots.where(F.col("measure_time") < fab_time(before))
+            readings = readings_of(lots.select("lot_id"), readings)
         space = FeatureSpace.of(lots, readings)
         n_failed = failing_lots(lots).count()
         n_passed = space.n_lots - n_failed

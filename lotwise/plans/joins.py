@@ -33,8 +33,8 @@ def _variable_bytes(field: StructField) -> Column | None:
     return None
 
 
-def _spark_will_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows`` already passes Spark's own check."""
+def _estimated_small(rows: DataFrame) -> bool:
+    """Whether the size of the files behind ``rows`` is within Spark's own broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
@@ -45,15 +45,13 @@ def _measured_bytes(rows: DataFrame) -> int:
     return n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)) + sum(filter(None, variable))
 
 
-def _for_broadcast(rows: DataFrame) -> DataFrame | None:
-    """``rows`` in a form that a join will broadcast, or None if they are too large for that.
+def _is_small(rows: DataFrame) -> bool:
+    """Check ``rows`` against the broadcast limits, running them if the estimate does not settle it.
 
     Spark's estimate does not shrink with a filter or an aggregate, and by the time adaptive
-    execution knows better, the large side is being shuffled. So such rows are run and measured.
+    execution knows better, the large side is already being shuffled.
     """
-    if _spark_will_broadcast(rows):
-        return rows
-    return F.broadcast(rows) if _measured_bytes(rows) <= BROADCAST_BYTES else None
+    return _estimated_small(rows) or _measured_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -61,8 +59,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     This may run ``rows``, so checkpoint costly ones first.
     """
-    small = _for_broadcast(rows)
-    return rows if small is None else small
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def lookup(
@@ -74,8 +71,9 @@ def lookup(
     ``like`` is a cheaper DataFrame in which the same keys are hot.
     """
     keys = [key] if isinstance(key, str) else key
-    small = _for_broadcast(table)
-    return salted_join(rows, table, keys, how, like) if small is None else rows.join(small, keys, how)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, like)
 
 
 def _salt_counts(rows: DataFrame, keys: list[str]) -> Column:

@@ -53,17 +53,14 @@ def with_slices(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = N
     The cuts are literals in the plan, so every use of the result, and every retried task, agrees on
     them. ``like`` is a cheaper DataFrame with similarly spread keys from which to take the cuts.
     """
-    levels = _cut_levels((rows if like is None else like).select(*keys))
-    if not levels:
-        # A single slice. Were it a constant, Spark would turn joins on it into nested loops.
-        return rows.withColumn(SLICE, F.pmod(F.hash(*keys), F.lit(1)))
-
     sliced = rows.withColumns({SLICE: F.lit(0), "_key": F.struct(*keys)})
     so_far, key = F.col(SLICE), F.col("_key")
     lower_half, upper_half = 2 * so_far, 2 * so_far + 1
-    for cuts in levels:
+    for cuts in _cut_levels((rows if like is None else like).select(*keys)):
         sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, so_far) <= key, upper_half).otherwise(lower_half))
-    return sliced.drop("_key")
+    # Behind a generator the number is opaque. Otherwise the optimizer, tracing a join key back to its
+    # source, would expand all levels into one expression that triples with each of them.
+    return sliced.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_key")
 
 
 def running_totals(

@@ -19,9 +19,8 @@ TRAINING_CUTOFF = "2009-05-01"
 def fail_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the lots before May 2009, save the model, and score the later lots with it."""
     lots, readings = read_tables(spark, data_dir, LOTS, READINGS)
-    is_training = F.col("measure_time") < fab_time(TRAINING_CUTOFF)
-    saved = RiskModel.fit(lots.where(is_training), readings).save(empty_warehouse(spark))
-    scored = RiskModel.load(saved).score(lots.where(~is_training), readings)
+    saved = RiskModel.fit(lots, readings, before=TRAINING_CUTOFF).save(empty_warehouse(spark))
+    scored = RiskModel.load(saved).score(lots.where(F.col("measure_time") >= fab_time(TRAINING_CUTOFF)), readings)
     return scored.select("lot_code", "pass_fail", "fail_probability")
 
 

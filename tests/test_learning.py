@@ -56,11 +56,14 @@ def test_later_failing_lots_score_above_passing_ones(spark, sample):
     assert (np.sign(failing[:, None] - passing) + 1).mean() / 2 > 0.8
 
 
-def test_a_model_learns_nothing_from_the_readings_of_other_lots(spark, awkward):
+def test_a_model_learns_nothing_from_later_readings_or_verdicts(spark, awkward):
     _, lots, readings = read_model(spark, awkward)
-    is_training = F.col("lot_id") % 2 == 0
-    tampered = readings.withColumn("value", F.when(is_training, F.col("value")).otherwise(1e6))
-    honest, tempted = (RiskModel.fit(lots.where(is_training), rows) for rows in (readings, tampered))
+
+    def tampered(rows, column: str, value):
+        return rows.withColumn(column, F.when(F.year("measure_time") < 2009, F.col(column)).otherwise(value))
+
+    honest = RiskModel.fit(lots, readings, before="2009-01-01")
+    tempted = RiskModel.fit(tampered(lots, "pass_fail", 1), tampered(readings, "value", 1e6), before="2009-01-01")
     assert np.allclose(tuples(honest.weights), tuples(tempted.weights))
 
 

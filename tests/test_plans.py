@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -52,6 +53,16 @@ def test_running_totals_equal_a_plain_window(skewed):
     assert_same_frames(totals.select(*expected.columns), expected)
 
 
+def test_planning_stays_quick_with_the_slices_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
+    rows = spark.range(300_000).selectExpr("id", "id % 5 AS key").where("id % 11 <> 3")
+    sliced = ordering.with_slices(rows, ["key", "id"])
+    started = time.monotonic()
+    physical_plan(ordering.running_totals(sliced, ["key"], ["id"], {"rows": F.lit(1)}))
+    assert time.monotonic() - started < 30
+    assert sliced.agg(F.max(ordering.SLICE)).first()[0] == ordering.MAX_SLICES - 1
+
+
 def test_row_numbers_are_gapless_and_follow_the_order(spark):
     numbered = ordering.number_rows(spark.range(0, 9000, 3).repartition(7), ["id"], "n", after=2**40)
     assert tuples(numbered) == [(3 * i, 2**40 + 1 + i) for i in range(3000)]
