@@ -20,6 +20,7 @@ from lotwise.sources import catalog, exports
 from lotwise.sources.database import Database, DatabaseError
 from lotwise.sources.tables import read_feeds, read_model, read_table
 from lotwise.sources.warehouse import Warehouse
+from lotwise.sources.wide_csv import WideFormat
 from lotwise.streaming.files import start_file_loader
 
 ARGUMENT_HELP = {
@@ -55,7 +56,8 @@ def _query(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _load(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Load wide CSV files, and list those that were kept out."""
-    report = loading.load_folder(Warehouse(spark, args.warehouse), args.csv_folder, args.append)
+    file_format = WideFormat(time_format=args.time_format)
+    report = loading.load_folder(Warehouse(spark, args.warehouse), args.csv_folder, args.append, file_format)
     for table, n_rows in report.rows_added.items():
         print(f"{table}: {n_rows:,} rows added")
     print(f"files kept out: {report.kept_out.count():,}")
@@ -64,7 +66,8 @@ def _load(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _watch(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Load wide CSV files as they land."""
-    start_file_loader(args.csv_folder, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    warehouse, file_format = Warehouse(spark, args.warehouse), WideFormat(time_format=args.time_format)
+    start_file_loader(args.csv_folder, warehouse, args.interval, file_format=file_format).awaitTermination()
     return []
 
 
@@ -145,6 +148,8 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--append", action="store_true", help="add to tables that already hold data")
     watch = command(_watch, "csv_folder", "warehouse")
     watch.add_argument("--interval", help="keep looking this often, like '1 minute', instead of once")
+    for loader in (load, watch):
+        loader.add_argument("--time-format", help="the pattern of the times, if not yyyy-MM-dd HH:mm:ss")
     for change in (_insert, _merge, _delete):
         command(change, "data_dir", "warehouse")
     command(_audit, "source")

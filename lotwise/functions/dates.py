@@ -15,6 +15,12 @@ def fab_time(moment: datetime | date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def parse_fab_time(text: Column, pattern: str) -> Column:
+    """Null where the text does not fit. It is read as UTC, a zone whose clocks never skip a time."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), fab_time("1970-01-01"))
+
+
 def day_of(time: Column | str = "measure_time") -> Column:
     return as_column(time).cast("date")
 

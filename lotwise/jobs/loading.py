@@ -20,6 +20,7 @@ from lotwise.plans.scratch import Workspace, new_workspace
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, WIDE_LINES, Table
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Warehouse
+from lotwise.sources.wide_csv import STANDARD_FORMAT, WideFormat
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,10 @@ class LoadReport:
     kept_out: DataFrame
 
 
+def _judge(lines: DataFrame, workspace: Workspace, file_format: WideFormat) -> DataFrame:
+    return workspace.keep(wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines, file_format))))
+
+
 def _with_text(judged: DataFrame, lines: DataFrame) -> DataFrame:
     faults = broadcast_if_small(judged.select(*wide_csv.FILE_ORDER, "fault"))
     return lines.join(faults, list(wide_csv.FILE_ORDER))
@@ -70,12 +75,12 @@ class Load:
     and skipped; a file that was kept out may come again, repaired.
     """
 
-    def __init__(self, draft: Draft, lines: DataFrame, workspace: Workspace):
+    def __init__(self, draft: Draft, lines: DataFrame, workspace: Workspace, file_format: WideFormat = STANDARD_FORMAT):
         if draft.has(FILE_LOG):
             loaded = draft.read(FILE_LOG).where("accepted").select("file_name")
             lines = lookup(lines, loaded, "file_name", "left_anti")
         self._draft, self._lines, self._workspace = draft, lines, workspace
-        self._judged = workspace.keep(wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines))))
+        self._judged = _judge(lines, workspace, file_format)
         self.files = draft.merge(FILE_LOG, wide_csv.judge_files(self._judged))
         self.kept_out = self.files.where(~F.col("accepted")).drop("accepted", "n_sensors")
 
@@ -133,7 +138,9 @@ class Load:
         return counts | {SENSORS.name: n_sensors}
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, append: bool = False) -> LoadReport:
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, append: bool = False, file_format: WideFormat = STANDARD_FORMAT
+) -> LoadReport:
     """Load the sound files in a table of lines, and publish all three tables together.
 
     A first load needs an empty warehouse. With ``append`` the lots continue the stored ids and codes.
@@ -142,25 +149,27 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, append: bool = False) ->
     if not append and draft.has(LOTS):
         raise AlreadyLoadedError(f"{warehouse.root} is loaded already; append to it instead")
     with new_workspace(warehouse.spark) as workspace:
-        load = Load(draft, lines, workspace)
+        load = Load(draft, lines, workspace, file_format)
         rows_added = load.run()
     draft.publish()
     log.info("published version %d of %s, adding %s", draft.version, warehouse.root, rows_added)
     return LoadReport(draft.version, rows_added, load.kept_out)
 
 
-def load_folder(warehouse: Warehouse, csv_folder: str, append: bool = False) -> LoadReport:
+def load_folder(
+    warehouse: Warehouse, csv_folder: str, append: bool = False, file_format: WideFormat = STANDARD_FORMAT
+) -> LoadReport:
     """``load_lines`` for a folder of CSV files."""
     with new_workspace(warehouse.spark) as workspace:
         lines = wide_csv.number_lines(wide_csv.scan_folder(warehouse.spark, csv_folder), workspace.keep)
-        return load_lines(warehouse, lines, append)
+        return load_lines(warehouse, lines, append, file_format)
 
 
-def audit_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def audit_files(warehouse: Warehouse, lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT) -> DataFrame:
     """A dry run: publish the verdict on every file and its faulty lines, unchanged, but load nothing."""
     draft = warehouse.draft()
     with new_workspace(warehouse.spark) as workspace:
-        judged = wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines)))
+        judged = _judge(lines, workspace, file_format)
         side_by_side(
             warehouse.spark,
             lambda: draft.replace(FILE_AUDIT, wide_csv.judge_files(judged)),

@@ -61,7 +61,7 @@ def baselines(readings: DataFrame, min_values: int = MIN_BASELINE) -> DataFrame:
         finite(readings)
         .groupBy("sensor_id")
         .agg(F.count("*").alias("base_count"), mean().alias("base_mean"), spread().alias("base_spread"))
-        .where((F.col("base_count") >= min_values) & (F.col("base_spread") > 0))
+        .where((F.col("base_count") >= min_values) & (F.col("base_spread") > 0) & is_finite("base_spread"))
     )
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import day_of, fab_time, month_label, month_of
 from lotwise.functions.rates import moving_percent, percent, points_change
 from lotwise.functions.values import passed
+from lotwise.operators.checks import first_breach
+from lotwise.schema import LOT_FEED
 
 ROLLING_DAYS = 3
 EXCURSION_DROP = 5.0
@@ -171,3 +173,45 @@ def excursion_events(daily: DataFrame, days: int = ROLLING_DAYS, drop: float = E
 
 def excursions(lots: DataFrame, days: int = ROLLING_DAYS, drop: float = EXCURSION_DROP) -> DataFrame:
     return excursion_events(by_day(lots), days, drop)
+
+
+def control_chart(lots: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """A p-chart: each day's yield against the lowest that chance explains for its number of lots.
+
+    A fixed fall in points raises false alarms on quiet days and misses real ones on busy days.
+    """
+    all_days = Window.orderBy("measure_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual, n = F.col("usual"), F.col("total_lots")
+    floor = F.greatest(usual - sigmas * F.sqrt(usual * (1 - usual) / n), F.lit(0.0))
+    return (
+        by_day(lots)
+        .withColumn("usual", F.sum("pass_count").over(all_days) / F.sum(n).over(all_days))
+        .withColumns({"lower_limit_pct": 100 * floor, "out_of_control": F.col("pass_count") / n < floor})
+        .select("measure_date", "total_lots", "yield_pct", "lower_limit_pct", "out_of_control")
+        .orderBy("measure_date")
+    )
+
+
+def first_pass(lot_feed: DataFrame) -> DataFrame:
+    """Per month, the yield by each lot's first valid verdict beside the yield by its latest.
+
+    The stored lots show only the latest, which hides the lots that passed on a retest. A lot counts
+    in the month of its first verdict.
+    """
+    verdict = F.struct("received_at", "msg_id", month_of().alias("month"), passed().alias("passed"))
+    at_first, at_last = F.col("first.passed"), F.col("last.passed")
+    return (
+        lot_feed.where(first_breach(LOT_FEED).isNull())
+        .groupBy("lot_code")
+        .agg(F.min(verdict).alias("first"), F.max(verdict).alias("last"))
+        .groupBy("first.month")
+        .agg(
+            F.count("*").alias("total_lots"),
+            F.count_if(~at_first & at_last).alias("recovered_lots"),
+            F.count_if(at_first & ~at_last).alias("downgraded_lots"),
+            percent(F.count_if(at_first), F.count("*")).alias("first_pass_yield_pct"),
+            percent(F.count_if(at_last), F.count("*")).alias("final_yield_pct"),
+        )
+        .withColumn("month", month_label())
+        .orderBy("month")
+    )

@@ -8,7 +8,7 @@ from lotwise.jobs import reports
 from lotwise.operators import excursions, yields
 from lotwise.plans.scratch import scratch_path
 from lotwise.queries.shared import NULLS, PASSES, VALUES_CTE, daily_yield_sql, moving_yield_ctes, percent_sql
-from lotwise.schema import LOTS
+from lotwise.schema import LOT_FEED, LOTS
 from lotwise.sources.tables import read_model, read_table
 
 _YIELD = percent_sql(PASSES, "count(*)")
@@ -154,6 +154,41 @@ def yield_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 YIELD_EXCURSIONS_SQL = f"WITH {_MOVING} SELECT * FROM events ORDER BY event_date"
 
 
+def yield_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days' yield is lower than chance explains, given how many lots they had."""
+    return yields.control_chart(read_table(spark, data_dir, LOTS))
+
+
+YIELD_CONTROL_CHART_SQL = f"""
+SELECT measure_date, total_lots, yield_pct,
+       greatest(0, 100 * p - 300 * sqrt(p * (1 - p) / total_lots)) AS lower_limit_pct,
+       100 * pass_count / total_lots < lower_limit_pct AS out_of_control
+FROM (SELECT *, (SELECT {PASSES} / count(*) FROM lots) AS p FROM ({YIELD_BY_DAY_SQL}))
+ORDER BY measure_date
+"""
+
+
+def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly yield before retests and corrections, beside the yield after them."""
+    return yields.first_pass(read_table(spark, data_dir, LOT_FEED))
+
+
+FIRST_PASS_YIELD_SQL = f"""
+SELECT strftime(times[1], '%Y-%m') AS month, count(*) AS total_lots,
+       count(*) FILTER (labels[1] > labels[-1]) AS recovered_lots,
+       count(*) FILTER (labels[1] < labels[-1]) AS downgraded_lots,
+       {percent_sql("count(*) FILTER (labels[1] = -1)", "total_lots")} AS first_pass_yield_pct,
+       {percent_sql("count(*) FILTER (labels[-1] = -1)", "total_lots")} AS final_yield_pct
+FROM (
+    SELECT list(pass_fail ORDER BY received_at, msg_id) AS labels,
+           list(measure_time ORDER BY received_at, msg_id) AS times
+    FROM lot_feed WHERE length(lot_code) <= 20 AND measure_time IS NOT NULL AND pass_fail IN (-1, 1)
+    GROUP BY lot_code
+)
+GROUP BY month ORDER BY month
+"""
+
+
 def excursion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excursions within a week of each other as episodes, with the lots that each one hit."""
     return excursions.episodes(read_table(spark, data_dir, LOTS))

@@ -55,7 +55,9 @@ class Snapshot:
 
     def last_id(self, table: Table) -> int:
         """The largest id in use, or 0 in an empty table."""
-        return (self.has(table) and self.read(table).agg(F.max(table.id)).first()[0]) or 0
+        if not self.has(table):
+            return 0
+        return self.read(table).agg(F.max(table.id)).first()[0] or 0
 
 
 class Draft(Snapshot):
@@ -142,9 +144,12 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Raises ``FileExistsError`` if another job was first."""
-        manifest = json.dumps({"paths": self.paths, "marks": self.marks}, indent=1)
+        # Its own files are listed relative to the warehouse, so that it can be moved or copied.
+        root = f"{self.warehouse.root}/"
+        paths = {name: [path.removeprefix(root) for path in listed] for name, listed in self.paths.items()}
+        manifest = json.dumps({"paths": paths, "marks": self.marks}, indent=1)
         self.warehouse.manifests.create_text(_manifest_name(self.version), manifest)
-        return Snapshot(self.warehouse, self.version, **json.loads(manifest))
+        return self.warehouse.snapshot(self.version)
 
 
 class Warehouse:
@@ -186,7 +191,12 @@ class Warehouse:
         version = self.latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        return Snapshot(self, version, **json.loads(self.manifests.read_text(_manifest_name(version))))
+        manifest = json.loads(self.manifests.read_text(_manifest_name(version)))
+        paths = {
+            name: [path if urlparse(path).scheme else f"{self.root}/{path}" for path in listed]
+            for name, listed in manifest["paths"].items()
+        }
+        return Snapshot(self, version, paths, manifest["marks"])
 
     def draft(self) -> Draft:
         return Draft(self.snapshot())

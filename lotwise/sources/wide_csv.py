@@ -8,10 +8,12 @@ Large files are split among tasks like any other text.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.dates import parse_fab_time
 from lotwise.plans.joins import lookup
 from lotwise.plans.ordering import running_totals, with_slices
 from lotwise.plans.scratch import checkpoint
@@ -26,13 +28,33 @@ MISSING_TOKENS = ("", "NaN", "NA", "N/A", "null")
 INFINITE_TOKENS = ("inf", "-inf")
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-FILE_PATTERN = "*.csv"
+FILE_PATTERN = "*.{csv,CSV,csv.gz}"
 FILE_ORDER = ("file_name", "line_no")
 
 # Finds a field between two commas that is no cell. One search per line, and no backtracking.
 _BAD_CELL = rf",(?!(?:{'|'.join((NUMBER_PATTERN, *MISSING_TOKENS, *INFINITE_TOKENS))}),)[^,]*+,"
 
 
+@dataclass(frozen=True)
+class WideFormat:
+    """What a tool may write differently: the outer header fields, and a Spark datetime pattern.
+
+    The pattern is never guessed, since a guess would silently swap days and months.
+    """
+
+    time_header: str = TIME_HEADER
+    label_header: str = LABEL_HEADER
+    time_format: str | None = None
+
+    def time_of(self, field: Column) -> Column:
+        if self.time_format:
+            return parse_fab_time(field, self.time_format)
+        return F.when(field.rlike(TIME_PATTERN), field.try_cast("timestamp_ntz"))
+
+
+STANDARD_FORMAT = WideFormat()
+
+
 def _located(text: DataFrame) -> DataFrame:
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(file_name, "_metadata.file_block_start", "value").toDF("file_name", "split", "line")
@@ -68,7 +90,7 @@ def number_lines(scanned: DataFrame, keep: Callable[[DataFrame], DataFrame] = ch
     return lookup(lines, offsets, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
 
 
-def describe_lines(lines: DataFrame) -> DataFrame:
+def describe_lines(lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT) -> DataFrame:
     """All that judging and numbering need to know of each line, at a hundredth of its size."""
     line = F.col("line")
     first, last = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
@@ -77,8 +99,8 @@ def describe_lines(lines: DataFrame) -> DataFrame:
         *FILE_ORDER,
         (line == "").alias("is_empty"),
         n_cells.alias("n_cells"),
-        ((first == TIME_HEADER) & (last == LABEL_HEADER)).alias("has_header_ends"),
-        F.when(first.rlike(TIME_PATTERN), first.try_cast("timestamp_ntz")).alias("measure_time"),
+        ((first == file_format.time_header) & (last == file_format.label_header)).alias("has_header_ends"),
+        file_format.time_of(first).alias("measure_time"),
         F.when(last.isin(*LABEL_TOKENS), last.cast("double").cast("smallint")).alias("pass_fail"),
         line.rlike(_BAD_CELL).alias("has_bad_cell"),
     )

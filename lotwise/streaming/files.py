@@ -14,7 +14,11 @@ from lotwise.streaming.runner import start_publishing
 
 
 def start_file_loader(
-    csv_folder: str, warehouse: Warehouse, interval: str | None = None, files_per_batch: int | None = None
+    csv_folder: str,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    file_format: wide_csv.WideFormat = wide_csv.STANDARD_FORMAT,
 ) -> StreamingQuery:
     """Append each sound file's lots and readings, add sensors as files widen, and quarantine the rest.
 
@@ -23,7 +27,7 @@ def start_file_loader(
 
     def load(draft: Draft, scanned: DataFrame) -> None:
         with new_workspace(warehouse.spark) as workspace:
-            Load(draft, wide_csv.number_lines(scanned, workspace.keep), workspace).run()
+            Load(draft, wide_csv.number_lines(scanned, workspace.keep), workspace, file_format).run()
 
     arrivals = wide_csv.watch_folder(warehouse.spark, csv_folder, files_per_batch)
     return start_publishing("file_loader", arrivals, warehouse, load, interval=interval)

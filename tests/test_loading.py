@@ -14,7 +14,7 @@ from lotwise.operators import tracking
 from lotwise.operators.audit import IntegrityError, require_sound
 from lotwise.schema import LOTS, SENSORS, WIDE_LINES
 from lotwise.sources import exports, wide_csv
-from tests.awkward import FILES, GOOD_LINE, HEADER
+from tests.awkward import FILES, GOOD_LINE, HEADER, SKIPPED_TIME
 from tests.support import assert_same_frames, frame, tuples, write_csv_files, write_folder
 
 
@@ -58,6 +58,15 @@ def test_a_folder_loads_its_sound_files_and_reports_the_others(spark, warehouse,
     assert warehouse.latest_version() == 1
 
 
+def test_another_tools_headers_and_times_can_be_declared(spark, warehouse):
+    text = ["Stamp,a,Result", "19/10/2008 00:30,1,-1", "10/19/2008 00:30,1,-1"]
+    lines = [(name, i, line) for name, end in (("good", 2), ("swapped", 3)) for i, line in enumerate(text[:end])]
+    day_first = wide_csv.WideFormat("Stamp", "Result", "dd/MM/yyyy HH:mm")
+    report = loading.load_lines(warehouse, frame(spark, WIDE_LINES, lines), file_format=day_first)
+    assert tuples(warehouse.read(LOTS), "measure_time") == [(SKIPPED_TIME,)]
+    assert tuples(report.kept_out, "file_name", "first_fault") == [("swapped", "time")]
+
+
 def test_an_append_skips_loaded_files_and_takes_repaired_ones(spark, awkward, tmp_path):
     warehouse = Warehouse.copy_of(spark, awkward, str(tmp_path / "copy"))
     folder = write_csv_files(tmp_path / "in", {"a.csv": [HEADER, GOOD_LINE], "b.csv": [HEADER, "cut off"]})

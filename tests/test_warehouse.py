@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from lotwise import Warehouse
@@ -58,6 +60,13 @@ def test_an_update_can_set_a_null_and_adds_no_rows(spark, warehouse):
     assert tuples(draft.read(NOTES)) == [(1, None), (2, "b")]
 
 
+def test_a_warehouse_that_was_copied_elsewhere_reads_its_own_files(spark, tmp_path):
+    publish_notes(Warehouse(spark, str(tmp_path / "here")), [(1, "a")])
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    notes = Warehouse(spark, str(tmp_path / "there")).read(NOTES)
+    assert tuples(notes) == [(1, "a")] and all("/there/" in file for file in notes.inputFiles())
+
+
 def test_a_copy_is_never_made_over_an_existing_warehouse(spark, warehouse, sample):
     publish_notes(warehouse, [(1, "a")])
     with pytest.raises(FileExistsError):
