@@ -6,6 +6,7 @@ import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,20 @@ from lotwise.jobs import deleting, inserting, loading, merging, publishing, repo
 from lotwise.model import Model
 from lotwise.operators import audit, tracking
 from lotwise.queries import all_queries
-from lotwise.schema import DELETE_REQUESTS
+from lotwise.schema import DELETE_REQUESTS, LOT_FEED, READING_FEED, SENSORS
 from lotwise.session import build_session
 from lotwise.sources import catalog, exports
 from lotwise.sources.database import Database, DatabaseError
-from lotwise.sources.tables import read_feeds, read_model, read_table
+from lotwise.sources.filesystem import escape_glob
+from lotwise.sources.tables import read_feeds, read_model, read_table, stream_table
 from lotwise.sources.warehouse import Warehouse
 from lotwise.sources.wide_csv import WideFormat
+from lotwise.streaming import matching, readings, verdicts
 from lotwise.streaming.files import start_file_loader
 
 ARGUMENT_HELP = {
     "source": "a warehouse or a data folder",
-    "warehouse": "the folder of the tables to change",
+    "warehouse": "the folder of a warehouse",
     "data_dir": "a folder of <table>.parquet",
     "csv_folder": "a folder of wide CSV files",
     "out_dir": "the folder to write to",
@@ -33,6 +36,8 @@ ARGUMENT_HELP = {
     "url": "the JDBC address",
 }
 
+STREAM_JOBS = ("yield", "latest-readings", "step-health", "sensor-stats", "alarms", "runs")
+
 
 def _model(spark: SparkSession, source: str) -> Model:
     warehouse = Warehouse(spark, source)
@@ -64,6 +69,11 @@ def _load(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [report.kept_out.orderBy("file_name")]
 
 
+def _copy(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Start a warehouse from the three tables of a data folder, sharing its files."""
+    return [tracking.overview(Warehouse.copy_of(spark, args.data_dir, args.warehouse).model())]
+
+
 def _watch(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Load wide CSV files as they land."""
     warehouse, file_format = Warehouse(spark, args.warehouse), WideFormat(time_format=args.time_format)
@@ -71,6 +81,39 @@ def _watch(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return []
 
 
+def _stream(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Keep a live table current from the feeds of a data folder."""
+    warehouse = Warehouse(spark, args.warehouse)
+    target = warehouse, args.interval
+    feed = partial(stream_table, spark, args.data_dir)
+    sensors = partial(read_table, spark, args.data_dir, SENSORS)
+    match args.job:
+        case "yield":
+            stream = verdicts.start_daily_yield(feed(LOT_FEED), *target)
+        case "latest-readings":
+            stream = readings.start_latest_readings(feed(READING_FEED), *target)
+        case "step-health":
+            stream = readings.start_step_health(feed(READING_FEED), sensors(), *target)
+        case "sensor-stats":
+            stream = matching.start_sensor_stats(feed(READING_FEED), feed(LOT_FEED), sensors(), *target)
+        case "alarms":
+            if not warehouse.snapshot().has(readings.ALARM_LIMITS):
+                readings.set_alarm_limits(warehouse, read_model(spark, args.data_dir))
+            stream = readings.start_limit_alarms(feed(READING_FEED), *target)
+        case _:
+            stream = readings.start_lot_runs(feed(READING_FEED), *target)
+    stream.awaitTermination()
+    return []
+
+
+def _show(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """List the tables of a warehouse, quarantines and live tables included, and print one of them."""
+    snapshot = Warehouse(spark, args.warehouse).snapshot(args.version)
+    print(f"version {snapshot.version}: {', '.join(sorted(snapshot.paths))}")
+    paths = snapshot.paths.get(args.table)
+    return [spark.read.parquet(*map(escape_glob, paths))] if paths else []
+
+
 def _insert(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Insert the three feeds of a data folder, refusing what is stored already."""
     outcomes = inserting.insert_feeds(Warehouse(spark, args.warehouse), read_feeds(spark, args.data_dir))
@@ -147,11 +190,17 @@ def build_parser() -> ArgumentParser:
     load = command(_load, "csv_folder", "warehouse")
     load.add_argument("--append", action="store_true", help="add to tables that already hold data")
     watch = command(_watch, "csv_folder", "warehouse")
-    watch.add_argument("--interval", help="keep looking this often, like '1 minute', instead of once")
+    stream = command(_stream, "data_dir", "warehouse")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    for live in (watch, stream):
+        live.add_argument("--interval", help="keep looking this often, like '1 minute', instead of once")
     for loader in (load, watch):
         loader.add_argument("--time-format", help="the pattern of the times, if not yyyy-MM-dd HH:mm:ss")
-    for change in (_insert, _merge, _delete):
+    for change in (_copy, _insert, _merge, _delete):
         command(change, "data_dir", "warehouse")
+    show = command(_show, "warehouse")
+    show.add_argument("table", nargs="?")
+    show.add_argument("--version", type=int, help="an earlier version; by default the latest")
     command(_audit, "source")
     sql = command(_sql, "source", "statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))

@@ -11,7 +11,7 @@ from lotwise.functions.rates import percent
 from lotwise.operators.health import UNRELIABLE_PCT, sensor_counts
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.scratch import checkpoint
-from lotwise.schema import LOTS, READINGS, SENSORS
+from lotwise.schema import LOT_ORIGINS, LOTS, READINGS, SENSORS
 from lotwise.sources.warehouse import Snapshot, Warehouse
 
 
@@ -26,12 +26,13 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> Snapshot:
     ever sees a reading without its lot or sensor.
     """
     draft = warehouse.draft()
-    doomed = {table: requested_ids(requests, table.id) for table in (LOTS, SENSORS) if table.id in requests.columns}
-    side_by_side(
-        warehouse.spark,
-        lambda: draft.delete(READINGS, *doomed.values()),
-        *(partial(draft.delete, table, ids) for table, ids in doomed.items()),
-    )
+    doomed = [requested_ids(requests, table.id) for table in (LOTS, SENSORS) if table.id in requests.columns]
+    deletions = [
+        partial(draft.delete, table, *key_sets)
+        for table in (READINGS, LOTS, LOT_ORIGINS, SENSORS)
+        if (key_sets := [ids for ids in doomed if ids.columns[0] in table.columns])
+    ]
+    side_by_side(warehouse.spark, *deletions)
     return draft.publish()
 
 

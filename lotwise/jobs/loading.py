@@ -17,7 +17,7 @@ from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import union_all
 from lotwise.plans.scratch import Workspace, new_workspace
-from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, WIDE_LINES, Table
+from lotwise.schema import LOT_ORIGINS, LOTS, MODEL_TABLES, READINGS, SENSORS, WIDE_LINES, Table
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Warehouse
 from lotwise.sources.wide_csv import STANDARD_FORMAT, WideFormat
@@ -36,7 +36,6 @@ FILE_LOG = Table.of(
     n_sensors="bigint",
 )
 FILE_AUDIT = FILE_LOG.extended("file_audit")
-LOT_ORIGINS = Table.of("lot_origins", lot_id="bigint", file_name="string", line_no="bigint")
 FAULTY_LINES = WIDE_LINES.extended("faulty_lines", fault="string")
 QUARANTINED_FILES = WIDE_LINES.extended("quarantined_files", fault="string")
 
@@ -128,6 +127,7 @@ class Load:
     def run(self) -> dict[str, int]:
         """Write everything, check it as written, and return the number of rows added to each table."""
         spark = self._draft.spark
+        # The readings need the sensors' ids and the lots' numbers, so those are settled first.
         sensors, *_ = side_by_side(spark, self.write_sensors, lambda: self._lots, lambda: self.expected)
         lots, readings, n_sensors, _ = side_by_side(
             spark, self.write_lots, self.write_readings, sensors.count, self.write_quarantine

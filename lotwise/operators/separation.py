@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.moments import spread
 from lotwise.functions.rates import percent
 from lotwise.model import Model
-from lotwise.operators.readings import finite, with_names, with_verdicts
+from lotwise.operators.readings import baselines, finite, with_names, with_verdicts, z_score
+from lotwise.plans.joins import lookup
 from lotwise.plans.ordering import running_totals, with_slices
 
 
@@ -31,8 +32,9 @@ def auc() -> Column:
 
     Ties count half. This is the Mann-Whitney count, so no pair is ever formed. Null without pairs.
     """
-    wins = F.sum(F.col("fails") * (F.col("passes_before") + F.col("passes") / 2))
-    return F.try_divide(wins, F.sum("fails").cast("double") * F.sum("passes"))
+    passes, fails = F.col("passes").cast("double"), F.col("fails").cast("double")
+    wins_less_losses = F.sum(fails * F.col("passes_before") - passes * F.col("fails_before"))
+    return (1 + F.try_divide(wins_less_losses, F.sum(fails) * F.sum(passes))) / 2
 
 
 def _ranked_readings(model: Model) -> DataFrame:
@@ -40,14 +42,23 @@ def _ranked_readings(model: Model) -> DataFrame:
 
 
 def class_separation(model: Model) -> DataFrame:
-    """Effect size and AUC of every sensor with values in both classes. Neither depends on the unit."""
-    judged = with_verdicts(finite(model.readings), model.lots)
-    failed, value = F.col("failed"), F.col("value")
-    shift = F.avg(F.when(failed, value)) - F.avg(F.when(~failed, value))
-    effects = judged.groupBy("sensor_id").agg(
-        F.count_if(~failed).alias("n_pass"),
-        F.count_if(failed).alias("n_fail"),
-        F.try_divide(shift, spread()).alias("effect_size"),
+    """Effect size and AUC of every sensor with values in both classes.
+
+    Neither depends on the sensor's unit or zero point. The class means are taken of z-scores, since
+    far from zero the difference of two raw means would lose its digits.
+    """
+    judged = with_verdicts(finite(model.readings).select("lot_id", "sensor_id", "value"), model.lots)
+    failed, z = F.col("failed"), F.col("z")
+    shift = F.avg(F.when(failed, z)) - F.avg(F.when(~failed, z))
+    effects = (
+        lookup(judged, baselines(model.readings, min_values=2), "sensor_id", "left", like=model.readings)
+        .withColumn("z", z_score())
+        .groupBy("sensor_id")
+        .agg(
+            F.count_if(~failed).alias("n_pass"),
+            F.count_if(failed).alias("n_fail"),
+            F.try_divide(shift, spread(z)).alias("effect_size"),
+        )
     )
     areas = ranked_values(judged, "sensor_id", model.readings).groupBy("sensor_id").agg(auc().alias("auc"))
     both_classes = effects.where((F.col("n_pass") > 0) & (F.col("n_fail") > 0)).join(areas, "sensor_id")

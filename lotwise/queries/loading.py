@@ -11,7 +11,7 @@ from lotwise.operators.health import lot_counts
 from lotwise.plans.joins import lookup
 from lotwise.plans.scratch import checkpoint
 from lotwise.queries.shared import NULLS, empty_warehouse, working_copy
-from lotwise.schema import WIDE_LINES
+from lotwise.schema import LOT_ORIGINS, WIDE_LINES
 from lotwise.sources import wide_csv
 from lotwise.sources.tables import read_table
 
@@ -139,7 +139,7 @@ def append_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     _, lots, readings = warehouse.model()
     return (
         lot_counts(lots, readings)
-        .join(warehouse.read(loading.LOT_ORIGINS), "lot_id", "left")
+        .join(warehouse.read(LOT_ORIGINS), "lot_id", "left")
         .withColumn("is_new", F.isnotnull("file_name"))
         .select("lot_id", "lot_code", "measure_time", "pass_fail", "is_new", "n_rows", "n_nulls")
     )

@@ -96,7 +96,10 @@ class Draft(Snapshot):
         return self._add(table, path)
 
     def _rewrite(self, table: Table, files: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the rows of just the listed files. Spark holds the list of all anyway."""
+        """Apply ``change`` to the rows of just the given files.
+
+        Their names are collected. That is never more than Spark itself holds to plan a scan of the table.
+        """
         listed = {urlparse(row.file).path for row in files.distinct().collect()}
         if not listed:
             return

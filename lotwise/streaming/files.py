@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.jobs.loading import LOT_ORIGINS, Load
+from lotwise.jobs.loading import Load
 from lotwise.operators.health import lot_counts
 from lotwise.plans.scratch import new_workspace
+from lotwise.schema import LOT_ORIGINS
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 from lotwise.streaming.runner import start_publishing
@@ -22,7 +23,8 @@ def start_file_loader(
 ) -> StreamingQuery:
     """Append each sound file's lots and readings, add sensors as files widen, and quarantine the rest.
 
-    Spark hands over files whole, so every batch is an ordinary load with all of its checks.
+    Spark hands over files whole, so every batch is an ordinary load with all of its checks. It picks
+    up a path only once, so a repaired file must land under a new name.
     """
 
     def load(draft: Draft, scanned: DataFrame) -> None:

@@ -143,8 +143,8 @@ def _messages(rng: random.Random, payloads: list[tuple]) -> list[tuple]:
     return rows + rng.sample(rows, len(rows) // 10) + rows[:1] * 20
 
 
-def awkward_tables() -> dict[Table, list[tuple]]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
+    rng = random.Random(seed)
     sensors, lots = _sensors(), _lots(rng)
     odd_codes = [None, "", " ", "x' OR '1'='1", WIDE_GLYPH * 20, WIDE_GLYPH * 21]
     lot_codes = [lot[1] for lot in lots[:30] + lots[-12:]] + [f"NEW{i}" for i in range(60)] + odd_codes

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise import Warehouse, read_model, read_table
-from lotwise.jobs import loading
+from lotwise.jobs import deleting, loading
 from lotwise.operators import tracking
 from lotwise.operators.audit import IntegrityError, require_sound
-from lotwise.schema import LOTS, SENSORS, WIDE_LINES
+from lotwise.schema import LOT_ORIGINS, LOTS, SENSORS, WIDE_LINES
 from lotwise.sources import exports, wide_csv
 from tests.awkward import FILES, GOOD_LINE, HEADER, SKIPPED_TIME
 from tests.support import assert_same_frames, frame, tuples, write_csv_files, write_folder
@@ -80,6 +80,13 @@ def test_an_append_skips_loaded_files_and_takes_repaired_ones(spark, awkward, tm
     assert all(old.exceptAll(new).isEmpty() for old, new in zip(read_model(spark, awkward), warehouse.model()))
 
 
+def test_a_deleted_lot_leaves_no_origin_behind(spark, warehouse):
+    lines = [("a.csv", i, line) for i, line in enumerate([HEADER, GOOD_LINE, GOOD_LINE], start=1)]
+    loading.load_lines(warehouse, frame(spark, WIDE_LINES, lines))
+    deleting.cascade_delete(warehouse, spark.sql("SELECT 2L AS lot_id"))
+    assert tuples(warehouse.read(LOT_ORIGINS)) == [(1, "a.csv", 2)]
+
+
 def test_a_load_that_would_break_a_rule_publishes_nothing(spark, tmp_path):
     longest_code = "LOT" + "9" * 17
     stored = write_folder(tmp_path / "stored", {LOTS: [(1, longest_code, datetime(2008, 1, 1), -1)]})

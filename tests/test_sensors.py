@@ -8,9 +8,10 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise import Model, read_model
-from lotwise.operators import health, histories, sketches, statistics, tracking
+from lotwise.operators import correlations, health, histories, separation, sketches, statistics, tracking
 from lotwise.operators.pair_sums import pair_sums
 from lotwise.operators.readings import baselines, readings_of
 from lotwise.queries.shared import VALUES_CTE
@@ -118,6 +119,15 @@ def test_smoothed_drift_equals_a_plain_loop(spark, data_dir, alpha, sigmas):
     assert_same_rows(charts, pa.Table.from_pylist(rows, charts.schema), slack=1e-6)
 
 
+def test_a_large_offset_changes_neither_separation_nor_correlation(spark, awkward):
+    sensors, lots, readings = read_model(spark, awkward)
+    # Multiples of 1/1024 survive the offset without rounding, so any difference is the query's own.
+    coarse = readings.where("sensor_id <= 10").withColumn("value", F.rint(F.col("value") * 1024) / 1024)
+    shifted = coarse.withColumn("value", F.col("value") + 1e12)
+    assert_same_frames(*(separation.class_separation(Model(sensors, lots, rows)) for rows in (shifted, coarse)))
+    assert_same_frames(*(correlations.sensor_correlations(sensors, rows) for rows in (shifted, coarse)))
+
+
 def test_pair_sums_do_not_depend_on_the_tile_size(spark, awkward):
     readings = read_model(spark, awkward).readings
     normal = baselines(readings)
