@@ -36,7 +36,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities, or without adaptive execution Spark cannot join the result to its own source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @dataclass(frozen=True)

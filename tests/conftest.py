@@ -54,6 +54,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house [1]"))
 
 
+@pytest.fixture
+def not_adaptive(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     """Plan as if every table were too large to broadcast."""

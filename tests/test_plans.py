@@ -80,13 +80,9 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how, no_broadcasts):
     assert_same_frames(joins.lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
-def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcasts):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = joins.lookup(skewed, spark.range(500).selectExpr("id AS key", "id AS payload"), "key", "left")
-        assert largest_share(joined, F.spark_partition_id()) < 1 / 3
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcasts, not_adaptive):
+    joined = joins.lookup(skewed, spark.range(500).selectExpr("id AS key", "id AS payload"), "key", "left")
+    assert largest_share(joined, F.spark_partition_id()) < 1 / 3
 
 
 def test_broadcast_depends_on_measured_bytes(spark, no_broadcasts, monkeypatch):
