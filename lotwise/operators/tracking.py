@@ -9,7 +9,7 @@ from lotwise.functions.dates import day_of
 from lotwise.functions.rates import percent
 from lotwise.functions.values import passed
 from lotwise.model import Model
-from lotwise.plans.ordering import number_rows
+from lotwise.plans.ordering import sort_and_number
 
 
 def overview(model: Model) -> DataFrame:
@@ -51,11 +51,8 @@ def lot_status(lots: DataFrame) -> DataFrame:
 def lot_list(lots: DataFrame) -> DataFrame:
     """All lots in the text order of their codes, each with its place in the list."""
     listed = lots.select("lot_code", "measure_time", "pass_fail")
-    return (
-        number_rows(listed, ["lot_code"], "list_position")
-        .select("list_position", *listed.columns, passed().alias("is_pass"))
-        .orderBy("list_position")
-    )
+    numbered = sort_and_number(listed, ["lot_code"], "list_position")
+    return numbered.select("list_position", *listed.columns, passed().alias("is_pass"))
 
 
 def lot_info(lots: DataFrame, lot_code: str | None = None) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotwise.plans.joins import shuffle_partitions
+from lotwise.plans.scratch import checkpoint
 
 SLICE = "_slice"
 
@@ -91,18 +93,23 @@ def running_totals(
     )
 
 
-def _numbered(sliced: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
-    counted = running_totals(sliced, [], order, {"_rows": F.lit(1)})
-    number = F.col("_rows_before") + (after + 1)
-    return counted.withColumn(name, number).drop(SLICE, "_rows_before", "_rows_total")
+def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """The rows in the unique ``order``, numbered from ``after`` + 1 without gaps.
 
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows ``after`` + 1 onwards, without gaps, along the unique ``order``."""
-    return _numbered(with_slices(rows, order), order, name, after)
+    The partitions of the sort serve as slices. Only their sizes are collected.
+    """
+    stamps = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranked = checkpoint(rows.orderBy(*order).withColumns(stamps))
+    slices = sorted(ranked.groupBy(SLICE).agg(F.count("*"), F.max(name)).collect())
+    shifts = np.zeros(slices[-1][0] + 1 if slices else 0, dtype=np.int64)
+    for number, size, last_stamp in slices:
+        after += size
+        shifts[number] = after - last_stamp
+    return ranked.withColumn(name, F.col(name) + F.get(F.lit(shifts), SLICE)).drop(SLICE)
 
 
 def assign_ids(rows: DataFrame, key: Sequence[str], name: str, after: int) -> DataFrame:
-    """Like ``number_rows`` where any repeatable order will do, which saves finding the cuts."""
+    """Number the rows from ``after`` + 1 without gaps, in an order that depends only on their ``key``."""
     bucket = F.pmod(F.xxhash64(*key), F.lit(SLICES_PER_TASK * shuffle_partitions(rows)))
-    return _numbered(rows.withColumn(SLICE, bucket), key, name, after)
+    counted = running_totals(rows.withColumn(SLICE, bucket), [], key, {"_rows": F.lit(1)})
+    return counted.select(*rows.drop(name).columns, (F.col("_rows_before") + (after + 1)).alias(name))

@@ -64,8 +64,8 @@ def test_planning_stays_quick_with_the_slices_of_a_large_cluster(spark, monkeypa
 
 
 def test_row_numbers_are_gapless_and_follow_the_order(spark):
-    numbered = ordering.number_rows(spark.range(0, 9000, 3).repartition(7), ["id"], "n", after=2**40)
-    assert tuples(numbered) == [(3 * i, 2**40 + 1 + i) for i in range(3000)]
+    numbered = ordering.sort_and_number(spark.range(0, 9000, 3).repartition(7), ["id"], "n", after=2**40)
+    assert numbered.collect() == [(3 * i, 2**40 + 1 + i) for i in range(3000)]
 
 
 def test_assigned_ids_are_gapless_and_independent_of_partitioning(spark):
