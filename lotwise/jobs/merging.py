@@ -1,7 +1,8 @@
 """Merge the feeds into the stored tables, so that the latest valid message for each key wins.
 
 A feed is small beside its table. The table is therefore only scanned for the feed's keys, and only
-the files that hold a changed row are rewritten. Merging the same feed again changes nothing.
+the files that hold a changed row are rewritten. Merging the same feed again changes nothing. Stored
+rows don't remember their message, so successive feeds must be merged in the order they arrived.
 """
 
 from __future__ import annotations

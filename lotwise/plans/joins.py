@@ -1,4 +1,4 @@
-"""Joins that broadcast only what was measured to be small, and that spread hot keys otherwise."""
+"""Joins that broadcast only what was checked to be small, and that spread hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
 
+# Spark's estimates go by compressed file sizes, and rows take up to this many times more in memory.
+MAX_EXPANSION = 32
+
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.02
@@ -33,10 +36,8 @@ def _variable_bytes(field: StructField) -> Column | None:
     return None
 
 
-def _estimated_small(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows`` is within Spark's own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -46,12 +47,12 @@ def _measured_bytes(rows: DataFrame) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Check ``rows`` against the broadcast limits, running them if the estimate does not settle it.
+    """Check ``rows`` against the broadcast limit, by running them unless they come from tiny files.
 
-    Spark's estimate does not shrink with a filter or an aggregate, and by the time adaptive
-    execution knows better, the large side is already being shuffled.
+    This is not left to Spark: its estimate does not shrink with a filter or an aggregate, and by the
+    time adaptive execution knows better, the large side is already being shuffled.
     """
-    return _estimated_small(rows) or _measured_bytes(rows) <= BROADCAST_BYTES
+    return _estimated_bytes(rows) * MAX_EXPANSION <= BROADCAST_BYTES or _measured_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
