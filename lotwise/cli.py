@@ -215,6 +215,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The status is 1 when a job refused to change anything."""
     args = build_parser().parse_args(argv)
     if args.run is _list:
         _list()

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def word_of(id_column: str) -> Column:
+    """Which run of 64 ids an id belongs to."""
     return F.shiftright(id_column, 6)
 
 
 def bit_of(id_column: str) -> Column:
+    """The id's place in its word, as a mask."""
     return F.expr(f"shiftleft(1L, int({id_column} & 63))")
 
 

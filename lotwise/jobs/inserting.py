@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.jobs.merging import QUARANTINES, as_new_rows, stored_matches, with_lot_times
+from lotwise.jobs.merging import QUARANTINES, as_new_rows, with_lot_times
 from lotwise.model import Feeds
 from lotwise.operators.checks import first_breach
 from lotwise.operators.keys import RESOLVED, resolve_keys
@@ -25,7 +25,7 @@ def _insert(draft: Draft, workspace: Workspace, table: Table, judged: DataFrame)
     """
     judged = workspace.keep(judged)
     firsts = workspace.keep(earliest_messages(judged.where(F.isnull("reason")), table.key))
-    winners = workspace.keep(firsts.join(stored_matches(draft, table, firsts), list(table.key), "left_anti"))
+    winners = workspace.keep(firsts.join(draft.find(table, firsts.select(*table.key)), list(table.key), "left_anti"))
     losers = judged.join(winners, "msg_id", "left_anti").fillna({"reason": "duplicate"})
     if table is READINGS:
         winners = with_lot_times(winners, draft.read(LOTS))

@@ -32,12 +32,6 @@ CHANGE_LOGS = {
 }
 
 
-def stored_matches(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:
-    """The stored rows that share a key with ``incoming``, which has each key once."""
-    keys = broadcast_if_small(incoming.select(*table.key))
-    return snapshot.read(table).join(keys, list(table.key), "left_semi")
-
-
 def as_new_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """Give rows the next unused ids of ``table`` and the time of their creation."""
     numbered = assign_ids(rows, table.key, table.id, after=snapshot.last_id(table))
@@ -52,7 +46,7 @@ def with_lot_times(messages: DataFrame, lots: DataFrame) -> DataFrame:
 def _merge(draft: Draft, workspace: Workspace, table: Table, winners: DataFrame, fields: Sequence[str]) -> None:
     """Insert the winners with a new key, and update ``fields`` of the stored rows where they differ."""
     winners = workspace.keep(winners)
-    stored = stored_matches(draft, table, winners).select(*table.key, table.id, F.struct(*fields).alias("old"))
+    stored = draft.find(table, winners.select(*table.key)).select(*table.key, table.id, F.struct(*fields).alias("old"))
     is_new = F.isnull(table.id)
     differs = any_of(~F.col(name).eqNullSafe(F.col("old")[name]) for name in fields)
     changes = workspace.keep(winners.join(stored, list(table.key), "left").where(is_new | differs).drop("old"))
@@ -80,14 +74,10 @@ def _winners(judged: DataFrame, table: Table) -> DataFrame:
     return latest_messages(judged.where(F.isnull("reason")), table.key)
 
 
-def _retime_readings(draft: Draft, earlier_lots: DataFrame) -> None:
+def _retime_readings(draft: Draft) -> None:
     """A reading carries a copy of its lot's time, so it follows when a correction moves the lot."""
     updated = draft.read(CHANGE_LOGS[LOTS]).where(F.col("action") == "updated").select("lot_id")
-    updated = broadcast_if_small(updated)
-    before, after = (
-        lots.select("lot_id", "measure_time").join(updated, "lot_id", "left_semi")
-        for lots in (earlier_lots, draft.read(LOTS))
-    )
+    before, after = (version.find(LOTS, updated).select("lot_id", "measure_time") for version in (draft.base, draft))
     draft.update(READINGS, after.join(before, after.columns, "left_anti"), on="lot_id")
 
 
@@ -102,11 +92,10 @@ def upsert_sensors(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
 def upsert_lots(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     """Add new lots, and apply retests and corrections to the time and verdict of stored ones."""
     draft = warehouse.draft()
-    earlier_lots = draft.read(LOTS)
     judged = feed.withColumn("reason", first_breach(LOT_FEED))
     _upsert(draft, LOTS, judged, _winners(judged, LOTS), ["measure_time", "pass_fail"])
     if draft.has(READINGS):
-        _retime_readings(draft, earlier_lots)
+        _retime_readings(draft)
     return draft.publish()
 
 

@@ -79,6 +79,7 @@ def _labelled(table: Table, findings: DataFrame) -> DataFrame:
 
 
 def check_not_null(feeds: Feeds) -> DataFrame:
+    """The nulls in every required column of all feeds, counting repeated deliveries each time."""
     return union_all(
         _labelled(table, null_counts(feed, table.required)) for table, feed in feeds.by_table().items()
     )
@@ -95,6 +96,7 @@ def check_unique(feeds: Feeds) -> DataFrame:
 
 
 def check_length(feeds: Feeds) -> DataFrame:
+    """The texts of all feeds that would not fit their column."""
     return union_all(
         _labelled(table, overlong_texts(feed, table.max_lengths)) for table, feed in feeds.by_table().items()
     )

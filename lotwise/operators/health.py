@@ -49,10 +49,12 @@ def over_threshold(counts: DataFrame, min_pct: float = UNRELIABLE_PCT) -> DataFr
 
 
 def worst_sensors(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sensors with the highest rounded rate; the first code wins a tie."""
     return null_rates(counts).orderBy(*_worst_first()).limit(n)
 
 
 def worst_per_step(counts: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` sensors of each step with the highest rounded rate, worst first."""
     return (
         top_per_group(null_rates(counts), ["process_step"], _worst_first(), k, "rank_in_step")
         .select("process_step", "sensor_code", "null_pct", "rank_in_step")

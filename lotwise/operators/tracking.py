@@ -33,15 +33,18 @@ def overview(model: Model) -> DataFrame:
 
 
 def sensors_per_step(sensors: DataFrame) -> DataFrame:
+    """How many sensors each step has, read or not, largest first."""
     counted = sensors.groupBy("process_step").agg(F.count("*").alias("sensor_count"))
     return counted.orderBy(F.desc("sensor_count"), "process_step")
 
 
 def process_steps(sensors: DataFrame) -> DataFrame:
+    """The distinct steps, sorted."""
     return sensors.select("process_step").distinct().orderBy("process_step")
 
 
 def lot_status(lots: DataFrame) -> DataFrame:
+    """Every lot with its verdict as a flag and as the label PASS or FAIL."""
     label = F.when(passed(), "PASS").otherwise("FAIL")
     return lots.select("lot_id", "lot_code", "measure_time", "pass_fail").withColumns(
         {"is_pass": passed(), "status_label": label}

@@ -65,6 +65,7 @@ def by_day(lots: DataFrame) -> DataFrame:
 
 
 def first_days(lots: DataFrame, n: int = 10) -> DataFrame:
+    """The daily report for the first ``n`` days that have lots."""
     return by_day(lots).limit(n)
 
 
@@ -78,6 +79,7 @@ def worst_days(lots: DataFrame, n: int = 10) -> DataFrame:
 
 
 def by_month(lots: DataFrame) -> DataFrame:
+    """Lots, passes and yield of every month that has lots, like ``2008-07``, in month order."""
     return _yield_per(lots, month_of().alias("month")).withColumn("month", month_label()).orderBy("month")
 
 
@@ -98,6 +100,7 @@ def _extreme_months() -> tuple[Column, Column]:
 
 
 def best_and_worst_month(lots: DataFrame) -> DataFrame:
+    """One row: the months of lowest and of highest rounded yield, with those yields."""
     worst, best = _extreme_months()
     return by_month(lots).agg(
         worst.alias("worst_month"),
@@ -153,6 +156,7 @@ def mark_excursions(daily: DataFrame, days: int = ROLLING_DAYS, drop: float = EX
 
 
 def rolling(lots: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+    """Each day's yield beside its mean over the last ``days`` production days."""
     return (
         mark_excursions(by_day(lots), days)
         .withColumnsRenamed({"measure_date": "day", "total_lots": "lots"})
@@ -172,6 +176,7 @@ def excursion_events(daily: DataFrame, days: int = ROLLING_DAYS, drop: float = E
 
 
 def excursions(lots: DataFrame, days: int = ROLLING_DAYS, drop: float = EXCURSION_DROP) -> DataFrame:
+    """The days on which the moving yield fell by more than ``drop`` points; see ``mark_excursions``."""
     return excursion_events(by_day(lots), days, drop)
 
 

@@ -34,6 +34,7 @@ def running_latest(feed: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def earliest_messages(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first message to arrive for each key."""
     return top_per_group(feed, key, ["received_at", "msg_id"], 1, "_rank").drop("_rank")
 
 

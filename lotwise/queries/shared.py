@@ -18,12 +18,9 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     return Warehouse.copy_of(spark, data_dir, scratch_path(spark, "warehouse"), tables or MODEL_TABLES)
 
 
-def hundredths_sql(part: str, whole: str) -> str:
-    return f"((20000 * ({part})::BIGINT + ({whole})::BIGINT) // (2 * nullif(({whole})::BIGINT, 0)))"
-
-
 def percent_sql(part: str, whole: str) -> str:
-    return f"({hundredths_sql(part, whole)} / 100)"
+    """Rounded in whole hundredths, because DuckDB divides even decimals as doubles."""
+    return f"((20000 * ({part})::BIGINT + ({whole})::BIGINT) // (2 * nullif(({whole})::BIGINT, 0)) / 100)"
 
 
 def spread_sql(value: str) -> str:

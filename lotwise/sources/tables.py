@@ -21,6 +21,7 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of the folder, with its derived columns."""
     return read_parquet(spark, table, table_path(data_dir, table))
 
 
@@ -29,6 +30,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_model(spark: SparkSession, data_dir: str) -> Model:
+    """The folder's sensors, lots and readings."""
     return Model(*read_tables(spark, data_dir, *MODEL_TABLES))
 
 

@@ -50,6 +50,12 @@ class Snapshot:
         """The table's rows; none if it was never written."""
         return read_parquet(self.spark, table, *self.paths.get(table.name, ()))
 
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The table's rows that have one of the ``keys``. While those are few, it is scanned but not shuffled."""
+        if not self.has(table):
+            return self.read(table)
+        return self.read(table).join(broadcast_if_small(keys), keys.columns, "left_semi")
+
     def model(self) -> Model:
         return Model(*map(self.read, MODEL_TABLES))
 
@@ -63,11 +69,13 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Only the draft itself sees its changes.
 
+    ``base`` is the version it started from, and ``grown`` the tables it has added files to.
     Different tables may be changed from different threads at the same time.
     """
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version + 1, dict(base.paths), dict(base.marks))
+        self.base = base
         self.grown: set[Table] = set()
 
     def _write(self, table: Table, rows: DataFrame) -> str:

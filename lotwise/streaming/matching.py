@@ -67,7 +67,7 @@ def _transfers(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFram
 
     leaving = entry(F.col("was"), -n, -total, F.abs(total))
     joining = entry(F.col("pass_fail"), n, total, F.lit(0.0))
-    return sums.join(changed, TEST).select("sensor_code", F.inline(F.array(leaving, joining)))
+    return sums.join(broadcast_if_small(changed), TEST).select("sensor_code", F.inline(F.array(leaving, joining)))
 
 
 def _added_up(*entries: DataFrame) -> DataFrame:
@@ -88,19 +88,21 @@ def _statistics(class_sums: DataFrame) -> DataFrame:
     )
 
 
-def _apply(draft: Draft, batch: DataFrame) -> None:
+def _apply(draft: Draft, workspace: Workspace, batch: DataFrame) -> None:
+    batch = workspace.keep(batch)
     readings = batch.where(F.isnotnull("sensor_code"))
     sums = readings.groupBy(*TEST, "sensor_code").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
     verdicts = LOT_FEED.conform(batch.where(F.isnotnull("pass_fail")))
-    stored_sums = draft.read(TEST_SUMS)
-    before = draft.read(TEST_VERDICTS).join(verdicts.select(*TEST).distinct(), TEST, "left_semi")
+    before = workspace.keep(draft.find(TEST_VERDICTS, verdicts.select(*TEST).distinct()))
     new_sums, after = side_by_side(
         draft.spark,
         lambda: draft.append(TEST_SUMS, sums),
         lambda: draft.merge(TEST_VERDICTS, latest_messages(before.unionByName(verdicts), TEST)),
     )
 
-    changes = _transfers(stored_sums, before, after), _entries(new_sums, draft.read(TEST_VERDICTS))
+    changes = [_entries(new_sums, draft.find(TEST_VERDICTS, new_sums.select(*TEST).distinct()))]
+    if draft.base.has(TEST_SUMS):
+        changes.append(_transfers(draft.base.read(TEST_SUMS), before, after))
     class_sums = draft.replace(CLASS_SUMS, _added_up(draft.read(CLASS_SUMS), *changes))
     imprecise = F.isnotnull("pass_fail") & (F.abs("total") < MIN_SHARE_LEFT * F.col("removed"))
     doubtful = class_sums.where(imprecise).select("sensor_code")
@@ -127,7 +129,7 @@ def start_sensor_stats(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         with new_workspace(warehouse.spark) as workspace:
-            _apply(draft, workspace.keep(batch))
+            _apply(draft, workspace, batch)
 
     both = readings.unionByName(verdicts, allowMissingColumns=True)
     return start_publishing("sensor_stats", both, warehouse, update, interval=interval)

@@ -149,7 +149,7 @@ def start_lot_runs(
         with new_workspace(warehouse.spark) as workspace:
             slots = batch.groupBy("lot_code", *slot).agg(*span, *_message_counts()).drop("day", "slot")
             slots = workspace.keep(slots)
-            stored = draft.read(LOT_RUNS).join(slots, "lot_code", "left_semi").select(*slots.columns)
+            stored = draft.find(LOT_RUNS, slots.select("lot_code").distinct()).select(*slots.columns)
             draft.merge(LOT_RUNS, _join_runs(stored.unionByName(slots), gap_minutes))
 
     messages = feed.dropna(subset=["lot_code", "measure_time"]).select("msg_id", "lot_code", "measure_time", "value")

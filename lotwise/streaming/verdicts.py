@@ -24,12 +24,10 @@ ALERT_HISTORY = YIELD_ALERTS.extended("yield_alert_history", change="string", ve
 
 def _update_yield(draft: Draft, batch: DataFrame) -> None:
     """Count the batch's lots as they now stand, and take back what they counted for before."""
-    earlier = draft.read(LIVE_VERDICTS)
     current = draft.merge(LIVE_VERDICTS, batch)
+    replaced = draft.base.find(LIVE_VERDICTS, current.select("lot_code"))
     added = yields.daily_counts(current)
-    retracted = yields.daily_counts(earlier.join(current, "lot_code", "left_semi")).select(
-        "measure_date", -F.col("total_lots"), -F.col("pass_count")
-    )
+    retracted = yields.daily_counts(replaced).select("measure_date", -F.col("total_lots"), -F.col("pass_count"))
     counts = draft.read(LIVE_YIELD).select(*added.columns).union(added).union(retracted)
     draft.replace(LIVE_YIELD, yields.daily_report(counts))
 
