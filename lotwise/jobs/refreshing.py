@@ -18,7 +18,7 @@ from lotwise.model import Model
 from lotwise.operators import yields
 from lotwise.operators.checks import any_of
 from lotwise.operators.readings import readings_of
-from lotwise.plans.joins import broadcast_if_small, lookup
+from lotwise.plans.joins import broadcast_if_small, lookup, narrow_scan
 from lotwise.plans.scratch import checkpoint
 from lotwise.schema import Table
 from lotwise.sources.warehouse import Snapshot, Warehouse
@@ -136,7 +136,8 @@ def remove_from_sensor_stats(warehouse: Warehouse, change_no: int, before: Model
         doubtful = reduced.where(imprecise)
         if doubtful.isEmpty():
             return reduced
-        readings = lookup(before.readings, doubtful.select("sensor_id"), "sensor_id", "left_semi")
+        candidates = narrow_scan(before.readings, doubtful, "sensor_id")
+        readings = lookup(candidates, doubtful.select("sensor_id"), "sensor_id", "left_semi")
         left = Model(doubtful, before.lots.join(lot_ids, "lot_id", "left_anti"), readings)
         return reduced.where(~imprecise).unionByName(_with_lots(SENSOR_MOMENTS.empty(warehouse.spark), left))
 

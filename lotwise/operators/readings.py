@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.moments import mean, spread
 from lotwise.functions.values import is_finite, passed
-from lotwise.plans.joins import broadcast_if_small
+from lotwise.plans.joins import broadcast_if_small, narrow_scan
 from lotwise.plans.scratch import checkpoint
 
 MIN_BASELINE = 30
-MAX_LISTED_LOTS = 2_000
 
 
 def finite(readings: DataFrame) -> DataFrame:
@@ -25,15 +24,9 @@ def finite(readings: DataFrame) -> DataFrame:
 def readings_of(lots: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings of some of the lots, with the other columns of ``lots``.
 
-    A join alone would read every reading. So the ids also reach the scan, as a list when they are few
-    and as a range otherwise. Ids follow the load order, and Parquet skips the other loads.
+    Lot ids follow the load order, so the readings of other loads are mostly not even read.
     """
-    listed = [str(row.lot_id) for row in lots.select("lot_id").take(MAX_LISTED_LOTS + 1)]
-    if len(listed) <= MAX_LISTED_LOTS:
-        may_match = F.expr(f"lot_id IN ({', '.join(listed) or 'NULL'})")
-    else:
-        may_match = F.col("lot_id").between(*lots.agg(F.min("lot_id"), F.max("lot_id")).first())
-    return readings.where(may_match).join(broadcast_if_small(lots), "lot_id")
+    return narrow_scan(readings, lots, "lot_id").join(broadcast_if_small(lots), "lot_id")
 
 
 def failing_lots(lots: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ ROW_OVERHEAD_BYTES = 16
 # Spark's estimates go by compressed file sizes, and rows take up to this many times more in memory.
 MAX_EXPANSION = 32
 
+MAX_LISTED_IDS = 2_000
+
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.02
@@ -63,6 +65,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
+def narrow_scan(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Filter ``rows`` ahead of a join with ``wanted``, in a form that lets Parquet skip row groups.
+
+    A join alone reads every row. The ids reach the scan as a list when they are few, and otherwise
+    as their range. No matching row is lost, and the join still decides.
+    """
+    listed = [str(row[0]) for row in wanted.select(id_column).take(MAX_LISTED_IDS + 1)]
+    if len(listed) <= MAX_LISTED_IDS:
+        return rows.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
+    return rows.where(F.col(id_column).between(*wanted.agg(F.min(id_column), F.max(id_column)).first()))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from datetime import datetime
 
@@ -58,6 +59,16 @@ def test_a_folder_loads_its_sound_files_and_reports_the_others(spark, warehouse,
     assert warehouse.latest_version() == 1
 
 
+def test_a_folder_without_files_adds_nothing(warehouse, tmp_path):
+    report = loading.load_folder(warehouse, write_csv_files(tmp_path / "in", {}), append=True)
+    assert report.rows_added == {"sensors": 0, "lots": 0, "sensor_data": 0}
+
+
+def test_compressed_files_load_too(warehouse, tmp_path):
+    (tmp_path / "lots.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD_LINE}\n".encode()))
+    assert loading.load_folder(warehouse, str(tmp_path)).rows_added["lots"] == 1
+
+
 def test_another_tools_headers_and_times_can_be_declared(spark, warehouse):
     text = ["Stamp,a,Result", "19/10/2008 00:30,1,-1", "10/19/2008 00:30,1,-1"]
     lines = [(name, i, line) for name, end in (("good", 2), ("swapped", 3)) for i, line in enumerate(text[:end])]
