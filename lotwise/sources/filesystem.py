@@ -37,11 +37,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole, by writing it under a hidden name and renaming it."""
         pending = self._to_path(self.child(f".{uuid.uuid4().hex}.pending"))
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(pending, self._to_path(self.child(name))):
