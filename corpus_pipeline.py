@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import corpus, jaccard, repeats
-from lotwise.llm.columns import set_aside
+from lotwise.llm.columns import restore, set_aside
 from lotwise.plans.scratch import Workspace, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, empty ones among them, and those unlike the ones labelled good."""
     model = corpus.fit_quality(docs, corpus.read(spark, sf_dir, "labels"))
-    return model.assess(set_aside(docs)).where("kept").select("doc.*")
+    return restore(model.assess(set_aside(docs)).where("kept"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which a tagger, trained on the labelled ones, finds a toxic span."""
     tagger = corpus.fit_toxicity(docs, corpus.read(spark, sf_dir, "labels"))
-    return tagger.tag(set_aside(docs)).where(F.col("score") < corpus.TOXIC_SCORE).select("doc.*")
+    return restore(tagger.tag(set_aside(docs)).where(F.col("score") < corpus.TOXIC_SCORE), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _aside(place: int) -> str:
+    return f"given_{place}"
+
+
 def set_aside(docs: DataFrame) -> DataFrame:
-    """``text``, never null, beside the whole row as the struct ``doc``, so that no working name can clash."""
-    return docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    """``text``, never null, beside all columns under neutral names, so that no working name can clash."""
+    rows = docs.select("*", F.coalesce("text", F.lit("")))
+    return rows.toDF(*map(_aside, range(len(docs.columns))), "text")
 
 
-def restore(rows: DataFrame, added: Iterable[str]) -> DataFrame:
-    """Undo ``set_aside``, keeping the columns ``added`` in place of any original ones of their names."""
-    added = list(added)
-    kept = [name for name in rows.schema["doc"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("doc")[name].alias(name) for name in kept), *added)
+def restore(rows: DataFrame, docs: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Undo ``set_aside(docs)``, keeping the columns ``added`` in place of any original ones of their names."""
+    kept = (F.col(_aside(place)).alias(name) for place, name in enumerate(docs.columns) if name.lower() not in added)
+    return rows.select(*kept, *added)
 
 
 def settle(rows: DataFrame, **values: Column) -> DataFrame:

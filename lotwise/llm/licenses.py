@@ -133,4 +133,4 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = MENTIONS + NOTICE
         "labels": joined_labels(F.col("matches")),
         "score": F.coalesce(F.array_max("matches.score"), F.lit(0.0)),
     }
-    return restore(rows.withColumns(summary), ["matches", *summary])
+    return restore(rows.withColumns(summary), docs, ["matches", *summary])

@@ -79,7 +79,7 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         n_symbols=F.regexp_count("text", F.lit(SYMBOL)).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
     )
-    return _with_repeated_words(rows).select("doc", "text", *STATISTICS)
+    return _with_repeated_words(rows).drop("words", "lines", "stamps", "suspects")
 
 
 @dataclass(frozen=True)
@@ -136,4 +136,4 @@ class QualityModel:
             | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")),
         )
         rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        return restore(rows, [*STATISTICS, "base_failed", "kept", "log_ratio"])
+        return restore(rows, docs, [*STATISTICS, "base_failed", "kept", "log_ratio"])

@@ -63,7 +63,7 @@ def _section(name: Column, content: Column) -> Column:
 def split_sections(docs: DataFrame, pattern: str = LINE, name: str = "line") -> DataFrame:
     """Add ``sections``, one for each match of a pattern whose matches tile the text; by default its lines."""
     sections = F.transform(matches_of("text", pattern), lambda content: _section(F.lit(name), content))
-    return restore(settle(set_aside(docs), sections=sections), ["sections"])
+    return restore(settle(set_aside(docs), sections=sections), docs, ["sections"])
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:

@@ -1,7 +1,7 @@
 """Tag toxic spans with a conditional random field (see ``chain``), and score documents by its marginals.
 
 The field learns from labelled tokens. Where only documents are labelled, the tokens get their labels from cues:
-words and word beginnings that, counted over all labelled documents, occur almost only in toxic ones.
+words and beginnings of words that, counted over all labelled documents, occur almost only in toxic ones.
 """
 
 from __future__ import annotations
@@ -35,13 +35,15 @@ from lotwise.llm.chain import Chain, TaggedTokens
 SAMPLE_BYTES = 16 * 1024 * 1024
 STEP_BYTES = 128 * 1024
 MAX_CUES = 100_000
+
+# A toxic document votes for so many of its strongest cues, if they have this share of the very strongest's support.
 VOTES_PER_DOCUMENT = 3
+MIN_RELATIVE_SUPPORT = 0.3
 
-# The forms of a word, as slices of its characters: all of it, two beginnings, and its end. The end is no cue.
-FORMS = ((0, None), (0, 4), (0, 5), (-4, None))
-CUE_FORMS = (0, 1, 2)
+# The forms of a word, as slices of its characters: all of it, and the beginnings that its inflections share.
+FORMS = ((0, None), (0, 4), (0, 5), (0, 6))
 # A token's features, as (form, distance): its own forms, and the whole words before and after it.
-TEMPLATES = ((0, 0), (1, 0), (2, 0), (3, 0), (0, -1), (0, 1))
+TEMPLATES = (*((form, 0) for form in range(len(FORMS))), (0, -1), (0, 1))
 
 # ASCII letters and digits, and every other character but the punctuation blocks below.
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -121,8 +123,8 @@ class _Tokens:
 def _count_holders(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         tokens, is_toxic = _Tokens.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        for form in CUE_FORMS:
-            cues = tokens.forms[form].dictionary_encode()
+        for form, spellings in enumerate(tokens.forms):
+            cues = spellings.dictionary_encode()
             held = np.sort(cues.indices.to_numpy().astype(np.int64)[tokens.word] * len(batch) + tokens.doc)
             cue, doc = np.divmod(held[group_starts(held)], len(batch))
             n_cues = len(cues.dictionary)
@@ -148,22 +150,25 @@ def find_cues(labelled: DataFrame, min_precision: float = 0.75) -> DataFrame:
     return totals.where(F.col("n_toxic") >= min_precision * (F.col("n_docs") + 1))
 
 
+def _by_form(cues: pa.Table) -> list[pa.Array]:
+    return [cues["cue"].filter(pc.equal(cues["form"], form)).combine_chunks() for form in range(len(FORMS))]
+
+
 def _tags_from_cues(parts: Sequence[_Tokens], is_toxic: Sequence[np.ndarray], cues: pa.Table) -> list[np.ndarray]:
     """Tag the tokens of toxic texts that show a cue which is among the strongest of some toxic text.
 
     ``cues`` is ordered from the strongest. The vote leaves out words that merely keep company with abuse, such as
     the rare words of a much copied toxic document.
     """
-    none = len(cues)
-    ranks = [np.flatnonzero(cues["form"].to_numpy() == form) for form in CUE_FORMS]
-    spellings = [cues["cue"].take(chosen).combine_chunks() for chosen in ranks]
+    none, support, spellings = len(cues), np.append(cues["n_toxic"].to_numpy(), 0), _by_form(cues)
+    ranks = [np.append(np.flatnonzero(cues["form"].to_numpy() == form), none) for form in range(len(FORMS))]
     is_elected, strongest = np.zeros(none + 1, dtype=bool), []
     for tokens, toxic in zip(parts, is_toxic):
-        found = [np.append(ranks[form], none)[tokens.find(form, spellings[form])] for form in CUE_FORMS]
+        found = [ranks[form][tokens.find(form, spellings[form])] for form in range(len(FORMS))]
         strongest.append(np.where(toxic[tokens.doc], np.min(found, axis=0), none))
         for of_text in np.split(strongest[-1], tokens.bounds[1:-1]):
-            is_elected[np.unique(of_text)[:VOTES_PER_DOCUMENT]] = True
-    is_elected[none] = False
+            best = np.unique(of_text)[:VOTES_PER_DOCUMENT]
+            is_elected[best[support[best] > MIN_RELATIVE_SUPPORT * support[best[:1]]]] = True
     return [is_elected[cue] for cue in strongest]
 
 
@@ -190,12 +195,18 @@ class ToxicityTagger:
     chain: Chain
 
     @classmethod
-    def _fit_tokens(cls, parts: Sequence[_Tokens], tags: Sequence[np.ndarray]) -> ToxicityTagger:
+    def _fit_tokens(
+        cls, parts: Sequence[_Tokens], tags: Sequence[np.ndarray], cues: pa.Table | None = None
+    ) -> ToxicityTagger:
+        """With ``cues``, only those are features of a word itself: the sample may lack the clean uses of others."""
         vocabulary = []
         for form, distance in TEMPLATES:
             words = [tokens.shifted(tokens.word, distance)[tagged] for tokens, tagged in zip(parts, tags)]
             seen = [tokens.forms[form].take(word[word >= 0]) for tokens, word in zip(parts, words)]
-            vocabulary.append(pc.unique(pa.chunked_array(seen, pa.string())))
+            known = pc.unique(pa.chunked_array(seen, pa.string()))
+            if cues is not None and not distance:
+                known = known.filter(pc.is_in(known, _by_form(cues)[form]))
+            vocabulary.append(known)
         batches = [TaggedTokens(part.features(vocabulary), part.is_first, tagged) for part, tagged in zip(parts, tags)]
         return cls(tuple(vocabulary), Chain.fit(batches, 1 + sum(map(len, vocabulary))))
 
@@ -225,7 +236,7 @@ class ToxicityTagger:
         sample = _sample(rows, sample_bytes)
         parts = [_Tokens.of(batch["text"]) for batch in sample]
         is_toxic = [batch["toxic"].to_numpy(zero_copy_only=False) for batch in sample]
-        return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues))
+        return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues), cues)
 
     def _tag_texts(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
         tokens = _Tokens.of(texts)
