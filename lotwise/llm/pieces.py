@@ -75,7 +75,8 @@ class _Model:
         # The same pieces behind a normaliser that does nothing but spell spaces as the model does.
         idle = bytes([NORMALIZER_ADDS_SPACE << 3, 0, NORMALIZER_SQUEEZES << 3, 0, NORMALIZER_ESCAPES << 3, escapes])
         kept = b"".join(encoded for number, _, encoded in fields if number in (MODEL_PIECE, MODEL_TRAINER))
-        self._segmenter = SentencePieceProcessor(model_proto=kept + bytes([MODEL_NORMALIZER << 3 | 2, len(idle)]) + idle)
+        idle_field = bytes([MODEL_NORMALIZER << 3 | 2, len(idle)]) + idle
+        self._segmenter = SentencePieceProcessor(model_proto=kept + idle_field)
         self._decoder = SentencePieceProcessor(model_proto=content)
 
         spelled = [piece[PIECE_TEXT].replace(SPACE_SYMBOL, b" ") if escapes else piece[PIECE_TEXT] for piece in pieces]
