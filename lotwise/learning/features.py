@@ -6,8 +6,10 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise.operators.readings import baselines, finite, z_score
 from lotwise.plans.joins import lookup
@@ -42,6 +44,24 @@ class FeatureSpace:
         """The sum of the features' sample variances: a sensor's n squared z-scores add up to n - 1."""
         return (self.n_values - self.width) / (self.n_lots - 1)
 
+    def _with_cells(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
+        """Add ``cells``, the ``place`` and ``z`` of a lot's known features in order; null without any."""
+        cells = (
+            lookup(finite(readings).select("lot_id", "sensor_id", "value"), self.sensors, "sensor_id")
+            .groupBy("lot_id")
+            .agg(F.sort_array(F.collect_list(F.struct("place", z_score().alias("z")))).alias("cells"))
+        )
+        return lots.join(cells, "lot_id", "left")
+
+    def sparse_vectors(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
+        """Every lot with its ``features`` as a sparse vector, whose size follows its readings and not the width."""
+        indices, values = (F.coalesce(F.col("cells")[part], F.array()) for part in ("place", "z"))
+        parts = {"type": F.lit(0), "size": F.lit(self.width), "indices": indices, "values": values}
+        stored = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+        # Reading JSON is the one built-in function that can make a sparse vector.
+        features = F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+        return self._with_cells(lots, readings).withColumn("features", features).drop("cells")
+
     def vectors(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
         """Every lot, with or without readings, with its array of ``features``."""
 
@@ -49,15 +69,10 @@ class FeatureSpace:
             previous = F.coalesce(F.get("cells", index - 1)["place"], F.lit(-1))
             return F.array_repeat(F.lit(0.0), place - previous - 1)
 
-        cells = (
-            lookup(finite(readings).select("lot_id", "sensor_id", "value"), self.sensors, "sensor_id")
-            .groupBy("lot_id")
-            .agg(F.sort_array(F.collect_list(F.struct("place", z_score().alias("z")))).alias("cells"))
-        )
         padded = F.transform("cells", lambda cell, i: F.array_append(zeros_between(i, cell["place"]), cell["z"]))
         dense = F.concat(F.flatten(padded), zeros_between(F.array_size("cells"), F.lit(self.width)))
         features = F.coalesce(dense, F.array_repeat(F.lit(0.0), self.width))
-        return lots.join(cells, "lot_id", "left").withColumn("features", features).drop("cells")
+        return self._with_cells(lots, readings).withColumn("features", features).drop("cells")
 
 
 def squared_length(vector: Column) -> Column:

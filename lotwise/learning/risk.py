@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from lotwise.sources.warehouse import Snapshot, Warehouse
 
 # The weight of the sum of squared coefficients beside the mean log loss.
 PENALTY = 0.005
+# Unless a penalty is given, it is that of a normal prior with this deviation on each coefficient.
+PRIOR_SPREAD = 0.15
 
 RISK_WEIGHTS = Table.of(
     "risk_weights",
@@ -47,16 +49,24 @@ class RiskModel:
 
     @classmethod
     def fit(
-        cls, lots: DataFrame, readings: DataFrame, before: date | str | None = None, penalty: float = PENALTY
+        cls,
+        lots: DataFrame,
+        readings: DataFrame,
+        before: date | str | None = None,
+        penalty: float | None = None,
+        min_coverage: Fraction = Fraction(0),
     ) -> RiskModel:
         """Learn from all lots, or from nothing but those measured ``before`` a time.
 
+        Every sensor that varies is a feature, unless it reads less than ``min_coverage`` of the lots. Under the
+        default penalty a sensor's weight follows its own evidence, however many other lots it did not read.
+
         Without both classes, or without features, the model gives every lot the failure share.
         """
         if before is not None:
             lots = lots.where(F.col("measure_time") < fab_time(before))
             readings = readings_of(lots.select("lot_id"), readings)
-        space = FeatureSpace.of(lots, readings)
+        space = FeatureSpace.of(lots, readings, min_coverage)
         n_failed = failing_lots(lots).count()
         n_passed = space.n_lots - n_failed
         no_weights = RISK_WEIGHTS.empty(lots.sparkSession)
@@ -65,9 +75,9 @@ class RiskModel:
         if not space.width:
             return cls(math.log(n_failed / n_passed), no_weights)
 
-        examples = space.vectors(lots, readings).select(
-            array_to_vector(F.col("features")).alias("features"), (~passed()).cast("double").alias("label")
-        )
+        examples = space.sparse_vectors(lots, readings).select("features", (~passed()).cast("double").alias("label"))
+        if penalty is None:
+            penalty = 1 / (2 * PRIOR_SPREAD**2 * space.n_lots)
         # Spark's penalty is half of regParam times the squares, and the features are standardised already.
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500)
         fitted = learner.fit(checkpoint(examples))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.dates import fab_time
 from lotwise.learning import backtest, patterns
-from lotwise.learning.risk import RiskModel
+from lotwise.learning.features import MIN_COVERAGE
+from lotwise.learning.risk import PENALTY, RiskModel
 from lotwise.operators.readings import with_names
 from lotwise.queries.shared import VALUES_CTE, empty_warehouse
 from lotwise.schema import LOTS, READINGS
@@ -27,7 +28,7 @@ def fail_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors drive failure when they are weighed together instead of one at a time."""
     sensors, lots, readings = read_model(spark, data_dir)
-    weights = with_names(RiskModel.fit(lots, readings).weights, sensors)
+    weights = with_names(RiskModel.fit(lots, readings, penalty=PENALTY, min_coverage=MIN_COVERAGE).weights, sensors)
     return weights.select("sensor_code", F.col("base_count").alias("n_values"), "weight")
 
 

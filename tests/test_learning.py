@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise import read_model
+from lotwise import Model, read_model
 from lotwise.learning import patterns
 from lotwise.learning.risk import PENALTY, RiskModel
 from lotwise.queries import learning
 from lotwise.queries.shared import VALUES_CTE
-from lotwise.schema import LOTS, READINGS
+from lotwise.schema import LOTS, READINGS, SENSORS
 from tests.support import duck, frame, tuples
 
 NOON = datetime(2008, 1, 1, 12)
@@ -77,6 +77,22 @@ def test_a_model_with_nothing_to_learn_gives_the_failure_share(spark, warehouse,
     assert [row.fail_probability for row in scored.collect()] == pytest.approx([share, share])
 
 
+def test_a_decisive_sensor_that_reads_one_lot_in_a_hundred_ranks_first_in_those_lots(spark):
+    draw = np.random.default_rng(0)
+    is_sampled, failed = np.arange(8000) % 100 == 0, draw.random(8000) < 0.1
+    failed[is_sampled] = np.arange(80) % 2 == 0
+    lots = [(lot, f"LOT{lot:05d}", NOON, 1 if fails else -1) for lot, fails in enumerate(failed)]
+    cells = [(lot, sensor, draw.normal(0.1 * failed[lot])) for lot in range(8000) for sensor in (1, 2, 3)]
+    cells += [(lot, 4, draw.normal(10 * failed[lot])) for lot in range(0, 8000, 100)]
+    model = Model(
+        frame(spark, SENSORS, [(sensor, f"S{sensor}", "name", "step") for sensor in range(1, 5)]),
+        frame(spark, LOTS, lots),
+        frame(spark, READINGS, [(number, *cell, NOON) for number, cell in enumerate(cells)]),
+    )
+    explained = RiskModel.fit(model.lots, model.readings).explain(model)
+    assert tuples(explained.where("sensor_code = 'S4'"), "rank_in_lot") == [(1,)] * 80
+
+
 def test_contributions_add_up_to_the_predicted_risk(spark, awkward):
     model = read_model(spark, awkward)
     risk = RiskModel.fit(model.lots, model.readings)
