@@ -197,16 +197,18 @@ def control_chart(lots: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def first_pass(lot_feed: DataFrame) -> DataFrame:
-    """Per month, the yield by each lot's first valid verdict beside the yield by its latest.
+def first_pass(lots: DataFrame, lot_feed: DataFrame) -> DataFrame:
+    """Per month, the yield by each lot's first verdict beside the yield by its latest, over stored and new lots.
 
-    The stored lots show only the latest, which hides the lots that passed on a retest. A lot counts
-    in the month of its first verdict.
+    A stored verdict comes before all messages, and valid messages follow in the order they arrived. Merging them
+    would keep only the latest, and hide the lots that passed on a retest. A lot counts in its first verdict's month.
     """
+    stored = lots.select("lot_code", "measure_time", "pass_fail")
+    # A stored verdict has no time of arrival, and null sorts first.
     verdict = F.struct("received_at", "msg_id", month_of().alias("month"), passed().alias("passed"))
     at_first, at_last = F.col("first.passed"), F.col("last.passed")
     return (
-        lot_feed.where(first_breach(LOT_FEED).isNull())
+        stored.unionByName(lot_feed.where(first_breach(LOT_FEED).isNull()), allowMissingColumns=True)
         .groupBy("lot_code")
         .agg(F.min(verdict).alias("first"), F.max(verdict).alias("last"))
         .groupBy("first.month")

@@ -170,7 +170,7 @@ ORDER BY measure_date
 
 def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly yield before retests and corrections, beside the yield after them."""
-    return yields.first_pass(read_table(spark, data_dir, LOT_FEED))
+    return yields.first_pass(read_table(spark, data_dir, LOTS), read_table(spark, data_dir, LOT_FEED))
 
 
 FIRST_PASS_YIELD_SQL = f"""
@@ -180,9 +180,10 @@ SELECT strftime(times[1], '%Y-%m') AS month, count(*) AS total_lots,
        {percent_sql("count(*) FILTER (labels[1] = -1)", "total_lots")} AS first_pass_yield_pct,
        {percent_sql("count(*) FILTER (labels[-1] = -1)", "total_lots")} AS final_yield_pct
 FROM (
-    SELECT list(pass_fail ORDER BY received_at, msg_id) AS labels,
-           list(measure_time ORDER BY received_at, msg_id) AS times
-    FROM lot_feed WHERE length(lot_code) <= 20 AND measure_time IS NOT NULL AND pass_fail IN (-1, 1)
+    SELECT list(pass_fail ORDER BY turn, received_at, msg_id) AS labels,
+           list(measure_time ORDER BY turn, received_at, msg_id) AS times
+    FROM (SELECT *, 1 AS turn FROM lots UNION ALL BY NAME SELECT *, 2 AS turn FROM lot_feed)
+    WHERE length(lot_code) <= 20 AND measure_time IS NOT NULL AND pass_fail IN (-1, 1)
     GROUP BY lot_code
 )
 GROUP BY month ORDER BY month
