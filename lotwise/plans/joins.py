@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import math
+import os.path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
@@ -15,7 +18,9 @@ ROW_OVERHEAD_BYTES = 16
 # Spark's estimates go by compressed file sizes, and rows take up to this many times more in memory.
 MAX_EXPANSION = 32
 
-MAX_LISTED_IDS = 2_000
+MAX_LISTED_IDS = 10_000
+MAX_LISTED_RANGES = 64
+MAX_PAGE_RANGES = 160
 
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
@@ -48,13 +53,14 @@ def _measured_bytes(rows: DataFrame) -> int:
     return n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)) + sum(filter(None, variable))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Check ``rows`` against the broadcast limit, by running them unless they come from tiny files.
+def _is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Check ``rows`` against a ``share`` of the broadcast limit, by running them unless they come from tiny files.
 
     This is not left to Spark: its estimate does not shrink with a filter or an aggregate, and by the
     time adaptive execution knows better, the large side is already being shuffled.
     """
-    return _estimated_bytes(rows) * MAX_EXPANSION <= BROADCAST_BYTES or _measured_bytes(rows) <= BROADCAST_BYTES
+    limit = share * BROADCAST_BYTES
+    return _estimated_bytes(rows) * MAX_EXPANSION <= limit or _measured_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -65,28 +71,75 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def narrow_scan(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Filter ``rows`` ahead of a join with ``wanted``, in a form that lets Parquet skip row groups.
+def _literal(key: int | str) -> str:
+    return f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else str(key)
 
-    A join alone reads every row. The ids reach the scan as a list when they are few, and otherwise
-    as their range. No matching row is lost, and the join still decides.
+
+def _key_ranges(keys: DataFrame) -> list[tuple]:
+    """The least and the greatest key of each cluster: keys with one prefix, as long as leaves few clusters."""
+    if isinstance(keys.schema[0].dataType, StringType):
+        prefixes = [F.substring(keys[0], 1, length) for length in range(20)]
+    else:
+        prefixes = [F.shiftright(keys[0], bits) for bits in range(63, 0, -3)]
+    counts = keys.agg(*map(F.approx_count_distinct, prefixes)).first()
+    longest = [prefix for prefix, count in zip(prefixes, counts) if count <= MAX_LISTED_RANGES][-1]
+    return [row[1:] for row in keys.groupBy(longest).agg(F.min(keys[0]), F.max(keys[0])).collect()]
+
+
+def _listed_ranges(keys: list) -> list[tuple]:
+    """The least and the greatest key of each cluster, cutting sorted keys at their widest gaps."""
+
+    def gap(place: int) -> int:
+        low, high = keys[place - 1], keys[place]
+        return -len(os.path.commonprefix([low, high])) if isinstance(low, str) else high - low
+
+    cuts = sorted(heapq.nlargest(MAX_PAGE_RANGES - 1, range(1, len(keys)), key=gap))
+    return [(keys[start], keys[end - 1]) for start, end in itertools.pairwise([0, *cuts, len(keys)])]
+
+
+def _in_ranges(column: str, ranges: list[tuple]) -> Column:
+    return F.expr(" OR ".join(f"({column} >= {_literal(a)} AND {column} <= {_literal(b)})" for a, b in ranges))
+
+
+def key_filter(wanted: DataFrame, column: str, is_ordered: bool = False) -> Column:
+    """A condition that holds for the ids or codes in ``wanted``, in a form that lets Parquet skip what it can.
+
+    A join alone reads every row. The keys reach the scan as a list when they are few, and otherwise as the ranges
+    in which they cluster. Parquet skips row groups by a list, but pages only by ranges, so a table that
+    ``is_ordered`` by the column gets both. No matching row is lost, and a join must still decide.
     """
-    listed = [str(row[0]) for row in wanted.select(id_column).take(MAX_LISTED_IDS + 1)]
-    if len(listed) <= MAX_LISTED_IDS:
-        return rows.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
-    return rows.where(F.col(id_column).between(*wanted.agg(F.min(id_column), F.max(id_column)).first()))
+    keys = wanted.select(column).dropna()
+    if not isinstance(keys.schema[0].dataType, IntegralType | StringType):
+        return F.lit(True)
+    taken = keys.take(MAX_LISTED_IDS + 1)
+    if len(taken) > MAX_LISTED_IDS:
+        return _in_ranges(column, _key_ranges(keys))
+    listed = sorted({key for (key,) in taken})
+    is_listed = F.expr(f"{column} IN ({', '.join(map(_literal, listed)) or 'NULL'})")
+    return is_listed & _in_ranges(column, _listed_ranges(listed)) if is_ordered and listed else is_listed
+
+
+def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Filter ``rows`` ahead of a join with ``wanted``; see ``key_filter``."""
+    return rows.where(key_filter(wanted, column))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    share: float = 1.0,
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` that has one row per key.
 
     ``how`` is any join that preserves only the left side: inner, left, left_semi or left_anti.
-    ``like`` is a cheaper DataFrame in which the same keys are hot.
+    ``like`` is a cheaper DataFrame in which the same keys are hot. A job that looks up many
+    tables in a row may allow each only a ``share`` of the broadcast limit.
     """
     keys = [key] if isinstance(key, str) else key
-    if _is_small(table):
+    if _is_small(table, share):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, like)
 

@@ -6,7 +6,7 @@ a rule is stated once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +29,18 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of columns. ``key`` is the business key, which no two rows may share."""
+    """A named list of columns. ``key`` is the business key, by which rows are replaced.
+
+    A warehouse stores a table in ranges of the column ``ordered_by``, if it names one. A table that is ``layered``
+    takes merges as new layers over its old rows, instead of having its files rewritten.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     description: str = ""
+    ordered_by: str | None = None
+    layered: bool = False
 
     @classmethod
     def of(cls, name: str, key: tuple[str, ...] = (), **types: str) -> Table:
@@ -45,6 +51,10 @@ class Table:
         """Another table that has these columns and a few more."""
         return Table(name, self.fields + Table.of(name, **types).fields, self.key)
 
+    def in_layers(self) -> Table:
+        """This table, stored for frequent merges of a few keys each."""
+        return replace(self, ordered_by=self.key[0], layered=True)
+
     @property
     def id(self) -> str:
         return self.fields[0].name
@@ -137,6 +147,10 @@ WIDE_LINES = Table.of("wide_lines", file_name="string", line_no="bigint", line="
 
 LOT_ORIGINS = Table.of("lot_origins", lot_id="bigint", file_name="string", line_no="bigint")
 
+SENSOR_LIMITS = Table.of(
+    "sensor_limits", sensor_id="bigint", lower_spec="double", upper_spec="double", valid_from="timestamp_ntz"
+)
+
 DELETE_REQUESTS = Table.of(
     "delete_requests", request_id="bigint", lot_id="bigint", sensor_id="bigint", requested_at="timestamp_ntz"
 )

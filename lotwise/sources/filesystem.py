@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -15,20 +15,56 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The address (``file``), ``length`` and time ``modified`` of each file that Spark sees under the paths."""
+    found = spark.read.load([escape_glob(str(path)) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return found.select("_metadata.file_path", "length", "modificationTime").toDF("file", "length", "modified")
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._to_path = self._hadoop.Path
         self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(self._to_path(path)).toString()
 
+    @property
+    def inner_path(self) -> str:
+        """The path without its scheme and host."""
+        return self._to_path(self.path).toUri().getPath()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
+    def hidden_entries(self) -> list[str]:
+        """The files and folders at any depth that Spark's readers pass over, as their names start with _ or a dot."""
+        found, level = [], escape_glob(self.path)
+        while len(self._files.globStatus(self._to_path(level)) or ()):
+            hidden = self._files.globStatus(self._to_path(f"{level}/[_.]*")) or ()
+            found += [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in hidden]
+            level += "/[^_.]*"
+        return found
+
+    def move_in(self, file_pattern: str, name: str, replace: bool = False) -> None:
+        """Rename the one file that matches a pattern to ``name``, which shows the old or the new file whole."""
+        if not replace and self.has(name):
+            raise FileExistsError(f"{self.child(name)} already exists")
+        (found,), target = self._files.globStatus(self._to_path(file_pattern)), self._to_path(self.child(name))
+        # A local disk would get a checksum file beside it, which cannot be replaced in the same step.
+        files = self._files.getRawFileSystem() if self.path.startswith("file:") else self._files
+        if self.has(name) and files.getFileStatus(target).isDirectory():
+            raise IsADirectoryError(self.child(name))
+        if not files.rename(found.getPath(), target):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE if replace else self._hadoop.Options.Rename.NONE
+            context = self._hadoop.FileContext.getFileContext(target.toUri(), files.getConf())
+            context.rename(found.getPath(), target, options)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self.child(name)))
         try:

@@ -17,7 +17,9 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Read with the declared schema, which spares Spark the job that infers one."""
     if not paths:
         return table.empty(spark)
-    return table.conform(spark.read.schema(table.read_schema).parquet(*map(escape_glob, paths)))
+    # Several paths may each be laid out in folders of their own, which Spark must not take for columns.
+    reader = spark.read.schema(table.read_schema).option("recursiveFileLookup", len(paths) > 1)
+    return table.conform(reader.parquet(*map(escape_glob, paths)))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

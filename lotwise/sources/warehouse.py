@@ -12,23 +12,32 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.model import Model
-from lotwise.plans.joins import broadcast_if_small
+from lotwise.plans.joins import broadcast_if_small, key_filter
 from lotwise.plans.picking import union_all
+from lotwise.plans.scratch import checkpoint
 from lotwise.schema import MODEL_TABLES, Table
-from lotwise.sources.filesystem import Folder, escape_glob
+from lotwise.sources.filesystem import Folder, list_files
 from lotwise.sources.tables import read_parquet, table_path
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+STREAM_MARK = "stream:"
+
+# Looking up a key in an ordered table reads about one page of each layer.
+ORDERED_PAGES = {"parquet.page.row.count.limit": "100"}
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _with_layer(table: Table) -> Table:
+    return table.extended(table.name, layer="int")
+
+
 class Snapshot:
     """The tables as of one version; version 0 is the empty warehouse.
 
@@ -46,15 +55,48 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return bool(self.paths.get(table.name))
 
+    def _top_rows(self, table: Table, paths: Sequence[str], condition: Column | None = None) -> DataFrame:
+        """For each key that meets the ``condition``, its rows in the newest of these layers that has any."""
+        rows = read_parquet(self.spark, _with_layer(table), *paths)
+        rows = rows if condition is None else rows.where(condition)
+        if len(paths) > 1:
+            rank = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("layer")))
+            rows = rows.withColumn("layer", rank).where("layer = 1")
+        return table.conform(rows)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return read_parquet(self.spark, table, *self.paths.get(table.name, ()))
+        paths = self.paths.get(table.name, ())
+        if not table.layered or len(paths) < 2:
+            return read_parquet(self.spark, table, *paths)
+        recent = self._top_rows(table, paths[1:])
+        replaced = broadcast_if_small(recent.select(*table.key).distinct())
+        oldest = read_parquet(self.spark, table, paths[0])
+        return recent.unionByName(oldest.join(replaced, list(table.key), "left_anti"))
 
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The table's rows that have one of the ``keys``. While those are few, it is scanned but not shuffled."""
+        """The table's rows that have one of the ``keys``.
+
+        Their first column reaches the scan, so a table that is ordered by it is read only around them.
+        """
         if not self.has(table):
             return self.read(table)
-        return self.read(table).join(broadcast_if_small(keys), keys.columns, "left_semi")
+        near = key_filter(keys, keys.columns[0], is_ordered=keys.columns[0] == table.ordered_by)
+        rows = self._top_rows(table, self.paths[table.name], near) if table.layered else self.read(table).where(near)
+        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*table.columns)
+
+    def files(self, table: Table) -> DataFrame:
+        """The ``file`` and ``length`` of each file of a table that has been written. None is opened."""
+        return list_files(self.spark, *self.paths[table.name]).select("file", "length")
+
+    def recall(self, table: Table) -> dict:
+        """What ``Draft.remember`` noted about the table, unless it has changed since."""
+        note = self.marks.get(f"about:{table.name}", {})
+        return note["facts"] if note.get("newest") == self._newest(table) else {}
+
+    def _newest(self, table: Table) -> str:
+        """Every change to a table ends its list of paths with a new, unique name."""
+        return self.paths[table.name][-1].rpartition("/")[2] if self.has(table) else ""
 
     def model(self) -> Model:
         return Model(*map(self.read, MODEL_TABLES))
@@ -63,6 +105,8 @@ class Snapshot:
         """The largest id in use, or 0 in an empty table."""
         if not self.has(table):
             return 0
+        if "last_id" in (facts := self.recall(table)):
+            return facts["last_id"]
         return self.read(table).agg(F.max(table.id)).first()[0] or 0
 
 
@@ -78,11 +122,30 @@ class Draft(Snapshot):
         self.base = base
         self.grown: set[Table] = set()
 
+    def new_path(self, table: Table) -> str:
+        return f"{self.warehouse.root}/{table.name}/{uuid.uuid4().hex}"
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self.warehouse.root}/{table.name}/{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(path)
+        path, rows = self.new_path(table), table.conform(rows)
+        if table.layered:
+            rows = rows.withColumn("layer", F.lit(len(self.paths.get(table.name, ()))))
+        if table.ordered_by:
+            # The ranges come from a sample, which must not run the rows again. The hash splits a hot key.
+            ranges = checkpoint(rows).repartitionByRange(table.ordered_by, F.xxhash64(*table.columns))
+            ranges.sortWithinPartitions(table.ordered_by).write.options(**ORDERED_PAGES).parquet(path)
+        else:
+            rows.write.parquet(path)
         return path
 
+    def clear(self) -> None:
+        """Drop every table, and every mark but those that tell streams which batches are done."""
+        self.paths = {}
+        self.marks = {name: mark for name, mark in self.marks.items() if name.startswith(STREAM_MARK)}
+
+    def remember(self, table: Table, **facts: object) -> None:
+        """Note facts about the table as it now stands, to spare later jobs a scan."""
+        self.marks[f"about:{table.name}"] = {"newest": self._newest(table), "facts": facts}
+
     def _add(self, table: Table, path: str) -> DataFrame:
         self.paths[table.name] = [*self.paths.get(table.name, ()), path]
         self.grown.add(table)
@@ -94,33 +157,42 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
+        self.paths[table.name] = []
         self.paths[table.name] = [self._write(table, rows)]
         return self.read(table)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of the stored ones with the same key, and return them as written."""
         path = self._write(table, rows)
-        self.delete(table, read_parquet(self.spark, table, path).select(*table.key))
+        if not table.layered:
+            self.delete(table, read_parquet(self.spark, table, path).select(*table.key))
         return self._add(table, path)
 
-    def _rewrite(self, table: Table, files: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the rows of just the given files.
+    def exchange(self, table: Table, files: DataFrame, write: Callable[[DataFrame], str]) -> None:
+        """Replace the given files of an unlayered table by the path to which ``write`` puts their rows.
 
         Their names are collected. That is never more than Spark itself holds to plan a scan of the table.
         """
+        if table.layered:
+            raise ValueError(f"{table.name} is layered, and changes only by merges")
         listed = {urlparse(row.file).path for row in files.distinct().collect()}
         if not listed:
             return
         touched, untouched = [], []
         for uri in self.read(table).inputFiles():
             (touched if urlparse(uri).path in listed else untouched).append(unquote(uri))
-        rewritten = self._write(table, change(read_parquet(self.spark, table, *touched)))
-        self.paths[table.name] = [*untouched, rewritten]
+        self.paths[table.name] = [*untouched, write(read_parquet(self.spark, table, *touched))]
+
+    def _rewrite(self, table: Table, files: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.exchange(table, files, lambda rows: self._write(table, change(rows)))
 
     def _files_holding(self, table: Table, *key_sets: DataFrame) -> DataFrame:
-        """The files with a row that matches any of the keys, found by scanning only key columns."""
+        """The files with a row that matches any of the keys, found by scanning only key columns around them."""
         located = self.read(table).withColumn("file", F.col("_metadata.file_path"))
-        return union_all(located.join(keys, keys.columns, "left_semi").select("file") for keys in key_sets)
+        return union_all(
+            located.where(key_filter(keys, keys.columns[0])).join(keys, keys.columns, "left_semi").select("file")
+            for keys in key_sets
+        )
 
     def delete(self, table: Table, *key_sets: DataFrame) -> None:
         """Drop the rows that match a row of any key set on all of that set's columns."""
@@ -147,11 +219,21 @@ class Draft(Snapshot):
         self._rewrite(table, files, lambda rows: rows.join(hinted, on, "left").withColumns(values))
 
     def compact(self, table: Table) -> None:
-        """Gather the small files that many appends leave behind into few, without changing a row."""
-        if self.has(table):
-            files = self.spark.read.format("binaryFile").load([escape_glob(path) for path in self.paths[table.name]])
-            small = files.where(F.col("length") < SMALL_FILE_BYTES).selectExpr("_metadata.file_path AS file")
-            self._rewrite(table, small, lambda rows: rows.hint("rebalance"))
+        """Gather the small files or the layers that many changes leave behind, without changing a row.
+
+        The oldest layer is rewritten only once the others have grown to half its size.
+        """
+        if not self.has(table):
+            return
+        if not table.layered:
+            small = self.files(table).where(F.col("length") < SMALL_FILE_BYTES).select("file")
+            self._rewrite(table, small, lambda rows: rows if table.ordered_by else rows.hint("rebalance"))
+            return
+        paths = self.paths[table.name]
+        n_oldest, n_recent = (read_parquet(self.spark, table, *part).count() for part in (paths[:1], paths[1:]))
+        n_kept = int(2 * n_recent < n_oldest)
+        self.paths[table.name] = paths[:n_kept]
+        self.append(table, self._top_rows(table, paths[n_kept:]))
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Raises ``FileExistsError`` if another job was first."""
@@ -209,6 +291,17 @@ class Warehouse:
         }
         return Snapshot(self, version, paths, manifest["marks"])
 
+    def unused_files(self, keep_versions: int = 1) -> DataFrame:
+        """The ``file`` and ``length`` of the data files that none of the newest ``keep_versions`` versions reads.
+
+        While no job is writing, they can be removed. That is left to the owner of the folder.
+        """
+        latest = self.latest_version()
+        snapshots = map(self.snapshot, range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1))
+        used = {path for snapshot in snapshots for paths in snapshot.paths.values() for path in paths}
+        stored = list_files(self.spark, self.root).select("file", "length")
+        return stored.join(list_files(self.spark, *used), "file", "left_anti") if used else stored
+
     def draft(self) -> Draft:
         return Draft(self.snapshot())
 

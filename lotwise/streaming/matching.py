@@ -7,6 +7,8 @@ it changed. A reading without a verdict is pending, under a null ``pass_fail``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,16 +17,19 @@ from lotwise.operators.readings import finite
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import latest_messages, union_all
-from lotwise.plans.scratch import new_workspace
+from lotwise.plans.scratch import Workspace, new_workspace
 from lotwise.schema import FAIL, LABELS, LOT_FEED, PASS, Table
 from lotwise.sources.warehouse import Draft, Warehouse
 from lotwise.streaming.runner import distinct_messages, start_publishing
 
 TEST = ["lot_code", "measure_time"]
 
-TEST_VERDICTS = Table("test_verdicts", LOT_FEED.fields, key=tuple(TEST))
-TEST_SUMS = Table.of(
-    "test_sums", lot_code="string", measure_time="timestamp_ntz", sensor_code="string", n="bigint", total="double"
+TEST_VERDICTS = Table("test_verdicts", LOT_FEED.fields, key=tuple(TEST)).in_layers()
+TEST_SUMS = replace(
+    Table.of(
+        "test_sums", lot_code="string", measure_time="timestamp_ntz", sensor_code="string", n="bigint", total="double"
+    ),
+    ordered_by="lot_code",
 )
 # ``removed`` is the size of all that corrections have subtracted from ``total``.
 CLASS_SUMS = Table.of(
@@ -102,7 +107,7 @@ def _apply(draft: Draft, workspace: Workspace, batch: DataFrame) -> None:
 
     changes = [_entries(new_sums, draft.find(TEST_VERDICTS, new_sums.select(*TEST).distinct()))]
     if draft.base.has(TEST_SUMS):
-        changes.append(_transfers(draft.base.read(TEST_SUMS), before, after))
+        changes.append(_transfers(draft.base.find(TEST_SUMS, after.select(*TEST)), before, after))
     class_sums = draft.replace(CLASS_SUMS, _added_up(draft.read(CLASS_SUMS), *changes))
     imprecise = F.isnotnull("pass_fail") & (F.abs("total") < MIN_SHARE_LEFT * F.col("removed"))
     doubtful = class_sums.where(imprecise).select("sensor_code")

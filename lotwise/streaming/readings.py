@@ -19,7 +19,7 @@ from lotwise.schema import READING_FEED, Table
 from lotwise.sources.warehouse import Draft, Warehouse
 from lotwise.streaming.runner import distinct_messages, start_publishing
 
-LIVE_READINGS = READING_FEED.extended("live_readings")
+LIVE_READINGS = READING_FEED.extended("live_readings").in_layers()
 STEP_HEALTH = Table.of(
     "live_step_health",
     key=("measure_date", "process_step"),
@@ -41,7 +41,7 @@ LOT_RUNS = Table.of(
     n_messages="bigint",
     n_missing="bigint",
     null_pct="double",
-)
+).in_layers()
 
 
 def _message_counts() -> list[Column]:

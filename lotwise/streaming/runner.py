@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.sources.warehouse import Draft, Warehouse
+from lotwise.sources.warehouse import STREAM_MARK, Draft, Warehouse
 
 BATCHES_PER_COMPACTION = 50
 
@@ -71,7 +71,7 @@ def start_publishing(
     after a stop is thus either applied in full or recognised as done. With an ``interval`` such as
     ``"1 minute"`` the stream keeps running; without one it stops when it has caught up.
     """
-    mark = f"stream:{name}"
+    mark = STREAM_MARK + name
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         draft = warehouse.draft()
@@ -81,7 +81,7 @@ def start_publishing(
             return
         apply_batch(draft, batch)
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in draft.grown:
+            for table in list(draft.grown):
                 draft.compact(table)
         draft.marks[mark] = batch_no
         draft.publish()

@@ -14,7 +14,7 @@ from lotwise.schema import LOT_FEED, Table
 from lotwise.sources.warehouse import Draft, Warehouse
 from lotwise.streaming.runner import start_publishing
 
-LIVE_VERDICTS = LOT_FEED.extended("live_verdicts")
+LIVE_VERDICTS = LOT_FEED.extended("live_verdicts").in_layers()
 LIVE_YIELD = DAILY_YIELD.extended("live_daily_yield")
 YIELD_ALERTS = Table.of(
     "yield_alerts", event_date="date", rolling_3d="double", prev_rolling_3d="double", drop_pct="double"

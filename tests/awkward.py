@@ -17,6 +17,7 @@ from lotwise.schema import (
     READING_FEED,
     READINGS,
     SENSOR_FEED,
+    SENSOR_LIMITS,
     SENSORS,
     WIDE_LINES,
     Table,
@@ -143,6 +144,18 @@ def _messages(rng: random.Random, payloads: list[tuple]) -> list[tuple]:
     return rows + rng.sample(rows, len(rows) // 10) + rows[:1] * 20
 
 
+def _limits(rng: random.Random) -> list[tuple]:
+    """Absent, equal and inverted limits, an unknown sensor, repeats, and a revision on a third of the lots' time."""
+    starts = [datetime(2008, 1, 1), datetime(2008, 8, 1), SKIPPED_TIME, datetime(2009, 1, 1), datetime(2030, 1, 1)]
+    lows, highs = [None, math.nan, -math.inf, -1.0, 0.0, 0.1, 3.0], [None, math.inf, 0.0, 0.1, 1.0, 2.0, 6.0]
+    rows = [
+        (sensor_id, rng.choice(lows), rng.choice(highs), start)
+        for sensor_id in (*range(1, 22), 30, 404)
+        for start in rng.sample(starts, rng.randint(1, 5))
+    ]
+    return rows + rows[::4]
+
+
 def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
     rng = random.Random(seed)
     sensors, lots = _sensors(), _lots(rng)
@@ -178,4 +191,5 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
         READING_FEED: _messages(rng, reading_feed),
         WIDE_LINES: [(name, 2 * i + 1, line) for name, lines in FILES.items() for i, line in enumerate(lines)][::-1],
         DELETE_REQUESTS: [(i, *ids, SKIPPED_TIME) for i, ids in enumerate(requests)] * 2,
+        SENSOR_LIMITS: _limits(rng),
     }

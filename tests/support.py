@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable, Sequence
+import tempfile
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,9 +17,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.schema import DELETE_REQUESTS, FEED_TABLES, MODEL_TABLES, WIDE_LINES, Table
+from lotwise.schema import DELETE_REQUESTS, FEED_TABLES, MODEL_TABLES, SENSOR_LIMITS, WIDE_LINES, Table
 
-ALL_TABLES = (*MODEL_TABLES, *FEED_TABLES, WIDE_LINES, DELETE_REQUESTS)
+ALL_TABLES = (*MODEL_TABLES, *FEED_TABLES, WIDE_LINES, DELETE_REQUESTS, SENSOR_LIMITS)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,6 +55,7 @@ def write_folder(folder: Path, tables: dict[Table, Iterable[Sequence]]) -> str:
 def write_csv_files(folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
     return str(folder)
 
@@ -103,3 +108,27 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages read from files, by an event log."""
+    context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("scans", jvm.scala.Option.empty(), address, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        by_stage = Counter()
+        for event in map(json.loads, (Path(folder) / "scans").read_bytes().splitlines()):
+            if "Task Metrics" in event:
+                by_stage[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+        counts += by_stage.values()

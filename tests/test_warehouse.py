@@ -71,3 +71,39 @@ def test_a_copy_is_never_made_over_an_existing_warehouse(spark, warehouse, sampl
     publish_notes(warehouse, [(1, "a")])
     with pytest.raises(FileExistsError):
         Warehouse.copy_of(spark, sample, warehouse.root)
+
+
+def test_layers_replace_all_rows_of_a_key_and_fold_into_the_oldest_only_once_they_are_large(spark, warehouse):
+    layered, draft = NOTES.in_layers(), warehouse.draft()
+
+    def merged(*layers: list[tuple]) -> list[tuple]:
+        for rows in layers:
+            draft.merge(layered, frame(spark, layered, rows))
+        before = tuples(draft.read(layered))
+        assert tuples(draft.find(layered, spark.range(2))) == [row for row in before if row[0] < 2]
+        draft.compact(layered)
+        assert tuples(draft.read(layered)) == before
+        return before
+
+    old = [(number, "old") for number in range(10)]
+    assert merged([*old, (1, "too")], [(1, "a"), (1, "b")], [(0, "c"), (1, "d")]) == [(0, "c"), (1, "d"), *old[2:]]
+    assert len(draft.paths[layered.name]) == 2
+    new = [(number, "new") for number in range(1, 10)]
+    assert merged(new) == [(0, "c"), *new]
+    assert len(draft.paths[layered.name]) == 1
+
+
+def test_files_that_only_old_versions_read_are_listed(spark, warehouse):
+    first = publish_notes(warehouse, [(1, "a")], [(2, "b")])
+    draft = warehouse.draft()
+    draft.merge(NOTES, frame(spark, NOTES, [(2, "B")]))
+    replaced = first.files(NOTES).subtract(draft.publish().files(NOTES))
+    assert tuples(warehouse.unused_files()) == tuples(replaced) and replaced.count() == 1
+    assert warehouse.unused_files(keep_versions=2).isEmpty()
+
+
+def test_many_scattered_codes_are_all_found(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lotwise.plans.joins.MAX_LISTED_IDS", 10)
+    notes = [(number, f"{'é' * (number % 3)}'{number}") for number in range(900)]
+    wanted = frame(spark, NOTES, [*notes[::7], (0, None)]).select("text")
+    assert tuples(publish_notes(warehouse, notes).find(NOTES, wanted)) == notes[::7]
