@@ -111,7 +111,7 @@ def check_domain(lot_feed: DataFrame, allowed: Sequence[int] = LABELS) -> DataFr
 def check_foreign_key(feeds: Feeds, sensors: DataFrame, lots: DataFrame) -> DataFrame:
     """The lot and sensor codes of incoming readings that are neither stored nor in their own feed.
 
-    Messages are counted per code before the join, so a hot code reaches it as one row.
+    Both sides are reduced to one row per code before the join, so a hot code reaches it as one row.
     """
 
     def orphans(code: str, stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def check_foreign_key(feeds: Feeds, sensors: DataFrame, lots: DataFrame) -> Data
             feeds.readings.where(F.isnotnull(code))
             .groupBy(code)
             .agg(F.count_distinct("msg_id").alias("n_messages"), F.min("received_at").alias("first_received"))
-            .join(stored.select(code).union(incoming.select(code)), code, "left_anti")
+            .join(stored.select(code).union(incoming.select(code)).distinct(), code, "left_anti")
             .withColumnRenamed(code, "code")
             .select(F.lit(code).alias("column_name"), "*")
         )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.moments import mean, spread
 from lotwise.model import Model
 from lotwise.operators.readings import (
     failing_lots,
@@ -15,58 +16,92 @@ from lotwise.operators.readings import (
     with_verdicts,
     z_score,
 )
-from lotwise.plans.joins import lookup
+from lotwise.plans.joins import lookup, narrow_scan
 from lotwise.plans.picking import top_per_group
 from lotwise.plans.scratch import checkpoint
 
 SIGMAS = 3.0
 
+# The share of a sensor's values in each tail, and how finely it is found. Neither changes a result.
+TAIL_SHARE = 0.04
+QUANTILE_ACCURACY = 200
+
+
+def _parts(values: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each sensor's values between ``core_from`` and ``core_to`` as one part, and every other distinct one as a part.
+
+    A part has its count, its extremes, and its sum and sum of squares measured from the sensor's ``centre``.
+    """
+    in_tail = ~F.col("value").between(F.col("core_from"), F.col("core_to"))
+    offset = F.col("value") - F.col("centre")
+    return checkpoint(
+        lookup(values, cores, "sensor_id")
+        .groupBy("sensor_id", "centre", F.when(in_tail, F.col("value")).alias("tail_value"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(offset).alias("total"),
+            F.sum(offset * offset).alias("squares"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+
+
+def _summary() -> list[Column]:
+    """Aggregates over parts. ``core_low`` and ``core_high`` bound the one part that cannot be split."""
+    n, total, is_constant = F.sum("n"), F.sum("total"), F.min("low") == F.max("high")
+    variance = F.greatest(F.sum("squares") - total * total / n, F.lit(0.0)) / F.greatest(n - 1, F.lit(1))
+    return [
+        n.alias("n_kept"),
+        F.when(is_constant, F.min("low")).otherwise(F.min("centre") + total / n).alias("mean_val"),
+        F.when(is_constant, 0.0).otherwise(F.sqrt(variance)).alias("stddev_val"),
+        F.min("low").alias("lowest"),
+        F.max("high").alias("highest"),
+        F.min(F.when(F.isnull("tail_value"), F.col("low"))).alias("core_low"),
+        F.max(F.when(F.isnull("tail_value"), F.col("high"))).alias("core_high"),
+    ]
+
 
 def robust_limits(
     sensors: DataFrame, readings: DataFrame, sigmas: float = SIGMAS, max_trims: int = 10
 ) -> DataFrame:
     """Control limits by sigma clipping: trim the outliers, recompute, and repeat until none is left.
 
-    What a sensor has kept is always an interval of values. So the state between passes is one row
-    per sensor, and a pass is a scan that shuffles only per-sensor sums. Settled sensors drop out.
+    What a sensor has kept is always an interval of values, and its middle is rarely touched. One scan finds each
+    sensor's core, a second sums it up and keeps the tails, and the trimming runs on those alone. Sensors whose
+    limits would cut into their core share a third scan, which keeps all their values, so the result is exact.
     """
     if sigmas < 1:
         raise ValueError("limits of less than one deviation could trim away every value")
     values = finite(readings).select("sensor_id", "value")
     lower = F.col("mean_val") - sigmas * F.col("stddev_val")
     upper = F.col("mean_val") + sigmas * F.col("stddev_val")
-    has_outliers = (F.col("lowest") < lower) | (F.col("highest") > upper)
-    summary = [
-        F.count("*").alias("n_kept"),
-        mean().alias("mean_val"),
-        spread().alias("stddev_val"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    ]
-
-    state = checkpoint(
-        values.groupBy("sensor_id")
-        .agg(*summary)
-        .where(F.col("n_kept") >= 2)
-        .withColumns({"n_values": F.col("n_kept"), "n_rounds": F.lit(0).cast("bigint")})
-    )
-    for trim in range(1, max_trims + 1):
-        intervals = state.where(has_outliers).select(
-            "sensor_id",
-            "n_values",
-            F.greatest("lowest", lower).alias("keep_from"),
-            F.least("highest", upper).alias("keep_to"),
-        )
-        if intervals.isEmpty():
-            break
-        trimmed = (
-            lookup(values, intervals, "sensor_id")
-            .where(F.col("value").between(F.col("keep_from"), F.col("keep_to")))
-            .groupBy("sensor_id", "n_values")
-            .agg(*summary)
-            .withColumn("n_rounds", F.lit(trim))
-        )
-        state = checkpoint(state.where(~has_outliers).unionByName(trimmed))
+    is_unsettled = ((F.col("lowest") < lower) | (F.col("highest") > upper)) & (F.col("n_rounds") < max_trims)
+    cuts_core = F.coalesce((F.col("core_low") < lower) | (F.col("core_high") > upper), F.lit(False))
+    kept = [F.greatest("lowest", lower).alias("keep_from"), F.least("highest", upper).alias("keep_to")]
+
+    def trim(state: DataFrame, parts: DataFrame) -> DataFrame:
+        while not (due := state.where(is_unsettled & ~cuts_core)).isEmpty():
+            trimmed = (
+                lookup(parts, due.select("sensor_id", "n_values", "n_rounds", *kept), "sensor_id")
+                .where((F.col("low") >= F.col("keep_from")) & (F.col("high") <= F.col("keep_to")))
+                .groupBy("sensor_id", "n_values", (F.col("n_rounds") + 1).alias("n_rounds"))
+                .agg(*_summary())
+            )
+            state = checkpoint(state.where(~is_unsettled | cuts_core).unionByName(trimmed))
+        return state
+
+    quantiles = F.percentile_approx("value", [TAIL_SHARE, 0.5, 1 - TAIL_SHARE], QUANTILE_ACCURACY)
+    bounds = (quantiles[place].alias(name) for place, name in enumerate(("core_from", "centre", "core_to")))
+    cores = checkpoint(values.groupBy("sensor_id").agg(*bounds))
+    parts = _parts(values, cores)
+    whole = parts.groupBy("sensor_id").agg(*_summary()).where(F.col("n_kept") >= 2)
+    state = trim(checkpoint(whole.selectExpr("*", "n_kept AS n_values", "0L AS n_rounds")), parts)
+    if not (blocked := state.where(is_unsettled).select("sensor_id")).isEmpty():
+        no_core = {"core_from": F.lit(math.inf), "core_to": F.lit(-math.inf)}
+        rescanned = narrow_scan(values, blocked, "sensor_id")
+        parts = _parts(rescanned, cores.join(blocked, "sensor_id").withColumns(no_core))
+        state = trim(state.withColumns(dict.fromkeys(("core_low", "core_high"), F.lit(None).cast("double"))), parts)
 
     limits = state.withColumns({"lower_limit": lower, "upper_limit": upper})
     return with_names(limits, sensors).select(

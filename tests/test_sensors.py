@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from lotwise import Model, read_model
 from lotwise.operators import correlations, health, histories, separation, sketches, statistics, tracking
 from lotwise.operators.pair_sums import pair_sums
+from lotwise.operators.limits import robust_limits
 from lotwise.operators.readings import baselines, readings_of
 from lotwise.queries.shared import VALUES_CTE
 from lotwise.schema import LOTS, READINGS, SENSORS
-from tests.support import assert_same_frames, assert_same_rows, duck, frame, physical_plan, tuples
+from tests.support import assert_same_frames, assert_same_rows, duck, frame, physical_plan, scanned_rows, tuples
 
 NOON = datetime(2008, 1, 1, 12)
 
@@ -84,7 +85,8 @@ def test_tracing_a_lot_pushes_its_id_into_both_scans(spark, sample):
 @pytest.mark.parametrize(
     ("chosen", "pushed"), [("lot_id < 9", "In(lot_id"), ("lot_code > 'LOT05000'", "GreaterThanOrEqual(lot_id")]
 )
-def test_the_ids_of_some_lots_reach_the_scan_of_their_readings(spark, sample, chosen, pushed):
+def test_the_ids_of_some_lots_reach_the_scan_of_their_readings(spark, sample, chosen, pushed, monkeypatch):
+    monkeypatch.setattr("lotwise.plans.joins.MAX_LISTED_IDS", 2_000)
     _, lots, readings = read_model(spark, sample)
     ids = lots.where(chosen).select("lot_id")
     assert pushed in physical_plan(readings_of(ids, readings))
@@ -178,3 +180,10 @@ def test_sampled_missing_rates_are_repeatable_and_near_the_truth(spark, data_dir
             assert abs(estimate - 100 * n_nulls / n_rows) <= 300 / math.sqrt(n_sampled)
         else:
             assert estimate is None
+
+
+def test_robust_limits_scan_the_readings_at_most_three_times(spark, sample):
+    sensors, _, readings = read_model(spark, sample)
+    with scanned_rows(spark) as counts:
+        robust_limits(sensors, readings).collect()
+    assert 0 < sum(count > readings.count() / 2 for count in counts if count > 10_000) <= 3
