@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.codes import lot_number
+from lotwise.functions.values import passed
 from lotwise.model import Model
 from lotwise.operators import reshaping
 from lotwise.operators.audit import IntegrityError, reconcile_counts, require_sound
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import union_all
-from lotwise.plans.scratch import Workspace, new_workspace
+from lotwise.plans.scratch import Workspace, checkpoint, new_workspace
 from lotwise.schema import LOT_ORIGINS, LOTS, MODEL_TABLES, READINGS, SENSORS, WIDE_LINES, Table
 from lotwise.sources import wide_csv
 from lotwise.sources.warehouse import Draft, Warehouse
@@ -24,9 +27,10 @@ from lotwise.sources.wide_csv import STANDARD_FORMAT, WideFormat
 
 log = logging.getLogger(__name__)
 
-FILE_LOG = Table.of(
-    "file_log",
-    key=("file_name",),
+Screen = Callable[[DataFrame], DataFrame]
+
+FILE_AUDIT = Table.of(
+    "file_audit",
     file_name="string",
     data_lines="bigint",
     bad_lines="bigint",
@@ -35,7 +39,8 @@ FILE_LOG = Table.of(
     accepted="boolean",
     n_sensors="bigint",
 )
-FILE_AUDIT = FILE_LOG.extended("file_audit")
+FILE_LOG = Table("file_log", FILE_AUDIT.extended("file_log", digest="string").fields, ("file_name", "digest"))
+UNREAD_FILES = Table.of("unread_files", file_name="string", reason="string")
 FAULTY_LINES = WIDE_LINES.extended("faulty_lines", fault="string")
 QUARANTINED_FILES = WIDE_LINES.extended("quarantined_files", fault="string")
 
@@ -50,7 +55,10 @@ class AlreadyLoadedError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The ``version`` that a load published, the rows it added, and the files that it kept out."""
+    """The ``version`` that a load published, the rows it added, and every file that it did not load.
+
+    A file's ``first_fault`` is that of a line, ``loaded_before``, or a reason of ``wide_csv.unread_files``.
+    """
 
     version: int
     rows_added: dict[str, int]
@@ -61,6 +69,17 @@ def _judge(lines: DataFrame, workspace: Workspace, file_format: WideFormat) -> D
     return workspace.keep(wide_csv.judge_lines(workspace.keep(wide_csv.describe_lines(lines, file_format))))
 
 
+def _rows_held(files: DataFrame) -> dict[str, int]:
+    """The rows that the accepted files hold for each table."""
+    cells = F.col("data_lines") * F.col("n_sensors")
+    totals = files.where("accepted").agg(F.max("n_sensors"), F.sum("data_lines"), F.sum(cells))
+    return {table.name: n_rows or 0 for table, n_rows in zip(MODEL_TABLES, totals.first())}
+
+
+def _and_skipped(kept_out: DataFrame, skipped: DataFrame) -> DataFrame:
+    return kept_out.unionByName(skipped.toDF("file_name", "first_fault"), allowMissingColumns=True)
+
+
 def _with_text(judged: DataFrame, lines: DataFrame) -> DataFrame:
     faults = broadcast_if_small(judged.select(*wide_csv.FILE_ORDER, "fault"))
     return lines.join(faults, list(wide_csv.FILE_ORDER))
@@ -70,37 +89,56 @@ class Load:
     """The steps of one load into a draft. None of them is visible until the draft is published.
 
     Files are judged and numbered on a slim description of their lines. The text itself is read
-    again only to be unpivoted or quarantined. Files that were accepted before are known by name
-    and skipped; a file that was kept out may come again, repaired.
+    again only to be unpivoted or quarantined. A file is skipped if one of its name and content was
+    accepted before. Under a known name, other content is another file, and is loaded whole.
+
+    ``screen`` sees the new readings before they are written. It may change their values, or raise to stop the load.
     """
 
-    def __init__(self, draft: Draft, lines: DataFrame, workspace: Workspace, file_format: WideFormat = STANDARD_FORMAT):
+    def __init__(
+        self,
+        draft: Draft,
+        lines: DataFrame,
+        workspace: Workspace,
+        file_format: WideFormat = STANDARD_FORMAT,
+        screen: Screen | None = None,
+    ):
+        digests, repeated = wide_csv.digest_files(lines), FILE_LOG.empty(draft.spark).select("file_name")
         if draft.has(FILE_LOG):
-            loaded = draft.read(FILE_LOG).where("accepted").select("file_name")
-            lines = lookup(lines, loaded, "file_name", "left_anti")
-        self._draft, self._lines, self._workspace = draft, lines, workspace
-        self._judged = _judge(lines, workspace, file_format)
-        self.files = draft.merge(FILE_LOG, wide_csv.judge_files(self._judged))
-        self.kept_out = self.files.where(~F.col("accepted")).drop("accepted", "n_sensors")
+            digests = workspace.keep(digests)
+            repeated = checkpoint(draft.find(FILE_LOG, digests).where("accepted").select("file_name"))
+            lines = lookup(lines, repeated, "file_name", "left_anti")
+        self._draft, self._given_lines, self._workspace, self._screen = draft, lines, workspace, screen
+        self._lines = workspace.keep(wide_csv.strict_lines(lines, file_format)) if file_format.ordinary else lines
+        self._judged = _judge(self._lines, workspace, file_format)
+        self.files = draft.merge(FILE_LOG, wide_csv.judge_files(self._judged).join(digests, "file_name"))
+        unsound = self.files.where(~F.col("accepted")).drop("accepted", "n_sensors", "digest")
+        self.kept_out = _and_skipped(unsound, repeated.select("file_name", F.lit("loaded_before")))
 
     @cached_property
     def expected(self) -> dict[str, int]:
-        """The rows that the accepted files hold for each table."""
-        cells = F.col("data_lines") * F.col("n_sensors")
-        totals = self.files.where("accepted").agg(F.max("n_sensors"), F.sum("data_lines"), F.sum(cells))
-        return {table.name: n_rows or 0 for table, n_rows in zip(MODEL_TABLES, totals.first())}
+        return _rows_held(self.files)
+
+    @cached_property
+    def _last_lot(self) -> dict[str, int]:
+        """The largest stored id and number. Tables are scanned for these only if another job changed them last."""
+        base = self._draft.base
+        if not self._draft.has(LOTS):
+            return {"last_id": 0, "last_number": 0}
+        largest = {"last_id": F.max("lot_id"), "last_number": F.max(lot_number())}
+        scan = base.read(LOTS).agg(*(F.zeroifnull(value).alias(name) for name, value in largest.items()))
+        return base.recall(LOTS) or scan.first().asDict()
 
     @cached_property
     def _lots(self) -> DataFrame:
-        last_id, last_number = self._draft.read(LOTS).agg(F.max("lot_id"), F.max(lot_number())).first()
         loadable = wide_csv.loadable_lines(self._judged, self.files)
-        return self._workspace.keep(reshaping.new_lots(loadable, last_id or 0, last_number or 0))
+        return self._workspace.keep(reshaping.new_lots(loadable, **self._last_lot))
 
     def write_quarantine(self) -> None:
         """Keep the unsound files line by line, each faulty line with its fault."""
-        unsound = lookup(self._judged, self.kept_out.select("file_name"), "file_name", "left_semi")
+        unsound = lookup(self._judged, self.files.where("NOT accepted").select("file_name"), "file_name", "left_semi")
         self._draft.delete(QUARANTINED_FILES, self.files.select("file_name"))
-        self._draft.append(QUARANTINED_FILES, _with_text(unsound, self._lines))
+        self._draft.append(QUARANTINED_FILES, _with_text(unsound, self._given_lines))
 
     def write_sensors(self) -> DataFrame:
         """Add a sensor for each position whose code is not stored; there are no more than a line has cells."""
@@ -111,18 +149,25 @@ class Load:
 
     def write_lots(self) -> DataFrame:
         self._draft.append(LOT_ORIGINS, self._lots)
-        return self._draft.append(LOTS, self._lots.withColumn("created_at", F.localtimestamp()))
+        lots = self._draft.append(LOTS, self._lots.withColumn("created_at", F.localtimestamp()))
+        self._draft.remember(LOTS, **{name: last + self.expected[LOTS.name] for name, last in self._last_lot.items()})
+        return lots
 
     def write_readings(self) -> DataFrame:
-        """Follows ``write_sensors``."""
+        """Follows ``write_sensors``. Each task gets a run of lots, so a lookup by lot skips all other files."""
         n_cells, cores = self.expected[READINGS.name], self._draft.spark.sparkContext.defaultParallelism
         tasks = max(min(cores, n_cells // MIN_CELLS_PER_TASK), 1 + n_cells // MAX_CELLS_PER_TASK)
-        place = list(wide_csv.FILE_ORDER)
-        lot_lines = self._lines.repartition(tasks, *place).join(self._lots, place).sortWithinPartitions("lot_id")
+        task = F.expr(f"int(cells_before div {1 + n_cells // tasks})")
+        numbered = self._lines.join(broadcast_if_small(self._lots), list(wide_csv.FILE_ORDER))
+        lot_lines = numbered.repartitionById(tasks, task).sortWithinPartitions("lot_id")
         positions = reshaping.default_sensors(self.files).select("position", "sensor_code")
         sensor_ids = positions.join(self._draft.read(SENSORS), "sensor_code").select("position", "sensor_id")
-        readings = reshaping.unpivot_readings(lot_lines, sensor_ids, self._draft.last_id(READINGS))
-        return self._draft.append(READINGS, readings)
+
+        last_id = self._draft.last_id(READINGS)
+        readings = reshaping.unpivot_readings(lot_lines, sensor_ids, last_id)
+        written = self._draft.append(READINGS, self._screen(readings) if self._screen else readings)
+        self._draft.remember(READINGS, last_id=last_id + n_cells)
+        return written
 
     def run(self) -> dict[str, int]:
         """Write everything, check it as written, and return the number of rows added to each table."""
@@ -138,31 +183,62 @@ class Load:
         return counts | {SENSORS.name: n_sensors}
 
 
+def _open_draft(warehouse: Warehouse, append: bool, replace: bool) -> Draft:
+    draft = warehouse.draft()
+    if append and replace:
+        raise ValueError("a load either appends or replaces")
+    if replace:
+        draft.clear()
+    elif not append and draft.has(LOTS):
+        raise AlreadyLoadedError(f"{warehouse.root} is loaded already; append to it or replace it")
+    return draft
+
+
+def load_into(
+    draft: Draft, lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT, screen: Screen | None = None
+) -> LoadReport:
+    """Add the sound files in a table of lines to a draft, which the caller publishes."""
+    with new_workspace(draft.spark) as workspace:
+        load = Load(draft, lines, workspace, file_format, screen)
+        rows_added = load.run()
+    log.info("adding %s to version %d of %s", rows_added, draft.version, draft.warehouse.root)
+    return LoadReport(draft.version, rows_added, load.kept_out)
+
+
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, append: bool = False, file_format: WideFormat = STANDARD_FORMAT
+    warehouse: Warehouse,
+    lines: DataFrame,
+    append: bool = False,
+    file_format: WideFormat = STANDARD_FORMAT,
+    replace: bool = False,
+    screen: Screen | None = None,
 ) -> LoadReport:
     """Load the sound files in a table of lines, and publish all three tables together.
 
-    A first load needs an empty warehouse. With ``append`` the lots continue the stored ids and codes.
+    A first load needs an empty warehouse. With ``append`` the lots continue the stored ids and codes. With
+    ``replace`` the next version holds nothing but this load, and ids start again at 1.
     """
-    draft = warehouse.draft()
-    if not append and draft.has(LOTS):
-        raise AlreadyLoadedError(f"{warehouse.root} is loaded already; append to it instead")
-    with new_workspace(warehouse.spark) as workspace:
-        load = Load(draft, lines, workspace, file_format)
-        rows_added = load.run()
+    draft = _open_draft(warehouse, append, replace)
+    report = load_into(draft, lines, file_format, screen)
     draft.publish()
-    log.info("published version %d of %s, adding %s", draft.version, warehouse.root, rows_added)
-    return LoadReport(draft.version, rows_added, load.kept_out)
+    return report
 
 
 def load_folder(
-    warehouse: Warehouse, csv_folder: str, append: bool = False, file_format: WideFormat = STANDARD_FORMAT
+    warehouse: Warehouse,
+    csv_folder: str,
+    append: bool = False,
+    file_format: WideFormat = STANDARD_FORMAT,
+    replace: bool = False,
 ) -> LoadReport:
-    """``load_lines`` for a folder of CSV files."""
-    with new_workspace(warehouse.spark) as workspace:
-        lines = wide_csv.number_lines(wide_csv.scan_folder(warehouse.spark, csv_folder), workspace.keep)
-        return load_lines(warehouse, lines, append, file_format)
+    """``load_lines`` for the files in a folder and below it. Each of them is either loaded or reported."""
+    spark, draft = warehouse.spark, _open_draft(warehouse, append, replace)
+    with new_workspace(spark) as workspace:
+        lines = wide_csv.number_lines(wide_csv.scan_folder(spark, csv_folder), workspace.keep)
+        report = load_into(draft, lines, file_format)
+    unread = draft.replace(UNREAD_FILES, wide_csv.unread_files(spark, csv_folder))
+    draft.publish()
+    return LoadReport(report.version, report.rows_added, _and_skipped(report.kept_out, unread))
 
 
 def audit_files(warehouse: Warehouse, lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT) -> DataFrame:
@@ -178,29 +254,58 @@ def audit_files(warehouse: Warehouse, lines: DataFrame, file_format: WideFormat
     return draft.publish().read(FILE_AUDIT)
 
 
+class _Interruption(RuntimeError):
+    """Stands in for whatever may stop a load."""
+
+
+def _interrupt(readings: DataFrame) -> DataFrame:
+    raise _Interruption
+
+
 def rehearse_recovery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Show on an empty warehouse that loads are safe to rerun on the storage that it lies on.
 
-    The first attempt is abandoned before its readings, the second runs through, and the third
+    The first attempt fails with its lots written but not its readings, the second runs through, and the third
     repeats it. After each, the rows that a reader sees are reconciled with those in the files.
     """
-    with new_workspace(warehouse.spark) as workspace:
-        abandoned = Load(warehouse.draft(), lines, workspace)
-        side_by_side(warehouse.spark, abandoned.write_sensors, abandoned.write_lots)
-        expected = abandoned.expected
-    attempts = [("rolled_back", warehouse.model())]
-
-    for _ in range(2):
+    attempts = []
+    for screen in (_interrupt, None, None):
         try:
-            load_lines(warehouse, lines)
+            load_lines(warehouse, lines, screen=screen)
             outcome = "committed"
+        except _Interruption:
+            outcome = "rolled_back"
         except AlreadyLoadedError:
             outcome = "refused"
         attempts.append((outcome, warehouse.model()))
 
+    expected = _rows_held(warehouse.read(FILE_LOG))
     return union_all(
         reconcile_counts(visible, expected)
         .withColumns({"attempt": F.lit(number).cast("bigint"), "outcome": F.lit(outcome)})
         .select("attempt", "table_name", "outcome", "row_count", "expected_count", "matches")
         for number, (outcome, visible) in enumerate(attempts, start=1)
     )
+
+
+def _sizes(stage: str, model: Model) -> DataFrame:
+    figures = [
+        model.sensors.agg(F.count("*").alias("n_sensors"), F.max("sensor_id").alias("max_sensor_id")),
+        model.lots.agg(
+            F.count("*").alias("n_lots"), F.count_if(~passed()).alias("fail_lots"), F.max("lot_id").alias("max_lot_id")
+        ),
+        model.readings.agg(F.count("*").alias("n_readings"), F.count_if(F.isnull("value")).alias("n_nulls")),
+    ]
+    names = ("n_sensors", "n_lots", "n_readings", "n_nulls", "fail_lots", "max_sensor_id", "max_lot_id")
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return stacked.agg(F.lit(stage).alias("stage"), *(F.max(name).alias(name) for name in names))
+
+
+def rehearse_reload(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace a warehouse's tables three times, the first time failing, with their sizes before and after each."""
+    stages = {"before": warehouse.model()}
+    for stage, screen in (("stopped", _interrupt), ("reloaded", None), ("repeated", None)):
+        with suppress(_Interruption):
+            load_lines(warehouse, lines, replace=True, screen=screen)
+        stages[stage] = warehouse.model()
+    return union_all(_sizes(stage, visible) for stage, visible in stages.items())

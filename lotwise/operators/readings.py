@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.moments import mean, spread
 from lotwise.functions.values import is_finite, passed
-from lotwise.plans.joins import broadcast_if_small, narrow_scan
+from lotwise.model import Model
+from lotwise.plans.joins import broadcast_if_small, lookup, narrow_scan
 from lotwise.plans.scratch import checkpoint
 
 MIN_BASELINE = 30
@@ -48,6 +49,15 @@ def with_names(per_sensor: DataFrame, sensors: DataFrame) -> DataFrame:
     return per_sensor.join(sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id")
 
 
+def by_code(model: Model) -> DataFrame:
+    """Every reading with the code and verdict of its lot, and the code and step of its sensor."""
+    return (
+        lookup(model.readings, model.sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id")
+        .join(model.lots.select("lot_id", "lot_code", "pass_fail"), "lot_id")
+        .select("lot_code", "sensor_code", "process_step", "value", "measure_time", "pass_fail")
+    )
+
+
 def baselines(readings: DataFrame, min_values: int = MIN_BASELINE) -> DataFrame:
     """``base_count``, ``base_mean`` and ``base_spread`` of the sensors with enough values that vary."""
     return checkpoint(

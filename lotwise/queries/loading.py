@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.jobs import loading
 from lotwise.operators import reshaping
 from lotwise.operators.health import lot_counts
-from lotwise.plans.joins import lookup
+from lotwise.operators.readings import by_code
 from lotwise.plans.scratch import checkpoint
 from lotwise.queries.shared import NULLS, empty_warehouse, working_copy
 from lotwise.schema import LOT_ORIGINS, WIDE_LINES
@@ -18,7 +18,10 @@ from lotwise.sources.tables import read_table
 FILES_CTE = r"""parsed AS (
     SELECT *, string_split(line, ',') AS fields, line_no = min(line_no) OVER w AS is_header,
            string_split(arg_min(line, line_no) OVER w, ',') AS header
-    FROM wide_lines WHERE line <> '' WINDOW w AS (PARTITION BY file_name)
+    FROM (
+        FROM wide_lines WINDOW f AS (PARTITION BY file_name)
+        QUALIFY line <> '' OR (max(line) OVER f = '' AND line_no = min(line_no) OVER f)
+    ) WINDOW w AS (PARTITION BY file_name)
 ), judged AS (
     SELECT file_name, line_no, is_header, fields, fields[2:-2] AS cells,
            try_strptime(fields[1], '%Y-%m-%d %H:%M:%S') AS measure_time,
@@ -99,12 +102,7 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound files into a new warehouse, and return the published readings by code."""
     warehouse = empty_warehouse(spark)
     loading.load_lines(warehouse, read_table(spark, data_dir, WIDE_LINES))
-    sensors, lots, readings = warehouse.model()
-    return (
-        lookup(readings, sensors.select("sensor_id", "sensor_code"), "sensor_id")
-        .join(lots.select("lot_id", "lot_code", "pass_fail"), "lot_id")
-        .select("lot_code", "sensor_code", "value", "measure_time", "pass_fail")
-    )
+    return by_code(warehouse.model()).drop("process_step")
 
 
 LOADED_READINGS_SQL = f"""
@@ -159,3 +157,23 @@ SELECT k + (SELECT coalesce(max(lot_id), 0) FROM lots),
        measure_time, pass_fail, true, len(readings), len(readings) - list_count(readings)
 FROM loaded
 """
+
+
+def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a copy of the stored tables by a fresh load, after one try that fails, and count the rows each time."""
+    return loading.rehearse_reload(working_copy(spark, data_dir), read_table(spark, data_dir, WIDE_LINES))
+
+
+RELOAD_SIZES_SQL = f"""
+WITH {FILES_CTE}, width AS (SELECT max(len(cells)) AS n FROM sound)
+SELECT unnest(['before', 'stopped']) AS stage, (SELECT count(*) FROM sensors) AS n_sensors, count(*) AS n_lots,
+       (SELECT count(*) FROM sensor_data) AS n_readings, (SELECT {NULLS} FROM sensor_data) AS n_nulls,
+       count(*) FILTER (pass_fail <> -1) AS fail_lots, (SELECT max(sensor_id) FROM sensors) AS max_sensor_id,
+       max(lot_id) AS max_lot_id
+FROM lots
+UNION ALL
+SELECT unnest(['reloaded', 'repeated']), coalesce((FROM width), 0), count(*), coalesce(sum(len(readings)), 0)::BIGINT,
+       coalesce(sum(len(readings) - list_count(readings)), 0)::BIGINT, count(*) FILTER (pass_fail <> -1),
+       (FROM width), max(k)
+FROM loaded
+"""

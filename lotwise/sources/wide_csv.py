@@ -2,7 +2,7 @@
 
 Fields end at every comma; nothing is quoted or trimmed. Files differ in width, and a lot has no key
 but its position, so they are handled as a table of lines: ``file_name``, ``line_no``, ``line``.
-Large files are split among tasks like any other text.
+A file's name is its path within the folder. Large files are split among tasks like any other text.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.functions.dates import parse_fab_time
-from lotwise.plans.joins import lookup
+from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.ordering import running_totals, with_slices
 from lotwise.plans.scratch import checkpoint
-from lotwise.sources.filesystem import escape_glob
+from lotwise.sources.filesystem import Folder, escape_glob, list_files
 
 # The file format: the fixed header fields, and what a time, a verdict and a sensor cell may be.
 TIME_HEADER = "Time"
@@ -28,23 +30,29 @@ MISSING_TOKENS = ("", "NaN", "NA", "N/A", "null")
 INFINITE_TOKENS = ("inf", "-inf")
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-FILE_PATTERN = "*.{csv,CSV,csv.gz}"
+FILE_PATTERN = "*.[cC][sS][vV]{,.gz}"
+FILE_ENDING = r"\.(?i:csv)(\.gz)?\z"
 FILE_ORDER = ("file_name", "line_no")
 
 # Finds a field between two commas that is no cell. One search per line, and no backtracking.
 _BAD_CELL = rf",(?!(?:{'|'.join((NUMBER_PATTERN, *MISSING_TOKENS, *INFINITE_TOKENS))}),)[^,]*+,"
 
+# One field of an ordinary CSV line, quoted or bare, with the comma that ends it.
+_ORDINARY_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+
 
 @dataclass(frozen=True)
 class WideFormat:
     """What a tool may write differently: the outer header fields, and a Spark datetime pattern.
 
-    The pattern is never guessed, since a guess would silently swap days and months.
+    The pattern is never guessed, since a guess would silently swap days and months. In ``ordinary``
+    files, fields may be quoted, and the time and the verdict are found by name in any column.
     """
 
     time_header: str = TIME_HEADER
     label_header: str = LABEL_HEADER
     time_format: str | None = None
+    ordinary: bool = False
 
     def time_of(self, field: Column) -> Column:
         if self.time_format:
@@ -55,22 +63,52 @@ class WideFormat:
 STANDARD_FORMAT = WideFormat()
 
 
-def _located(text: DataFrame) -> DataFrame:
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name, "_metadata.file_block_start", "value").toDF("file_name", "split", "line")
+def name_within(folder: Folder, address: Column | str) -> Column:
+    """The path of a file within a folder, from the escaped address by which Spark knows it."""
+    path = F.url_decode(F.replace(F.regexp_replace(address, r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.inner_path.rstrip("/")) + 2))
+
+
+def _located(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    text = reader.text(escape_glob(folder.path), pathGlobFilter=FILE_PATTERN, recursiveFileLookup=True)
+    return text.select(
+        name_within(folder, "_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's CSV files, ready for ``number_lines``."""
-    return _located(spark.read.text(escape_glob(str(folder)), pathGlobFilter=FILE_PATTERN))
+    """The lines of the CSV files in a folder and below it, ready for ``number_lines``."""
+    return _located(spark.read, Folder(spark, str(folder)))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``scan_folder`` as a stream. A file must be complete when it appears, so move it into place."""
-    reader = spark.readStream
+    # By default, Spark passes over a file that is a week older than the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(escape_glob(str(folder)), pathGlobFilter=FILE_PATTERN))
+    return _located(reader, Folder(spark, str(folder)))
+
+
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``reason`` of everything in a folder of which ``scan_folder`` gives no line.
+
+    A name is ``hidden`` if it starts with _ or a dot, as those of unfinished files do. The other reasons are
+    ``not_csv`` and ``empty``. Only ``_SUCCESS`` markers go unmentioned.
+    """
+    root = Folder(spark, str(folder))
+    hidden = [name for name in root.hidden_entries() if name.rpartition("/")[2] != "_SUCCESS"]
+    # A scan has no row for a file without bytes, but its plan lists it.
+    filled = list_files(spark, root.path)
+    listed = spark.createDataFrame(pa.table({"file": pa.array(filled.inputFiles(), pa.string())}))
+    file_name = name_within(root, "file").alias("file_name")
+    reason = F.when(~F.col("file_name").rlike(FILE_ENDING), "not_csv").when(F.isnull("length"), "empty")
+    visible = listed.select(file_name).join(filled.select(file_name, "length"), "file_name", "left")
+    unseen = spark.createDataFrame(pa.table({"file_name": pa.array(hidden, pa.string())}))
+    return visible.select("file_name", reason.alias("reason")).dropna().union(unseen.select("*", F.lit("hidden")))
 
 
 def number_lines(scanned: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
@@ -90,6 +128,54 @@ def number_lines(scanned: DataFrame, keep: Callable[[DataFrame], DataFrame] = ch
     return lookup(lines, offsets, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
 
 
+def _ordinary_fields() -> Column:
+    """The fields of ``line`` without their quotes. A comma in one, which no valid cell has, becomes a semicolon."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        return F.when(is_quoted, F.replace(inner, F.lit(","), F.lit(";"))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_ORDINARY_FIELD)), unquoted)
+
+
+def strict_lines(lines: DataFrame, file_format: WideFormat) -> DataFrame:
+    """Lines of ordinary files in the strict form: unquoted, with the time first and the verdict last.
+
+    Every fault stays one. A line end inside quotes is not supported, and gives faults of width.
+    """
+    header_numbers = lines.where("line != ''").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+
+    def only_place(name: str) -> Column:
+        is_once = F.size(F.array_remove("fields", name)) == F.size("fields") - 1
+        return F.when(is_once, F.array_position("fields", name) - 1).cast("int")
+
+    headers = (
+        lines.join(broadcast_if_small(header_numbers), list(FILE_ORDER), "left_semi")
+        .withColumn("fields", _ordinary_fields())
+        .select(
+            "file_name", F.size("fields"), only_place(file_format.time_header), only_place(file_format.label_header)
+        )
+        .toDF("file_name", "width", "time_at", "label_at")
+    )
+    time_at, label_at = F.col("time_at"), F.col("label_at")
+    cells = F.filter("fields", lambda _, place: (place != time_at) & (place != label_at))
+    fits = (F.size("fields") == F.col("width")) & time_at.isNotNull() & label_at.isNotNull()
+    line = (
+        F.when(F.col("line") == "", "")
+        .when(fits, F.concat_ws(",", F.get("fields", time_at), cells, F.get("fields", label_at)))
+        .otherwise(F.array_join(F.array_repeat(F.lit("?"), F.size("fields")), ","))
+    )
+    split = lookup(lines, checkpoint(headers), "file_name", "left").withColumn("fields", _ordinary_fields())
+    return split.select(*FILE_ORDER, line.alias("line"))
+
+
+def digest_files(lines: DataFrame) -> DataFrame:
+    """The ``digest`` of each file's lines and their numbers, folded in any order into 128 bits."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in (0, 1))
+    return lines.groupBy("file_name").agg(F.format_string("%016x%016x", *halves).alias("digest"))
+
+
 def describe_lines(lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT) -> DataFrame:
     """All that judging and numbering need to know of each line, at a hundredth of its size."""
     line = F.col("line")
@@ -109,16 +195,15 @@ def describe_lines(lines: DataFrame, file_format: WideFormat = STANDARD_FORMAT)
 def judge_lines(described: DataFrame) -> DataFrame:
     """Add ``is_data`` and the line's first ``fault``: header, width, time, label or cell.
 
-    Empty lines don't count. Below a faulty header, the other lines are not judged.
+    Empty lines don't count, but in a file with nothing else the first is a faulty header. Below a faulty header,
+    the other lines are not judged.
     """
-    headers = (
-        described.where(~F.col("is_empty"))
-        .groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_no"),
-            F.min_by("n_cells", "line_no").alias("header_cells"),
-            F.min_by(F.col("has_header_ends") & (F.col("n_cells") > 0), "line_no").alias("header_ok"),
-        )
+    filled_no = F.when(~F.col("is_empty"), F.col("line_no"))
+    is_header = F.col("has_header_ends") & (F.col("n_cells") > 0)
+    headers = described.groupBy("file_name").agg(
+        F.coalesce(F.min(filled_no), F.min("line_no")).alias("header_no"),
+        F.min_by("n_cells", filled_no).alias("header_cells"),
+        F.coalesce(F.min_by(is_header, filled_no), F.lit(False)).alias("header_ok"),
     )
     is_data = ~F.col("is_empty") & (F.col("line_no") > F.col("header_no"))
     fault = (

@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.jobs.loading import Load
+from lotwise.jobs.loading import UNREAD_FILES, load_into
 from lotwise.operators.health import lot_counts
 from lotwise.plans.scratch import new_workspace
-from lotwise.schema import LOT_ORIGINS
+from lotwise.schema import LOT_ORIGINS, Table
 from lotwise.sources import wide_csv
+from lotwise.sources.filesystem import Folder, list_files
 from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 from lotwise.streaming.runner import start_publishing
 
+PICKED_UP = Table.of("picked_up_files", file_name="string", modified="timestamp")
+
+
+def _passed_over(snapshot: Snapshot, csv_folder: str) -> DataFrame:
+    """The files that the stream will not read: the unreadable ones, and those ``changed`` after it took them."""
+    spark = snapshot.spark
+    file_name = wide_csv.name_within(Folder(spark, str(csv_folder)), "file").alias("file_name")
+    present = list_files(spark, csv_folder).select(file_name, F.col("modified").alias("now"))
+    changed = present.join(snapshot.read(PICKED_UP), "file_name").where("now != modified")
+    return wide_csv.unread_files(spark, csv_folder).union(changed.select("file_name", F.lit("changed")))
+
 
 def start_file_loader(
     csv_folder: str,
@@ -24,13 +37,25 @@ def start_file_loader(
     """Append each sound file's lots and readings, add sensors as files widen, and quarantine the rest.
 
     Spark hands over files whole, so every batch is an ordinary load with all of its checks. It picks
-    up a path only once, so a repaired file must land under a new name.
+    up a path only once, so a repaired file must land under a new name. At the start and with every
+    batch, ``UNREAD_FILES`` is brought up to date with the files that are passed over, and why.
     """
 
     def load(draft: Draft, scanned: DataFrame) -> None:
+        def keep(rows: DataFrame) -> DataFrame:
+            kept = workspace.keep(rows)
+            draft.append(PICKED_UP, kept.select(*PICKED_UP.columns).distinct())
+            return kept
+
         with new_workspace(warehouse.spark) as workspace:
-            Load(draft, wide_csv.number_lines(scanned, workspace.keep), workspace, file_format).run()
+            load_into(draft, wide_csv.number_lines(scanned, keep), file_format)
+        draft.replace(UNREAD_FILES, _passed_over(draft, csv_folder))
 
+    opening = warehouse.draft()
+    unread = _passed_over(opening, csv_folder)
+    if not unread.exceptAll(opening.read(UNREAD_FILES)).isEmpty():
+        opening.replace(UNREAD_FILES, unread)
+        opening.publish()
     arrivals = wide_csv.watch_folder(warehouse.spark, csv_folder, files_per_batch)
     return start_publishing("file_loader", arrivals, warehouse, load, interval=interval)
 

@@ -13,10 +13,10 @@ from lotwise import Warehouse, read_model, read_table
 from lotwise.jobs import deleting, loading
 from lotwise.operators import tracking
 from lotwise.operators.audit import IntegrityError, require_sound
-from lotwise.schema import LOT_ORIGINS, LOTS, SENSORS, WIDE_LINES
+from lotwise.schema import LOT_ORIGINS, LOTS, READINGS, SENSORS, WIDE_LINES
 from lotwise.sources import exports, wide_csv
 from tests.awkward import FILES, GOOD_LINE, HEADER, SKIPPED_TIME
-from tests.support import assert_same_frames, frame, tuples, write_csv_files, write_folder
+from tests.support import assert_same_frames, frame, scanned_rows, tuples, write_csv_files, write_folder
 
 
 def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_path):
@@ -138,3 +138,59 @@ def test_an_export_loads_back_with_every_value_unchanged(spark, warehouse, awkwa
     report = loading.load_folder(warehouse, str(tmp_path / "wide"))
     assert report.kept_out.isEmpty() and report.rows_added["lots"] == original.lots.count()
     assert_same_frames(filled_cells(warehouse.model()), filled_cells(original))
+
+
+def test_every_file_of_a_folder_is_loaded_or_reported(warehouse, tmp_path):
+    sound = ("a.csv", "_b.csv", "c.Csv", "d +%20.csv", "day=1/lots.csv", "day=2/lots.csv", "day=2/.e.csv", "f.txt")
+    files = dict.fromkeys(sound, [HEADER, GOOD_LINE]) | {"g.csv": [], "_SUCCESS": []}
+    folder = write_csv_files(tmp_path / "in [1] é", files)
+    unread = [("_b.csv", "hidden"), ("day=2/.e.csv", "hidden"), ("f.txt", "not_csv"), ("g.csv", "empty")]
+    loaded = ["a.csv", "c.Csv", "d +%20.csv", "day=1/lots.csv", "day=2/lots.csv"]
+    assert tuples(loading.load_folder(warehouse, folder).kept_out, "file_name", "first_fault") == unread
+    assert tuples(warehouse.read(LOT_ORIGINS), "lot_id", "file_name") == list(enumerate(loaded, start=1))
+
+    rerun = loading.load_folder(warehouse, folder, append=True)
+    assert rerun.rows_added == {"sensors": 0, "lots": 0, "sensor_data": 0}
+    skipped = [(name, "loaded_before") for name in loaded]
+    assert tuples(rerun.kept_out, "file_name", "first_fault") == sorted(unread + skipped)
+
+    next_day = write_csv_files(tmp_path / "tue", {"a.csv": [HEADER, "2008-03-02 10:00:00,3,4,1"]})
+    assert loading.load_folder(warehouse, next_day, append=True).rows_added["lots"] == 1
+
+
+def test_files_hold_disjoint_ranges_of_lots_and_an_append_does_not_scan_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loading, "MAX_CELLS_PER_TASK", 1000)
+
+    def lines(name: str, n_lots: int):
+        return frame(spark, WIDE_LINES, [(name, i, line) for i, line in enumerate([HEADER] + [GOOD_LINE] * n_lots)])
+
+    loading.load_lines(warehouse, lines("backlog.csv", 2000))
+    per_file = warehouse.read(READINGS).groupBy("_metadata.file_path").agg(F.min("lot_id"), F.max("lot_id"))
+    ends = [lot_id for span in sorted(row[1:] for row in per_file.collect()) for lot_id in span]
+    assert len(ends) == 10 and ends == sorted(set(ends))
+
+    with scanned_rows(spark) as counts:
+        loading.load_lines(warehouse, lines("new.csv", 1), append=True)
+    assert sum(counts) < 200
+    deleting.cascade_delete(warehouse, spark.range(1999, 2002).toDF("lot_id"))
+    loading.load_lines(warehouse, lines("newer.csv", 1), append=True)
+    assert tuples(warehouse.read(LOTS).where("lot_id > 1998"), "lot_id", "lot_code") == [(1999, "LOT01999")]
+    require_sound(warehouse.model())
+
+
+def test_ordinary_files_may_quote_fields_and_order_columns_freely(warehouse, tmp_path):
+    files = {
+        "a.csv": ['\ufeff"Pass/Fail","flow, ""inlet""",Time,heat', '1,"2.5","2008-03-01 10:00:00",""', ""],
+        "comma.csv": [HEADER, '2008-03-01 10:00:00,"1,5",2,-1'],
+        "short.csv": [HEADER, '""'],
+        "twice.csv": ["Time,Time,a,Pass/Fail"],
+    }
+    folder = write_csv_files(tmp_path / "in", files, line_end="\r\n")
+    assert loading.load_folder(warehouse, folder).rows_added["lots"] == 0
+
+    report = loading.load_folder(warehouse, folder, file_format=wide_csv.WideFormat(ordinary=True), replace=True)
+    faults = [("comma.csv", "cell"), ("short.csv", "width"), ("twice.csv", "header")]
+    assert tuples(report.kept_out, "file_name", "first_fault") == faults
+    assert tuples(warehouse.read(READINGS), "sensor_id", "value") == [(1, 2.5), (2, None)]
+    assert tuples(warehouse.read(LOTS), "measure_time", "pass_fail") == [(datetime(2008, 3, 1, 10), 1)]
+    assert (files["comma.csv"][1],) in tuples(warehouse.read(loading.QUARANTINED_FILES), "line")

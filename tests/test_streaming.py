@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotwise import read_model, read_table
-from lotwise.jobs.loading import QUARANTINED_FILES
+from lotwise.jobs.loading import QUARANTINED_FILES, UNREAD_FILES
 from lotwise.operators.audit import require_sound
 from lotwise.queries import streams
 from lotwise.schema import LOT_FEED, READING_FEED, SENSORS, Table
@@ -18,7 +18,7 @@ from lotwise.sources.tables import stream_table
 from lotwise.sources.warehouse import Draft
 from lotwise.streaming import files, matching, readings, verdicts
 from tests.awkward import GOOD_LINE, HEADER, awkward_tables
-from tests.support import arrow_table, assert_same_rows, duck, tuples, write_csv_files
+from tests.support import arrow_table, assert_same_rows, duck, scanned_rows, tuples, write_csv_files
 
 NOON = datetime(2008, 1, 1, 12)
 
@@ -173,3 +173,41 @@ def test_files_load_once_as_they_land_whatever_stops_the_stream(warehouse, tmp_p
     assert loaded == [(1, "z.csv", 3, 2, 0), (2, "a.csv", 2, 3, 2)]
     assert require_sound(warehouse.model()) == {"sensors": 3, "lots": 2, "sensor_data": 5}
     assert tuples(warehouse.read(QUARANTINED_FILES), "file_name", "line_no") == [("cut.csv", 1), ("cut.csv", 2)]
+
+
+def test_the_file_stream_loads_or_reports_every_file(warehouse, tmp_path):
+    def catch_up(landed: dict[str, list[str]]) -> list[tuple]:
+        files.start_file_loader(write_csv_files(tmp_path / "landing", landed), warehouse).awaitTermination()
+        return tuples(warehouse.read(UNREAD_FILES))
+
+    names = ("_b.csv", "c.Csv", "day=1/lots.csv", "day=2/lots.csv")
+    assert catch_up(dict.fromkeys(names, [HEADER, GOOD_LINE])) == [("_b.csv", "hidden")]
+    assert catch_up({"c.Csv": [HEADER, GOOD_LINE, GOOD_LINE]}) == [("_b.csv", "hidden"), ("c.Csv", "changed")]
+    assert tuples(files.loaded_lots(warehouse.snapshot()), "file_name") == [(name,) for name in names[1:]]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("yield", verdicts.LIVE_VERDICTS),
+        ("latest readings", readings.LIVE_READINGS),
+        ("runs", readings.LOT_RUNS),
+        ("sensor stats", matching.TEST_SUMS),
+    ],
+    ids=lambda value: getattr(value, "name", None),
+)
+def test_a_small_batch_reads_little_of_a_large_table_and_rewrites_none(spark, sample, inbox, warehouse, job, table):
+    def catch_up(first_id: int, lots: list[int], verdict: int) -> None:
+        codes = list(enumerate((f"LOT{lot:06d}" for lot in lots), first_id))
+        inbox.deliver(LOT_FEED, [(msg_id, code, NOON, verdict, NOON) for msg_id, code in codes])
+        inbox.deliver(READING_FEED, [(msg_id, code, "S001", 1.0, NOON, NOON) for msg_id, code in codes])
+        JOBS[job][0](inbox, read_table(spark, sample, SENSORS), warehouse).awaitTermination()
+
+    catch_up(0, list(range(50_000)), -1)
+    backlog = set(warehouse.read(table).inputFiles())
+    # One percent: new lots, the most recent ones again, and a few corrections all over the table.
+    with scanned_rows(spark) as counts:
+        catch_up(10**6, [*range(49_800, 50_290), *range(0, 49_000, 4_900)], 1)
+    assert max(counts) < 2_500
+    assert backlog < set(warehouse.read(table).inputFiles())
+    assert warehouse.read(table).select("lot_code").distinct().count() == 50_290
