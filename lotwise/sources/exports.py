@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -14,25 +16,56 @@ from pyspark.sql import functions as F
 from lotwise.functions.values import passed
 from lotwise.model import Model
 from lotwise.plans.joins import lookup
-from lotwise.sources.filesystem import escape_glob
+from lotwise.schema import SENSORS
+from lotwise.sources.filesystem import Folder, escape_glob
 from lotwise.sources.wide_csv import LABEL_HEADER, TIME_HEADER, sensor_cells
 
+log = logging.getLogger(__name__)
+
+_WHOLE_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 _EXACT_TEXT = {"encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def export_report(report: DataFrame, out_dir: str, name: str) -> str:
-    """Write a report as one CSV file with a header, in the new folder ``<name>.csv``, and return that.
+class WideExport(NamedTuple):
+    """What the format could not hold: times with a fraction of a second, and codes with a comma or a line end."""
+
+    times_cut: int
+    codes_changed: int
+
+
+def _file_name(report_name: str) -> str:
+    """A name that can neither leave its folder nor hide from Spark."""
+    return re.sub(r"\A[_.]", lambda hiding: f"%{ord(hiding[0]):02X}", f"{quote(report_name, safe='')}.csv")
+
+
+def export_report(report: DataFrame, out_dir: str, name: str, replace: bool = False) -> str:
+    """Write a report as the CSV file ``<name>.csv`` with a header, and return its path.
 
-    Row order is kept and nulls become empty fields. Meant for results that the calendar or the
-    catalogue bounds, since a single task writes the file.
+    Row order is kept and nulls become empty fields. The file appears whole or not at all, and takes the place of
+    one of its name only with ``replace``. Meant for results that the calendar or the catalogue bounds, since a
+    single task writes it.
     """
-    path = f"{out_dir}/{quote(name, safe='')}.csv"
-    report.coalesce(1).write.csv(path, header=True, escape='"', **_EXACT_TEXT)
-    return path
+    folder = Folder(report.sparkSession, str(out_dir))
+    with folder.temporary_child(".pending") as pending:
+        report.coalesce(1).write.csv(f"{pending}/rows", header=True, escape='"', **_EXACT_TEXT)
+        folder.move_in(f"{escape_glob(pending)}/rows/part-*", _file_name(name), replace)
+    return f"{out_dir}/{_file_name(name)}"
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An exported report as text columns, with each row's ``line_no`` from 1. Empty fields are null."""
+    path = escape_glob(f"{out_dir}/{_file_name(name)}")
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n")
+    # A file that may hold line ends in its fields is never split, so one task numbers it in order.
+    return rows.withColumn("line_no", F.monotonically_increasing_id() + 1)
 
 
 def _header_field(code: str) -> str:
-    return re.sub(r'[,"\\%+\x00-\x1f]', lambda awkward: quote(awkward.group()), code)
+    return re.sub("[,\r\n]", lambda awkward: quote(awkward.group()), code)
+
+
+def _numbered(sensors: DataFrame) -> DataFrame:
+    return sensors.withColumn("column_no", F.row_number().over(Window.orderBy("sensor_id")))
 
 
 def _wide_line(n_columns: int) -> Column:
@@ -47,32 +80,38 @@ def _wide_line(n_columns: int) -> Column:
 
     return F.concat_ws(
         "",
-        F.substring(F.col("measure_time").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss")),
+        F.substring(F.col("measure_time").cast("string"), 1, _WHOLE_SECONDS),
         F.transform("cells", with_leading_commas),
         F.repeat(F.lit(","), n_columns + 1 - column_no(F.array_size("cells") - 1)),
         F.col("pass_fail").cast("string"),
     )
 
 
-def export_wide(model: Model, path: str) -> None:
+def export_wide(model: Model, path: str) -> WideExport:
     """Write one line per lot and one column per sensor, in id order, as files that each have a header.
 
     Lines are assembled as text, so the cost follows the readings and not lots times sensors. The
-    format has no quoting, so awkward characters in the header are percent-encoded. Times keep whole
+    format has no quoting, so commas and line ends in a code are percent-encoded. Times keep whole
     seconds.
     """
-    columns = model.sensors.withColumn("column_no", F.row_number().over(Window.orderBy("sensor_id")))
-    codes = [_header_field(row.sensor_code) for row in columns.orderBy("column_no").select("sensor_code").collect()]
+    columns = _numbered(model.sensors)
+    codes = [row.sensor_code for row in columns.orderBy("column_no").select("sensor_code").collect()]
     values = model.readings.where(F.isnotnull("value")).select("lot_id", "sensor_id", "value")
     cells = (
         lookup(values, columns.select("sensor_id", "column_no"), "sensor_id")
         .groupBy("lot_id")
         .agg(F.sort_array(F.collect_list(F.struct("column_no", "value"))).alias("cells"))
     )
-    header = ",".join([TIME_HEADER, *codes, LABEL_HEADER])
+    header = ",".join([TIME_HEADER, *map(_header_field, codes), LABEL_HEADER])
     lines = model.lots.join(cells, "lot_id", "left").select(_wide_line(len(codes)).alias(header))
-    # With tabs as separators the writer leaves the one column as it is and heads each file with its name.
-    lines.write.csv(str(path), header=True, sep="\t", **_EXACT_TEXT)
+    # With a separator that no code has room for, the writer leaves the one column and its name as they are.
+    separator = "|" * (SENSORS.max_lengths["sensor_code"] + 1)
+    lines.write.csv(str(path), header=True, sep=separator, escapeQuotes=False, **_EXACT_TEXT)
+
+    times_cut = model.lots.where(F.length(F.col("measure_time").cast("string")) > _WHOLE_SECONDS).count()
+    export = WideExport(times_cut, sum(_header_field(code) != code for code in codes))
+    log.info("exported to %s, cutting %d times and changing %d codes", path, *export)
+    return export
 
 
 def _filled_cells(lines: DataFrame) -> DataFrame:
@@ -84,15 +123,15 @@ def _filled_cells(lines: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ended = [line + b"," for line in batch["line"].to_pylist()]
-            line_starts = np.cumsum([0, *map(len, ended)])
-            text = np.frombuffer(b"".join(ended), np.uint8)
+            ended = batch["line"].cast(pa.large_binary())
+            line_starts = np.frombuffer(ended.buffers()[1], np.int64, len(ended) + 1, 8 * ended.offset)
+            text = np.frombuffer(ended.buffers()[2], np.uint8)[line_starts[0] : line_starts[-1]]
             in_field = text != ord(",")
             starts, ends = np.flatnonzero(np.diff(in_field, prepend=False)).reshape(-1, 2).T
             offsets = np.append(0, np.cumsum(ends - starts))
             fields = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (offsets, text[in_field])))
 
-            bounds = np.searchsorted(starts, line_starts)
+            bounds = np.searchsorted(starts, line_starts - line_starts[0])
             times, labels = bounds[:-1], bounds[1:] - 1
             cells = np.delete(np.arange(len(fields)), np.append(times, labels))
             line_of = np.searchsorted(times, cells) - 1
@@ -105,13 +144,13 @@ def _filled_cells(lines: DataFrame) -> DataFrame:
                 }
             )
 
-    as_bytes = lines.select(F.col("line").cast("binary"))
+    as_bytes = lines.select(F.concat("line", F.lit(",")).cast("binary").alias("line"))
     return as_bytes.mapInArrow(scan, "column_no bigint, value double, pass_fail double")
 
 
-def profile_wide(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back: per sensor column, its filled and empty cells and its extremes."""
-    lines = spark.read.text(escape_glob(str(path))).toDF("line")
+def profile_wide(sensors: DataFrame, path: str) -> DataFrame:
+    """Read an export of these sensors back: per column, its filled and empty cells and its extremes."""
+    lines = sensors.sparkSession.read.text(escape_glob(str(path))).toDF("line")
     is_header = F.col("line").startswith(f"{TIME_HEADER},")
     columns = (
         lines.agg(F.max(F.when(is_header, F.col("line"))).alias("line"), F.count_if(~is_header).alias("n_lots"))
@@ -132,6 +171,7 @@ def profile_wide(spark: SparkSession, path: str) -> DataFrame:
     return (
         columns.join(profiles, "column_no", "left")
         .fillna(0, ["n_values", "n_fail_values"])
-        .withColumns({"sensor_code": F.url_decode("code"), "n_empty": F.col("n_lots") - F.col("n_values")})
+        .join(_numbered(sensors), "column_no")
+        .withColumn("n_empty", F.col("n_lots") - F.col("n_values"))
         .select("sensor_code", "column_no", "n_values", "n_empty", "n_fail_values", "min_value", "max_value")
     )

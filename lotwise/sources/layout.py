@@ -5,87 +5,149 @@ Lookup              What lets Spark skip the rest
 ==================  ====================================================================
 readings by time    a folder per month
 readings by sensor  within it a folder per group of sensors, with rows sorted by sensor
-readings by lot     the lot's month, then the ``lot_id`` ranges of row groups and pages
+readings by lot     the months in which the lot has readings, then the ``lot_id`` ranges of pages
 lots by time        a folder per month
 lots by verdict     rows sorted by verdict, then time
 sensors by step     rows sorted by step
 ==================  ====================================================================
+
+A file outside these folders is searched by every lookup. So lookups stay complete whatever job changes a
+warehouse, and ``cluster_new_files`` makes them cheap again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.bitmaps import bit_of, distinct_bits, word_of
 from lotwise.functions.dates import fab_time, month_label, month_of
 from lotwise.functions.values import row_counts
 from lotwise.model import Model
-from lotwise.operators.readings import with_verdicts
+from lotwise.operators.readings import readings_of, with_verdicts
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import lookup
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, Table
-from lotwise.sources.filesystem import escape_glob
-from lotwise.sources.tables import table_path
+from lotwise.sources.tables import read_table, table_path
+from lotwise.sources.warehouse import Draft, Snapshot
 
 SENSOR_GROUPS = 4
 
-FOLDERS = {SENSORS: (), LOTS: ("month",), READINGS: ("month", "sensor_group")}
-FOLDER_TYPES = {"month": "date", "sensor_group": "bigint"}
+# The months of each lot's readings, which need not be the month of the lot.
+LOT_MONTHS = Table.of("lot_months", lot_id="bigint", reading_month="date")
+CLUSTERED_TABLES = (*MODEL_TABLES, LOT_MONTHS)
+
+FOLDERS = {SENSORS: (), LOTS: ("month",), READINGS: ("month", "sensor_group"), LOT_MONTHS: ()}
 SORT_ORDERS = {
     SENSORS: ("process_step", "sensor_id"),
     LOTS: ("pass_fail", "measure_time", "lot_id"),
     READINGS: ("sensor_id", "lot_id"),
+    LOT_MONTHS: ("lot_id",),
 }
 
 
-def _write_clustered(table: Table, rows: DataFrame, data_dir: str) -> None:
+def _write_clustered(table: Table, rows: DataFrame, path: str) -> str:
     """The ranges end in a unique key, so a busy month or sensor is split among tasks like any other."""
     folder_values = {"month": month_of(), "sensor_group": F.pmod("sensor_id", F.lit(SENSOR_GROUPS))}
     order = (*FOLDERS[table], *SORT_ORDERS[table])
     rows = table.conform(rows).withColumns({name: folder_values[name] for name in FOLDERS[table]})
-    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    clustered.write.partitionBy(*FOLDERS[table]).parquet(table_path(data_dir, table))
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*FOLDERS[table]).parquet(path)
+    return path
+
+
+def _lot_months(readings: DataFrame) -> DataFrame:
+    return readings.select("lot_id", month_of().alias("reading_month")).distinct()
+
+
+def _folder(table: Table, name: str) -> Column:
+    """The value that the folder of a row's file stands for, or null for a file outside the layout.
+
+    Spark tests conditions on it while listing files, and opens none that fail.
+    """
+    levels = "/".join(f"{level}=([^/]+)" for level in FOLDERS[table])
+    found = F.regexp_extract("_metadata.file_path", rf"/{levels}/[^/]+\z", 1 + FOLDERS[table].index(name))
+    return found.try_cast("date" if name == "month" else "int")
+
+
+def cluster_new_files(draft: Draft) -> None:
+    """Bring the files that other jobs wrote into the layout. Those that are in it already stay as they are."""
+    if draft.has(READINGS) and not draft.has(LOT_MONTHS):
+        draft.append(LOT_MONTHS, _lot_months(draft.read(READINGS)).orderBy("lot_id"))
+
+    def write(table: Table, rows: DataFrame) -> str:
+        if table is READINGS and draft.base.has(LOT_MONTHS):
+            draft.append(LOT_MONTHS, _lot_months(rows).orderBy("lot_id"))
+        return _write_clustered(table, rows, draft.new_path(table))
+
+    def cluster(table: Table) -> None:
+        rows = draft.read(table)
+        loose = rows.where(_folder(table, "month").isNull()) if FOLDERS[table] else rows
+        draft.exchange(table, loose.select(F.col("_metadata.file_path").alias("file")), partial(write, table))
+
+    if stored := [table for table in MODEL_TABLES if draft.has(table)]:
+        side_by_side(draft.spark, *(partial(cluster, table) for table in stored))
 
 
 class ClusteredTables:
-    """A data folder in this layout. Its lookups add the folder filters that Spark cannot infer."""
+    """Tables in this layout. Its lookups add the folder filters that Spark cannot infer."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._tables = {}
-        for table in MODEL_TABLES:
-            stored = table.extended(table.name, **{name: FOLDER_TYPES[name] for name in FOLDERS[table]})
-            path = escape_glob(table_path(data_dir, table))
-            self._tables[table] = spark.read.schema(stored.read_schema).parquet(path)
+    def __init__(self, read: Callable[[Table], DataFrame], has_lot_months: bool):
+        self._read, self._has_lot_months = read, has_lot_months
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, data_dir: str) -> ClusteredTables:
+        return cls(partial(read_table, spark, data_dir), True)
+
+    @classmethod
+    def of_snapshot(cls, snapshot: Snapshot) -> ClusteredTables:
+        """A version of a warehouse that has been loaded."""
+        return cls(snapshot.read, snapshot.has(LOT_MONTHS))
 
     @classmethod
     def write(cls, model: Model, data_dir: str) -> ClusteredTables:
-        """Rewrite the three tables to a new folder without changing a row."""
-        spark = model.lots.sparkSession
-        side_by_side(spark, *(partial(_write_clustered, *entry, data_dir) for entry in model.by_table().items()))
-        return cls(spark, data_dir)
+        """Rewrite the three tables to a new data folder without changing a row."""
+        spark, tables = model.lots.sparkSession, model.by_table() | {LOT_MONTHS: _lot_months(model.readings)}
+        writes = (partial(_write_clustered, table, rows, table_path(data_dir, table)) for table, rows in tables.items())
+        side_by_side(spark, *writes)
+        return cls.of_folder(spark, data_dir)
 
     def model(self) -> Model:
-        return Model(*(table.conform(rows) for table, rows in self._tables.items()))
+        return Model(*map(self._read, MODEL_TABLES))
+
+    def _search(self, table: Table, in_folders: Column, condition: Column) -> DataFrame:
+        return self._read(table).where(F.coalesce(in_folders, F.lit(True)) & condition)
 
     def between(self, table: Table, start: datetime | date | str, end: datetime | date | str) -> DataFrame:
         """The lots or readings measured from ``start`` up to, but not including, ``end``."""
         time, start, end = F.col("measure_time"), fab_time(start), fab_time(end)
-        in_months = F.col("month").between(month_of(start), month_of(end))
-        return table.conform(self._tables[table].where(in_months & (time >= start) & (time < end)))
-
-    def readings_of_sensor(self, sensor_id: int) -> DataFrame:
-        in_group = F.col("sensor_group") == sensor_id % SENSOR_GROUPS
-        return READINGS.conform(self._tables[READINGS].where(in_group & (F.col("sensor_id") == sensor_id)))
-
-    def readings_of_lot(self, lot_id: int) -> DataFrame:
-        """Looks only in the lot's month, since a reading's time is a copy of its lot's."""
-        is_lot = F.col("lot_id") == lot_id
-        months = [row.month for row in self._tables[LOTS].where(is_lot).take(1)]
-        return READINGS.conform(self._tables[READINGS].where(F.col("month").isin(months) & is_lot))
+        in_months = _folder(table, "month").between(month_of(start), month_of(end))
+        return self._search(table, in_months, (time >= start) & (time < end))
+
+    def readings_of_sensor(self, *sensor_ids: int) -> DataFrame:
+        group = _folder(READINGS, "sensor_group")
+        in_groups = group.isNull() | group.isin({sensor_id % SENSOR_GROUPS for sensor_id in sensor_ids})
+        return self._search(READINGS, in_groups, F.col("sensor_id").isin(list(sensor_ids)))
+
+    def readings_of_sensors_with(self, column: str, text: str) -> DataFrame:
+        """By ``sensor_code`` or ``process_step``. The ids are collected; the catalogue bounds them."""
+        chosen = self._read(SENSORS).where(F.col(column) == text).select("sensor_id").collect()
+        return self.readings_of_sensor(*(row.sensor_id for row in chosen))
+
+    def readings_of_lot(self, lot_id: int | None) -> DataFrame:
+        """All of a lot's readings, also those that are timed differently from it."""
+        is_lot, month = F.col("lot_id") == F.lit(lot_id), _folder(READINGS, "month")
+        if not self._has_lot_months:
+            return self._read(READINGS).where(is_lot)
+        months = [row.reading_month for row in self._read(LOT_MONTHS).where(is_lot).collect()]
+        return self._search(READINGS, month.isNull() | month.isin(months), is_lot)
+
+    def readings_with_verdict(self, pass_fail: int) -> DataFrame:
+        lots = self._read(LOTS).where(F.col("pass_fail") == pass_fail).select("lot_id")
+        return READINGS.conform(readings_of(lots, self._read(READINGS)))
 
 
 def census(model: Model) -> DataFrame:

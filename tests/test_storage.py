@@ -9,20 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise import read_model
-from lotwise.jobs import reports
+from lotwise import Warehouse, read_model, read_table
+from lotwise.jobs import loading, reports
 from lotwise.operators import health, statistics, tracking, yields
 from lotwise.queries.tracking import READINGS_BY_STATUS
-from lotwise.schema import READINGS
+from lotwise.schema import LOTS, READINGS, SENSORS, WIDE_LINES
 from lotwise.sources import catalog, exports
-from lotwise.sources.layout import ClusteredTables
+from lotwise.sources.layout import CLUSTERED_TABLES, ClusteredTables, cluster_new_files
 from tests.awkward import FIRST_LOT_ID, SKIPPED_TIME
-from tests.support import assert_same_frames, physical_plan
+from tests.support import assert_same_frames, physical_plan, tuples, write_folder
 
 
-def exported(folder: Path) -> list[list[str]]:
-    (part,) = folder.glob("*.csv")
-    return list(csv.reader(part.read_text(encoding="utf-8").splitlines()))
+def exported(file: Path) -> list[list[str]]:
+    return list(csv.reader(file.read_text(encoding="utf-8").splitlines()))
 
 
 def files_scanned(rows) -> int:
@@ -109,6 +108,58 @@ def test_a_lot_trace_is_exported_under_the_lots_name(spark, awkward, tmp_path):
 
 def test_an_export_name_cannot_leave_its_folder_or_replace_another(spark, tmp_path):
     path = exports.export_report(spark.range(1), str(tmp_path), "../a/b")
-    assert Path(path).parent == tmp_path and Path(path).is_dir()
+    assert Path(path).parent == tmp_path and Path(path).is_file()
     with pytest.raises(Exception, match="already exists"):
         exports.export_report(spark.range(1), str(tmp_path), "../a/b")
+
+
+def test_a_report_is_replaced_only_by_a_whole_one_and_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    exports.export_report(spark.range(1), str(tmp_path), "ids")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        exports.export_report(spark.range(3).selectExpr("1 div (2 - id) AS id"), str(tmp_path), "ids", replace=True)
+    assert exported(tmp_path / "ids.csv") == [["id"], ["0"]]
+    exports.export_report(spark.range(5, 7), str(tmp_path), "ids", replace=True)
+    assert tuples(exports.read_report(spark, str(tmp_path), "ids")) == [("5", 1), ("6", 2)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["ids.csv", "notes.txt"]
+
+
+def test_a_wide_export_changes_only_commas_and_line_ends_and_says_what_it_lost(spark, tmp_path):
+    codes = ["S+1", "S%2C", 'a"b\\c', "tab\t|", "x,y\r\n", ""]
+    lots = [(1, "A", datetime(2008, 1, 1), -1), (2, "B", datetime(2008, 1, 1, 0, 0, 0, 1), 1)]
+    sensors = [(number, code, "name", "step") for number, code in enumerate(codes)]
+    model = read_model(spark, write_folder(tmp_path / "in", {SENSORS: sensors, LOTS: lots}))
+    assert exports.export_wide(model, str(tmp_path / "out")) == (1, 1)
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert file.read_bytes().split(b"\n")[0] == b'Time,S+1,S%2C,a"b\\c,tab\t|,x%2Cy%0D%0A,,Pass/Fail'
+    profile = exports.profile_wide(model.sensors, str(tmp_path / "out"))
+    assert tuples(profile, "column_no", "sensor_code") == list(enumerate(codes, start=1))
+
+
+def test_a_lot_lookup_finds_readings_outside_the_month_of_their_lot(spark, tmp_path):
+    times = [datetime(2008, 1, 31, 23, 59), datetime(2008, 2, 1)]
+    tables = {LOTS: [(1, "A", times[1], -1)], READINGS: [(n, 1, n, 0.5, time) for n, time in enumerate(times)]}
+    clustered = ClusteredTables.write(read_model(spark, write_folder(tmp_path / "in", tables)), str(tmp_path / "out"))
+    assert tuples(clustered.readings_of_lot(1), "measure_time") == [(time,) for time in times]
+
+
+def test_lookups_stay_complete_through_an_append_and_only_new_files_are_clustered(spark, awkward, tmp_path):
+    ClusteredTables.write(read_model(spark, awkward), str(tmp_path / "clustered"))
+    warehouse = Warehouse.copy_of(spark, str(tmp_path / "clustered"), str(tmp_path / "fab"), CLUSTERED_TABLES)
+    old_files = set(warehouse.read(READINGS).inputFiles())
+    loading.load_lines(warehouse, read_table(spark, awkward, WIDE_LINES), append=True)
+    appended, draft = warehouse.snapshot(), warehouse.draft()
+    cluster_new_files(draft)
+    tidied = draft.publish()
+    assert old_files < set(tidied.read(READINGS).inputFiles())
+
+    readings, newest = appended.read(READINGS), appended.last_id(LOTS)
+    for tables in map(ClusteredTables.of_snapshot, (appended, tidied)):
+        lookups = [
+            (tables.readings_of_lot(newest), F.col("lot_id") == newest),
+            (tables.readings_of_sensor(1), F.col("sensor_id") == 1),
+            (tables.between(READINGS, "2009-01-01", "2009-01-02"), F.col("measure_time").cast("date") == "2009-01-01"),
+        ]
+        for found, condition in lookups:
+            assert_same_frames(found, readings.where(condition))
+            assert 0 < files_scanned(found) < files_scanned(tables.model().readings) / 2
