@@ -17,7 +17,7 @@ from lotwise.operators import audit, tracking
 from lotwise.queries import all_queries
 from lotwise.schema import DELETE_REQUESTS, LOT_FEED, READING_FEED, SENSORS
 from lotwise.session import build_session
-from lotwise.sources import catalog, exports
+from lotwise.sources import catalog, exports, layout
 from lotwise.sources.database import Database, DatabaseError
 from lotwise.sources.filesystem import escape_glob
 from lotwise.sources.tables import read_feeds, read_model, read_table, stream_table
@@ -27,7 +27,7 @@ from lotwise.streaming import matching, readings, verdicts
 from lotwise.streaming.files import start_file_loader
 
 ARGUMENT_HELP = {
-    "source": "a warehouse or a data folder",
+    "source": "a warehouse, a data folder or a JDBC address",
     "warehouse": "the folder of a warehouse",
     "data_dir": "a folder of <table>.parquet",
     "csv_folder": "a folder of wide CSV files",
@@ -38,10 +38,23 @@ ARGUMENT_HELP = {
 
 STREAM_JOBS = ("yield", "latest-readings", "step-health", "sensor-stats", "alarms", "runs")
 
+_LIVE_TABLES = (readings.LIVE_READINGS, readings.LOT_RUNS, verdicts.LIVE_VERDICTS, matching.TEST_VERDICTS)
+LAYERED_TABLES = {table.name: table for table in (*_LIVE_TABLES, *merging.WINNERS.values())}
 
-def _model(spark: SparkSession, source: str) -> Model:
-    warehouse = Warehouse(spark, source)
-    return warehouse.model() if warehouse.latest_version() else read_model(spark, source)
+
+def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
+    return Database(spark, url, json.loads(args.properties.read_text()) if args.properties else {})
+
+
+def _model(spark: SparkSession, args: Namespace) -> Model:
+    if args.source.startswith("jdbc:"):
+        return publishing.database_model(_database(spark, args.source, args))
+    warehouse = Warehouse(spark, args.source)
+    return warehouse.model() if warehouse.latest_version() else read_model(spark, args.source)
+
+
+def _file_format(args: Namespace) -> WideFormat:
+    return WideFormat(time_format=args.time_format, ordinary=args.ordinary)
 
 
 def _list() -> None:
@@ -61,8 +74,8 @@ def _query(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _load(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Load wide CSV files, and list those that were kept out."""
-    file_format = WideFormat(time_format=args.time_format)
-    report = loading.load_folder(Warehouse(spark, args.warehouse), args.csv_folder, args.append, file_format)
+    warehouse = Warehouse(spark, args.warehouse)
+    report = loading.load_folder(warehouse, args.csv_folder, args.append, _file_format(args), args.replace)
     for table, n_rows in report.rows_added.items():
         print(f"{table}: {n_rows:,} rows added")
     print(f"files kept out: {report.kept_out.count():,}")
@@ -75,10 +88,10 @@ def _copy(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    """Load wide CSV files as they land."""
-    warehouse, file_format = Warehouse(spark, args.warehouse), WideFormat(time_format=args.time_format)
-    start_file_loader(args.csv_folder, warehouse, args.interval, file_format=file_format).awaitTermination()
-    return []
+    """Load wide CSV files as they land, and list those that were passed over."""
+    warehouse = Warehouse(spark, args.warehouse)
+    start_file_loader(args.csv_folder, warehouse, args.interval, file_format=_file_format(args)).awaitTermination()
+    return [warehouse.read(loading.UNREAD_FILES).orderBy("file_name")]
 
 
 def _stream(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -110,8 +123,22 @@ def _show(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """List the tables of a warehouse, quarantines and live tables included, and print one of them."""
     snapshot = Warehouse(spark, args.warehouse).snapshot(args.version)
     print(f"version {snapshot.version}: {', '.join(sorted(snapshot.paths))}")
+    if args.table in LAYERED_TABLES:
+        return [snapshot.read(LAYERED_TABLES[args.table])]
     paths = snapshot.paths.get(args.table)
-    return [spark.read.parquet(*map(escape_glob, paths))] if paths else []
+    return [spark.read.parquet(*map(escape_glob, paths), recursiveFileLookup=True)] if paths else []
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Lay out the files of the three tables that are not yet laid out for cheap lookups."""
+    draft = Warehouse(spark, args.warehouse).draft()
+    layout.cluster_new_files(draft)
+    return [tracking.overview(draft.publish().model())]
+
+
+def _unused(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """List the files that only expired versions read. They are not removed."""
+    return [Warehouse(spark, args.warehouse).unused_files(args.keep).orderBy("file")]
 
 
 def _insert(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -121,11 +148,10 @@ def _insert(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    """Merge the three feeds of a data folder, letting the latest message win."""
-    warehouse, feeds = Warehouse(spark, args.warehouse), read_feeds(spark, args.data_dir)
-    merging.upsert_sensors(warehouse, feeds.sensors)
-    merging.upsert_lots(warehouse, feeds.lots)
-    return [tracking.overview(merging.upsert_readings(warehouse, feeds.readings).model())]
+    """Merge the three feeds of a data folder as one version, letting the latest message win."""
+    merged = merging.merge_feeds(Warehouse(spark, args.warehouse), read_feeds(spark, args.data_dir))
+    print(f"readings waiting for their lot or sensor: {merged.read(merging.WAITING_READINGS).count():,}")
+    return [tracking.overview(merged.model())]
 
 
 def _delete(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -136,39 +162,39 @@ def _delete(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _audit(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Check the stored tables against the schema's rules."""
-    return [audit.audit(_model(spark, args.source)).orderBy("table_name", "rule_name")]
+    return [audit.audit(_model(spark, args)).orderBy("table_name", "rule_name")]
 
 
 def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Run SQL over the three tables and their views."""
-    return [catalog.run_sql(_model(spark, args.source), args.statement, dict(args.param))]
+    return [catalog.run_sql(_model(spark, args), args.statement, dict(args.param))]
 
 
 def _report(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show the overview, the yield trend and the sensor health, and export the last two."""
-    model = _model(spark, args.source)
+    model = _model(spark, args)
     return [
         tracking.overview(model),
-        reports.yield_trend(model.lots, args.out_dir),
-        reports.sensor_health(model.sensors, model.readings, args.out_dir),
+        reports.yield_trend(model.lots, args.out_dir, args.replace),
+        reports.sensor_health(model.sensors, model.readings, args.out_dir, args.replace),
     ]
 
 
 def _trace(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show and export one lot's readings, and list the steps to choose from."""
-    return list(reports.lot_tracker(_model(spark, args.source), args.out_dir, args.lot, args.step))
+    return list(reports.lot_tracker(_model(spark, args), args.out_dir, args.lot, args.step, args.replace))
 
 
 def _export(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Write the readings as wide CSV files."""
-    exports.export_wide(_model(spark, args.source), args.out_dir)
+    export = exports.export_wide(_model(spark, args), args.out_dir)
+    print(f"times cut to whole seconds: {export.times_cut:,}; codes changed in the header: {export.codes_changed:,}")
     return []
 
 
 def _publish(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Copy the three tables into a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return [publishing.publish_model(_model(spark, args.source), Database(spark, args.url, properties))]
+    return [publishing.publish_model(_model(spark, args), _database(spark, args.url, args))]
 
 
 def build_parser() -> ArgumentParser:
@@ -180,6 +206,8 @@ def build_parser() -> ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         for name in arguments:
             sub.add_argument(name, help=ARGUMENT_HELP[name])
+        if "source" in arguments:
+            sub.add_argument("--properties", type=Path, help="a JSON file with a database's user and password")
         sub.set_defaults(run=run)
         return sub
 
@@ -188,7 +216,9 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that list shows")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     load = command(_load, "csv_folder", "warehouse")
-    load.add_argument("--append", action="store_true", help="add to tables that already hold data")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--append", action="store_true", help="add to tables that already hold data")
+    mode.add_argument("--replace", action="store_true", help="start afresh, with ids from 1")
     watch = command(_watch, "csv_folder", "warehouse")
     stream = command(_stream, "data_dir", "warehouse")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -196,21 +226,25 @@ def build_parser() -> ArgumentParser:
         live.add_argument("--interval", help="keep looking this often, like '1 minute', instead of once")
     for loader in (load, watch):
         loader.add_argument("--time-format", help="the pattern of the times, if not yyyy-MM-dd HH:mm:ss")
+        loader.add_argument("--ordinary", action="store_true", help="allow quotes, and find columns by name")
     for change in (_copy, _insert, _merge, _delete):
         command(change, "data_dir", "warehouse")
     show = command(_show, "warehouse")
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="an earlier version; by default the latest")
+    command(_cluster, "warehouse")
+    command(_unused, "warehouse").add_argument("--keep", type=int, default=1, help="how many versions to keep")
     command(_audit, "source")
     sql = command(_sql, "source", "statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    command(_report, "source", "out_dir")
+    report = command(_report, "source", "out_dir")
     trace = command(_trace, "source", "out_dir")
     trace.add_argument("--lot", help="a lot code; by default the first")
     trace.add_argument("--step", help="a process step; by default all")
+    for exporter in (report, trace):
+        exporter.add_argument("--replace", action="store_true", help="take the place of earlier exports")
     command(_export, "source", "out_dir")
-    publish = command(_publish, "source", "url")
-    publish.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
+    command(_publish, "source", "url")
     return parser
 
 
@@ -226,4 +260,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (loading.AlreadyLoadedError, audit.IntegrityError, DatabaseError) as refusal:
         print(f"nothing was changed: {refusal}", file=sys.stderr)
         return 1
+    except FileExistsError as clash:
+        print(f"stopped: {clash}", file=sys.stderr)
+        return 1
     return 0

@@ -10,15 +10,33 @@ from pyspark.sql import functions as F
 from lotwise.functions.rates import percent
 from lotwise.operators.health import UNRELIABLE_PCT, sensor_counts
 from lotwise.plans.concurrency import side_by_side
+from lotwise.plans.joins import broadcast_if_small
 from lotwise.plans.scratch import checkpoint
-from lotwise.schema import LOT_ORIGINS, LOTS, READINGS, SENSORS
-from lotwise.sources.warehouse import Snapshot, Warehouse
+from lotwise.schema import DELETE_REQUESTS, LOT_ORIGINS, LOTS, READINGS, SENSORS, Table
+from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
+
+# What the last deletion that had any effect removed, so that summaries can follow without reading what is left.
+REMOVED_READINGS = Table.of("removed_readings", sensor_id="bigint", value="double", pass_fail="smallint")
+REMOVED_SENSORS = Table.of("removed_sensors", sensor_id="bigint")
+DELETION_MARK = "last_deletion"
 
 
 def requested_ids(requests: DataFrame, column: str) -> DataFrame:
     return requests.select(column).dropna().distinct()
 
 
+def _record_removals(draft: Draft, requests: DataFrame) -> None:
+    """Keep the removed sensors, and the readings of the removed lots with their verdicts."""
+    before = draft.base
+    requests = requests.unionByName(DELETE_REQUESTS.empty(draft.spark), allowMissingColumns=True)
+    lots, sensors = (before.find(table, requested_ids(requests, table.id)) for table in (LOTS, SENSORS))
+    verdicts = checkpoint(lots.select("lot_id", "pass_fail"))
+    readings = before.find(READINGS, verdicts.select("lot_id")).join(broadcast_if_small(verdicts), "lot_id")
+    draft.replace(REMOVED_READINGS, readings)
+    draft.replace(REMOVED_SENSORS, sensors)
+    draft.marks[DELETION_MARK] = draft.version
+
+
 def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> Snapshot:
     """Remove what ``requests`` names in ``lot_id`` or ``sensor_id``; it may have one column or both.
 
@@ -33,6 +51,8 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> Snapshot:
         if (key_sets := [ids for ids in doomed if ids.columns[0] in table.columns])
     ]
     side_by_side(warehouse.spark, *deletions)
+    if draft.paths != draft.base.paths:
+        _record_removals(draft, requests)
     return draft.publish()
 
 

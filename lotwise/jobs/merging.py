@@ -1,8 +1,8 @@
 """Merge the feeds into the stored tables, so that the latest valid message for each key wins.
 
 A feed is small beside its table. The table is therefore only scanned for the feed's keys, and only
-the files that hold a changed row are rewritten. Merging the same feed again changes nothing. Stored
-rows don't remember their message, so successive feeds must be merged in the order they arrived.
+the files that hold a changed row are rewritten. The winning message of every key is remembered, so an
+older one that comes in a later feed changes nothing, and neither does merging a feed again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.model import Feeds
 from lotwise.operators.checks import any_of, first_breach
 from lotwise.operators.keys import RESOLVED, resolve_keys
 from lotwise.plans.concurrency import side_by_side
@@ -19,7 +20,17 @@ from lotwise.plans.joins import broadcast_if_small
 from lotwise.plans.ordering import assign_ids
 from lotwise.plans.picking import latest_messages, union_all
 from lotwise.plans.scratch import Workspace, new_workspace
-from lotwise.schema import FEED_TABLES, LOT_FEED, LOTS, MODEL_TABLES, READINGS, SENSOR_FEED, SENSORS, Table
+from lotwise.schema import (
+    FEED_TABLES,
+    LOT_FEED,
+    LOTS,
+    MODEL_TABLES,
+    READING_FEED,
+    READINGS,
+    SENSOR_FEED,
+    SENSORS,
+    Table,
+)
 from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 
 # For each stored table, the messages it refused and the rows that its last merge changed.
@@ -31,6 +42,17 @@ CHANGE_LOGS = {
     table: Table.of(f"{table.name}_changes", **{table.id: "bigint"}, action="string") for table in MODEL_TABLES
 }
 
+ARRIVAL = ("received_at", "msg_id")
+# For each stored table, when the message that last set each key arrived.
+WINNERS = {
+    table: Table(
+        f"{table.name}_winners", tuple(field for field in feed.fields if field.name in feed.key + ARRIVAL), feed.key
+    ).in_layers()
+    for table, feed in zip(MODEL_TABLES, FEED_TABLES)
+}
+# The latest message for each lot and sensor of which one does not exist yet.
+WAITING_READINGS = READING_FEED.extended("waiting_readings", status="string")
+
 
 def as_new_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """Give rows the next unused ids of ``table`` and the time of their creation."""
@@ -43,9 +65,20 @@ def with_lot_times(messages: DataFrame, lots: DataFrame) -> DataFrame:
     return messages.select(*READINGS.key, "value").join(lots.select("lot_id", "measure_time"), "lot_id")
 
 
-def _merge(draft: Draft, workspace: Workspace, table: Table, winners: DataFrame, fields: Sequence[str]) -> None:
+def _news(draft: Draft, workspace: Workspace, table: Table, valid: DataFrame) -> DataFrame:
+    """Each key's latest message, unless an earlier merge has seen it or a later one. They become the winners."""
+    known, key = WINNERS[table], list(WINNERS[table].key)
+    latest = workspace.keep(latest_messages(valid, key))
+    if draft.has(known):
+        seen = draft.find(known, latest.select(*key)).select(*key, F.struct(*ARRIVAL).alias("seen"))
+        is_newer = F.isnull("seen") | (F.struct(*ARRIVAL) > F.col("seen"))
+        latest = workspace.keep(latest.join(seen, key, "left").where(is_newer).drop("seen"))
+    draft.merge(known, latest)
+    return latest
+
+
+def _apply(draft: Draft, workspace: Workspace, table: Table, winners: DataFrame, fields: Sequence[str]) -> None:
     """Insert the winners with a new key, and update ``fields`` of the stored rows where they differ."""
-    winners = workspace.keep(winners)
     stored = draft.find(table, winners.select(*table.key)).select(*table.key, table.id, F.struct(*fields).alias("old"))
     is_new = F.isnull(table.id)
     differs = any_of(~F.col(name).eqNullSafe(F.col("old")[name]) for name in fields)
@@ -61,41 +94,50 @@ def _merge(draft: Draft, workspace: Workspace, table: Table, winners: DataFrame,
     draft.replace(CHANGE_LOGS[table], union_all(actions))
 
 
-def _upsert(draft: Draft, table: Table, judged: DataFrame, winners: DataFrame, fields: Sequence[str]) -> None:
-    with new_workspace(draft.spark) as workspace:
-        side_by_side(
-            draft.spark,
-            lambda: _merge(draft, workspace, table, winners, fields),
-            lambda: draft.merge(QUARANTINES[table], judged.where(F.isnotnull("reason")).distinct()),
-        )
+def _sift(draft: Draft, workspace: Workspace, table: Table, judged: DataFrame) -> DataFrame:
+    """Quarantine the messages that have a ``reason``, and return the news among the others."""
+    news, _ = side_by_side(
+        draft.spark,
+        lambda: _news(draft, workspace, table, judged.where(F.isnull("reason"))),
+        lambda: draft.merge(QUARANTINES[table], judged.where(F.isnotnull("reason")).distinct()),
+    )
+    return news
+
 
+def _merge_sensors(draft: Draft, workspace: Workspace, feed: DataFrame) -> None:
+    news = _sift(draft, workspace, SENSORS, feed.withColumn("reason", first_breach(SENSOR_FEED)))
+    _apply(draft, workspace, SENSORS, news, ["sensor_name", "process_step", "unit"])
 
-def _winners(judged: DataFrame, table: Table) -> DataFrame:
-    return latest_messages(judged.where(F.isnull("reason")), table.key)
+
+def _merge_lots(draft: Draft, workspace: Workspace, feed: DataFrame) -> None:
+    """A reading carries a copy of its lot's time, so the readings of every lot in the news take that lot's."""
+    news = _sift(draft, workspace, LOTS, feed.withColumn("reason", first_breach(LOT_FEED)))
+    _apply(draft, workspace, LOTS, news, ["measure_time", "pass_fail"])
+    if draft.has(READINGS):
+        times = workspace.keep(draft.find(LOTS, news.select("lot_code")).select("lot_id", "measure_time"))
+        copies = draft.find(READINGS, times.select("lot_id")).select(*times.columns).distinct()
+        stale = copies.join(times, times.columns, "left_anti").select("lot_id")
+        draft.update(READINGS, workspace.keep(times.join(stale, "lot_id", "left_semi")), on="lot_id")
 
 
-def _retime_readings(draft: Draft) -> None:
-    """A reading carries a copy of its lot's time, so it follows when a correction moves the lot."""
-    updated = draft.read(CHANGE_LOGS[LOTS]).where(F.col("action") == "updated").select("lot_id")
-    before, after = (version.find(LOTS, updated).select("lot_id", "measure_time") for version in (draft.base, draft))
-    draft.update(READINGS, after.join(before, after.columns, "left_anti"), on="lot_id")
+def _merge_readings(draft: Draft, workspace: Workspace, judged: DataFrame) -> None:
+    news = with_lot_times(_sift(draft, workspace, READINGS, judged), draft.read(LOTS))
+    _apply(draft, workspace, READINGS, workspace.keep(news), ["value"])
 
 
 def upsert_sensors(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     """Each message is the whole new description of a sensor, so a null unit replaces a stored one."""
     draft = warehouse.draft()
-    judged = feed.withColumn("reason", first_breach(SENSOR_FEED))
-    _upsert(draft, SENSORS, judged, _winners(judged, SENSORS), ["sensor_name", "process_step", "unit"])
+    with new_workspace(warehouse.spark) as workspace:
+        _merge_sensors(draft, workspace, feed)
     return draft.publish()
 
 
 def upsert_lots(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     """Add new lots, and apply retests and corrections to the time and verdict of stored ones."""
     draft = warehouse.draft()
-    judged = feed.withColumn("reason", first_breach(LOT_FEED))
-    _upsert(draft, LOTS, judged, _winners(judged, LOTS), ["measure_time", "pass_fail"])
-    if draft.has(READINGS):
-        _retime_readings(draft)
+    with new_workspace(warehouse.spark) as workspace:
+        _merge_lots(draft, workspace, feed)
     return draft.publish()
 
 
@@ -103,10 +145,35 @@ def upsert_readings(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     """Add late measurements and apply repeated ones, for lots and sensors that are stored."""
     draft = warehouse.draft()
     sensors, lots, _ = draft.model()
-    reason = F.nullif("status", F.lit(RESOLVED))
+    judged = resolve_keys(feed, sensors, lots).withColumn("reason", F.nullif("status", F.lit(RESOLVED)))
+    with new_workspace(warehouse.spark) as workspace:
+        _merge_readings(draft, workspace, workspace.keep(judged))
+    return draft.publish()
+
+
+def merge_feeds(warehouse: Warehouse, feeds: Feeds) -> Snapshot:
+    """Merge one delivery of the three feeds, and publish all its changes as one version.
+
+    A reading waits in ``WAITING_READINGS`` until its lot and its sensor exist; one without a code is quarantined.
+    So the final tables do not depend on how messages are split among deliveries, nor on their order.
+    """
+    draft = warehouse.draft()
     with new_workspace(warehouse.spark) as workspace:
-        judged = workspace.keep(resolve_keys(feed, sensors, lots).withColumn("reason", reason))
-        _upsert(draft, READINGS, judged, with_lot_times(_winners(judged, READINGS), lots), ["value"])
+        side_by_side(
+            warehouse.spark,
+            lambda: _merge_sensors(draft, workspace, feeds.sensors),
+            lambda: _merge_lots(draft, workspace, feeds.lots),
+        )
+        sensors, lots, _ = draft.model()
+        messages = READING_FEED.conform(feeds.readings).union(READING_FEED.conform(draft.read(WAITING_READINGS)))
+        reason = F.when(any_of(map(F.isnull, READING_FEED.key)), "null")
+        judged = workspace.keep(resolve_keys(messages, sensors, lots).withColumn("reason", reason))
+        waits = F.isnull("reason") & (F.col("status") != RESOLVED)
+        side_by_side(
+            warehouse.spark,
+            lambda: _merge_readings(draft, workspace, judged.where(~waits)),
+            lambda: draft.replace(WAITING_READINGS, latest_messages(judged.where(waits), READING_FEED.key)),
+        )
     return draft.publish()
 
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.moments import Moments
 from lotwise.functions.values import is_finite, passed
-from lotwise.jobs.deleting import requested_ids
+from lotwise.jobs.deleting import DELETION_MARK, REMOVED_READINGS, REMOVED_SENSORS
 from lotwise.model import Model
 from lotwise.operators import yields
 from lotwise.operators.checks import any_of
 from lotwise.operators.readings import readings_of
-from lotwise.plans.joins import broadcast_if_small, lookup, narrow_scan
+from lotwise.plans.joins import lookup, narrow_scan
 from lotwise.plans.scratch import checkpoint
-from lotwise.schema import Table
-from lotwise.sources.warehouse import Snapshot, Warehouse
+from lotwise.schema import LOTS, READINGS, Table
+from lotwise.sources.warehouse import Draft, Snapshot, Warehouse
 
 DAILY_YIELD = Table.of(
     "daily_yield",
@@ -50,13 +50,12 @@ SENSOR_MOMENTS = Table.of(
 # When deletions leave less than this share of the peak, the remainder is mostly rounding error.
 MIN_SHARE_LEFT = 1e-4
 
+FOLLOWED_MARK = "sensor_moments_deletion"
 
-def _refresh(
-    warehouse: Warehouse, table: Table, change_no: int, updated: Callable[[DataFrame], DataFrame]
-) -> Snapshot:
-    draft = warehouse.draft()
+
+def _refresh(draft: Draft, table: Table, change_no: int, updated: Callable[[DataFrame], DataFrame]) -> Snapshot:
     if draft.marks.get(table.name, change_no - 1) >= change_no:
-        return warehouse.snapshot()
+        return draft.base
     draft.replace(table, updated(draft.read(table)))
     draft.marks[table.name] = change_no
     return draft.publish()
@@ -69,7 +68,7 @@ def add_to_daily_yield(warehouse: Warehouse, change_no: int, new_lots: DataFrame
         added = yields.daily_counts(new_lots)
         return yields.daily_report(stored.select(*added.columns).unionByName(added))
 
-    return _refresh(warehouse, DAILY_YIELD, change_no, updated)
+    return _refresh(warehouse.draft(), DAILY_YIELD, change_no, updated)
 
 
 def restated_days(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -85,15 +84,15 @@ def restated_days(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def _measure(lots: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per sensor, the nulls and each class's moments in these lots, in columns named ``delta_...``."""
+def _measure(judged: DataFrame) -> DataFrame:
+    """Per sensor, the nulls and each class's moments among readings with verdicts, as columns ``delta_...``."""
     moments = [
         column
         for verdict, member in zip(CLASSES, (passed(), ~passed()))
         for column in Moments.aggregate(F.when(member & is_finite(), F.col("value"))).named(f"delta_{verdict}")
     ]
     nulls = F.count_if(F.isnull("value")).alias("delta_nulls")
-    return readings_of(lots.select("lot_id", "pass_fail"), readings).groupBy("sensor_id").agg(nulls, *moments)
+    return judged.groupBy("sensor_id").agg(nulls, *moments)
 
 
 def _combine(stored: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
@@ -109,39 +108,42 @@ def _combine(stored: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
 def _with_lots(stored: DataFrame, added: Model) -> DataFrame:
     catalogue = added.sensors.select("sensor_id", "sensor_code")
     known = catalogue.join(stored.drop("sensor_code"), "sensor_id", "left")
-    return _combine(known, _measure(added.lots, added.readings), +1)
+    return _combine(known, _measure(readings_of(added.lots.select("lot_id", "pass_fail"), added.readings)), +1)
 
 
 def add_to_sensor_stats(warehouse: Warehouse, change_no: int, added: Model) -> Snapshot:
     """Take in a load. ``added`` has the whole catalogue and the new lots; only their readings count."""
-    return _refresh(warehouse, SENSOR_MOMENTS, change_no, lambda stored: _with_lots(stored, added))
+    return _refresh(warehouse.draft(), SENSOR_MOMENTS, change_no, lambda stored: _with_lots(stored, added))
 
 
-def remove_from_sensor_stats(warehouse: Warehouse, change_no: int, before: Model, requests: DataFrame) -> Snapshot:
-    """Take out the requested lots and sensors. ``before`` is the tables ahead of that deletion.
+def remove_from_sensor_stats(warehouse: Warehouse, change_no: int, deleted: Snapshot) -> Snapshot:
+    """Follow a ``cascade_delete``, given the snapshot that it returned. One that was followed already is skipped.
 
-    The moments of the deleted readings are subtracted. If they held nearly all of a sensor's spread,
-    as a spike in a steady sensor does, that sensor alone is measured afresh.
+    Only the readings that it removed are read, and their moments are subtracted. If they held nearly all of a
+    sensor's spread, as a spike in a steady sensor does, that sensor alone is measured afresh.
     """
-    lot_ids = broadcast_if_small(requested_ids(requests, "lot_id"))
+    draft, deletion = warehouse.draft(), deleted.marks.get(DELETION_MARK)
+    is_followed = draft.marks.get(FOLLOWED_MARK) == deletion
     imprecise = any_of(
         (F.col(f"{verdict}_n") > 0) & (F.col(f"{verdict}_m2") < MIN_SHARE_LEFT * F.col(f"{verdict}_peak"))
         for verdict in CLASSES
     )
 
     def updated(stored: DataFrame) -> DataFrame:
-        remaining = stored.join(requested_ids(requests, "sensor_id"), "sensor_id", "left_anti")
-        deleted = _measure(before.lots.join(lot_ids, "lot_id", "left_semi"), before.readings)
-        reduced = checkpoint(_combine(remaining, deleted, -1))
+        if is_followed:
+            return stored
+        remaining = stored.join(deleted.read(REMOVED_SENSORS), "sensor_id", "left_anti")
+        reduced = checkpoint(_combine(remaining, _measure(deleted.read(REMOVED_READINGS)), -1))
         doubtful = reduced.where(imprecise)
         if doubtful.isEmpty():
             return reduced
-        candidates = narrow_scan(before.readings, doubtful, "sensor_id")
+        candidates = narrow_scan(deleted.read(READINGS), doubtful, "sensor_id")
         readings = lookup(candidates, doubtful.select("sensor_id"), "sensor_id", "left_semi")
-        left = Model(doubtful, before.lots.join(lot_ids, "lot_id", "left_anti"), readings)
+        left = Model(doubtful, deleted.read(LOTS), readings)
         return reduced.where(~imprecise).unionByName(_with_lots(SENSOR_MOMENTS.empty(warehouse.spark), left))
 
-    return _refresh(warehouse, SENSOR_MOMENTS, change_no, updated)
+    draft.marks[FOLLOWED_MARK] = deletion
+    return _refresh(draft, SENSOR_MOMENTS, change_no, updated)
 
 
 def stored_sensor_stats(snapshot: Snapshot) -> DataFrame:

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import fab_time
-from lotwise.jobs import deleting, inserting, merging, refreshing
+from lotwise.jobs import deleting, inserting, merging, refreshing, reports
+from lotwise.model import Feeds
 from lotwise.operators.health import lot_counts
+from lotwise.operators.readings import by_code
 from lotwise.plans.picking import union_all
+from lotwise.plans.scratch import scratch_path
 from lotwise.queries.shared import (
     LATEST_VERDICTS_CTE,
     NEWEST_FIRST,
     NULLS,
+    PASSES,
     daily_yield_sql,
     empty_warehouse,
     percent_sql,
@@ -23,6 +27,7 @@ from lotwise.schema import DELETE_REQUESTS, LOT_FEED, LOTS, READING_FEED, READIN
 from lotwise.sources.tables import read_feeds, read_model, read_table
 
 SECOND_LOAD_FROM = "2009-01-01"
+DELIVERIES = 3
 
 _IN_FIRST_LOAD = f"coalesce(lots.created_at < '{SECOND_LOAD_FROM}', true)"
 
@@ -99,6 +104,39 @@ FROM sensor_data ANTI JOIN latest USING (lot_id, sensor_id)
 """
 
 
+def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all three feeds in three deliveries that ignore the order of arrival, and return the final readings."""
+    warehouse, feeds = working_copy(spark, data_dir), read_feeds(spark, data_dir)
+    for delivery in range(DELIVERIES):
+        merging.merge_feeds(warehouse, Feeds(*(feed.where(F.pmod("msg_id", DELIVERIES) == delivery) for feed in feeds)))
+    return by_code(warehouse.model())
+
+
+READINGS_AFTER_DELIVERIES_SQL = f"""
+WITH {LATEST_VERDICTS_CTE}, described AS (
+    SELECT sensor_code, process_step FROM sensor_feed
+    WHERE length(sensor_code) <= 20 AND length(sensor_name) <= 100 AND length(process_step) <= 50
+      AND coalesce(length(unit), 0) <= 20
+    QUALIFY row_number() OVER (PARTITION BY sensor_code {NEWEST_FIRST}) = 1
+), final_sensors AS (
+    FROM described UNION ALL SELECT sensor_code, process_step FROM sensors ANTI JOIN described USING (sensor_code)
+), final_lots AS (
+    SELECT lot_code, measure_time AS lot_time, pass_fail, true AS was_sent FROM verdicts
+    UNION ALL SELECT lot_code, measure_time, pass_fail, false FROM lots ANTI JOIN verdicts USING (lot_code)
+), sent AS (
+    SELECT lot_code, sensor_code, msg_id, if(isnan(value), NULL, value) AS new_value FROM reading_feed
+    QUALIFY row_number() OVER (PARTITION BY lot_code, sensor_code {NEWEST_FIRST}) = 1
+), stored AS (
+    SELECT lot_code, sensor_code, value AS old_value, sensor_data.measure_time AS old_time
+    FROM sensor_data JOIN lots USING (lot_id) JOIN sensors USING (sensor_id)
+)
+SELECT lot_code, sensor_code, process_step, if(msg_id IS NULL, old_value, new_value) AS value,
+       if(was_sent, lot_time, coalesce(old_time, lot_time)) AS measure_time, pass_fail
+FROM stored FULL JOIN sent USING (lot_code, sensor_code)
+JOIN final_lots USING (lot_code) JOIN final_sensors USING (sensor_code)
+"""
+
+
 def insert_feeds_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the three feeds under all constraints, and count the messages by outcome."""
     return inserting.insert_feeds(working_copy(spark, data_dir), read_feeds(spark, data_dir))
@@ -159,6 +197,39 @@ GROUP BY ALL
 """
 
 
+def republish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three reports, replace them after the requested deletions, and read them back each time."""
+    warehouse, out_dir = working_copy(spark, data_dir), scratch_path(spark, "reports")
+    first = reports.publish_reports(warehouse.model(), out_dir)
+    remaining = deleting.cascade_delete(warehouse, read_table(spark, data_dir, DELETE_REQUESTS)).model()
+    second = reports.publish_reports(remaining, out_dir, replace=True)
+    return first.selectExpr("1L AS run_no", "*").union(second.selectExpr("2L", "*"))
+
+
+REPORT_LINES_SQL = f"""
+WITH run_lots AS (
+    SELECT 1::BIGINT AS run_no, * FROM lots UNION ALL SELECT 2, * FROM lots ANTI JOIN delete_requests USING (lot_id)
+), run_sensors AS (
+    SELECT 1 AS run_no, * FROM sensors UNION ALL SELECT 2, * FROM sensors ANTI JOIN delete_requests USING (sensor_id)
+), run_readings AS (
+    SELECT run_no, lot_code, sensor_code, value
+    FROM sensor_data JOIN run_lots USING (lot_id) JOIN run_sensors USING (run_no, sensor_id)
+), figures AS (
+    SELECT run_no, 'monthly_yield' AS report, strftime(measure_time, '%Y-%m') AS label,
+           {percent_sql(PASSES, "count(*)")} AS figure
+    FROM run_lots GROUP BY ALL
+    UNION ALL
+    SELECT run_no, 'worst10_sensors', sensor_code, {percent_sql(NULLS, "count(*)")} FROM run_readings GROUP BY ALL
+    UNION ALL
+    SELECT run_no, 'lot_readings', sensor_code, value
+    FROM run_readings JOIN (SELECT run_no, min(lot_code) AS lot_code FROM run_lots GROUP BY 1) USING (run_no, lot_code)
+)
+SELECT run_no, report, row_number() OVER in_order AS line_no, label, figure FROM figures
+WINDOW in_order AS (PARTITION BY run_no, report ORDER BY if(report = 'worst10_sensors', -figure, 0), label)
+QUALIFY report <> 'worst10_sensors' OR line_no <= 10
+"""
+
+
 def prune_unreliable_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the sensors that miss over half their readings, and show per step what that changes."""
     return deleting.prune_unreliable_sensors(working_copy(spark, data_dir, SENSORS, READINGS))
@@ -206,10 +277,11 @@ def refresh_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sensor statistics after a first load, after a second, and after the requested deletions."""
     warehouse, model = empty_warehouse(spark), read_model(spark, data_dir)
     first, second = _two_loads(model.lots)
+    deleted = deleting.cascade_delete(working_copy(spark, data_dir), read_table(spark, data_dir, DELETE_REQUESTS))
     versions = [
         refreshing.add_to_sensor_stats(warehouse, 1, model._replace(lots=first)),
         refreshing.add_to_sensor_stats(warehouse, 2, model._replace(lots=second)),
-        refreshing.remove_from_sensor_stats(warehouse, 3, model, read_table(spark, data_dir, DELETE_REQUESTS)),
+        refreshing.remove_from_sensor_stats(warehouse, 3, deleted),
     ]
     return union_all(
         refreshing.stored_sensor_stats(stored).select(F.lit(stored.version).cast("bigint").alias("version"), "*")

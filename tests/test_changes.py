@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise import Warehouse, read_model, read_table
 from lotwise.jobs import deleting, inserting, merging, refreshing
+from lotwise.model import Feeds
 from lotwise.operators import yields
 from lotwise.operators.audit import require_sound
-from lotwise.schema import DELETE_REQUESTS, LOT_FEED, LOTS, READING_FEED, READINGS, SENSOR_FEED, SENSORS
+from lotwise.operators.readings import by_code
+from lotwise.schema import DELETE_REQUESTS, FEED_TABLES, LOT_FEED, LOTS, READING_FEED, READINGS, SENSOR_FEED, SENSORS
 from lotwise.sources.tables import read_feeds
-from tests.support import assert_same_frames, tuples
+from tests.support import assert_same_frames, frame, scanned_rows, tuples, write_folder
 
 
 @pytest.fixture
@@ -80,7 +84,7 @@ def test_a_repeated_yield_refresh_counts_no_lot_twice(spark, awkward, warehouse)
     assert_same_frames(warehouse.read(refreshing.DAILY_YIELD), yields.by_day(lots))
 
 
-def test_deleting_a_spike_leaves_exactly_no_spread_even_when_repeated(spark, awkward, warehouse):
+def test_deleting_a_spike_leaves_exactly_no_spread_even_when_repeated(spark, awkward, warehouse, stored):
     model, requests = read_model(spark, awkward), read_table(spark, awkward, DELETE_REQUESTS)
 
     def spiked_sensor():
@@ -89,7 +93,46 @@ def test_deleting_a_spike_leaves_exactly_no_spread_even_when_repeated(spark, awk
     for _ in range(2):
         refreshing.add_to_sensor_stats(warehouse, 1, model)
     with_spike = spiked_sensor()
-    for _ in range(2):
-        refreshing.remove_from_sensor_stats(warehouse, 2, model, requests)
+    for change_no in (2, 2, 3):
+        refreshing.remove_from_sensor_stats(warehouse, change_no, deleting.cascade_delete(stored, requests))
     assert with_spike.std_all > 1e6
     assert spiked_sensor()[1:] == (with_spike.n_values - 2, 0, 0.3, 0.3, 0.0)
+
+
+def test_a_refresh_after_thousands_of_scattered_deletions_reads_only_the_removed_rows(spark, warehouse, tmp_path):
+    time = datetime(2008, 1, 1)
+    tables = {
+        SENSORS: [(sensor, f"S{sensor}", "name", "step") for sensor in range(2)],
+        LOTS: [(lot, f"L{lot}", time, 1 if lot % 7 == 0 else -1) for lot in range(30_000)],
+        READINGS: [(n, n // 2, n % 2, None if n % 9 == 0 else float(n % 101), time) for n in range(60_000)],
+    }
+    stored = Warehouse.copy_of(spark, write_folder(tmp_path / "in", tables), str(tmp_path / "copy"))
+    refreshing.add_to_sensor_stats(warehouse, 1, stored.model())
+    deleted = deleting.cascade_delete(stored, spark.range(0, 30_000, 12).toDF("lot_id"))
+    with scanned_rows(spark) as counts:
+        refreshed = refreshing.remove_from_sensor_stats(warehouse, 2, deleted)
+    assert 5_000 <= sum(counts) < 5_100
+
+    fresh = refreshing.add_to_sensor_stats(Warehouse(spark, str(tmp_path / "fresh")), 1, deleted.model())
+    assert_same_frames(*map(refreshing.stored_sensor_stats, (refreshed, fresh)))
+
+
+def test_older_messages_in_later_deliveries_change_nothing_and_readings_wait(spark, warehouse):
+    early, late = datetime(2008, 1, 1), datetime(2008, 1, 2)
+
+    def deliver(*messages: list[tuple]) -> list[tuple]:
+        version = warehouse.latest_version()
+        merged = merging.merge_feeds(warehouse, Feeds(*(frame(spark, *feed) for feed in zip(FEED_TABLES, messages))))
+        assert merged.version == version + 1
+        return tuples(by_code(merged.model()))
+
+    readings = [(5, "A", "S", 2.0, None, late), (6, None, "S", 2.0, late, late)]
+    assert deliver([(5, "S", "new", "CVD", None, late)], [], readings) == []
+    assert tuples(warehouse.read(merging.WAITING_READINGS), "msg_id", "status") == [(5, "unknown_lot")]
+    assert tuples(warehouse.read(merging.QUARANTINES[READINGS]), "msg_id") == [(6,)]
+
+    settled = [("A", "S", "CVD", 2.0, late, -1)]
+    assert deliver([], [(5, "A", late, -1, late)], [(9, "A", "S", 1.0, early, early)]) == settled
+    older = [(9, "S", "old", "CMP", None, early)], [(4, "A", early, 1, late)], [(8, "A", "S", None, early, early)]
+    assert deliver(*older) == settled
+    assert warehouse.read(merging.WAITING_READINGS).isEmpty()
