@@ -1,11 +1,11 @@
-"""Patterns in each sensor's readings over time: outages, jumps and drift.
+"""Patterns in each sensor's readings over time: outages, stuck values, jumps and drift.
 
 A history is ordered by time, then lot. None is ever sorted in one task: see ``plans.ordering``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.operators.readings import MIN_BASELINE, baselines, finite, with_names, z_score
@@ -52,6 +52,55 @@ def outages(sensors: DataFrame, readings: DataFrame, min_missing: int = 3) -> Da
     )
 
 
+def _joined_runs(pieces: DataFrame, group: list[str], in_order: WindowSpec, continues: Column) -> DataFrame:
+    """Join each piece of a history with those after it that continue it."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        pieces.withColumns({"opens": ~continues.eqNullSafe(True), "is_first": F.row_number().over(in_order) == 1})
+        .withColumn("recovered_time", F.coalesce("recovered_time", F.lead("measure_time").over(in_order)))
+        .withColumn("run_no", F.count_if("opens").over(so_far))
+        .groupBy(*group, "run_no")
+        .agg(
+            F.min("measure_time").alias("measure_time"),
+            F.min(F.when(F.col("opens"), F.col("lot_id"))).alias("lot_id"),
+            F.min("value").alias("value"),
+            F.sum("n_values").alias("n_values"),
+            F.max("end_time").alias("end_time"),
+            F.when(F.count("recovered_time") == F.count("*"), F.max("recovered_time")).alias("recovered_time"),
+            F.bool_or("is_first").alias("is_first"),
+        )
+    )
+
+
+def stuck_stretches(sensors: DataFrame, readings: DataFrame, min_values: int = 3) -> DataFrame:
+    """Runs of at least ``min_values`` equal values in a row, ignoring missing readings, and when the sensor moved on.
+
+    Runs are found within slices. Only the first and the last of each slice can go on in another, and those few are
+    then joined for each sensor.
+    """
+    values = _sliced_histories(readings).where(F.isnotnull("value"))
+    singles = values.selectExpr(
+        "*", "1L AS n_values", "measure_time AS end_time", "CAST(NULL AS timestamp_ntz) AS recovered_time"
+    )
+    in_slice, in_history = (Window.partitionBy("sensor_id", *part).orderBy(*TIME_ORDER) for part in ([SLICE], []))
+    is_long, at_edge = F.col("n_values") >= min_values, F.col("is_first") | F.isnull("recovered_time")
+
+    same_value = F.col("value") == F.lag("value").over(in_slice)
+    runs = checkpoint(_joined_runs(singles, ["sensor_id", SLICE], in_slice, same_value).where(is_long | at_edge))
+    across_cut = F.col("is_first") & (F.col("value") == F.lag("value").over(in_history))
+    joined = _joined_runs(runs.where(at_edge), ["sensor_id"], in_history, across_cut)
+    return _with_codes(joined.unionByName(runs.where(~at_edge).drop(SLICE)).where(is_long), sensors).select(
+        "sensor_code",
+        F.col("lot_id").alias("first_lot_id"),
+        F.col("value").alias("stuck_value"),
+        "n_values",
+        F.col("measure_time").alias("start_time"),
+        "end_time",
+        "recovered_time",
+        (F.col("is_first") & F.isnull("recovered_time")).alias("is_constant"),
+    )
+
+
 def jumps(sensors: DataFrame, readings: DataFrame, history: int = 30, sigmas: float = 4.0) -> DataFrame:
     """Values more than ``sigmas`` deviations from the mean of the ``history`` values before them."""
     outliers = trailing_outliers(finite(_sliced_histories(readings)), "sensor_id", TIME_ORDER, history, sigmas)

@@ -26,6 +26,7 @@ TOPICS = (
     "yields",
     "health",
     "statistics",
+    "specifications",
     "failures",
     "correlations",
     "learning",

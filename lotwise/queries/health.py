@@ -152,6 +152,25 @@ FROM gaps GROUP BY sensor_code, run HAVING n_missing >= 3
 """
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a sensor repeats one value, which may be missing readings in disguise."""
+    return histories.stuck_stretches(*read_tables(spark, data_dir, SENSORS, READINGS))
+
+
+STUCK_STRETCHES_SQL = """
+WITH ordered AS (
+    SELECT *, row_number() OVER w AS place, lead(measure_time) OVER w AS next_time,
+           place - row_number() OVER (PARTITION BY sensor_id, value + 0 ORDER BY measure_time, lot_id) AS run,
+           count(*) OVER (PARTITION BY sensor_id) AS n_all
+    FROM sensor_data WHERE value IS NOT NULL WINDOW w AS (PARTITION BY sensor_id ORDER BY measure_time, lot_id)
+)
+SELECT sensor_code, arg_min(lot_id, place) AS first_lot_id, value + 0 AS stuck_value, count(*) AS n_values,
+       min(measure_time) AS start_time, max(measure_time) AS end_time,
+       arg_max_null(next_time, place) AS recovered_time, count(*) = max(n_all) AS is_constant
+FROM ordered JOIN sensors USING (sensor_id) GROUP BY sensor_code, stuck_value, run HAVING count(*) >= 3
+"""
+
+
 def approx_lots_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different lots with missing readings, per step and month and in total."""
     return sketches.lots_with_gaps(*read_tables(spark, data_dir, SENSORS, READINGS))
