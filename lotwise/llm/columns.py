@@ -44,5 +44,10 @@ def matches_of(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def split_at_spaces(text: Column | str) -> Column:
+    """The pieces between spaces that are not empty. This is several times faster than matching words."""
+    return F.array_remove(F.split(text, " "), "")
+
+
 def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -14,12 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.columns import constant, matches_of, restore, set_aside, settle
+from lotwise.llm.columns import constant, restore, set_aside, settle, split_at_spaces
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-# Runs of ASCII punctuation are tokens of their own, so that "word!!" shows the "!!".
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
 
 REPEAT_WINDOW = 3
 PLACE_BITS = 31
@@ -27,22 +24,29 @@ PLACE_BITS = 31
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _spaced() -> Column:
+    """The text with a space for every character of ASCII white space."""
+    return F.regexp_replace("text", r"[\x09-\x0D]", " ")
+
+
 def _with_ngrams(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """Add ``ngrams``: the bucket of every token and of every two neighbouring tokens."""
-    rows = settle(rows, tokens=F.transform(matches_of("text", TOKEN), lambda token: F.hash(token)))
-    n_pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
-    unigrams = F.transform("tokens", lambda token: F.pmod(token, n_buckets))
-    bigrams = F.zip_with(
-        F.slice("tokens", 1, n_pairs), F.slice("tokens", 2, n_pairs), lambda a, b: F.pmod(F.hash(a, b), n_buckets)
-    )
-    return settle(rows, ngrams=F.concat(unigrams, bigrams)).drop("tokens")
+    """Add ``ngrams``: the bucket of every token and of every two neighbouring tokens of ``spaced``.
 
+    Runs of ASCII punctuation are tokens of their own, so that "word!!" shows the "!!".
+    """
+    tokens = split_at_spaces(F.regexp_replace("spaced", r"\p{Punct}\p{Punct}*", " $0 "))
+    rows = settle(rows, unigrams=F.transform(tokens, lambda token: F.pmod(F.hash(token), n_buckets)))
+    n_pairs = F.greatest(F.size("unigrams") - 1, F.lit(0))
+    firsts, seconds = (F.slice("unigrams", start, n_pairs) for start in (1, 2))
+    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.pmod(F.hash(first, second), n_buckets))
+    return settle(rows, ngrams=F.concat("unigrams", bigrams))
 
-def _with_equal_neighbour(ordered: str, key: Callable[[Column], Column]) -> Column:
-    """The elements of a sorted array whose key occurs in it more than once."""
-    return F.filter(
-        ordered, lambda x, i: (key(F.get(ordered, i - 1)) == key(x)) | (key(F.get(ordered, i + 1)) == key(x))
-    )
+
+def _with_equal_neighbour(ordered: str, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """The elements of a sorted array that are equal to the one before or the one after."""
+    followers = F.transform(ordered, lambda x, i: F.when(are_equal(F.get(ordered, i - 1), x), i).otherwise(0))
+    places = F.array_distinct(F.flatten(F.transform(F.array_remove(followers, 0), lambda i: F.array(i - 1, i))))
+    return F.transform(places, lambda i: F.get(ordered, i))
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -61,17 +65,16 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
         F.array_repeat(F.lit(0), n_windows), lambda _, i: F.xxhash64(*window(i)).bitwiseAND(~place_mask) + i
     )
     rows = settle(rows, stamps=F.sort_array(stamps))
-    suspects = _with_equal_neighbour("stamps", lambda stamp: F.shiftright(stamp, PLACE_BITS))
+    suspects = _with_equal_neighbour("stamps", lambda a, b: F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0)
     rows = settle(rows, suspects=F.sort_array(F.transform(suspects, spelled)))
-    repeated = _with_equal_neighbour("suspects", lambda suspect: suspect["window"])
+    repeated = _with_equal_neighbour("suspects", lambda a, b: a["window"] == b["window"])
     covered = F.transform(repeated, lambda found: F.sequence(found["place"], found["place"] + (REPEAT_WINDOW - 1)))
     return settle(rows, n_repeat_words=F.size(F.array_distinct(F.flatten(covered))).cast("long"))
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:
-    rows = settle(
-        rows, words=matches_of("text", WORD), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    )
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    rows = settle(settle(rows, spaced=_spaced()), words=split_at_spaces("spaced"), lines=lines)
     rows = settle(
         rows,
         n_words=F.size("words").cast("long"),
@@ -98,7 +101,7 @@ class QualityModel:
         texts = set_aside(raw).select("text", F.lit(False).alias("trusted"))
         texts = texts.union(set_aside(trusted).select("text", F.lit(True)))
         counts = (
-            _with_ngrams(texts, n_buckets)
+            _with_ngrams(texts.withColumn("spaced", _spaced()), n_buckets)
             .select("trusted", F.explode("ngrams").alias("bucket"))
             .groupBy("bucket")
             .agg(F.count_if("trusted").alias("n_trusted"), F.count_if(~F.col("trusted")).alias("n_raw"))
