@@ -43,6 +43,7 @@ CHANGE_LOGS = {
 }
 
 ARRIVAL = ("received_at", "msg_id")
+MAX_LAYERS = 50
 # For each stored table, when the message that last set each key arrived.
 WINNERS = {
     table: Table(
@@ -74,6 +75,8 @@ def _news(draft: Draft, workspace: Workspace, table: Table, valid: DataFrame) ->
         is_newer = F.isnull("seen") | (F.struct(*ARRIVAL) > F.col("seen"))
         latest = workspace.keep(latest.join(seen, key, "left").where(is_newer).drop("seen"))
     draft.merge(known, latest)
+    if len(draft.paths[known.name]) >= MAX_LAYERS:
+        draft.compact(known)
     return latest
 
 

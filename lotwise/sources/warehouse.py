@@ -157,6 +157,7 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
+        # Emptied first, so that the rows of a layered table become its oldest layer.
         self.paths[table.name] = []
         self.paths[table.name] = [self._write(table, rows)]
         return self.read(table)
