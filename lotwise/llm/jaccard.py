@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,9 @@ CLASSES_PER_DOUBLING = 3
 # An odd multiplier with well mixed bits: 2^64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Each pass broadcasts several tables, and the earlier ones stay in memory until Spark collects them.
+_lookup = partial(lookup, share=1 / 8)
+
 
 def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
     for start, end in itertools.pairwise(bounds.tolist()):
@@ -129,8 +133,8 @@ def sum_partial_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Add ``overlap`` to the distinct pairs (``row``, ``other``) that have segments in a common fragment."""
     own = pairs.join(segments, "row")
     both = own.join(segments.toDF("other", "fragment", "other_segment"), ["other", "fragment"])
-    partial = F.size(F.array_intersect("segment", "other_segment"))
-    return both.groupBy(*pairs.columns).agg(F.sum(partial).alias("overlap"))
+    in_fragment = F.size(F.array_intersect("segment", "other_segment"))
+    return both.groupBy(*pairs.columns).agg(F.sum(in_fragment).alias("overlap"))
 
 
 @dataclass(frozen=True)
@@ -170,7 +174,7 @@ class _Linker:
             F.count("*").alias("n_labels"),
         )
         lists = self.work.keep(lists.where("n_labels > 1").drop("n_labels"))
-        marked = lookup(postings, lists, "shingle").withColumn("is_minor", F.col("label") != F.col("major"))
+        marked = _lookup(postings, lists, "shingle").withColumn("is_minor", F.col("label") != F.col("major"))
         marked = self.work.keep(marked.drop("major"))
         n_pairs = F.sum(F.when(F.col("is_minor"), F.col("n_holders").cast("double")).otherwise(0.0))
         return marked.drop("n_holders"), *marked.agg(F.count("*"), n_pairs).first()
@@ -180,13 +184,13 @@ class _Linker:
         merit = F.xxhash64("row", F.lit(attempt)) if attempt else F.col("left") / F.col("size")
         leader = F.max(F.struct(merit, "row", "size", "left", "label")).alias("leader")
         leaders = self.work.keep(_as_other(postings.groupBy("shingle").agg(leader).select("shingle", "leader.*")))
-        met = lookup(postings, leaders, "shingle").where(self._may_link())
+        met = _lookup(postings, leaders, "shingle").where(self._may_link())
         votes = met.groupBy("row", "size", "other", "other_size").count()
         best = top_per_group(votes, ["row"], [F.desc("count"), "other"], LEADERS_PER_SET, "rank")
         return best.select("row", "size", "other", "other_size")
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
-        met = lookup(postings, _as_other(postings.where("is_minor")), "shingle").where(self._may_link())
+        met = _lookup(postings, _as_other(postings.where("is_minor")), "shingle").where(self._may_link())
         once = met.where(~F.col("is_minor") | (F.col("row") < F.col("other")))
         return once.select("row", "size", "other", "other_size").distinct()
 
@@ -228,7 +232,7 @@ def _as_other(postings: DataFrame) -> DataFrame:
 
 def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """Add the ``label`` of the set numbered ``key``. A set without links is its own label."""
-    return lookup(rows, labels.toDF(key, "label"), key, "left").withColumn("label", F.coalesce("label", key))
+    return _lookup(rows, labels.toDF(key, "label"), key, "left").withColumn("label", F.coalesce("label", key))
 
 
 def _membership(blocks: Blocks, schema: StructType, width: int, min_pct: int, n_fragments: int) -> DataFrame:
@@ -245,12 +249,12 @@ def _membership(blocks: Blocks, schema: StructType, width: int, min_pct: int, n_
 
         columns = ["doc_id", "block", "row", "size"]
         classes = work.keep(_labelled(originals, labels, "original").drop("original"))
-        members = lookup(linkable.select(*columns, "fingerprint"), classes, "fingerprint")
+        members = _lookup(linkable.select(*columns, "fingerprint"), classes, "fingerprint")
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
         heads = members.groupBy("label").agg(
             first["doc_id"].alias("component_id"), F.count("*").alias("component_size"), first["row"].alias("first_row")
         )
-        grouped = lookup(members, work.keep(heads), "label").select(*columns, *heads.columns[1:])
+        grouped = _lookup(members, work.keep(heads), "label").select(*columns, *heads.columns[1:])
         alone = sets.where("fingerprint IS NULL").select(*columns, "doc_id", F.lit(1), "row")
         return checkpoint(grouped.union(alone))
 
