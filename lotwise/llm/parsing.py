@@ -8,6 +8,7 @@ sorts by the first and then by the second. A *window* below is the first ``lengt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,9 @@ SCAN_BYTES = 128 * 1024
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def substrings(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    return [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+def substrings(text: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """One at a time: in a run of one character, every byte starts a phrase."""
+    return map(text.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ class Parser:
             for start in range(0, len(text) - self.trigger_bytes + 1, SCAN_BYTES)
         ]
         triggers = np.concatenate([np.zeros(0, np.int64), *parts])
-        spans = map(slice, triggers[:-1].tolist(), (triggers[1:] + self.trigger_bytes).tolist())
-        return triggers, np.fromiter(map(xxhash.xxh3_64_intdigest, map(text.__getitem__, spans)), np.uint64)
+        phrases = substrings(text, triggers[:-1], triggers[1:] + self.trigger_bytes)
+        return triggers, np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64)
 
 
 def _padded(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ suffixes are identified by hashes of 128 bits.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +40,9 @@ HOT_PHRASE = 50_000
 STARTS = "block long, first long, count long, weight int"
 
 
-def _fingerprints(values: list[bytes]) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, values), pa.binary(), size=len(values))
+def _fingerprints(values: Iterable[bytes]) -> pa.Array:
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, values), "V16")
+    return cut_bytes(digests.view(np.uint8), 16 * np.arange(len(digests) + 1))
 
 
 @dataclass(frozen=True)
@@ -70,10 +72,10 @@ class _Search:
         last = np.minimum(starts[phrase], np.minimum(run_limit, bounds[doc[phrase] + 1]) - length)
         phrase, first, last = (values[first <= last] for values in (phrase, first, last))
 
-        contexts = pa.array(substrings(text, first, last + length), pa.binary()).dictionary_encode()
+        contexts = _fingerprints(substrings(text, first, last + length)).dictionary_encode()
         _, chosen, copies = np.unique(contexts.indices.to_numpy(), return_index=True, return_counts=True)
         suffixes = {
-            "context": contexts.dictionary,
+            "context": pa.array(substrings(text, first[chosen], last[chosen] + length), pa.binary()),
             "copies": copies,
             "first": first[chosen],
             "lead": (starts[phrase] - first)[chosen],

@@ -23,8 +23,9 @@ from lotwise.llm.batches import Batches, as_strings, bounds_of, map_batches, own
 from lotwise.llm.columns import matches_of, restore, set_aside, settle
 from lotwise.llm.vocabulary import VocabularyFile
 
-# How byte-level BPE vocabularies in the manner of GPT-2 split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in the manner of GPT-2 split text before merging. A run of white space is matched in
+# strides, as the regex engine overflows its stack on a million single steps.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s{1,256}(?!\S)|\s+"""
 
 LINE = r"[^\n]*\n|[^\n]+"
 RULES = ("first", "last", "majority", "proportional")

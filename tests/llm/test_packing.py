@@ -53,7 +53,7 @@ def test_pieces_hold_the_library_s_ids_and_fill_the_fewest_sequences(spark, corp
 FRAGMENTS = [*"aAzZJ.,'s1!< \t\n\x0b\x1c\x85\xa0́̌ÉΣİ", "<|endoftext|>", "<|Endoftext|>", "'ll", "'T"]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, batch):
     ids, bounds = encoder.encode(pa.array(batch))
@@ -76,7 +76,7 @@ def test_swaps_empty_bins_that_best_fit_needs(sizes, capacity, by_best_fit, afte
     assert (len(bins), len(improve_by_swaps(bins, sizes, capacity))) == (by_best_fit, after_swaps)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_swaps_keep_every_item_and_never_lower_the_squared_fill(sizes):
     def fills(bins):

@@ -55,7 +55,7 @@ def test_ids_and_decodings_equal_the_library_s(spark, corpus_dir, texts, model_p
     assert tuples(queries.sentencepiece_round_trip(spark, corpus_dir)) == expected
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join), min_size=1, max_size=3))
 def test_ids_and_spans_equal_the_library_s_under_compiled_rules(ours_and_library, batch):
     ours, library = ours_and_library

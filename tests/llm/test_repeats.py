@@ -68,7 +68,7 @@ def test_dense_repeats_of_other_lengths_match_brute_force(spark, small_blocks, l
     assert marked(spark, texts, length) == brute_force(texts, length)
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.integers(3, 60), st.lists(st.sampled_from([b"a", b"b", b"\0", b"ab" * 9]), max_size=80).map(b"".join))
 def test_every_window_holds_a_phrase_and_long_phrase_suffixes_are_prefix_free(length, text):
     parser = Parser(length)
@@ -90,5 +90,9 @@ def test_removal_leaves_valid_text_and_all_other_columns(spark):
     assert repeats.find_repeats(docs).columns == ["doc_id", "text", "block", "spans", "kept"]
 
 
+def test_a_very_long_run_of_one_character_is_one_span(spark):
+    assert marked(spark, ["start" + "-" * 1_000_000 + "end"], 200) == [([(5, 1_000_005)], b"startend")]
+
+
 def test_no_documents_give_no_repeats(spark, empty_corpus):
     assert queries.repeated_passages(spark, empty_corpus).collect() == []

@@ -92,5 +92,12 @@ def test_fields_are_counted_within_their_joined_text(spark, ranks):
     ]
 
 
+def test_more_than_a_million_blanks_in_a_row_are_counted(spark, ranks, token_spans):
+    texts = [f"a{blank * size}b" for blank in " \n" for size in (255, 256, 257, 513)] + [" " * 1_100_000 + "b"]
+    docs = spark.createDataFrame([(doc_id, text, None) for doc_id, text in enumerate(texts)], SECTIONED)
+    counted = count_section_tokens(docs.coalesce(1), ranks)
+    assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(len(token_spans(text)) for text in texts))
+
+
 def test_no_documents_give_no_counts(spark, empty_corpus):
     assert queries.line_token_counts(spark, empty_corpus).collect() == []
