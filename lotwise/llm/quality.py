@@ -3,6 +3,8 @@
 The likeness is the log-likelihood ratio of two multinomials over hashed word unigrams and bigrams, one
 counted on trusted documents and one on the raw corpus (Xie et al., 2023), divided by the number of n-grams.
 Fitting shuffles one row per bucket and task. Scoring shuffles nothing.
+
+Spark interprets a step that has a lambda, and compiles all others. So each lambda gets a step to itself.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from lotwise.llm.columns import constant, restore, set_aside, settle, split_at_s
 
 SYMBOL = r"[#*$%&|<>]"
 
-REPEAT_WINDOW = 3
+# A stamp is the hash of a three-word window, with the window's place in its lowest bits.
 PLACE_BITS = 31
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -29,52 +31,84 @@ def _spaced() -> Column:
     return F.regexp_replace("text", r"[\x09-\x0D]", " ")
 
 
-def _with_ngrams(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """Add ``ngrams``: the bucket of every token and of every two neighbouring tokens of ``spaced``.
+def _tokens(spaced: Column | str) -> Column:
+    """Runs of ASCII punctuation are tokens of their own, so that "word!!" shows the "!!"."""
+    return split_at_spaces(F.regexp_replace(spaced, r"\p{Punct}\p{Punct}*", " $0 "))
+
+
+def _bucket(n_buckets: int, *parts: Column) -> Column:
+    """The bucket of a unigram from its token, or of a bigram from the buckets of its two unigrams."""
+    return F.pmod(F.hash(*parts), n_buckets)
+
+
+def _windows(array: str, width: int) -> list[Column]:
+    """For all runs of ``width`` elements, an array of their first elements, one of their second, and so on."""
+    n_windows = F.greatest(F.size(array) - (width - 1), F.lit(0))
+    return [F.slice(array, step + 1, n_windows) for step in range(width)]
+
+
+def _ngram_rows(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """The ``bucket`` of every unigram and bigram, beside whether its text is ``trusted``."""
+    rows = settle(texts, tokens=_tokens(_spaced()))
+    pairs = F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "follower")
+    first, second = (_bucket(n_buckets, F.col(name)) for name in ("token", "follower"))
+    buckets = F.array(first, F.when(F.isnotnull("follower"), _bucket(n_buckets, first, second)))
+    return rows.select("trusted", pairs).select("trusted", F.explode(buckets).alias("bucket")).dropna()
 
-    Runs of ASCII punctuation are tokens of their own, so that "word!!" shows the "!!".
-    """
-    tokens = split_at_spaces(F.regexp_replace("spaced", r"\p{Punct}\p{Punct}*", " $0 "))
-    rows = settle(rows, unigrams=F.transform(tokens, lambda token: F.pmod(F.hash(token), n_buckets)))
-    n_pairs = F.greatest(F.size("unigrams") - 1, F.lit(0))
-    firsts, seconds = (F.slice("unigrams", start, n_pairs) for start in (1, 2))
-    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.pmod(F.hash(first, second), n_buckets))
-    return settle(rows, ngrams=F.concat("unigrams", bigrams))
 
+def _with_log_ratio(rows: DataFrame, log_ratios: tuple[float, ...]) -> DataFrame:
+    """Add the mean over the same n-grams as ``_ngram_rows``, within each row so that nothing is joined back."""
+    n_buckets, table = len(log_ratios), constant(log_ratios, "array<double>")
+    rows = settle(rows, tokens=_tokens("spaced"))
+    rows = settle(rows, unigrams=F.transform("tokens", lambda token: _bucket(n_buckets, token)))
+    firsts, seconds = _windows("unigrams", 2)
+    rows = settle(rows, firsts=firsts, seconds=seconds)
+    bigrams = F.zip_with("firsts", "seconds", lambda first, second: _bucket(n_buckets, first, second))
 
-def _with_equal_neighbour(ordered: str, are_equal: Callable[[Column, Column], Column]) -> Column:
-    """The elements of a sorted array that are equal to the one before or the one after."""
-    followers = F.transform(ordered, lambda x, i: F.when(are_equal(F.get(ordered, i - 1), x), i).otherwise(0))
-    places = F.array_distinct(F.flatten(F.transform(F.array_remove(followers, 0), lambda i: F.array(i - 1, i))))
-    return F.transform(places, lambda i: F.get(ordered, i))
+    def total(buckets: Column | str) -> Column:
+        return F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket))
+
+    n_ngrams = F.greatest(F.size("unigrams") + F.size("firsts"), F.lit(1))
+    return settle(rows, log_ratio=(total("unigrams") + total(bigrams)) / n_ngrams)
+
+
+def _keep_repeated(rows: DataFrame, array: str, are_equal: Callable[[Column, Column], Column]) -> DataFrame:
+    """Reduce an array to the elements that are equal to a neighbour once it is sorted."""
+    earlier, later = _windows("ordered", 2)
+    rows = settle(settle(rows, ordered=F.sort_array(array)), earlier=earlier, later=later).drop(array)
+    pairs = F.zip_with("earlier", "later", lambda a, b: F.when(are_equal(a, b), F.array(a, b)).otherwise(F.array()))
+    return settle(rows, **{array: F.array_distinct(F.flatten(pairs))}).drop("ordered", "earlier", "later")
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``. Sorted hashes find the few suspect windows, and their words then decide."""
     place_mask = 2**PLACE_BITS - 1
 
-    def window(place: Column) -> list[Column]:
-        return [F.get("words", place + step) for step in range(REPEAT_WINDOW)]
+    def stamp(first: Column, place: Column) -> Column:
+        window_hash = F.xxhash64(first, F.get("middles", place), F.get("lasts", place))
+        return window_hash.bitwiseAND(~place_mask).bitwiseOR(place)
 
-    def spelled(stamp: Column) -> Column:
-        place = stamp.bitwiseAND(place_mask).cast("int")
-        return F.struct(F.concat_ws(" ", *window(place)).alias("window"), place.alias("place"))
+    def spelled(stamped: Column) -> Column:
+        place = stamped.bitwiseAND(place_mask).cast("int")
+        return F.concat_ws(" ", *(F.get("words", place + step) for step in range(3)), place.cast("string"))
 
-    n_windows = F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0))
-    stamps = F.transform(
-        F.array_repeat(F.lit(0), n_windows), lambda _, i: F.xxhash64(*window(i)).bitwiseAND(~place_mask) + i
-    )
-    rows = settle(rows, stamps=F.sort_array(stamps))
-    suspects = _with_equal_neighbour("stamps", lambda a, b: F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0)
-    rows = settle(rows, suspects=F.sort_array(F.transform(suspects, spelled)))
-    repeated = _with_equal_neighbour("suspects", lambda a, b: a["window"] == b["window"])
-    covered = F.transform(repeated, lambda found: F.sequence(found["place"], found["place"] + (REPEAT_WINDOW - 1)))
-    return settle(rows, n_repeat_words=F.size(F.array_distinct(F.flatten(covered))).cast("long"))
+    def covered(suspect: Column) -> Column:
+        place = F.substring_index(suspect, " ", -1).cast("int")
+        return F.sequence(place, place + 2)
+
+    leads, middles, lasts = _windows("hashes", 3)
+    rows = settle(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)))
+    rows = settle(settle(rows, leads=leads, middles=middles, lasts=lasts), stamps=F.transform("leads", stamp))
+    rows = _keep_repeated(rows, "stamps", lambda a, b: F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS))
+    rows = settle(rows, suspects=F.transform("stamps", spelled))
+    rows = _keep_repeated(rows, "suspects", lambda a, b: F.substring_index(a, " ", 3) == F.substring_index(b, " ", 3))
+    places = F.array_distinct(F.flatten(F.transform("suspects", covered)))
+    return settle(rows, n_repeat_words=F.size(places).cast("long"))
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = settle(settle(rows, spaced=_spaced()), words=split_at_spaces("spaced"), lines=lines)
+    rows = settle(settle(settle(rows, spaced=_spaced()), lines=lines), words=split_at_spaces("spaced"))
     rows = settle(
         rows,
         n_words=F.size("words").cast("long"),
@@ -82,7 +116,7 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         n_symbols=F.regexp_count("text", F.lit(SYMBOL)).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
     )
-    return _with_repeated_words(rows).drop("words", "lines", "stamps", "suspects")
+    return _with_repeated_words(rows)
 
 
 @dataclass(frozen=True)
@@ -101,8 +135,7 @@ class QualityModel:
         texts = set_aside(raw).select("text", F.lit(False).alias("trusted"))
         texts = texts.union(set_aside(trusted).select("text", F.lit(True)))
         counts = (
-            _with_ngrams(texts.withColumn("spaced", _spaced()), n_buckets)
-            .select("trusted", F.explode("ngrams").alias("bucket"))
+            _ngram_rows(texts, n_buckets)
             .groupBy("bucket")
             .agg(F.count_if("trusted").alias("n_trusted"), F.count_if(~F.col("trusted")).alias("n_raw"))
             .collect()
@@ -129,14 +162,8 @@ class QualityModel:
         A null or empty text has zeros throughout and is not kept. A value exactly on a limit passes, and equal
         texts get equal verdicts. Other columns pass through, unless they have one of these names.
         """
-        rows = _with_ngrams(_with_statistics(set_aside(docs)), len(self.log_ratios))
-        log_ratios = constant(self.log_ratios, "array<double>")
-        total = F.aggregate("ngrams", F.lit(0.0), lambda so_far, bucket: so_far + F.get(log_ratios, bucket))
-        rows = settle(
-            rows,
-            log_ratio=total / F.greatest(F.size("ngrams"), F.lit(1)),
-            base_failed=(F.col("n_words") < min_words)
-            | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")),
-        )
+        rows = _with_log_ratio(_with_statistics(set_aside(docs)), self.log_ratios)
+        is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")
+        rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
         rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
         return restore(rows, docs, [*STATISTICS, "base_failed", "kept", "log_ratio"])
