@@ -37,6 +37,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 75
 FRAGMENTS = 8
 LEADERS_PER_SET = 2
+# Another pass with leaders pays while more pairs than this are left, and the last pass halved them.
+PAIRS_PER_POSTING = 8
+
+PAIR = ("row", "size", "label", "other", "other_size", "other_label")
 
 BYTES_PER_WORD = 6
 HASH_BITS = 56
@@ -155,6 +159,10 @@ class _Linker:
         """Whether two sets could be similar if this were the first shingle that they share."""
         return (F.col("label") != F.col("other_label")) & self._reaches(F.least("left", "other_left"))
 
+    def _may_be_smaller(self) -> Column:
+        """Whether enough shingles are left for a set of the same size. That holds for the smaller of any pair."""
+        return 100 * F.col("left") >= self.min_pct * (2 * F.col("size") - F.col("left"))
+
     def _postings(self, sets: DataFrame) -> DataFrame:
         n_first = F.size("shared") - F.expr(f"(size * {self.min_pct} + 99) div 100") + 1
         first = F.posexplode(F.slice("shared", 1, n_first.cast("int"))).alias("place", "shingle")
@@ -165,18 +173,22 @@ class _Linker:
     def _unsettled(self, postings: DataFrame) -> tuple[DataFrame, int, float]:
         """The postings of shingles held in several components, how many they are, and the pairs left among them.
 
+        Those that could not even link with the shingle's smallest possible partner go, which clears the shingles
+        of a passage that fills most, but not enough, of many documents.
         ``is_minor`` marks those outside their shingle's largest component. Every such pair has one of them.
         """
-        tallies = postings.groupBy("shingle", "label").count()
+        smallest = F.min(F.when(self._may_be_smaller(), F.col("size"))).alias("other_size")
+        tallies = postings.groupBy("shingle", "label").agg(F.count("*").alias("count"), smallest)
         lists = tallies.groupBy("shingle").agg(
             F.max(F.struct("count", "label"))["label"].alias("major"),
             F.sum("count").alias("n_holders"),
             F.count("*").alias("n_labels"),
+            F.min("other_size").alias("other_size"),
         )
-        lists = self.work.keep(lists.where("n_labels > 1").drop("n_labels"))
+        lists = self.work.keep(lists.where("n_labels > 1 AND other_size IS NOT NULL").drop("n_labels"))
         marked = _lookup(postings, lists, "shingle").withColumn("is_minor", F.col("label") != F.col("major"))
-        marked = self.work.keep(marked.drop("major"))
-        n_pairs = F.sum(F.when(F.col("is_minor"), F.col("n_holders").cast("double")).otherwise(0.0))
+        marked = self.work.keep(marked.where(self._reaches(F.col("left"))).drop("major", "other_size"))
+        n_pairs = F.zeroifnull(F.sum(F.when(F.col("is_minor"), F.col("n_holders").cast("double"))))
         return marked.drop("n_holders"), *marked.agg(F.count("*"), n_pairs).first()
 
     def _pairs_with_leaders(self, postings: DataFrame, attempt: int) -> DataFrame:
@@ -185,43 +197,47 @@ class _Linker:
         leader = F.max(F.struct(merit, "row", "size", "left", "label")).alias("leader")
         leaders = self.work.keep(_as_other(postings.groupBy("shingle").agg(leader).select("shingle", "leader.*")))
         met = _lookup(postings, leaders, "shingle").where(self._may_link())
-        votes = met.groupBy("row", "size", "other", "other_size").count()
+        votes = met.groupBy(*PAIR).count()
         best = top_per_group(votes, ["row"], [F.desc("count"), "other"], LEADERS_PER_SET, "rank")
-        return best.select("row", "size", "other", "other_size")
+        return best.select(*PAIR)
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
-        met = _lookup(postings, _as_other(postings.where("is_minor")), "shingle").where(self._may_link())
-        once = met.where(~F.col("is_minor") | (F.col("row") < F.col("other")))
-        return once.select("row", "size", "other", "other_size").distinct()
+        """Each set with the smaller ones of other components. A largest component never meets itself."""
+        smaller, is_minor = postings.where(self._may_be_smaller()), F.col("is_minor")
+        met = _lookup(postings, _as_other(smaller.where(is_minor)), "shingle").unionByName(
+            _lookup(_as_other(smaller.where(~is_minor)), postings.where(is_minor), "shingle")
+        )
+        is_larger = F.array("size", "row") > F.array("other_size", "other")
+        return met.where(self._may_link() & is_larger).select(*PAIR).distinct()
 
-    def _links(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    def _merges(self, pairs: DataFrame, segments: DataFrame) -> DataFrame | None:
+        """The new ``label`` of each old one (``node``) that the similar pairs among these change, if any."""
         pairs = self.work.keep(pairs)
         if pairs.isEmpty():
-            return pairs.select("row", "other")
+            return None
         involved = pairs.select(F.explode(F.array("row", "other")).alias("row")).distinct()
         counted = sum_partial_overlaps(pairs, segments.join(broadcast_if_small(involved), "row", "left_semi"))
-        return self.work.keep(counted.where(self._reaches(F.col("overlap"))).select("row", "other"))
+        links = self.work.keep(counted.where(self._reaches(F.col("overlap"))).select("label", "other_label"))
+        return None if links.isEmpty() else self.work.keep(connected_components(links).where("node != label"))
 
     def components(self, sets: DataFrame, n_fragments: int) -> DataFrame:
-        """``row`` and ``label`` of every set that is linked with another."""
+        """``node`` and ``label``: the row of each set that is not the first of its component, and that first row."""
         postings, n_postings, n_pairs = self._unsettled(self._postings(sets))
         contenders = broadcast_if_small(postings.select("row").distinct())
         segments = self.work.keep(cut_into_segments(sets.join(contenders, "row", "left_semi"), n_fragments))
-        links = sets.sparkSession.createDataFrame([], "row long, other long").limit(0)
-        labels = links.toDF("row", "label")
+        labels = sets.sparkSession.range(0).selectExpr("id AS node", "id AS label")
 
         attempt, leaders_help = 0, True
         while n_postings:
             pairs = self._pairs_with_leaders(postings, attempt) if leaders_help else self._remaining_pairs(postings)
-            if not (found := self._links(pairs, segments)).isEmpty():
-                links = links.union(found)
-                labels = self.work.keep(connected_components(links).toDF("row", "label"))
+            merges, earlier_pairs = self._merges(pairs, segments), n_pairs
+            if merges is not None:
+                labels = _relabelled(labels, merges).unionByName(merges)
             if not leaders_help:
                 break
-            relabelled = _labelled(postings.drop("label", "is_minor"), labels, "row")
-            postings, n_postings, fewer_pairs = self._unsettled(relabelled)
-            leaders_help = n_postings and n_fragments * n_postings < fewer_pairs <= n_pairs / 2
-            attempt, n_pairs = attempt + 1, fewer_pairs
+            if merges is not None:
+                postings, n_postings, n_pairs = self._unsettled(_relabelled(postings.drop("is_minor"), merges))
+            attempt, leaders_help = attempt + 1, PAIRS_PER_POSTING * n_postings < n_pairs <= earlier_pairs / 2
         return labels
 
 
@@ -230,9 +246,9 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return chosen.toDF("shingle", "other", "other_size", "other_left", "other_label")
 
 
-def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Add the ``label`` of the set numbered ``key``. A set without links is its own label."""
-    return _lookup(rows, labels.toDF(key, "label"), key, "left").withColumn("label", F.coalesce("label", key))
+def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    matched = _lookup(rows, merges.select("node", "label").toDF("label", "merged"), "label", "left")
+    return matched.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
 def _membership(blocks: Blocks, schema: StructType, width: int, min_pct: int, n_fragments: int) -> DataFrame:
@@ -248,7 +264,7 @@ def _membership(blocks: Blocks, schema: StructType, width: int, min_pct: int, n_
         labels = _Linker(work, min_pct).components(distinct.select("row", "size", "shared"), n_fragments)
 
         columns = ["doc_id", "block", "row", "size"]
-        classes = work.keep(_labelled(originals, labels, "original").drop("original"))
+        classes = work.keep(_relabelled(originals.toDF("fingerprint", "label"), labels))
         members = _lookup(linkable.select(*columns, "fingerprint"), classes, "fingerprint")
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
         heads = members.groupBy("label").agg(

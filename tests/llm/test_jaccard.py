@@ -55,7 +55,7 @@ def test_other_widths_and_thresholds_match_brute_force(spark):
     assert tuples(found) == brute_force(texts, 2, 45)
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs_for_each_copy(spark, monkeypatch):
+def test_many_near_copies_and_many_holders_of_a_passage_cost_few_pairs_each(spark, monkeypatch):
     counted, count_overlaps = [], jaccard.sum_partial_overlaps
 
     def watched(pairs, segments):
@@ -63,9 +63,12 @@ def test_a_large_group_of_near_copies_costs_few_pairs_for_each_copy(spark, monke
         return count_overlaps(pairs, segments)
 
     monkeypatch.setattr(jaccard, "sum_partial_overlaps", watched)
-    draw, base = random.Random(2), words(2, 150)
-    found = jaccard.similarity_components(documents(spark, [edited(base, 1, draw) for _ in range(600)]))
-    assert found.select("component_id", "component_size").distinct().collect() == [(0, 600)]
+    draw, base, passage = random.Random(2), words(2, 150), words(3, 84)
+    texts = [edited(base, 1, draw) for _ in range(600)]
+    # The passage has 80 of the 100 shingles of each of these, which makes any two 67% similar.
+    texts += [" ".join([*passage, *(f"own{number}.{place}" for place in range(20))]) for number in range(600)]
+    found = jaccard.similarity_components(documents(spark, texts))
+    assert tuples(found.groupBy("component_size").count()) == [(1, 600), (600, 600)]
     assert sum(counted) <= 3 * 600
 
 
