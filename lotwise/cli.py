@@ -170,6 +170,11 @@ def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [catalog.run_sql(_model(spark, args), args.statement, dict(args.param))]
 
 
+def _figures(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Show the yield overall and by month, and the missing rate by sensor and by step."""
+    return [reports.key_figures(_model(spark, args)).orderBy("section", "label")]
+
+
 def _report(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show the overview, the yield trend and the sensor health, and export the last two."""
     model = _model(spark, args)
@@ -235,6 +240,7 @@ def build_parser() -> ArgumentParser:
     command(_cluster, "warehouse")
     command(_unused, "warehouse").add_argument("--keep", type=int, default=1, help="how many versions to keep")
     command(_audit, "source")
+    command(_figures, "source")
     sql = command(_sql, "source", "statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     report = command(_report, "source", "out_dir")

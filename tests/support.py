@@ -21,6 +21,8 @@ from lotwise.schema import DELETE_REQUESTS, FEED_TABLES, MODEL_TABLES, SENSOR_LI
 
 ALL_TABLES = (*MODEL_TABLES, *FEED_TABLES, WIDE_LINES, DELETE_REQUESTS, SENSOR_LIMITS)
 
+LISTENER_WAIT_MS = 300_000
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "smallint": pa.int16(),
@@ -111,24 +113,32 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, after the block, holds how many rows each of its stages read from files, by an event log."""
-    context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, []
+def event_log(spark: SparkSession) -> Iterator[list[bytes]]:
+    """A list that, after the block, holds Spark's events during it as lines of JSON: every plan and every task."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
         address = jvm.java.net.URI(Path(folder).as_uri())
-        log = jvm.org.apache.spark.scheduler.EventLoggingListener("scans", jvm.scala.Option.empty(), address, settings)
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), address, settings)
         log.start()
-        context.listenerBus().waitUntilEmpty()
+        context.listenerBus().waitUntilEmpty(LISTENER_WAIT_MS)
         context.addSparkListener(log)
         try:
-            yield counts
+            yield events
         finally:
-            context.listenerBus().waitUntilEmpty()
+            context.listenerBus().waitUntilEmpty(LISTENER_WAIT_MS)
             context.removeSparkListener(log)
             log.stop()
-        by_stage = Counter()
-        for event in map(json.loads, (Path(folder) / "scans").read_bytes().splitlines()):
-            if "Task Metrics" in event:
-                by_stage[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
-        counts += by_stage.values()
+        events += (Path(folder) / "log").read_bytes().splitlines()
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages read from files."""
+    counts, by_stage = [], Counter()
+    with event_log(spark) as events:
+        yield counts
+    for event in map(json.loads, events):
+        if "Task Metrics" in event:
+            by_stage[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+    counts += by_stage.values()
