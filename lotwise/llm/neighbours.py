@@ -189,6 +189,7 @@ class VectorIndex:
         """Index every usable vector. The centroids are fitted on at most ``sample_size`` of them.
 
         There are as many lists as the root of the number of vectors, but at most one for every eight of the sample.
+        Shards hold about ``shard_size`` vectors, or fewer where that would leave partitions idle.
         """
         vectors = _usable(vectors)
         n_rows, n_dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -202,6 +203,7 @@ class VectorIndex:
 
         members = checkpoint(map_batches(vectors, assign, "vec_id long, embedding array<double>, list int"))
         counts = dict(members.groupBy("list").count().collect())
+        shard_size = min(shard_size, max(VECTORS_PER_CELL, math.ceil(n_rows / shuffle_partitions(vectors))))
         list_bounds = bounds_of([counts.get(number, 0) for number in range(len(space.value.centroids))])
         first, end = (F.get(constant(list_bounds.tolist(), "array<long>"), F.col("list") + step) for step in (0, 1))
         slot = first + F.pmod(F.xxhash64("vec_id"), end - first)
