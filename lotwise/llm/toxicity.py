@@ -6,7 +6,8 @@ words and beginnings of words that, counted over all labelled documents, occur a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -172,19 +173,28 @@ def _tags_from_cues(parts: Sequence[_Tokens], is_toxic: Sequence[np.ndarray], cu
     return [is_elected[cue] for cue in strongest]
 
 
-def _sample(labelled: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
-    """Whole documents, drawn by a hash of their text, with at most half of ``max_bytes`` in each class."""
+def _fit_on_sample(
+    labelled: DataFrame, max_bytes: int, fit: Callable[[list[pa.RecordBatch]], ToxicityTagger]
+) -> ToxicityTagger:
+    """Run ``fit`` in a task on whole documents, drawn by a hash, with at most half of ``max_bytes`` in each class."""
     rows = labelled.withColumns({"size": F.octet_length("text"), "draw": F.xxhash64("text")})
     rows = rows.where(F.col("size").between(1, max_bytes // 2))
     totals = dict(rows.groupBy("toxic").agg(F.sum("size")).collect())
     shares = [min(1.0, max_bytes / 2 / totals.get(toxic, 1)) for toxic in (True, False)]
     is_drawn = F.pmod("draw", F.lit(2**40)) / 2**40 < F.when(F.col("toxic"), shares[0]).otherwise(shares[1])
-    # Copies are drawn together, so they are merged before anything is collected.
-    drawn = rows.where(is_drawn).distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
-    is_toxic, sizes = drawn["toxic"].to_numpy(), drawn["size"].to_numpy()
-    so_far = np.where(is_toxic, np.cumsum(sizes * is_toxic), np.cumsum(sizes * ~is_toxic))
-    return list(text_slices(drawn.filter(so_far <= max_bytes // 2).combine_chunks().to_batches(), STEP_BYTES))
+    def run(batches: Batches) -> Batches:
+        if not (batches := list(batches)):
+            return
+        drawn = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("toxic", "ascending")])
+        is_toxic, sizes = drawn["toxic"].to_numpy(), drawn["size"].to_numpy()
+        so_far = np.where(is_toxic, np.cumsum(sizes * is_toxic), np.cumsum(sizes * ~is_toxic))
+        drawn = drawn.filter(so_far <= max_bytes // 2).combine_chunks()
+        yield pa.record_batch({"tagger": [pickle.dumps(fit(list(text_slices(drawn.to_batches(), STEP_BYTES))))]})
+
+    # Copies are drawn together, so they are merged before the sample is gathered.
+    fitted = map_batches(rows.where(is_drawn).distinct().repartition(1), run, "tagger binary").collect()
+    return pickle.loads(fitted[0].tagger) if fitted else fit([])
 
 
 @dataclass(frozen=True)
@@ -217,11 +227,14 @@ class ToxicityTagger:
         The field is fitted on at most ``sample_bytes`` of them. Rows whose text or spans are null teach nothing,
         and a span that is empty or lacks an offset is ignored.
         """
+
+        def fit(sample: list[pa.RecordBatch]) -> ToxicityTagger:
+            parts = [_Tokens.of(batch["text"]) for batch in sample]
+            return cls._fit_tokens(parts, [tokens.overlapping(batch["spans"]) for tokens, batch in zip(parts, sample)])
+
         spans = F.filter("spans", lambda span: span["start"] < span["end"])
         rows = annotated.select("text", spans.alias("spans"), (F.size(spans) > 0).alias("toxic"))
-        sample = _sample(rows.where("spans IS NOT NULL"), sample_bytes)
-        parts = [_Tokens.of(batch["text"]) for batch in sample]
-        return cls._fit_tokens(parts, [tokens.overlapping(batch["spans"]) for tokens, batch in zip(parts, sample)])
+        return _fit_on_sample(rows.where("spans IS NOT NULL"), sample_bytes, fit)
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_cues: int = MAX_CUES) -> ToxicityTagger:
@@ -233,10 +246,13 @@ class ToxicityTagger:
         """
         rows = labelled.select("text", F.col("toxic").cast("boolean")).where("toxic IS NOT NULL")
         cues = find_cues(rows).orderBy(F.desc("n_toxic"), "n_docs", "form", "cue").limit(max_cues).toArrow()
-        sample = _sample(rows, sample_bytes)
-        parts = [_Tokens.of(batch["text"]) for batch in sample]
-        is_toxic = [batch["toxic"].to_numpy(zero_copy_only=False) for batch in sample]
-        return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues), cues)
+
+        def fit(sample: list[pa.RecordBatch]) -> ToxicityTagger:
+            parts = [_Tokens.of(batch["text"]) for batch in sample]
+            is_toxic = [batch["toxic"].to_numpy(zero_copy_only=False) for batch in sample]
+            return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues), cues)
+
+        return _fit_on_sample(rows, sample_bytes, fit)
 
     def _tag_texts(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
         tokens = _Tokens.of(texts)
