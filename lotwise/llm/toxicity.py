@@ -2,6 +2,8 @@
 
 The field learns from labelled tokens. Where only documents are labelled, the tokens get their labels from cues:
 words and beginnings of words that, counted over all labelled documents, occur almost only in toxic ones.
+A cue that clean documents use too is *ambiguous*. For such words the field also sees how densely cues stand
+around them, and so learns to tell a stray use from a tirade.
 """
 
 from __future__ import annotations
@@ -46,6 +48,10 @@ FORMS = ((0, None), (0, 4), (0, 5), (0, 6))
 # A token's features, as (form, distance): its own forms, and the whole words before and after it.
 TEMPLATES = (*((form, 0) for form in range(len(FORMS))), (0, -1), (0, 1))
 
+# Cues are counted within this many words on either side. Their mean spacing is a feature, in powers of two.
+REACH_WORDS = 256
+SPACING_CLASSES = (2 * REACH_WORDS + 1).bit_length()
+
 # ASCII letters and digits, and every other character but the punctuation blocks below.
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -114,19 +120,43 @@ class _Tokens:
         at_edge = self.is_first if distance < 0 else np.roll(self.is_first, -1)
         return np.where(at_edge, -1, np.roll(values, -distance))
 
-    def features(self, vocabulary: Sequence[pa.Array]) -> np.ndarray:
-        """The number of each token's feature under each template, from 1 on, and 0 for an unknown one."""
+    def spacing_classes(self, is_cue: np.ndarray) -> np.ndarray:
+        """For each cue, the binary logarithm, rounded down, of the words per cue around it in its text."""
+        places = np.flatnonzero(is_cue)
+        start = np.maximum(places - REACH_WORDS, self.bounds[self.doc[places]])
+        end = np.minimum(places + REACH_WORDS + 1, self.bounds[self.doc[places] + 1])
+        classes = np.zeros(len(is_cue), np.int32)
+        classes[places] = np.log2((end - start) // (np.searchsorted(places, end) - np.searchsorted(places, start)))
+        return classes
+
+    def features(self, vocabulary: Sequence[pa.Array], is_ambiguous: np.ndarray) -> np.ndarray:
+        """The number of each token's feature under each template, from 1 on, and 0 for an unknown one.
+
+        A last row has the spacing class of the tokens with a feature that ``is_ambiguous``.
+        """
         firsts = 1 + bounds_of(list(map(len, vocabulary)))
         places = [self.shifted(self.find(form, known), far) for (form, far), known in zip(TEMPLATES, vocabulary)]
-        return np.array([np.where(place < 0, 0, first + place) for first, place in zip(firsts, places)], np.int32)
+        numbers = np.array([np.where(place < 0, 0, first + place) for first, place in zip(firsts, places)], np.int32)
+        own = numbers[: len(FORMS)]
+        spacing = np.where(is_ambiguous[own].any(axis=0), firsts[-1] + self.spacing_classes(own.any(axis=0)), 0)
+        return np.vstack([numbers, spacing], dtype=np.int32)
+
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the text of each use. After the same word again, as in a repeated line, it is no new use."""
+        n_texts, n_before = len(self.bounds) - 1, len(self.forms[0]) + 1
+        placed = self.word.astype(np.int64) * n_texts + self.doc
+        in_context = np.sort(placed * n_before + self.shifted(self.word, -1) + 1)
+        return np.divmod(in_context[group_starts(in_context)] // n_before, n_texts)
 
 
-def _count_holders(batches: Batches) -> Batches:
+def _count_cues(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         tokens, is_toxic = _Tokens.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        word, user = tokens.uses()
         for form, spellings in enumerate(tokens.forms):
             cues = spellings.dictionary_encode()
-            held = np.sort(cues.indices.to_numpy().astype(np.int64)[tokens.word] * len(batch) + tokens.doc)
+            used = cues.indices.to_numpy().astype(np.int64)[word]
+            held = np.sort(used * len(batch) + user)
             cue, doc = np.divmod(held[group_starts(held)], len(batch))
             n_cues = len(cues.dictionary)
             yield pa.record_batch(
@@ -135,20 +165,25 @@ def _count_holders(batches: Batches) -> Batches:
                     "cue": cues.dictionary,
                     "n_docs": np.bincount(cue, minlength=n_cues),
                     "n_toxic": np.bincount(cue[is_toxic[doc]], minlength=n_cues),
+                    "n_uses": np.bincount(used, minlength=n_cues),
+                    "n_toxic_uses": np.bincount(used[is_toxic[user]], minlength=n_cues),
                 }
             )
 
 
 def find_cues(labelled: DataFrame, min_precision: float = 0.75) -> DataFrame:
-    """The words and beginnings (``form``, ``cue``) of whose documents at least this share is ``toxic``.
+    """The words and beginnings (``form``, ``cue``) of whose documents, or uses, at least this share is ``toxic``.
 
-    Each is charged one clean document more than it has, so that a cue needs several toxic ones (``n_toxic``).
+    Each is charged one clean document and two clean uses more than it has, so that a cue needs several toxic
+    ones (``n_toxic``, ``n_toxic_uses``). The uses of a single document make no cue.
     """
-    counts = map_batches(
-        labelled.select("text", "toxic"), _count_holders, "form int, cue string, n_docs long, n_toxic long"
-    )
-    totals = counts.groupBy("form", "cue").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
-    return totals.where(F.col("n_toxic") >= min_precision * (F.col("n_docs") + 1))
+    names = ("n_docs", "n_toxic", "n_uses", "n_toxic_uses")
+    schema = ", ".join(["form int, cue string", *(f"{name} long" for name in names)])
+    counts = map_batches(labelled.select("text", "toxic"), _count_cues, schema)
+    totals = counts.groupBy("form", "cue").agg(*(F.sum(name).alias(name) for name in names))
+    by_documents = F.col("n_toxic") >= min_precision * (F.col("n_docs") + 1)
+    by_uses = (F.col("n_toxic") > 1) & (F.col("n_toxic_uses") >= min_precision * (F.col("n_uses") + 2))
+    return totals.where(by_documents | by_uses)
 
 
 def _by_form(cues: pa.Table) -> list[pa.Array]:
@@ -202,6 +237,7 @@ class ToxicityTagger:
     """``vocabulary`` has, for each template, the features that were seen on toxic tokens of the sample."""
 
     vocabulary: tuple[pa.Array, ...]
+    is_ambiguous: np.ndarray
     chain: Chain
 
     @classmethod
@@ -209,16 +245,20 @@ class ToxicityTagger:
         cls, parts: Sequence[_Tokens], tags: Sequence[np.ndarray], cues: pa.Table | None = None
     ) -> ToxicityTagger:
         """With ``cues``, only those are features of a word itself: the sample may lack the clean uses of others."""
-        vocabulary = []
+        vocabulary, ambiguity = [], [[False]]
         for form, distance in TEMPLATES:
             words = [tokens.shifted(tokens.word, distance)[tagged] for tokens, tagged in zip(parts, tags)]
             seen = [tokens.forms[form].take(word[word >= 0]) for tokens, word in zip(parts, words)]
             known = pc.unique(pa.chunked_array(seen, pa.string()))
+            also_clean = known[:0]
             if cues is not None and not distance:
                 known = known.filter(pc.is_in(known, _by_form(cues)[form]))
+                also_clean = _by_form(cues.filter(pc.field("n_docs") > pc.field("n_toxic")))[form]
             vocabulary.append(known)
-        batches = [TaggedTokens(part.features(vocabulary), part.is_first, tagged) for part, tagged in zip(parts, tags)]
-        return cls(tuple(vocabulary), Chain.fit(batches, 1 + sum(map(len, vocabulary))))
+            ambiguity.append(pc.is_in(known, also_clean).to_numpy(zero_copy_only=False))
+        lexicon = tuple(vocabulary), np.concatenate(ambiguity)
+        batches = [TaggedTokens(part.features(*lexicon), part.is_first, tagged) for part, tagged in zip(parts, tags)]
+        return cls(*lexicon, Chain.fit(batches, 1 + sum(map(len, vocabulary)) + SPACING_CLASSES))
 
     @classmethod
     def fit_spans(cls, annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityTagger:
@@ -256,7 +296,7 @@ class ToxicityTagger:
 
     def _tag_texts(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
         tokens = _Tokens.of(texts)
-        marginals, _ = self.chain.marginals(tokens.features(self.vocabulary), tokens.is_first)
+        marginals, _ = self.chain.marginals(tokens.features(self.vocabulary, self.is_ambiguous), tokens.is_first)
         scores = np.zeros(len(texts))
         scores[tokens.doc[tokens.is_first]] = np.maximum.reduceat(marginals, np.flatnonzero(tokens.is_first))
 
