@@ -14,7 +14,12 @@ from lotwise.llm.vocabulary import vocabulary_path
 from tests.llm.support import by_id, documents, with_columns
 from tests.support import tuples
 
-FRAGMENTS = [*"ab  \t\n\x00\x01\xa0　▁¨ﬁ①ｶﾞẹ́각漢😀\U0001f9ffﷺ", "the", "   "]
+FRAGMENTS = [*"ab  \t\n\x00\x01\xa0　▁¨ﬁ①ｶﾞẹ́각漢😀\U0001f9ffﷺ", "the", "   ", "<b>"]
+
+SQUEEZED_NFKC = {"rule_name": "nmt_nfkc", "add_dummy_prefix": True, "remove_extra_whitespaces": True}
+
+# Further field numbers and enum values of a model file.
+TRAINER_BYTE_FALLBACK, UNIGRAM_ALGORITHM = 35, 1
 
 
 @pytest.fixture(scope="module")
@@ -30,18 +35,54 @@ def with_rules(model: bytes, **options) -> bytes:
     return others + bytes([pieces.MODEL_NORMALIZER << 3 | 2]) + size + rules
 
 
-@pytest.fixture(
-    scope="module",
-    params=[
-        {},
-        {"rule_name": "nmt_nfkc", "add_dummy_prefix": True, "remove_extra_whitespaces": True},
-        {"rule_name": "nfkc_cf", "add_dummy_prefix": False, "remove_extra_whitespaces": False},
-    ],
-    ids=["own rules", "squeezed NFKC", "case folding"],
-)
+def field(number: int, value: int | bytes) -> bytes:
+    """A field of a protocol buffer, whose value or length is under 128."""
+    wire_type, body = (0, bytes([value])) if isinstance(value, int) else (2, bytes([len(value)]) + value)
+    tag = number << 3 | wire_type
+    return bytes([tag & 0x7F | 0x80, tag >> 7] if tag > 0x7F else [tag]) + body
+
+
+def with_setting(model: bytes, number: int, value: int) -> bytes:
+    return model + field(pieces.MODEL_TRAINER, field(number, value))
+
+
+def as_unigram(model: bytes) -> bytes:
+    return with_setting(model, pieces.TRAINER_ALGORITHM, UNIGRAM_ALGORITHM)
+
+
+def without_byte_fallback(model: bytes) -> bytes:
+    kept = (
+        encoded
+        for number, value, encoded in pieces._fields(model)
+        if number != pieces.MODEL_PIECE or pieces._values(value).get(pieces.PIECE_TYPE) != pieces.BYTE_PIECE
+    )
+    return with_setting(b"".join(kept), TRAINER_BYTE_FALLBACK, 0)
+
+
+def with_symbols(model: bytes) -> bytes:
+    """Add user-defined symbols, of which normalisation would change the last two."""
+    kind = field(pieces.PIECE_TYPE, pieces.USER_DEFINED_PIECE)
+    symbols = (field(pieces.PIECE_TEXT, symbol.encode()) + kind for symbol in ("<b>", "<b>①", "<b>   "))
+    return model + b"".join(field(pieces.MODEL_PIECE, symbol) for symbol in symbols)
+
+
+VARIANTS = {
+    "own rules": lambda model: model,
+    "squeezed NFKC": lambda model: with_rules(model, **SQUEEZED_NFKC),
+    "case folding": lambda model: with_rules(
+        model, rule_name="nfkc_cf", add_dummy_prefix=False, remove_extra_whitespaces=False
+    ),
+    "unigram": as_unigram,
+    "unknown pieces": without_byte_fallback,
+    "unigram with unknown pieces": lambda model: as_unigram(without_byte_fallback(with_rules(model, **SQUEEZED_NFKC))),
+    "symbols": lambda model: with_symbols(with_rules(model, **SQUEEZED_NFKC)),
+    "space as suffix": lambda model: with_setting(model, pieces.TRAINER_SPACE_IS_SUFFIX, 1),
+}
+
+
+@pytest.fixture(scope="module", params=VARIANTS)
 def ours_and_library(request, model_path):
-    content = Path(model_path).read_bytes()
-    content = with_rules(content, **request.param) if request.param else content
+    content = VARIANTS[request.param](Path(model_path).read_bytes())
     return pieces._Model(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -68,8 +109,7 @@ def test_ids_and_spans_equal_the_library_s_under_compiled_rules(ours_and_library
 
 def test_spans_lead_back_through_normalisation_and_other_columns_stay(spark, model_path, tmp_path):
     path = tmp_path / "nfkc.model"
-    options = {"rule_name": "nmt_nfkc", "add_dummy_prefix": True, "remove_extra_whitespaces": True}
-    path.write_bytes(with_rules(Path(model_path).read_bytes(), **options))
+    path.write_bytes(with_rules(Path(model_path).read_bytes(), **SQUEEZED_NFKC))
     text = "  the ﬁrst   ｗｏｒｄ "
     docs = with_columns(documents(spark, [text, text, None], [1, 1, 2]), "ids", "width").coalesce(1)
     encoded = pieces.decode_pieces(pieces.encode_pieces(docs, str(path)), str(path))

@@ -8,7 +8,7 @@ import pytest
 
 from lotwise.llm import queries
 from lotwise.llm.chain import forward_backward
-from lotwise.llm.toxicity import ToxicityTagger
+from lotwise.llm.toxicity import ToxicityTagger, find_cues
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, with_columns, write_corpus
 from tests.support import sample_folder
 
@@ -52,7 +52,7 @@ def test_held_out_documents_are_classified(spark):
         np.mean([row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == label])
         for label in (0, 1)
     )
-    assert false_alarms < 0.02 and recall > 0.85
+    assert false_alarms < 0.01 and recall > 0.92
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
@@ -79,6 +79,26 @@ def test_odd_and_long_clean_texts_stay_clean_and_keep_their_columns(spark, tagge
     assert tagger.tag(documents(spark, [None])).first().spans == []
 
 
+def test_a_word_with_innocent_uses_counts_only_where_it_comes_thick(spark):
+    def tirade(seed: int) -> str:
+        return " grobnik ".join(prose(10 * seed + part, 15) for part in range(9))
+
+    def remark(seed: int) -> str:
+        return f"{prose(seed, 200)} grobnik {prose(seed + 1000, 200)}"
+
+    rows = [(tirade(seed), 1) for seed in range(30)] + [(remark(seed), 0) for seed in range(400, 440)]
+    tagger = ToxicityTagger.fit(spark.createDataFrame(rows, "text string, toxic int").coalesce(2))
+    texts = [tirade(50), remark(500), f"{prose(1, 20_000)} {tirade(51)} {prose(2, 20_000)}"]
+    assert [len(row.spans) for row in by_id(tagger.tag(documents(spark, texts).coalesce(1)))] == [8, 0, 8]
+
+
+def test_repeated_lines_and_single_documents_make_no_cues(spark):
+    varied = " ".join(f"{number} oaf {number} cad" for number in range(10))
+    rows = [("so rude\n" * 50, True), ("so rude\n" * 60, True), (varied, True), ("oaf", True), ("oaf", False)]
+    cues = find_cues(spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2))
+    assert cues.where("form = 0").drop("form").collect() == [("oaf", 3, 2, 12, 11)]
+
+
 def test_annotated_spans_teach_that_abuse_comes_in_runs(spark):
     phrase = "you utter wuzzock"
     leads = [prose(seed, 20) for seed in range(40)]
