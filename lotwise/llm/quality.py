@@ -2,7 +2,7 @@
 
 The likeness is the log-likelihood ratio of two multinomials over hashed word unigrams and bigrams, one
 counted on trusted documents and one on the raw corpus (Xie et al., 2023), divided by the number of n-grams.
-Fitting shuffles one row per bucket and task. Scoring shuffles nothing.
+Fitting shuffles hashes of texts and counts of buckets, but no text. Scoring shuffles nothing.
 
 Spark interprets a step that has a lambda, and compiles all others. So each lambda gets a step to itself.
 """
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import constant, restore, set_aside, settle, split_at_spaces
+from lotwise.plans.scratch import checkpoint
 
 SYMBOL = r"[#*$%&|<>]"
 
 # A stamp is the hash of a three-word window, with the window's place in its lowest bits.
 PLACE_BITS = 31
 
+# The copies of a text flood a table from this share of its rows, so there are at most 1 / FLOOD_SHARE floods.
+FLOOD_SHARE = 0.001
+
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -48,12 +52,22 @@ def _windows(array: str, width: int) -> list[Column]:
 
 
 def _ngram_rows(texts: DataFrame, n_buckets: int) -> DataFrame:
-    """The ``bucket`` of every unigram and bigram, beside whether its text is ``trusted``."""
+    """The ``bucket`` of every unigram and bigram, beside the ``copies`` of its text."""
     rows = settle(texts, tokens=_tokens(_spaced()))
     pairs = F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "follower")
     first, second = (_bucket(n_buckets, F.col(name)) for name in ("token", "follower"))
     buckets = F.array(first, F.when(F.isnotnull("follower"), _bucket(n_buckets, first, second)))
-    return rows.select("trusted", pairs).select("trusted", F.explode(buckets).alias("bucket")).dropna()
+    return rows.select("copies", pairs).select("copies", F.explode(buckets).alias("bucket")).dropna()
+
+
+def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
+    """The n-grams in each bucket. The copies in a flood share the weight of one text, which divides exactly."""
+    texts = set_aside(docs).select("text", F.xxhash64("text").alias("fingerprint"))
+    groups = texts.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    floods = checkpoint(groups.where(F.col("copies") >= max(2, FLOOD_SHARE * docs.count())))
+    weighted = texts.join(F.broadcast(floods), "fingerprint", "left").fillna({"copies": 1})
+    tallies = _ngram_rows(weighted, n_buckets).groupBy("bucket", "copies").count()
+    return dict(tallies.groupBy("bucket").agg(F.sum(F.expr("count div copies"))).collect())
 
 
 def _with_log_ratio(rows: DataFrame, log_ratios: tuple[float, ...]) -> DataFrame:
@@ -129,20 +143,17 @@ class QualityModel:
     def fit(cls, raw: DataFrame, trusted: DataFrame, n_buckets: int = 10_000, smoothing: float = 5.0) -> QualityModel:
         """Count every n-gram of both tables.
 
+        Equal texts that make up a thousandth of their table or more together weigh as one. Otherwise a much
+        copied text would look unlike trusted text by its own n-grams alone, and all its copies would be rejected.
+
         Each bucket gets ``smoothing`` made-up trusted n-grams, and as many raw ones in proportion, so a
         bucket with little evidence stays near 0. Without any trusted or any raw text, all of them are 0.
         """
-        texts = set_aside(raw).select("text", F.lit(False).alias("trusted"))
-        texts = texts.union(set_aside(trusted).select("text", F.lit(True)))
-        counts = (
-            _ngram_rows(texts, n_buckets)
-            .groupBy("bucket")
-            .agg(F.count_if("trusted").alias("n_trusted"), F.count_if(~F.col("trusted")).alias("n_raw"))
-            .collect()
-        )
-        all_trusted, all_raw = sum(row.n_trusted for row in counts), sum(row.n_raw for row in counts)
+        in_raw, in_trusted = _bucket_counts(raw, n_buckets), _bucket_counts(trusted, n_buckets)
+        all_raw, all_trusted = sum(in_raw.values()), sum(in_trusted.values())
         log_ratios = [0.0] * n_buckets
-        for bucket, n_trusted, n_raw in counts if all_raw else ():
+        for bucket in range(n_buckets) if all_raw else ():
+            n_raw, n_trusted = in_raw.get(bucket, 0), in_trusted.get(bucket, 0)
             log_ratios[bucket] = math.log((n_trusted + smoothing) / (n_raw * all_trusted / all_raw + smoothing))
         return cls(tuple(log_ratios))
 

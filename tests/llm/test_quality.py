@@ -55,6 +55,14 @@ def test_log_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     assert [row.log_ratio for row in scored] == pytest.approx(expected)
 
 
+def test_a_flood_of_copies_does_not_condemn_its_text(spark):
+    good = [prose(seed, 150) for seed in range(100)]
+    copied, trusted = prose(100, 150), documents(spark, good)
+    flooded = QualityModel.fit(documents(spark, [*good, *[copied] * 500, *good[:1] * 7]), trusted)
+    assert flooded == QualityModel.fit(documents(spark, [*good, copied]), trusted)
+    assert flooded.assess(documents(spark, [copied])).first().kept
+
+
 def test_documents_whose_labels_were_hidden_are_told_apart(spark, sample):
     labels = {row["doc_id"]: row["quality"] for row in stored(sample, "labels")}
     docs = spark.read.parquet(f"{sample}/documents.parquet")
