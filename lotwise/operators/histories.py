@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.readings import MIN_BASELINE, baselines, finite, with_names, z_score
 from lotwise.plans.joins import lookup
-from lotwise.plans.ordering import SLICE, running_totals, with_slices
+from lotwise.plans.ordering import SLICE, with_slices
 from lotwise.plans.scratch import checkpoint
 from lotwise.plans.series import smooth_slices, starting_levels, trailing_outliers
 
@@ -25,30 +25,54 @@ def _with_codes(findings: DataFrame, sensors: DataFrame) -> DataFrame:
     return lookup(findings, sensors.select("sensor_id", "sensor_code"), "sensor_id")
 
 
+def _joined_outages(pieces: DataFrame, group: list[str]) -> DataFrame:
+    """Join the pieces of a history up to each one that ``has_ended`` with a value.
+
+    They all have the same number of ended pieces before them, which makes that number their ``run_no``.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*TIME_ORDER)
+    marks = {
+        "run_no": F.count_if("has_ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        "follows_value": F.lag("has_ended", default=False).over(in_order),
+    }
+    return (
+        pieces.withColumns(marks)
+        .where("n_missing > 0 OR NOT follows_value")
+        .groupBy(*group, "run_no")
+        .agg(
+            *(F.min(F.struct(*TIME_ORDER))[name].alias(name) for name in TIME_ORDER),
+            F.max("end_time").alias("end_time"),
+            F.sum("n_missing").alias("n_missing"),
+            F.max("recovered_time").alias("recovered_time"),
+            F.bool_or("has_ended").alias("has_ended"),
+        )
+    )
+
+
 def outages(sensors: DataFrame, readings: DataFrame, min_missing: int = 3) -> DataFrame:
     """Runs of at least ``min_missing`` missing readings in a row, and when the sensor recovered.
 
-    The rows of a run and the value that ends it all have the same number of values before them,
-    which makes that number the run's id.
+    Runs are found within slices. Only the first and the last of each slice are then joined for each sensor.
     """
     missing, time = F.isnull("value"), F.col("measure_time")
-    in_slice = Window.partitionBy("sensor_id", SLICE).orderBy(*TIME_ORDER)
-    marked = _sliced_histories(readings).withColumn("may_end_run", F.isnull(F.lag("value").over(in_slice)))
-    runs = (
-        running_totals(marked, ["sensor_id"], TIME_ORDER, {"values": (~missing).cast("int")})
-        .where(missing | F.col("may_end_run"))
-        .groupBy("sensor_id", "values_before")
-        .agg(
-            F.min(F.struct(*TIME_ORDER))["lot_id"].alias("first_lot_id"),
-            F.min(time).alias("start_time"),
-            F.max(F.when(missing, time)).alias("end_time"),
-            F.count_if(missing).alias("n_missing"),
-            F.max(F.when(~missing, time)).alias("recovered_time"),
-        )
-        .where(F.col("n_missing") >= min_missing)
+    singles = _sliced_histories(readings).withColumns(
+        {
+            "end_time": F.when(missing, time),
+            "n_missing": missing.cast("int"),
+            "recovered_time": F.when(~missing, time),
+            "has_ended": ~missing,
+        }
     )
-    return _with_codes(runs, sensors).select(
-        "sensor_code", "first_lot_id", "start_time", "end_time", "n_missing", "recovered_time"
+    is_long, at_edge = F.col("n_missing") >= min_missing, (F.col("run_no") == 0) | ~F.col("has_ended")
+    runs = checkpoint(_joined_outages(singles, ["sensor_id", SLICE]).where(is_long | at_edge).drop(SLICE))
+    whole = _joined_outages(runs.where(at_edge), ["sensor_id"]).unionByName(runs.where(~at_edge))
+    return _with_codes(whole.where(is_long), sensors).select(
+        "sensor_code",
+        F.col("lot_id").alias("first_lot_id"),
+        time.alias("start_time"),
+        "end_time",
+        "n_missing",
+        "recovered_time",
     )
 
 

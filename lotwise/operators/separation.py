@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.moments import spread
 from lotwise.functions.rates import percent
 from lotwise.model import Model
 from lotwise.operators.readings import baselines, finite, with_names, with_verdicts, z_score
@@ -48,20 +47,26 @@ def class_separation(model: Model) -> DataFrame:
     far from zero the difference of two raw means would lose its digits.
     """
     judged = with_verdicts(finite(model.readings).select("lot_id", "sensor_id", "value"), model.lots)
-    failed, z = F.col("failed"), F.col("z")
-    shift = F.avg(F.when(failed, z)) - F.avg(F.when(~failed, z))
-    effects = (
-        lookup(judged, baselines(model.readings, min_values=2), "sensor_id", "left", like=model.readings)
+    ranked = ranked_values(judged, "sensor_id", model.readings)
+    passes, fails, z = F.col("passes"), F.col("fails"), F.col("z")
+
+    def mean(amount: Column, weight: Column) -> Column:
+        return F.try_divide(F.sum(weight * amount), F.sum(weight))
+
+    lots = passes + fails
+    variance = (mean(z * z, lots) - mean(z, lots) ** 2) * F.try_divide(F.sum(lots), F.sum(lots) - 1)
+    both_classes = (
+        lookup(ranked, baselines(model.readings, min_values=2), "sensor_id", "left", like=model.readings)
         .withColumn("z", z_score())
         .groupBy("sensor_id")
         .agg(
-            F.count_if(~failed).alias("n_pass"),
-            F.count_if(failed).alias("n_fail"),
-            F.try_divide(shift, spread(z)).alias("effect_size"),
+            F.sum(passes).alias("n_pass"),
+            F.sum(fails).alias("n_fail"),
+            F.try_divide(mean(z, fails) - mean(z, passes), F.sqrt(variance)).alias("effect_size"),
+            auc().alias("auc"),
         )
+        .where("n_pass > 0 AND n_fail > 0")
     )
-    areas = ranked_values(judged, "sensor_id", model.readings).groupBy("sensor_id").agg(auc().alias("auc"))
-    both_classes = effects.where((F.col("n_pass") > 0) & (F.col("n_fail") > 0)).join(areas, "sensor_id")
     return with_names(both_classes, model.sensors).select(
         "sensor_code", "n_pass", "n_fail", "effect_size", "auc"
     )
