@@ -9,7 +9,7 @@ import os.path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StringType, StructField, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
@@ -33,8 +33,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _variable_bytes(field: StructField) -> Column | None:
-    """What a text, or an array of numbers or of flat records, takes beyond its fixed slot."""
-    if isinstance(field.dataType, StringType):
+    """What a text, a byte string, or an array of numbers or of flat records, takes beyond its fixed slot."""
+    if isinstance(field.dataType, StringType | BinaryType):
         return F.octet_length(field.name)
     if isinstance(field.dataType, ArrayType):
         element = field.dataType.elementType

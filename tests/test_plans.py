@@ -128,3 +128,11 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_long_values_count_towards_the_broadcast_limit(spark, monkeypatch, kind):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    narrow, wide = (spark.range(100).withColumn("payload", F.lit("x" * size).cast(kind)) for size in (10, 1000))
+    assert joins.broadcast_if_small(narrow) is not narrow
+    assert joins.broadcast_if_small(wide) is wide
