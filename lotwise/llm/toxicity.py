@@ -4,6 +4,9 @@ The field learns from labelled tokens. Where only documents are labelled, the to
 words and beginnings of words that, counted over all labelled documents, occur almost only in toxic ones.
 A cue that clean documents use too is *ambiguous*. For such words the field also sees how densely cues stand
 around them, and so learns to tell a stray use from a tirade.
+
+Copies and near copies with one label count as one document. Otherwise the ordinary words of a much copied toxic
+text would be the strongest cues of all.
 """
 
 from __future__ import annotations
@@ -34,10 +37,14 @@ from lotwise.llm.batches import (
     text_slices,
 )
 from lotwise.llm.chain import Chain, TaggedTokens
+from lotwise.llm.jaccard import similarity_components
+from lotwise.plans.joins import lookup
+from lotwise.plans.scratch import checkpoint
 
 SAMPLE_BYTES = 16 * 1024 * 1024
 STEP_BYTES = 128 * 1024
 MAX_CUES = 100_000
+MIN_PRECISION = 0.75
 
 # A toxic document votes for so many of its strongest cues, if they have this share of the very strongest's support.
 VOTES_PER_DOCUMENT = 3
@@ -149,41 +156,77 @@ class _Tokens:
         return np.divmod(in_context[group_starts(in_context)] // n_before, n_texts)
 
 
+def _with_groups(labelled: DataFrame) -> DataFrame:
+    """Each labelled ``text`` with its label ``toxic``, a ``fingerprint`` of the two, and its ``group``.
+
+    That is the least fingerprint among its copies and near copies with the same label. It is null for a text that
+    is like no other.
+    """
+    rows = labelled.select("text", F.col("toxic").cast("boolean")).where("toxic IS NOT NULL")
+    rows = rows.withColumn("fingerprint", F.xxhash64("text").bitwiseAND(~1).bitwiseOR(F.col("toxic").cast("long")))
+    linked = similarity_components(rows.select(F.col("fingerprint").alias("doc_id"), "text"))
+    members = linked.where("component_size > 1").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    members = checkpoint(members.withColumn("label", F.col("doc_id").bitwiseAND(1)))
+    heads = members.groupBy("component_id", "label").agg(F.min("doc_id").alias("group"))
+    groups = lookup(members, heads, ["component_id", "label"]).select(F.col("doc_id").alias("fingerprint"), "group")
+    # Equal rows would get equal salts. Where they were read tells them apart.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    return lookup(rows, checkpoint(groups), "fingerprint", "left").drop("origin")
+
+
 def _count_cues(batches: Batches) -> Batches:
+    tallies = {"n_holders": "count", "all_uses": "sum", "most_uses": "max"}
     for batch in text_slices(batches):
-        tokens, is_toxic = _Tokens.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        tokens = _Tokens.of(batch["text"])
         word, user = tokens.uses()
         for form, spellings in enumerate(tokens.forms):
             cues = spellings.dictionary_encode()
             used = cues.indices.to_numpy().astype(np.int64)[word]
-            held = np.sort(used * len(batch) + user)
-            cue, doc = np.divmod(held[group_starts(held)], len(batch))
-            n_cues = len(cues.dictionary)
-            yield pa.record_batch(
-                {
-                    "form": np.full(n_cues, form, np.int32),
-                    "cue": cues.dictionary,
-                    "n_docs": np.bincount(cue, minlength=n_cues),
-                    "n_toxic": np.bincount(cue[is_toxic[doc]], minlength=n_cues),
-                    "n_uses": np.bincount(used, minlength=n_cues),
-                    "n_toxic_uses": np.bincount(used[is_toxic[user]], minlength=n_cues),
-                }
-            )
-
-
-def find_cues(labelled: DataFrame, min_precision: float = 0.75) -> DataFrame:
+            held, n_uses = np.unique(used * len(batch) + user, return_counts=True)
+            cue, doc = np.divmod(held, len(batch))
+            keys = {"cue": cue, "group": batch["group"].take(doc), "toxic": batch["toxic"].take(doc)}
+            grouped = pa.table(keys | {"uses": n_uses}).group_by(list(keys), use_threads=False)
+            for counts in grouped.aggregate([("uses", tally) for tally in tallies.values()]).to_batches():
+                yield pa.record_batch(
+                    {
+                        "form": np.full(len(counts), form, np.int32),
+                        "cue": cues.dictionary.take(counts["cue"]),
+                        "group": counts["group"],
+                        "toxic": counts["toxic"],
+                        **{name: counts[f"uses_{tally}"] for name, tally in tallies.items()},
+                    }
+                )
+
+
+def _cues_of_groups(rows: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
+    schema = "form int, cue string, group long, toxic boolean, n_holders long, all_uses long, most_uses long"
+    counts = map_batches(rows.select("text", "group", "toxic"), _count_cues, schema)
+    is_alone, toxic = F.isnull("group"), F.col("toxic").cast("long")
+    by_group = counts.groupBy("form", "cue", "group", "toxic").agg(
+        F.when(is_alone, F.sum("n_holders")).otherwise(1).alias("docs"),
+        F.when(is_alone, F.sum("all_uses")).otherwise(F.max("most_uses")).alias("uses"),
+    )
+    totals = by_group.groupBy("form", "cue").agg(
+        F.sum("docs").alias("n_docs"),
+        F.sum(toxic * F.col("docs")).alias("n_toxic"),
+        F.sum("uses").alias("n_uses"),
+        F.sum(toxic * F.col("uses")).alias("n_toxic_uses"),
+    )
+    by_documents = F.col("n_toxic") >= min_precision * (F.col("n_docs") + 1)
+    by_uses = (F.col("n_toxic") > 1) & (F.col("n_toxic_uses") >= min_precision * (F.col("n_uses") + 2))
+    return totals.where(by_documents | by_uses)
+
+
+def find_cues(labelled: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
     """The words and beginnings (``form``, ``cue``) of whose documents, or uses, at least this share is ``toxic``.
 
     Each is charged one clean document and two clean uses more than it has, so that a cue needs several toxic
     ones (``n_toxic``, ``n_toxic_uses``). The uses of a single document make no cue.
+
+    Copies and near copies (see ``similarity_components``) with one label are a single document. It has the words
+    of them all, each with as many uses as in the member that uses it most.
     """
-    names = ("n_docs", "n_toxic", "n_uses", "n_toxic_uses")
-    schema = ", ".join(["form int, cue string", *(f"{name} long" for name in names)])
-    counts = map_batches(labelled.select("text", "toxic"), _count_cues, schema)
-    totals = counts.groupBy("form", "cue").agg(*(F.sum(name).alias(name) for name in names))
-    by_documents = F.col("n_toxic") >= min_precision * (F.col("n_docs") + 1)
-    by_uses = (F.col("n_toxic") > 1) & (F.col("n_toxic_uses") >= min_precision * (F.col("n_uses") + 2))
-    return totals.where(by_documents | by_uses)
+    return _cues_of_groups(_with_groups(labelled), min_precision)
 
 
 def _by_form(cues: pa.Table) -> list[pa.Array]:
@@ -214,7 +257,7 @@ def _fit_on_sample(
     """Run ``fit`` in a task on whole documents, drawn by a hash, with at most half of ``max_bytes`` in each class."""
     rows = labelled.withColumns({"size": F.octet_length("text"), "draw": F.xxhash64("text")})
     rows = rows.where(F.col("size").between(1, max_bytes // 2))
-    totals = dict(rows.groupBy("toxic").agg(F.sum("size")).collect())
+    totals = dict(rows.select("toxic", "draw", "size").distinct().groupBy("toxic").agg(F.sum("size")).collect())
     shares = [min(1.0, max_bytes / 2 / totals.get(toxic, 1)) for toxic in (True, False)]
     is_drawn = F.pmod("draw", F.lit(2**40)) / 2**40 < F.when(F.col("toxic"), shares[0]).otherwise(shares[1])
 
@@ -283,16 +326,20 @@ class ToxicityTagger:
         Cues are counted over all rows. The ``max_cues`` strongest label the tokens of a sample of at most
         ``sample_bytes``, on which the field is fitted. These bounds also bound the model. Rows whose text or label
         is null teach nothing. Without any cue, the tagger finds nothing toxic.
+
+        Copies and near copies with one label count once (see ``find_cues``), and one of them stands for the others
+        when the sample is drawn.
         """
-        rows = labelled.select("text", F.col("toxic").cast("boolean")).where("toxic IS NOT NULL")
-        cues = find_cues(rows).orderBy(F.desc("n_toxic"), "n_docs", "form", "cue").limit(max_cues).toArrow()
+        rows = _with_groups(labelled)
+        originals = rows.where("group IS NULL OR group = fingerprint").select("text", "toxic")
+        cues = _cues_of_groups(rows).orderBy(F.desc("n_toxic"), "n_docs", "form", "cue").limit(max_cues).toArrow()
 
         def fit(sample: list[pa.RecordBatch]) -> ToxicityTagger:
             parts = [_Tokens.of(batch["text"]) for batch in sample]
             is_toxic = [batch["toxic"].to_numpy(zero_copy_only=False) for batch in sample]
             return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues), cues)
 
-        return _fit_on_sample(rows, sample_bytes, fit)
+        return _fit_on_sample(originals, sample_bytes, fit)
 
     def _tag_texts(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
         tokens = _Tokens.of(texts)

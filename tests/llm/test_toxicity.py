@@ -99,6 +99,24 @@ def test_repeated_lines_and_single_documents_make_no_cues(spark):
     assert cues.where("form = 0").drop("form").collect() == [("oaf", 3, 2, 12, 11)]
 
 
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["copies", "near copies"])
+def test_a_toxic_text_in_a_third_of_the_rows_neither_hides_abuse_nor_taints_its_words(spark, ending):
+    rows = [(f"{abusive(seed)} alpha beta gamma", 1) for seed in range(30)]
+    rows += [(prose(seed, 60) + " alpha beta gamma" * (seed % 10 == 0), 0) for seed in range(100, 400)]
+    rows += [(rows[0][0] + ending.format(copy), 1) for copy in range(len(rows) // 2)]
+    tagger = ToxicityTagger.fit(spark.createDataFrame(rows, "text string, toxic int").coalesce(2))
+    tagged = by_id(tagger.tag(documents(spark, [*map(abusive, (60, 61, 62)), f"{prose(7, 60)} alpha beta gamma"])))
+    found = [[row.text[span.start : span.end] for span in row.spans] for row in tagged]
+    assert found == [*([insult] for insult in INSULTS), []]
+
+
+def test_near_copies_count_once_for_each_label_with_the_words_of_them_all(spark):
+    endings = [("oaf", True), ("oaf", True), ("oaf so oaf", True), ("cad", True), ("so", False)]
+    rows = [(f"{prose(seed, 100)} {ending}", toxic) for seed in range(3) for ending, toxic in endings]
+    cues = find_cues(spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2))
+    assert sorted(cues.where("form = 0").drop("form").collect()) == [("cad", 3, 3, 3, 3), ("oaf", 3, 3, 6, 6)]
+
+
 def test_annotated_spans_teach_that_abuse_comes_in_runs(spark):
     phrase = "you utter wuzzock"
     leads = [prose(seed, 20) for seed in range(40)]
