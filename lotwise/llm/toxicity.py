@@ -38,17 +38,17 @@ from lotwise.llm.batches import (
 )
 from lotwise.llm.chain import Chain, TaggedTokens
 from lotwise.llm.jaccard import similarity_components
-from lotwise.plans.joins import lookup
+from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.scratch import checkpoint
 
 SAMPLE_BYTES = 16 * 1024 * 1024
 STEP_BYTES = 128 * 1024
-MAX_CUES = 100_000
 MIN_PRECISION = 0.75
 
 # A toxic document votes for so many of its strongest cues, if they have this share of the very strongest's support.
 VOTES_PER_DOCUMENT = 3
 MIN_RELATIVE_SUPPORT = 0.3
+STRONGEST_FIRST = [("n_toxic", "descending"), ("n_docs", "ascending"), ("form", "ascending"), ("cue", "ascending")]
 
 # The forms of a word, as slices of its characters: all of it, and the beginnings that its inflections share.
 FORMS = ((0, None), (0, 4), (0, 5), (0, 6))
@@ -229,6 +229,19 @@ def find_cues(labelled: DataFrame, min_precision: float = MIN_PRECISION) -> Data
     return _cues_of_groups(_with_groups(labelled), min_precision)
 
 
+def _list_forms(batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        for form, spellings in enumerate(map(pc.unique, _Tokens.of(batch["text"]).forms)):
+            yield pa.record_batch({"form": np.full(len(spellings), form, np.int32), "cue": spellings})
+
+
+def _cues_in(sample: DataFrame, cues: DataFrame) -> pa.Table:
+    """All ``cues`` that a toxic text of the sample shows, from the strongest. No other can tag one of its tokens."""
+    forms = map_batches(sample.where("toxic").select("text"), _list_forms, "form int, cue string")
+    shown = cues.join(broadcast_if_small(checkpoint(forms.distinct())), ["form", "cue"], "left_semi")
+    return shown.toArrow().sort_by(STRONGEST_FIRST)
+
+
 def _by_form(cues: pa.Table) -> list[pa.Array]:
     return [cues["cue"].filter(pc.equal(cues["form"], form)).combine_chunks() for form in range(len(FORMS))]
 
@@ -251,27 +264,37 @@ def _tags_from_cues(parts: Sequence[_Tokens], is_toxic: Sequence[np.ndarray], cu
     return [is_elected[cue] for cue in strongest]
 
 
-def _fit_on_sample(
-    labelled: DataFrame, max_bytes: int, fit: Callable[[list[pa.RecordBatch]], ToxicityTagger]
-) -> ToxicityTagger:
-    """Run ``fit`` in a task on whole documents, drawn by a hash, with at most half of ``max_bytes`` in each class."""
+def _draw_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """One partition of whole documents, drawn by a hash, with at most half of ``max_bytes`` in each class."""
     rows = labelled.withColumns({"size": F.octet_length("text"), "draw": F.xxhash64("text")})
     rows = rows.where(F.col("size").between(1, max_bytes // 2))
     totals = dict(rows.select("toxic", "draw", "size").distinct().groupBy("toxic").agg(F.sum("size")).collect())
     shares = [min(1.0, max_bytes / 2 / totals.get(toxic, 1)) for toxic in (True, False)]
     is_drawn = F.pmod("draw", F.lit(2**40)) / 2**40 < F.when(F.col("toxic"), shares[0]).otherwise(shares[1])
 
-    def run(batches: Batches) -> Batches:
+    def trim(batches: Batches) -> Batches:
         if not (batches := list(batches)):
             return
         drawn = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("toxic", "ascending")])
         is_toxic, sizes = drawn["toxic"].to_numpy(), drawn["size"].to_numpy()
         so_far = np.where(is_toxic, np.cumsum(sizes * is_toxic), np.cumsum(sizes * ~is_toxic))
-        drawn = drawn.filter(so_far <= max_bytes // 2).combine_chunks()
-        yield pa.record_batch({"tagger": [pickle.dumps(fit(list(text_slices(drawn.to_batches(), STEP_BYTES))))]})
+        yield from drawn.filter(so_far <= max_bytes // 2).select(columns).to_batches()
 
+    columns = labelled.columns
     # Copies are drawn together, so they are merged before the sample is gathered.
-    fitted = map_batches(rows.where(is_drawn).distinct().repartition(1), run, "tagger binary").collect()
+    return checkpoint(map_batches(rows.where(is_drawn).distinct().repartition(1), trim, labelled.schema))
+
+
+def _fit_on_sample(sample: DataFrame, fit: Callable[[list[pa.RecordBatch]], ToxicityTagger]) -> ToxicityTagger:
+    """Run ``fit`` in the task that reads the sample."""
+
+    def run(batches: Batches) -> Batches:
+        if not (batches := list(batches)):
+            return
+        drawn = pa.Table.from_batches(batches).combine_chunks()
+        yield pa.record_batch({"tagger": [pickle.dumps(fit(list(text_slices(drawn.to_batches(), STEP_BYTES))))]})
+
+    fitted = map_batches(sample, run, "tagger binary").collect()
     return pickle.loads(fitted[0].tagger) if fitted else fit([])
 
 
@@ -317,14 +340,14 @@ class ToxicityTagger:
 
         spans = F.filter("spans", lambda span: span["start"] < span["end"])
         rows = annotated.select("text", spans.alias("spans"), (F.size(spans) > 0).alias("toxic"))
-        return _fit_on_sample(rows.where("spans IS NOT NULL"), sample_bytes, fit)
+        return _fit_on_sample(_draw_sample(rows.where("spans IS NOT NULL"), sample_bytes), fit)
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_cues: int = MAX_CUES) -> ToxicityTagger:
+    def fit(cls, labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityTagger:
         """Learn from rows with a ``text`` and a ``toxic`` label, 0 or 1.
 
-        Cues are counted over all rows. The ``max_cues`` strongest label the tokens of a sample of at most
-        ``sample_bytes``, on which the field is fitted. These bounds also bound the model. Rows whose text or label
+        Cues are counted over all rows. All that occur in a sample of at most ``sample_bytes`` serve to label its
+        tokens, on which the field is fitted. That bound also bounds the model. Rows whose text or label
         is null teach nothing. Without any cue, the tagger finds nothing toxic.
 
         Copies and near copies with one label count once (see ``find_cues``), and one of them stands for the others
@@ -332,14 +355,15 @@ class ToxicityTagger:
         """
         rows = _with_groups(labelled)
         originals = rows.where("group IS NULL OR group = fingerprint").select("text", "toxic")
-        cues = _cues_of_groups(rows).orderBy(F.desc("n_toxic"), "n_docs", "form", "cue").limit(max_cues).toArrow()
+        drawn = _draw_sample(originals, sample_bytes)
+        cues = _cues_in(drawn, _cues_of_groups(rows))
 
         def fit(sample: list[pa.RecordBatch]) -> ToxicityTagger:
             parts = [_Tokens.of(batch["text"]) for batch in sample]
             is_toxic = [batch["toxic"].to_numpy(zero_copy_only=False) for batch in sample]
             return cls._fit_tokens(parts, _tags_from_cues(parts, is_toxic, cues), cues)
 
-        return _fit_on_sample(originals, sample_bytes, fit)
+        return _fit_on_sample(drawn, fit)
 
     def _tag_texts(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
         tokens = _Tokens.of(texts)

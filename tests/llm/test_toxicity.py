@@ -133,3 +133,14 @@ def test_annotated_spans_teach_that_abuse_comes_in_runs(spark):
 def test_odd_labels_and_no_documents_are_no_error(spark, corpus_dir, texts, empty_corpus):
     assert queries.toxicity_scores(spark, corpus_dir).where("score BETWEEN 0 AND 1").count() == len(texts)
     assert queries.toxicity_scores(spark, empty_corpus).collect() == []
+
+
+def test_a_cue_is_learned_however_many_stronger_ones_lie_outside_the_sample(spark):
+    # Four forms of each word make 120,000 cues, in texts that are too long for the sample.
+    others = [f"{number:04x}" for number in range(30_000)]
+    rows = [(" ".join(np.random.default_rng(seed).permutation(others)), 1) for seed in range(11)]
+    rows += [(abusive(seed), 1) for seed in range(30)] + [(prose(seed, 60), 0) for seed in range(100, 400)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int").coalesce(2)
+    tagged = by_id(ToxicityTagger.fit(labelled, sample_bytes=250_000).tag(documents(spark, map(abusive, (60, 61, 62)))))
+    found = [[row.text[span.start : span.end] for span in row.spans] for row in tagged]
+    assert found == [[insult] for insult in INSULTS]
