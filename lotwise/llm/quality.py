@@ -2,7 +2,8 @@
 
 The likeness is the log-likelihood ratio of two multinomials over hashed word unigrams and bigrams, one
 counted on trusted documents and one on the raw corpus (Xie et al., 2023), divided by the number of n-grams.
-Fitting shuffles hashes of texts and counts of buckets, but no text. Scoring shuffles nothing.
+Fitting shuffles hashes of texts and counts of buckets, and the texts only once the hashes of the copied ones outgrow
+the broadcast limit. Scoring shuffles nothing.
 
 Spark interprets a step that has a lambda, and compiles all others. So each lambda gets a step to itself.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import constant, restore, set_aside, settle, split_at_spaces
+from lotwise.plans.joins import lookup
 from lotwise.plans.scratch import checkpoint
 
 SYMBOL = r"[#*$%&|<>]"
@@ -24,9 +26,6 @@ SYMBOL = r"[#*$%&|<>]"
 # A stamp is the hash of a three-word window, with the window's place in its lowest bits.
 PLACE_BITS = 31
 
-# The copies of a text flood a table from this share of its rows, so there are at most 1 / FLOOD_SHARE floods.
-FLOOD_SHARE = 0.001
-
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -61,11 +60,12 @@ def _ngram_rows(texts: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
-    """The n-grams in each bucket. The copies in a flood share the weight of one text, which divides exactly."""
+    """The n-grams in each bucket. The copies of a text share the weight of one, which divides exactly."""
     texts = set_aside(docs).select("text", F.xxhash64("text").alias("fingerprint"))
     groups = texts.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    floods = checkpoint(groups.where(F.col("copies") >= max(2, FLOOD_SHARE * docs.count())))
-    weighted = texts.join(F.broadcast(floods), "fingerprint", "left").fillna({"copies": 1})
+    # Equal rows would get equal salts. Where they were read tells them apart.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    weighted = lookup(texts, checkpoint(groups.where("copies > 1")), "fingerprint", "left").fillna({"copies": 1})
     tallies = _ngram_rows(weighted, n_buckets).groupBy("bucket", "copies").count()
     return dict(tallies.groupBy("bucket").agg(F.sum(F.expr("count div copies"))).collect())
 
@@ -143,8 +143,8 @@ class QualityModel:
     def fit(cls, raw: DataFrame, trusted: DataFrame, n_buckets: int = 10_000, smoothing: float = 5.0) -> QualityModel:
         """Count every n-gram of both tables.
 
-        Equal texts that make up a thousandth of their table or more together weigh as one. Otherwise a much
-        copied text would look unlike trusted text by its own n-grams alone, and all its copies would be rejected.
+        Equal texts in a table together weigh as one, whatever its size. Otherwise a much copied text would look
+        unlike trusted text by its own n-grams alone, and all its copies would be rejected.
 
         Each bucket gets ``smoothing`` made-up trusted n-grams, and as many raw ones in proportion, so a
         bucket with little evidence stays near 0. Without any trusted or any raw text, all of them are 0.

@@ -85,3 +85,13 @@ def test_other_columns_pass_through_and_no_trusted_text_rejects_nothing(spark):
 
 def test_no_documents_give_no_verdicts(spark, empty_corpus):
     assert queries.quality_verdicts(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_copies_weigh_as_one_however_small_their_share_of_the_table(spark, request, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    distinct = [f"{prose(seed, 5)} {seed}" for seed in range(5000)]
+    copies = [distinct[0], *[distinct[1]] * 2, *[distinct[2]] * 1000]
+    once = QualityModel.fit(documents(spark, distinct), documents(spark, distinct[:100]))
+    assert QualityModel.fit(documents(spark, distinct + copies), documents(spark, distinct[:100] + copies)) == once
