@@ -41,8 +41,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of at most 4,096 tokens."""
-    return corpus.plan_sequences(docs)
+    """One row for each piece of a document, with its token ``ids`` and its place in a sequence of at most 4,096.
+
+    ``packing.assemble_sequences`` makes one row of each sequence from these alone.
+    """
+    return corpus.fill_sequences(docs)
 
 
 STAGES = [

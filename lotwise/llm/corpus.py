@@ -45,3 +45,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityTagger:
 def plan_sequences(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 tokens."""
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT_ID, with_ids=False)
+
+
+def fill_sequences(docs: DataFrame) -> DataFrame:
+    """Like ``plan_sequences``, with the token ``ids`` of each piece."""
+    return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT_ID, with_ids=True)

@@ -34,7 +34,8 @@ from lotwise.llm.batches import (
 )
 from lotwise.llm.bins import best_fit_decreasing, improve_by_swaps
 from lotwise.llm.vocabulary import SPACE, VocabularyFile, WordCache, cuts_before_spaces
-from lotwise.plans.scratch import checkpoint
+from lotwise.plans.joins import broadcast_if_small
+from lotwise.plans.scratch import Workspace, checkpoint, scratch_path
 
 SEQUENCE_TOKENS = 4096
 PIECES_PER_GROUP = 50_000
@@ -182,8 +183,18 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size:
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True
 ) -> DataFrame:
-    """``cut_pieces``, then ``place_pieces``."""
-    return place_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity, with_ids), capacity)
+    """``cut_pieces``, then ``place_pieces``.
+
+    The ids of a whole group would take hundreds of MB in one task. So they wait in the shared folder while the
+    lengths are placed, and are then joined to their places.
+    """
+    pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, with_ids)
+    if not with_ids:
+        return place_pieces(pieces, capacity)
+    work = Workspace(docs.sparkSession, scratch_path(docs.sparkSession, "pieces"))
+    numbered = work.keep(pieces.withColumn("row", F.monotonically_increasing_id()))
+    places = work.keep(place_pieces(numbered.select("row", "length").orderBy("row"), capacity).drop("length"))
+    return numbered.join(broadcast_if_small(places), "row").drop("row")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

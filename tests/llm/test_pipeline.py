@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lotwise.llm import corpus
+from lotwise.llm.packing import assemble_sequences
+from lotwise.llm.vocabulary import vocabulary_path
 from lotwise.plans.scratch import Workspace
-from tests.llm.support import ODD_TEXTS, prose, with_columns, words, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, prose, with_columns, words, write_corpus
 from tests.support import tuples
 
 CLEAN = {doc_id: prose(doc_id, 150) for doc_id in range(200)} | {200: prose(200, 20_000)}
@@ -49,3 +53,20 @@ def test_each_stage_takes_out_just_what_was_planted_for_it(spark, planted, tmp_p
 
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_training_sequences_can_be_assembled_from_the_last_stage_alone(spark, request, planted, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    texts = [CLEAN[0], CLEAN[1], CLEAN[200], ""]
+    docs = documents(spark, texts)
+    packed = corpus_pipeline.pack_sequences(spark, docs, planted)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in texts]
+    for row in packed.orderBy("doc_id", "piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    tokenizer = Tokenizer.from_file(vocabulary_path(corpus.PACKING_VOCABULARY))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert found == [[*encoding.ids, corpus.END_OF_DOCUMENT_ID] for encoding in encoded]
+    assert tuples(packed.drop("ids")) == tuples(corpus.plan_sequences(docs))
