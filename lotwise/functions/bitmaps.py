@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def word_of(id_column: str) -> Column:
+def word_of(id_column: Column | str) -> Column:
     """Which run of 64 ids an id belongs to."""
     return F.shiftright(id_column, 6)
 

@@ -15,16 +15,18 @@ class UnknownCodeError(LookupError):
     """A reading names a lot or a sensor that is not stored."""
 
 
-def resolve_keys(feed: DataFrame, sensors: DataFrame, lots: DataFrame, strict: bool = False) -> DataFrame:
+def resolve_keys(
+    feed: DataFrame, sensors: DataFrame, lots: DataFrame, strict: bool = False, like: DataFrame | None = None
+) -> DataFrame:
     """Each reading message once, with NaN as null and with ``lot_id``, ``sensor_id`` and ``status``.
 
     An unknown code gives a null id and the status ``unknown_lot`` or ``unknown_sensor``; with
     ``strict`` it raises ``UnknownCodeError`` instead. A monitor lot that is measured again and again
-    makes ``lot_code`` a hot key, hence ``lookup``.
+    makes ``lot_code`` a hot key, hence ``lookup``. ``like`` is a cheaper DataFrame in which the same codes are hot.
     """
     messages = feed.distinct().withColumn("value", nan_to_null())
     for ids in (sensors.select("sensor_code", "sensor_id"), lots.select("lot_code", "lot_id")):
-        messages = lookup(messages, ids, ids.columns[0], "left", like=feed)
+        messages = lookup(messages, ids, ids.columns[0], "left", like=feed if like is None else like)
     status = F.when(F.isnull("lot_id"), "unknown_lot").when(F.isnull("sensor_id"), "unknown_sensor")
     resolved = messages.withColumn("status", status.otherwise(RESOLVED))
 

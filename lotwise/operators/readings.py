@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from lotwise.functions.moments import mean, spread
 from lotwise.functions.values import is_finite, passed
 from lotwise.model import Model
-from lotwise.plans.joins import broadcast_if_small, lookup, narrow_scan
+from lotwise.plans.joins import broadcast_if_small, even_join, lookup, narrow_scan
 from lotwise.plans.scratch import checkpoint
 
 MIN_BASELINE = 30
 
+# Whole lots are broadcast up to this share of the limit, which is about Spark's own threshold.
+WHOLE_LOTS_SHARE = 1 / 8
+
 
 def finite(readings: DataFrame) -> DataFrame:
     return readings.where(is_finite())
@@ -51,10 +54,12 @@ def with_names(per_sensor: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def by_code(model: Model) -> DataFrame:
     """Every reading with the code and verdict of its lot, and the code and step of its sensor."""
-    return (
-        lookup(model.readings, model.sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id")
-        .join(model.lots.select("lot_id", "lot_code", "pass_fail"), "lot_id")
-        .select("lot_code", "sensor_code", "process_step", "value", "measure_time", "pass_fail")
+    with_lots = even_join(
+        model.readings, model.lots.select("lot_id", "lot_code", "pass_fail"), "lot_id", WHOLE_LOTS_SHARE
+    )
+    sensors = model.sensors.select("sensor_id", "sensor_code", "process_step")
+    return lookup(with_lots, sensors, "sensor_id", like=model.readings).select(
+        "lot_code", "sensor_code", "process_step", "value", "measure_time", "pass_fail"
     )
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StringType, StructField, StructType
 
+from lotwise.functions.bitmaps import bit_of, word_of
+from lotwise.plans.sizing import deal_out
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
@@ -21,6 +24,11 @@ MAX_EXPANSION = 32
 MAX_LISTED_IDS = 10_000
 MAX_LISTED_RANGES = 64
 MAX_PAGE_RANGES = 160
+# Every range is tested on every row, which does not pay for a gap below this share of the range.
+MIN_GAP_SHARE = 1 / 16
+
+# So many words of a bitmap fit the broadcast limit. It is a prime, so that ids issued in strides use them all.
+SIEVE_WORDS = 2_097_143
 
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
@@ -75,6 +83,16 @@ def _literal(key: int | str) -> str:
     return f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else str(key)
 
 
+def _close_narrow_gaps(ranges: list[tuple]) -> list[tuple]:
+    closed = []
+    for low, high in sorted(ranges):
+        if closed and isinstance(low, int) and low - closed[-1][1] < MIN_GAP_SHARE * (high - low):
+            closed[-1] = (closed[-1][0], high)
+        else:
+            closed.append((low, high))
+    return closed
+
+
 def _key_ranges(keys: DataFrame) -> list[tuple]:
     """The least and the greatest key of each cluster: keys with one prefix, as long as leaves few clusters."""
     if isinstance(keys.schema[0].dataType, StringType):
@@ -83,7 +101,7 @@ def _key_ranges(keys: DataFrame) -> list[tuple]:
         prefixes = [F.shiftright(keys[0], bits) for bits in range(63, 0, -3)]
     counts = keys.agg(*map(F.approx_count_distinct, prefixes)).first()
     longest = [prefix for prefix, count in zip(prefixes, counts) if count <= MAX_LISTED_RANGES][-1]
-    return [row[1:] for row in keys.groupBy(longest).agg(F.min(keys[0]), F.max(keys[0])).collect()]
+    return _close_narrow_gaps([row[1:] for row in keys.groupBy(longest).agg(F.min(keys[0]), F.max(keys[0])).collect()])
 
 
 def _listed_ranges(keys: list) -> list[tuple]:
@@ -124,6 +142,54 @@ def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(key_filter(wanted, column))
 
 
+def _sieve_place(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[Column, Column] | None:
+    """The word and the bit that stand for a key, if both sides have ids or both have codes."""
+    kinds = [side.schema[column].dataType for side in (rows, wanted)]
+    if all(isinstance(kind, IntegralType) for kind in kinds):
+        number = f"bigint({column})"
+    elif all(kind == StringType() for kind in kinds):
+        number = f"xxhash64({column})"
+    else:
+        return None
+    return F.pmod(word_of(F.expr(number)), F.lit(SIEVE_WORDS)), bit_of(number)
+
+
+def _join_bitmap(rows: DataFrame, bitmap: DataFrame, word: Column, bit: Column, how: str) -> DataFrame:
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may be in ``wanted`` and those whose key is not.
+
+    The keys are folded into a bitmap that can be broadcast however many they are. A join must still decide.
+    """
+    if (place := _sieve_place(rows, wanted, column)) is None:
+        return rows, rows.limit(0)
+    word, bit = place
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return _join_bitmap(rows, bitmap, word, bit, "left_semi"), _join_bitmap(rows, bitmap, word, bit, "left_anti")
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join a ``table`` that matches a small part of ``rows``. If it is too large to broadcast, that part is shuffled.
+
+    ``how`` is inner, left, left_semi or left_anti. The part is found by the first of the ``keys``.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    candidates, others = sieve(rows, table, keys[0])
+    # Without a hint Spark may still broadcast the table, going by the size of its files.
+    joined = candidates.join(table.hint("merge"), keys, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def even_join(rows: DataFrame, table: DataFrame, key: str, share: float = 1.0) -> DataFrame:
+    """An inner join on an evenly spread key. Beyond a ``share`` of the broadcast limit it sorts in bounded tasks."""
+    if _is_small(table, share):
+        return rows.join(F.broadcast(table), key)
+    return deal_out(rows, rows.count(), key).join(table.hint("merge"), key)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.model import Model
-from lotwise.plans.joins import broadcast_if_small, key_filter
+from lotwise.plans.joins import broadcast_if_small, key_filter, narrow_scan, sieve, sparse_join
 from lotwise.plans.picking import union_all
 from lotwise.plans.scratch import checkpoint
-from lotwise.schema import MODEL_TABLES, Table
+from lotwise.schema import MODEL_TABLES, READINGS, Table
 from lotwise.sources.filesystem import Folder, list_files
 from lotwise.sources.tables import read_parquet, table_path
 
@@ -29,6 +29,11 @@ STREAM_MARK = "stream:"
 # Looking up a key in an ordered table reads about one page of each layer.
 ORDERED_PAGES = {"parquet.page.row.count.limit": "100"}
 
+# The readings are nearly all of a warehouse's bytes, and scattered changes rewrite every file of them.
+COMPRESSION = {READINGS: "zstd"}
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -55,10 +60,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return bool(self.paths.get(table.name))
 
-    def _top_rows(self, table: Table, paths: Sequence[str], condition: Column | None = None) -> DataFrame:
-        """For each key that meets the ``condition``, its rows in the newest of these layers that has any."""
+    def _top_rows(self, table: Table, paths: Sequence[str], narrow: Narrowing | None = None) -> DataFrame:
+        """For each key that ``narrow`` keeps, its rows in the newest of these layers that has any."""
         rows = read_parquet(self.spark, _with_layer(table), *paths)
-        rows = rows if condition is None else rows.where(condition)
+        rows = rows if narrow is None else narrow(rows)
         if len(paths) > 1:
             rank = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("layer")))
             rows = rows.withColumn("layer", rank).where("layer = 1")
@@ -74,6 +79,16 @@ class Snapshot:
         oldest = read_parquet(self.spark, table, paths[0])
         return recent.unionByName(oldest.join(replaced, list(table.key), "left_anti"))
 
+    def _around(self, table: Table, keys: DataFrame, sieved: bool) -> DataFrame:
+        column = keys.columns[0]
+        in_ranges = key_filter(keys, column, is_ordered=column == table.ordered_by)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows.where(in_ranges)
+            return sieve(rows, keys, column)[0] if sieved else rows
+
+        return self._top_rows(table, self.paths[table.name], narrow) if table.layered else narrow(self.read(table))
+
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows that have one of the ``keys``.
 
@@ -81,9 +96,14 @@ class Snapshot:
         """
         if not self.has(table):
             return self.read(table)
-        near = key_filter(keys, keys.columns[0], is_ordered=keys.columns[0] == table.ordered_by)
-        rows = self._top_rows(table, self.paths[table.name], near) if table.layered else self.read(table).where(near)
-        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*table.columns)
+        rows = self._around(table, keys, sieved=False)
+        return sparse_join(rows, keys, keys.columns, "left_semi").select(*table.columns)
+
+    def candidates(self, table: Table, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` has a value in ``wanted``, and maybe others: ``find`` for a caller that joins."""
+        if not self.has(table):
+            return self.read(table)
+        return self._around(table, checkpoint(wanted.select(column).distinct()), sieved=True)
 
     def files(self, table: Table) -> DataFrame:
         """The ``file`` and ``length`` of each file of a table that has been written. None is opened."""
@@ -134,7 +154,7 @@ class Draft(Snapshot):
             ranges = checkpoint(rows).repartitionByRange(table.ordered_by, F.xxhash64(*table.columns))
             ranges.sortWithinPartitions(table.ordered_by).write.options(**ORDERED_PAGES).parquet(path)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION.get(table))
         return path
 
     def clear(self) -> None:
@@ -191,7 +211,7 @@ class Draft(Snapshot):
         """The files with a row that matches any of the keys, found by scanning only key columns around them."""
         located = self.read(table).withColumn("file", F.col("_metadata.file_path"))
         return union_all(
-            located.where(key_filter(keys, keys.columns[0])).join(keys, keys.columns, "left_semi").select("file")
+            sparse_join(narrow_scan(located, keys, keys.columns[0]), keys, keys.columns, "left_semi").select("file")
             for keys in key_sets
         )
 
@@ -199,25 +219,33 @@ class Draft(Snapshot):
         """Drop the rows that match a row of any key set on all of that set's columns."""
         if not self.has(table):
             return
-        hinted = [broadcast_if_small(keys) for keys in key_sets]
 
         def survivors(rows: DataFrame) -> DataFrame:
-            for keys in hinted:
-                rows = rows.join(keys, keys.columns, "left_anti")
+            for keys in key_sets:
+                rows = sparse_join(rows, keys, keys.columns, "left_anti")
             return rows
 
-        self._rewrite(table, self._files_holding(table, *hinted), survivors)
+        self._rewrite(table, self._files_holding(table, *key_sets), survivors)
 
     def update(self, table: Table, changes: DataFrame, on: str) -> None:
         """Copy the other columns of ``changes``, which has each ``on`` once, into the matching rows."""
-        if not self.has(table):
+        self.update_all(table, {on: changes})
+
+    def update_all(self, table: Table, updates: Mapping[str, DataFrame]) -> None:
+        """An ``update`` on each of the named columns in turn, for which every file is rewritten at most once."""
+        if not self.has(table) or not updates:
             return
-        fields = [name for name in changes.columns if name != on]
-        hinted = broadcast_if_small(changes).select(on, F.struct(*fields).alias("new"))
-        new = F.col("new")
-        values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in fields}
-        files = self._files_holding(table, hinted.select(on))
-        self._rewrite(table, files, lambda rows: rows.join(hinted, on, "left").withColumns(values))
+
+        def updated(rows: DataFrame) -> DataFrame:
+            for on, changes in updates.items():
+                new = {name: f"_new_{name}" for name in changes.columns if name != on}
+                marked = changes.withColumnsRenamed(new).withColumn("_matched", F.lit(True))
+                values = {name: F.when(F.col("_matched"), F.col(new[name])).otherwise(F.col(name)) for name in new}
+                rows = sparse_join(rows, marked, [on], "left").withColumns(values).select(*table.columns)
+            return rows
+
+        files = self._files_holding(table, *(changes.select(on) for on, changes in updates.items()))
+        self._rewrite(table, files, updated)
 
     def compact(self, table: Table) -> None:
         """Gather the small files or the layers that many changes leave behind, without changing a row.

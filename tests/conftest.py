@@ -68,3 +68,9 @@ def no_broadcasts(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Plan as if a few thousand rows were too many for one task."""
+    monkeypatch.setattr("lotwise.plans.sizing.ROWS_PER_TASK", 900)

@@ -142,3 +142,13 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
         if "Task Metrics" in event:
             by_stage[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
     counts += by_stage.values()
+
+
+def task_figures(events: list[bytes], kind: str, name: str) -> list[int]:
+    """One metric of every task in an ``event_log``."""
+    return [event["Task Metrics"][kind][name] for event in map(json.loads, events) if "Task Metrics" in event]
+
+
+def shuffled_rows(events: list[bytes]) -> list[int]:
+    """How many rows each task in an ``event_log`` got from shuffles."""
+    return task_figures(events, "Shuffle Read Metrics", "Total Records Read")
