@@ -17,7 +17,7 @@ from lotwise.model import Feeds
 from lotwise.operators.checks import any_of, first_breach
 from lotwise.operators.keys import RESOLVED, resolve_keys
 from lotwise.plans.concurrency import side_by_side
-from lotwise.plans.joins import broadcast_if_small
+from lotwise.plans.joins import broadcast_if_small, sparse_join
 from lotwise.plans.ordering import assign_ids
 from lotwise.plans.picking import latest_messages, union_all
 from lotwise.plans.scratch import Workspace, new_workspace
@@ -174,10 +174,11 @@ def upsert_lots(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
 def upsert_readings(warehouse: Warehouse, feed: DataFrame) -> Snapshot:
     """Add late measurements and apply repeated ones, for lots and sensors that are stored."""
     draft = warehouse.draft()
-    sensors, lots, _ = draft.model()
-    judged = resolve_keys(feed, sensors, lots).withColumn("reason", F.nullif("status", F.lit(RESOLVED)))
     with new_workspace(warehouse.spark) as workspace:
-        _merge_readings(draft, workspace, _sift(draft, workspace, READINGS, workspace.keep(judged)), lots, {})
+        lots = _named_lots(draft, workspace, feed)
+        resolved = resolve_keys(feed, draft.read(SENSORS), lots)
+        judged = workspace.keep(resolved.withColumn("reason", F.nullif("status", F.lit(RESOLVED))).drop("status"))
+        _merge_readings(draft, workspace, _sift(draft, workspace, READINGS, judged), lots, {})
     return draft.publish()
 
 
@@ -215,5 +216,5 @@ def merge_feeds(warehouse: Warehouse, feeds: Feeds) -> Snapshot:
 
 def with_actions(snapshot: Snapshot, table: Table) -> DataFrame:
     """The table, with what its last merge did to each row: inserted, updated or unchanged."""
-    changes = broadcast_if_small(snapshot.read(CHANGE_LOGS[table]))
-    return snapshot.read(table).join(changes, table.id, "left").fillna({"action": "unchanged"})
+    logged = sparse_join(snapshot.read(table), snapshot.read(CHANGE_LOGS[table]), [table.id], "left")
+    return logged.fillna({"action": "unchanged"})
