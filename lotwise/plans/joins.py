@@ -197,32 +197,52 @@ def lookup(
     how: str = "inner",
     like: DataFrame | None = None,
     share: float = 1.0,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` that has one row per key.
 
     ``how`` is any join that preserves only the left side: inner, left, left_semi or left_anti.
     ``like`` is a cheaper DataFrame in which the same keys are hot. A job that looks up many
-    tables in a row may allow each only a ``share`` of the broadcast limit.
+    tables in a row may allow each only a ``share`` of the broadcast limit. Given the number of
+    rows, ``n_rows``, a join that must shuffle sorts them in bounded tasks.
     """
     keys = [key] if isinstance(key, str) else key
     if _is_small(table, share):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, like)
+    return salted_join(rows, table, keys, how, like, n_rows)
+
+
+def _fingerprint(keys: list[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_shares(rows: DataFrame, keys: list[str]) -> dict[int, float]:
+    """The fingerprint of each hot key, with its share of a sample."""
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(_fingerprint(keys)).alias("key")).count()
+    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    return dict(shares.where(F.col("share") >= HOT_SHARE).collect())
+
+
+def hot_key_filter(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A condition, never null, that holds for the hot keys of ``rows``; none if no key is hot."""
+    hot = ", ".join(f"{key}L" for key in _hot_shares(rows, keys))
+    return F.expr(f"{_fingerprint(keys)} IN ({hot})") if hot else None
 
 
 def _salt_counts(rows: DataFrame, keys: list[str]) -> Column:
     """How many salts a row's key needs: one, or for a hot key a number in proportion to its share."""
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
-    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
     budget = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    hot = shares.where(F.col("share") >= HOT_SHARE).collect()
-    entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in hot)
-    return F.expr(f"coalesce(try_element_at(map({entries}), {fingerprint}), 1)" if hot else "1")
+    entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in _hot_shares(rows, keys).items())
+    return F.expr(f"coalesce(try_element_at(map({entries}), {_fingerprint(keys)}), 1)" if entries else "1")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """A shuffle join that scatters the rows of hot keys, null included, over all partitions.
 
@@ -232,4 +252,4 @@ def salted_join(
     salts = _salt_counts(rows if like is None else like, keys).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return deal_out(scattered, n_rows, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")

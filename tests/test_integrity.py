@@ -10,7 +10,8 @@ from lotwise import read_model
 from lotwise.operators import audit, keys
 from lotwise.queries.integrity import MODEL_AUDIT_SQL
 from lotwise.schema import LOTS, READING_FEED, READINGS, SENSORS
-from tests.support import assert_matches_sql, frame, tuples, write_folder
+from tests.regular import N_READINGS, regular_tables
+from tests.support import assert_matches_sql, event_log, frame, shuffled_rows, tuples, write_folder
 
 MONDAY, TUESDAY = datetime(2008, 1, 7), datetime(2008, 1, 8)
 
@@ -68,3 +69,12 @@ def test_strict_resolution_fails_on_any_unknown_code(spark, sample):
     assert keys.resolve_keys(feed.where("msg_id = 1"), sensors, lots, strict=True).count() == 1
     with pytest.raises(keys.UnknownCodeError, match="message 2 is unknown_sensor"):
         keys.resolve_keys(feed, sensors, lots, strict=True)
+
+
+def test_a_large_audit_finds_the_same_faults_in_small_tasks(spark, tmp_path, no_broadcasts, small_tasks):
+    tables = {table: rows + DAMAGED[table] for table, rows in regular_tables().items()}
+    tables[READINGS] += [(N_READINGS + n, 5, 100, 1.0, MONDAY) for n in range(N_READINGS // 2)]
+    folder = write_folder(tmp_path, tables)
+    with event_log(spark) as events:
+        assert_matches_sql(audit.audit(read_model(spark, folder)), folder, MODEL_AUDIT_SQL)
+    assert max(shuffled_rows(events)) < N_READINGS / 8
