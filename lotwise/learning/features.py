@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.operators.readings import baselines, finite, z_score
 from lotwise.plans.joins import lookup
+from lotwise.plans.sizing import deal_out
 
 MIN_COVERAGE = Fraction(5, 100)
 
@@ -46,10 +47,11 @@ class FeatureSpace:
 
     def _with_cells(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
         """Add ``cells``, the ``place`` and ``z`` of a lot's known features in order; null without any."""
+        known = lookup(finite(readings).select("lot_id", "sensor_id", "value"), self.sensors, "sensor_id")
         cells = (
-            lookup(finite(readings).select("lot_id", "sensor_id", "value"), self.sensors, "sensor_id")
+            deal_out(known.select("lot_id", "place", z_score().alias("z")), self.n_values, "lot_id")
             .groupBy("lot_id")
-            .agg(F.sort_array(F.collect_list(F.struct("place", z_score().alias("z")))).alias("cells"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "z"))).alias("cells"))
         )
         return lots.join(cells, "lot_id", "left")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.moments import mean, spread
 from lotwise.functions.values import is_finite, passed
 from lotwise.model import Model
-from lotwise.plans.joins import broadcast_if_small, even_join, lookup, narrow_scan
+from lotwise.plans.joins import broadcast_if_small, even_join, join_by_id, lookup, narrow_scan
 from lotwise.plans.scratch import checkpoint
 
 MIN_BASELINE = 30
@@ -30,7 +30,7 @@ def readings_of(lots: DataFrame, readings: DataFrame) -> DataFrame:
 
     Lot ids follow the load order, so the readings of other loads are mostly not even read.
     """
-    return narrow_scan(readings, lots, "lot_id").join(broadcast_if_small(lots), "lot_id")
+    return join_by_id(narrow_scan(readings, lots, "lot_id"), lots, "lot_id")
 
 
 def failing_lots(lots: DataFrame) -> DataFrame:

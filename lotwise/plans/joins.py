@@ -190,6 +190,19 @@ def even_join(rows: DataFrame, table: DataFrame, key: str, share: float = 1.0) -
     return deal_out(rows, rows.count(), key).join(table.hint("merge"), key)
 
 
+def join_by_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``even_join``, but a long list of nothing but unique ids is broadcast as an exact bitmap, if that is small."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key)
+    if table.columns == [key] and all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, table)):
+        word, bit = word_of(key), bit_of(key)
+        words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), F.count(key).alias("n_ids"))
+        bitmap = words.drop("n_ids")
+        if _is_small(bitmap) and words.where(F.col("n_ids") > F.bit_count("_bits")).isEmpty():
+            return _join_bitmap(rows, bitmap, word, bit, "left_semi").select(key, *rows.drop(key).columns)
+    return even_join(rows, table, key)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from lotwise import Model, read_model
 from lotwise.learning import patterns
+from lotwise.learning.features import FeatureSpace
 from lotwise.learning.risk import PENALTY, RiskModel
+from lotwise.operators.readings import readings_of
 from lotwise.queries import learning
 from lotwise.queries.shared import VALUES_CTE
 from lotwise.schema import LOTS, READINGS, SENSORS
-from tests.support import duck, frame, tuples
+from tests.regular import N_READINGS, regular_tables
+from tests.support import assert_same_frames, duck, event_log, frame, physical_plan, shuffled_rows, tuples, write_folder
 
 NOON = datetime(2008, 1, 1, 12)
 
@@ -147,3 +150,28 @@ def test_clusters_are_tight_and_lots_lie_nearest_their_own(spark, sample):
 def test_there_are_as_many_clusters_as_the_distinct_vectors_allow(spark, values, n_clusters):
     clusters = patterns.lot_clusters(*one_sensor(spark, values), max_starts=1)
     assert {row.cluster_id for row in clusters.collect()} == set(range(1, n_clusters + 1))
+
+
+def test_the_features_of_many_lots_are_gathered_in_small_tasks(spark, tmp_path, request):
+    _, lots, readings = read_model(spark, write_folder(tmp_path, regular_tables()))
+    space = FeatureSpace.of(lots, readings)
+
+    def features() -> dict:
+        vectors = space.sparse_vectors(lots, readings_of(lots.select("lot_id"), readings))
+        return dict(vectors.select("lot_id", "features").collect())
+
+    expected = features()
+    for fixture in ("no_broadcasts", "small_tasks"):
+        request.getfixturevalue(fixture)
+    with event_log(spark) as events:
+        assert features() == expected
+    assert max(shuffled_rows(events)) < N_READINGS / 8
+
+
+def test_lots_too_many_to_broadcast_pick_their_readings_by_a_bitmap(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("lotwise.plans.joins.BROADCAST_BYTES", 2_000)
+    readings = spark.range(4000).selectExpr("id", "nullif(id div 2 - 1000, 3) AS lot_id")
+    lots = spark.range(-900, 900, 3).selectExpr("nullif(id, 6) AS lot_id")
+    for chosen in (lots, lots.union(lots.where("lot_id = 9"))):
+        assert_same_frames(readings_of(chosen, readings), readings.join(chosen, "lot_id"))
+    assert "SortMergeJoin" not in physical_plan(readings_of(lots, readings))
