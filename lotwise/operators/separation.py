@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from lotwise.functions.rates import percent
 from lotwise.model import Model
 from lotwise.operators.readings import baselines, finite, with_names, with_verdicts, z_score
+from lotwise.plans.grouping import fold_hot_keys, merge_groups
 from lotwise.plans.joins import lookup
-from lotwise.plans.ordering import running_totals, with_slices
+from lotwise.plans.ordering import SLICE, running_totals, with_slices
+from lotwise.plans.sizing import deal_out, tasks_for
 
 
 def ranked_values(judged: DataFrame, group: str, like: DataFrame | None = None) -> DataFrame:
     """One row per ``group`` and distinct ``value``, with class counts at it, below it and in all.
 
-    The counts are ``passes`` and ``fails``, and the same with ``_before`` and ``_total``. Ties are
-    collapsed before the shuffle and the distinct values are sliced, so neither a stuck sensor nor a
+    The counts are ``passes`` and ``fails``, and the same with ``_before`` and ``_total``. Large ties are
+    collapsed before the shuffle and the values are sliced, so neither a stuck sensor nor a
     busy one lands in a single task.
     """
-    tallies = judged.groupBy(group, "value").agg(
-        F.count_if(~F.col("failed")).alias("passes"), F.count_if("failed").alias("fails")
-    )
-    sliced = with_slices(tallies, [group, "value"], judged if like is None else like)
-    return running_totals(sliced, [group], ["value"], {name: F.col(name) for name in ("passes", "fails")})
+    like = judged if like is None else like
+    key, sums, n_rows = [group, "value"], {"passes": F.sum, "fails": F.sum}, like.count()
+    classes = {"passes": ~F.col("failed"), "fails": F.col("failed")}
+    counted = judged.select(*key, *(F.when(test, 1).otherwise(0).alias(name) for name, test in classes.items()))
+    sliced = with_slices(fold_hot_keys(counted, key, sums, n_rows, like), key, like, tasks_for(n_rows))
+    tallies = merge_groups(deal_out(sliced, n_rows, group, SLICE), [*key, SLICE], sums)
+    return running_totals(tallies, [group], ["value"], {name: F.col(name) for name in sums})
 
 
 def auc() -> Column:
@@ -105,18 +109,17 @@ def fail_thresholds(model: Model) -> DataFrame:
     def product(left: str, right: str) -> Column:
         return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
-    candidate = F.struct(-F.abs("lead"), F.col("value").alias("threshold"), "lead", "fail_above", "pass_above")
+    counts = ("fail_above", "n_fail", "pass_above", "n_pass")
+    candidate = F.struct(-F.abs("lead"), F.col("value").alias("threshold"), "lead", *counts)
     best = (
         _ranked_readings(model)
         .withColumns({"fail_above": above("fails"), "pass_above": above("passes")})
         .withColumnsRenamed({"fails_total": "n_fail", "passes_total": "n_pass"})
         .where("n_fail > 0 AND n_pass > 0 AND fail_above + pass_above > 0")
         .withColumn("lead", product("fail_above", "n_pass") - product("pass_above", "n_fail"))
-        .groupBy("sensor_id", "n_fail", "n_pass")
+        .groupBy("sensor_id")
         .agg(F.min(candidate).alias("best"))
-        .select("sensor_id", "n_fail", "n_pass", "best.*")
+        .select("sensor_id", "best.*")
         .withColumn("fail_side", F.when(F.col("lead") >= 0, "above").otherwise("below"))
     )
-    return with_names(best, model.sensors).select(
-        "sensor_code", "threshold", "fail_side", "fail_above", "n_fail", "pass_above", "n_pass"
-    )
+    return with_names(best, model.sensors).select("sensor_code", "threshold", "fail_side", *counts)

@@ -28,14 +28,14 @@ SAMPLES_PER_SLICE = 4
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _cut_levels(keys: DataFrame) -> list[Column]:
+def _cut_levels(keys: DataFrame, n_tasks: int) -> list[Column]:
     """Quantiles of ``keys`` as the levels of a search tree: the median, the other quartiles, ...
 
     They come from a sample of a few keys per slice. The sample decides only how evenly the work is
     spread; any cuts give the same results.
     """
     n_rows = keys.count()
-    wanted = max(SLICES_PER_TASK * shuffle_partitions(keys), n_rows / ROWS_PER_SLICE)
+    wanted = max(SLICES_PER_TASK * max(shuffle_partitions(keys), n_tasks), n_rows / ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(wanted, MAX_SLICES, 1 + n_rows / SAMPLES_PER_SLICE)))
     fraction = min(1.0, SAMPLES_PER_SLICE * 2**depth / max(n_rows, 1))
     in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
@@ -49,16 +49,17 @@ def _cut_levels(keys: DataFrame) -> list[Column]:
     return levels
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, n_tasks: int = 1) -> DataFrame:
     """Add ``SLICE``, a number that never falls as ``keys`` rise. Equal keys share a slice.
 
     The cuts are literals in the plan, so every use of the result, and every retried task, agrees on
     them. ``like`` is a cheaper DataFrame with similarly spread keys from which to take the cuts.
+    There are enough slices to fill the shuffle partitions evenly, or ``n_tasks`` if those are more.
     """
     sliced = rows.withColumns({SLICE: F.lit(0), "_key": F.struct(*keys)})
     so_far, key = F.col(SLICE), F.col("_key")
     lower_half, upper_half = 2 * so_far, 2 * so_far + 1
-    for cuts in _cut_levels((rows if like is None else like).select(*keys)):
+    for cuts in _cut_levels((rows if like is None else like).select(*keys), n_tasks):
         sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, so_far) <= key, upper_half).otherwise(lower_half))
     # Behind a generator the number is opaque. Otherwise the optimizer, tracing a join key back to its
     # source, would expand all levels into one expression that triples with each of them.

@@ -15,9 +15,23 @@ from lotwise.operators import correlations, health, histories, separation, sketc
 from lotwise.operators.pair_sums import pair_sums
 from lotwise.operators.limits import robust_limits
 from lotwise.operators.readings import baselines, readings_of
+from lotwise.queries.failures import SENSOR_FAIL_THRESHOLDS_SQL
 from lotwise.queries.shared import VALUES_CTE
 from lotwise.schema import LOTS, READINGS, SENSORS
-from tests.support import assert_same_frames, assert_same_rows, duck, frame, physical_plan, scanned_rows, tuples
+from tests.regular import N_READINGS, regular_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_frames,
+    assert_same_rows,
+    duck,
+    event_log,
+    frame,
+    physical_plan,
+    scanned_rows,
+    shuffled_rows,
+    tuples,
+    write_folder,
+)
 
 NOON = datetime(2008, 1, 1, 12)
 
@@ -187,3 +201,10 @@ def test_robust_limits_scan_the_readings_at_most_three_times(spark, sample):
     with scanned_rows(spark) as counts:
         robust_limits(sensors, readings).collect()
     assert 0 < sum(count > readings.count() / 2 for count in counts if count > 10_000) <= 3
+
+
+def test_thresholds_of_many_values_are_found_in_small_tasks(spark, tmp_path, small_tasks):
+    folder = write_folder(tmp_path, regular_tables())
+    with event_log(spark) as events:
+        assert_matches_sql(separation.fail_thresholds(read_model(spark, folder)), folder, SENSOR_FAIL_THRESHOLDS_SQL)
+    assert max(shuffled_rows(events)) < N_READINGS / 8
