@@ -12,7 +12,8 @@ def lot_code(number: Column | str) -> Column:
 
 def lot_number(code: Column | str = "lot_code") -> Column:
     """The number in a code made of LOT and digits; null for any other code."""
-    return F.regexp_extract(code, r"\ALOT([0-9]+)\z", 1).try_cast("bigint")
+    # A cast that fails costs an exception, so the empty text of other codes is kept from it.
+    return F.nullif(F.regexp_extract(code, r"\ALOT([0-9]+)\z", 1), F.lit("")).try_cast("bigint")
 
 
 def sensor_code(position: Column | str) -> Column:

@@ -20,7 +20,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from lotwise.operators.readings import readings_of, with_verdicts
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import lookup
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, Table
-from lotwise.sources.tables import read_table, table_path
+from lotwise.sources.tables import read_parquet, read_table, table_path
 from lotwise.sources.warehouse import Draft, Snapshot
 
 SENSOR_GROUPS = 4
@@ -51,11 +53,16 @@ SORT_ORDERS = {
 
 
 def _write_clustered(table: Table, rows: DataFrame, path: str) -> str:
-    """The ranges end in a unique key, so a busy month or sensor is split among tasks like any other."""
+    """A busy month or sensor is split among tasks like any other.
+
+    Adaptive execution does that as it rebalances the readings. Ranges, which end in a unique key, cost another scan.
+    """
     folder_values = {"month": month_of(), "sensor_group": F.pmod("sensor_id", F.lit(SENSOR_GROUPS))}
     order = (*FOLDERS[table], *SORT_ORDERS[table])
     rows = table.conform(rows).withColumns({name: folder_values[name] for name in FOLDERS[table]})
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*FOLDERS[table]).parquet(path)
+    rebalances = table is READINGS and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    dealt = rows.hint("rebalance", *FOLDERS[table]) if rebalances else rows.repartitionByRange(*order)
+    dealt.sortWithinPartitions(*order).write.partitionBy(*FOLDERS[table]).parquet(path)
     return path
 
 
@@ -63,13 +70,15 @@ def _lot_months(readings: DataFrame) -> DataFrame:
     return readings.select("lot_id", month_of().alias("reading_month")).distinct()
 
 
-def _folder(table: Table, name: str) -> Column:
-    """The value that the folder of a row's file stands for, or null for a file outside the layout.
+def _files_of(rows: DataFrame) -> DataFrame:
+    """Each ``file`` that Spark has listed for a scan. A condition on ``_metadata`` would be tested for every row."""
+    return rows.sparkSession.createDataFrame(pa.table({"file": pa.array(rows.inputFiles(), pa.string())}))
 
-    Spark tests conditions on it while listing files, and opens none that fail.
-    """
+
+def _folder(table: Table, name: str) -> Column:
+    """The value that the folder of a ``file`` stands for, or null for a file outside the layout."""
     levels = "/".join(f"{level}=([^/]+)" for level in FOLDERS[table])
-    found = F.regexp_extract("_metadata.file_path", rf"/{levels}/[^/]+\z", 1 + FOLDERS[table].index(name))
+    found = F.regexp_extract("file", rf"/{levels}/[^/]+\z", 1 + FOLDERS[table].index(name))
     return found.try_cast("date" if name == "month" else "int")
 
 
@@ -84,9 +93,9 @@ def cluster_new_files(draft: Draft) -> None:
         return _write_clustered(table, rows, draft.new_path(table))
 
     def cluster(table: Table) -> None:
-        rows = draft.read(table)
-        loose = rows.where(_folder(table, "month").isNull()) if FOLDERS[table] else rows
-        draft.exchange(table, loose.select(F.col("_metadata.file_path").alias("file")), partial(write, table))
+        files = _files_of(draft.read(table))
+        loose = files.where(_folder(table, "month").isNull()) if FOLDERS[table] else files
+        draft.exchange(table, loose, partial(write, table))
 
     if stored := [table for table in MODEL_TABLES if draft.has(table)]:
         side_by_side(draft.spark, *(partial(cluster, table) for table in stored))
@@ -119,7 +128,11 @@ class ClusteredTables:
         return Model(*map(self._read, MODEL_TABLES))
 
     def _search(self, table: Table, in_folders: Column, condition: Column) -> DataFrame:
-        return self._read(table).where(F.coalesce(in_folders, F.lit(True)) & condition)
+        rows = self._read(table)
+        chosen = _files_of(rows).where(F.coalesce(in_folders, F.lit(True))).collect()
+        if len(chosen) < len(rows.inputFiles()):
+            rows = read_parquet(rows.sparkSession, table, *(unquote(row.file) for row in chosen))
+        return rows.where(condition)
 
     def between(self, table: Table, start: datetime | date | str, end: datetime | date | str) -> DataFrame:
         """The lots or readings measured from ``start`` up to, but not including, ``end``."""

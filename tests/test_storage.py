@@ -17,7 +17,8 @@ from lotwise.schema import LOTS, READINGS, SENSORS, WIDE_LINES
 from lotwise.sources import catalog, exports
 from lotwise.sources.layout import CLUSTERED_TABLES, ClusteredTables, cluster_new_files
 from tests.awkward import FIRST_LOT_ID, SKIPPED_TIME
-from tests.support import assert_same_frames, physical_plan, tuples, write_folder
+from tests.regular import N_LOTS, N_READINGS, regular_tables
+from tests.support import assert_same_frames, physical_plan, scanned_rows, tuples, write_folder
 
 
 def exported(file: Path) -> list[list[str]]:
@@ -163,3 +164,13 @@ def test_lookups_stay_complete_through_an_append_and_only_new_files_are_clustere
         for found, condition in lookups:
             assert_same_frames(found, readings.where(condition))
             assert 0 < files_scanned(found) < files_scanned(tables.model().readings) / 2
+
+
+def test_files_are_chosen_by_their_names_without_testing_every_reading(spark, tmp_path):
+    draft = Warehouse.copy_of(spark, write_folder(tmp_path / "in", regular_tables()), str(tmp_path / "a b [1]")).draft()
+    with scanned_rows(spark) as counts:
+        cluster_new_files(draft)
+    assert counts.count(N_READINGS) == 2
+    found = ClusteredTables.of_snapshot(draft.publish()).readings_of_sensor(100)
+    assert found.count() == N_LOTS
+    assert "regexp_extract" not in physical_plan(found)
