@@ -47,7 +47,8 @@ class FeatureSpace:
 
     def _with_cells(self, lots: DataFrame, readings: DataFrame) -> DataFrame:
         """Add ``cells``, the ``place`` and ``z`` of a lot's known features in order; null without any."""
-        known = lookup(finite(readings).select("lot_id", "sensor_id", "value"), self.sensors, "sensor_id")
+        values = finite(readings).select("lot_id", "sensor_id", "value")
+        known = lookup(values, self.sensors, "sensor_id", n_rows=self.n_values)
         cells = (
             deal_out(known.select("lot_id", "place", z_score().alias("z")), self.n_values, "lot_id")
             .groupBy("lot_id")
