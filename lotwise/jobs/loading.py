@@ -127,7 +127,8 @@ class Load:
             return {"last_id": 0, "last_number": 0}
         largest = {"last_id": F.max("lot_id"), "last_number": F.max(lot_number())}
         scan = base.read(LOTS).agg(*(F.zeroifnull(value).alias(name) for name, value in largest.items()))
-        return base.recall(LOTS) or scan.first().asDict()
+        noted = base.recall(LOTS)
+        return noted if noted.keys() == largest.keys() else scan.first().asDict()
 
     @cached_property
     def _lots(self) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +22,11 @@ def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     return found.select("_metadata.file_path", "length", "modificationTime").toDF("file", "length", "modified")
 
 
+def file_table(spark: SparkSession, addresses: Iterable[str]) -> DataFrame:
+    """Addresses that are already listed, as the column ``file``."""
+    return spark.createDataFrame(pa.table({"file": pa.array(addresses, pa.string())}))
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 

@@ -22,7 +22,6 @@ from datetime import date, datetime
 from functools import partial
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from lotwise.operators.readings import readings_of, with_verdicts
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import lookup
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, Table
+from lotwise.sources.filesystem import file_table
 from lotwise.sources.tables import read_parquet, read_table, table_path
 from lotwise.sources.warehouse import Draft, Snapshot
 
@@ -72,7 +72,7 @@ def _lot_months(readings: DataFrame) -> DataFrame:
 
 def _files_of(rows: DataFrame) -> DataFrame:
     """Each ``file`` that Spark has listed for a scan. A condition on ``_metadata`` would be tested for every row."""
-    return rows.sparkSession.createDataFrame(pa.table({"file": pa.array(rows.inputFiles(), pa.string())}))
+    return file_table(rows.sparkSession, rows.inputFiles())
 
 
 def _folder(table: Table, name: str) -> Column:

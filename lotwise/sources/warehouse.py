@@ -20,7 +20,7 @@ from lotwise.plans.joins import broadcast_if_small, key_filter, narrow_scan, sie
 from lotwise.plans.picking import union_all
 from lotwise.plans.scratch import checkpoint
 from lotwise.schema import MODEL_TABLES, READINGS, Table
-from lotwise.sources.filesystem import Folder, list_files
+from lotwise.sources.filesystem import Folder, file_table, list_files
 from lotwise.sources.tables import read_parquet, table_path
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -43,6 +43,29 @@ def _with_layer(table: Table) -> Table:
     return table.extended(table.name, layer="int")
 
 
+def _located(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _files_with(located: DataFrame, keys: DataFrame) -> DataFrame:
+    return sparse_join(located, keys, keys.columns, "left_semi").select("file")
+
+
+def _files_holding(scan: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """The files with a row that matches any of the keys, found by scanning only key columns around them."""
+    found = (_files_with(narrow_scan(_located(scan), keys, keys.columns[0]), keys) for keys in key_sets)
+    return union_all(found).distinct()
+
+
+def _split_files(addresses: Sequence[str], files: DataFrame) -> tuple[list[str], list[str]]:
+    """The addresses that ``files`` names, and the others."""
+    listed = {urlparse(row.file).path for row in files.collect()}
+    named, others = [], []
+    for address in addresses:
+        (named if urlparse(address).path in listed else others).append(address)
+    return named, others
+
+
 class Snapshot:
     """The tables as of one version; version 0 is the empty warehouse.
 
@@ -89,21 +112,27 @@ class Snapshot:
 
         return self._top_rows(table, self.paths[table.name], narrow) if table.layered else narrow(self.read(table))
 
-    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+    def find(self, table: Table, keys: DataFrame, near: DataFrame | None = None) -> DataFrame:
         """The table's rows that have one of the ``keys``.
 
         Their first column reaches the scan, so a table that is ordered by it is read only around them.
+        It is not read at all if the caller has kept their ``candidates``, and gives them as ``near``.
         """
         if not self.has(table):
             return self.read(table)
-        rows = self._around(table, keys, sieved=False)
+        rows = self._around(table, keys, sieved=False) if near is None else near
         return sparse_join(rows, keys, keys.columns, "left_semi").select(*table.columns)
 
-    def candidates(self, table: Table, wanted: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` has a value in ``wanted``, and maybe others: ``find`` for a caller that joins."""
+    def candidates(self, table: Table, wanted: DataFrame, column: str, located: bool = False) -> DataFrame:
+        """The rows whose ``column`` has a value in ``wanted``, and maybe others: ``find`` for a caller that joins.
+
+        This runs ``wanted`` several times, so checkpoint costly ones first. The stored rows of an unlayered table
+        can be ``located``: they then come with their ``file``.
+        """
         if not self.has(table):
             return self.read(table)
-        return self._around(table, checkpoint(wanted.select(column).distinct()), sieved=True)
+        rows = self._around(table, wanted.select(column), sieved=True)
+        return _located(rows) if located else rows
 
     def files(self, table: Table) -> DataFrame:
         """The ``file`` and ``length`` of each file of a table that has been written. None is opened."""
@@ -192,28 +221,32 @@ class Draft(Snapshot):
     def exchange(self, table: Table, files: DataFrame, write: Callable[[DataFrame], str]) -> None:
         """Replace the given files of an unlayered table by the path to which ``write`` puts their rows.
 
-        Their names are collected. That is never more than Spark itself holds to plan a scan of the table.
+        ``files`` names each once, and is collected. That is never more than Spark holds to plan a scan of the table.
         """
         if table.layered:
             raise ValueError(f"{table.name} is layered, and changes only by merges")
-        listed = {urlparse(row.file).path for row in files.distinct().collect()}
-        if not listed:
-            return
-        touched, untouched = [], []
-        for uri in self.read(table).inputFiles():
-            (touched if urlparse(uri).path in listed else untouched).append(unquote(uri))
-        self.paths[table.name] = [*untouched, write(read_parquet(self.spark, table, *touched))]
+        touched, untouched = _split_files(self.read(table).inputFiles(), files)
+        if touched:
+            written = write(read_parquet(self.spark, table, *map(unquote, touched)))
+            self.paths[table.name] = [*map(unquote, untouched), written]
 
     def _rewrite(self, table: Table, files: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self.exchange(table, files, lambda rows: self._write(table, change(rows)))
 
-    def _files_holding(self, table: Table, *key_sets: DataFrame) -> DataFrame:
-        """The files with a row that matches any of the keys, found by scanning only key columns around them."""
-        located = self.read(table).withColumn("file", F.col("_metadata.file_path"))
-        return union_all(
-            sparse_join(narrow_scan(located, keys, keys.columns[0]), keys, keys.columns, "left_semi").select("file")
-            for keys in key_sets
-        )
+    def _files_to_update(self, table: Table, key_sets: Sequence[DataFrame], near: DataFrame | None) -> DataFrame:
+        """``_files_holding``, without searching a file in which the rows ``near`` already show a match."""
+        scan = self.read(table)
+        shown, others = [], scan.inputFiles()
+        for keys in key_sets:
+            if near is not None and others:
+                found, others = _split_files(others, _files_with(near, keys).distinct())
+                shown += found
+        if not shown:
+            return _files_holding(scan, *key_sets)
+        files = file_table(self.spark, shown)
+        if others:
+            files = files.union(_files_holding(read_parquet(self.spark, table, *map(unquote, others)), *key_sets))
+        return files
 
     def delete(self, table: Table, *key_sets: DataFrame) -> None:
         """Drop the rows that match a row of any key set on all of that set's columns."""
@@ -225,14 +258,17 @@ class Draft(Snapshot):
                 rows = sparse_join(rows, keys, keys.columns, "left_anti")
             return rows
 
-        self._rewrite(table, self._files_holding(table, *key_sets), survivors)
+        self._rewrite(table, _files_holding(self.read(table), *key_sets), survivors)
 
     def update(self, table: Table, changes: DataFrame, on: str) -> None:
         """Copy the other columns of ``changes``, which has each ``on`` once, into the matching rows."""
         self.update_all(table, {on: changes})
 
-    def update_all(self, table: Table, updates: Mapping[str, DataFrame]) -> None:
-        """An ``update`` on each of the named columns in turn, for which every file is rewritten at most once."""
+    def update_all(self, table: Table, updates: Mapping[str, DataFrame], near: DataFrame | None = None) -> None:
+        """An ``update`` on each of the named columns in turn, for which every file is rewritten at most once.
+
+        ``near`` are located ``candidates`` that the caller has kept. They spare a search, and do not change the result.
+        """
         if not self.has(table) or not updates:
             return
 
@@ -244,7 +280,7 @@ class Draft(Snapshot):
                 rows = sparse_join(rows, marked, [on], "left").withColumns(values).select(*table.columns)
             return rows
 
-        files = self._files_holding(table, *(changes.select(on) for on, changes in updates.items()))
+        files = self._files_to_update(table, [changes.select(on) for on, changes in updates.items()], near)
         self._rewrite(table, files, updated)
 
     def compact(self, table: Table) -> None:
