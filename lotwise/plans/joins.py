@@ -229,11 +229,11 @@ def _fingerprint(keys: list[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hot_shares(rows: DataFrame, keys: list[str]) -> dict[int, float]:
-    """The fingerprint of each hot key, with its share of a sample."""
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(_fingerprint(keys)).alias("key")).count()
-    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    return dict(shares.where(F.col("share") >= HOT_SHARE).collect())
+def _hot_shares(rows: DataFrame, keys: list[str]) -> dict[int, tuple[float, int]]:
+    """The fingerprint of each hot key, with its share of a sample and its number of rows there."""
+    counts = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(_fingerprint(keys)).alias("key")).count()
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    return {key: (share, count) for key, count, share in shares.where(F.col("share") >= HOT_SHARE).collect()}
 
 
 def hot_key_filter(rows: DataFrame, keys: list[str]) -> Column | None:
@@ -243,9 +243,13 @@ def hot_key_filter(rows: DataFrame, keys: list[str]) -> Column | None:
 
 
 def _salt_counts(rows: DataFrame, keys: list[str]) -> Column:
-    """How many salts a row's key needs: one, or for a hot key a number in proportion to its share."""
+    """How many salts a row's key needs: one, or for a hot key a number in proportion to its share.
+
+    In a tiny sample every key has a large share, so none gets more salts than it has rows there.
+    """
     budget = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in _hot_shares(rows, keys).items())
+    hot = _hot_shares(rows, keys).items()
+    entries = ", ".join(f"{key}L, {min(math.ceil(share * budget), count)}" for key, (share, count) in hot)
     return F.expr(f"coalesce(try_element_at(map({entries}), {_fingerprint(keys)}), 1)" if entries else "1")
 
 

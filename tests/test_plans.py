@@ -16,7 +16,7 @@ from lotwise.plans import joins, ordering, scratch
 from lotwise.plans.components import connected_components
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.picking import top_per_group
-from tests.support import assert_same_frames, physical_plan, tuples
+from tests.support import assert_same_frames, event_log, physical_plan, shuffled_rows, tuples
 
 N_ROWS = 60_000
 
@@ -85,6 +85,13 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcasts, not
     assert largest_share(joined, F.spark_partition_id()) < 1 / 3
 
 
+def test_salted_join_copies_no_key_that_only_looks_hot_in_a_tiny_sample(spark, no_broadcasts):
+    rows, table = spark.range(500).toDF("key"), spark.range(500).selectExpr("id AS key", "id AS payload")
+    with event_log(spark) as events:
+        assert len(joins.salted_join(rows, table, ["key"]).collect()) == 500
+    assert sum(shuffled_rows(events)) < 1100
+
+
 def test_broadcast_depends_on_measured_bytes(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
 
