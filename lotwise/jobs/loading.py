@@ -15,7 +15,7 @@ from lotwise.functions.codes import lot_number
 from lotwise.functions.values import passed
 from lotwise.model import Model
 from lotwise.operators import reshaping
-from lotwise.operators.audit import IntegrityError, reconcile_counts, require_sound
+from lotwise.operators.audit import IntegrityError, Size, measure, reconcile_counts, require_sound
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.plans.picking import union_all
@@ -135,6 +135,18 @@ class Load:
         loadable = wide_csv.loadable_lines(self._judged, self.files)
         return self._workspace.keep(reshaping.new_lots(loadable, **self._last_lot))
 
+    @cached_property
+    def _sensor_ids(self) -> DataFrame:
+        """The ``sensor_id`` of each ``position``. Follows ``write_sensors``."""
+        positions = reshaping.default_sensors(self.files).select("position", "sensor_code")
+        stored = positions.join(self._draft.read(SENSORS), "sensor_code")
+        return self._workspace.keep(stored.select("position", "sensor_id"))
+
+    def _readings_size(self) -> Size:
+        """New lots and readings are numbered without gaps, so only the sensors' ids need measuring."""
+        n_cells, n_lots = self.expected[READINGS.name], self.expected[LOTS.name]
+        return Size(n_cells, {"id": n_cells, "lot_id": n_lots, **measure(self._sensor_ids, "sensor_id").spans})
+
     def write_quarantine(self) -> None:
         """Keep the unsound files line by line, each faulty line with its fault."""
         unsound = lookup(self._judged, self.files.where("NOT accepted").select("file_name"), "file_name", "left_semi")
@@ -161,11 +173,9 @@ class Load:
         task = F.expr(f"int(cells_before div {1 + n_cells // tasks})")
         numbered = self._lines.join(broadcast_if_small(self._lots), list(wide_csv.FILE_ORDER))
         lot_lines = numbered.repartitionById(tasks, task).sortWithinPartitions("lot_id")
-        positions = reshaping.default_sensors(self.files).select("position", "sensor_code")
-        sensor_ids = positions.join(self._draft.read(SENSORS), "sensor_code").select("position", "sensor_id")
 
         last_id = self._draft.last_id(READINGS)
-        readings = reshaping.unpivot_readings(lot_lines, sensor_ids, last_id)
+        readings = reshaping.unpivot_readings(lot_lines, self._sensor_ids, last_id)
         written = self._draft.append(READINGS, self._screen(readings) if self._screen else readings)
         self._draft.remember(READINGS, last_id=last_id + n_cells)
         return written
@@ -178,7 +188,7 @@ class Load:
         lots, readings, n_sensors, _ = side_by_side(
             spark, self.write_lots, self.write_readings, sensors.count, self.write_quarantine
         )
-        counts = require_sound(Model(self._draft.read(SENSORS), lots, readings))
+        counts = require_sound(Model(self._draft.read(SENSORS), lots, readings), {READINGS: self._readings_size()})
         if any(counts[table.name] != self.expected[table.name] for table in (LOTS, READINGS)):
             raise IntegrityError(f"wrote {counts}, but the files hold {self.expected}")
         return counts | {SENSORS.name: n_sensors}

@@ -61,6 +61,11 @@ def _measured_bytes(rows: DataFrame) -> int:
     return n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)) + sum(filter(None, variable))
 
 
+def fits_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    """Whether at most ``n_rows`` of numbers and times are within the broadcast limit. This does not run them."""
+    return n_rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)) <= BROADCAST_BYTES
+
+
 def _is_small(rows: DataFrame, share: float = 1.0) -> bool:
     """Check ``rows`` against a ``share`` of the broadcast limit, by running them unless they come from tiny files.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,7 @@ from lotwise.model import Model
 from lotwise.operators.readings import readings_of, with_verdicts
 from lotwise.plans.concurrency import side_by_side
 from lotwise.plans.joins import lookup
+from lotwise.plans.scratch import checkpoint
 from lotwise.schema import LOTS, MODEL_TABLES, READINGS, SENSORS, Table
 from lotwise.sources.filesystem import file_table
 from lotwise.sources.tables import read_parquet, read_table, table_path
@@ -113,8 +114,8 @@ class ClusteredTables:
 
     @classmethod
     def of_snapshot(cls, snapshot: Snapshot) -> ClusteredTables:
-        """A version of a warehouse that has been loaded."""
-        return cls(snapshot.read, snapshot.has(LOT_MONTHS))
+        """A version of a warehouse that has been loaded. Its files never change, so all lookups share one listing."""
+        return cls(cache(snapshot.read), snapshot.has(LOT_MONTHS))
 
     @classmethod
     def write(cls, model: Model, data_dir: str) -> ClusteredTables:
@@ -159,7 +160,7 @@ class ClusteredTables:
         return self._search(READINGS, month.isNull() | month.isin(months), is_lot)
 
     def readings_with_verdict(self, pass_fail: int) -> DataFrame:
-        lots = self._read(LOTS).where(F.col("pass_fail") == pass_fail).select("lot_id")
+        lots = checkpoint(self._read(LOTS).where(F.col("pass_fail") == pass_fail).select("lot_id"))
         return READINGS.conform(readings_of(lots, self._read(READINGS)))
 
 

@@ -26,6 +26,9 @@ from lotwise.sources.tables import read_parquet, table_path
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 STREAM_MARK = "stream:"
 
+# Among so many files, reading one in advance costs little beside a scan of all.
+MANY_FILES = 10
+
 # Looking up a key in an ordered table reads about one page of each layer.
 ORDERED_PAGES = {"parquet.page.row.count.limit": "100"}
 
@@ -156,7 +159,12 @@ class Snapshot:
             return 0
         if "last_id" in (facts := self.recall(table)):
             return facts["last_id"]
-        return self.read(table).agg(F.max(table.id)).first()[0] or 0
+        rows, largest = self.read(table), F.max(table.id)
+        if not table.layered and len(files := rows.inputFiles()) >= MANY_FILES:
+            # Any file's largest id lets Parquet skip the smaller ones. As ids rise, the last file's skips the most.
+            floor = read_parquet(self.spark, table, unquote(max(files))).agg(largest).first()[0]
+            rows = rows if floor is None else rows.where(F.col(table.id) >= floor)
+        return rows.agg(largest).first()[0] or 0
 
 
 class Draft(Snapshot):
