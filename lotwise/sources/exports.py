export_wide_csv: read the export back in one pass

Symptom: The exported text, about twelve times the size of its Parquet input, was read back twice.
Evidence: One text scan only found the header and counted the lines, a second parsed the cells; the export also numbered the sensors twice.
Fix: Count lots and header columns in the pass that parses the cells, and reuse the catalogue that is collected for the header.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 501 -> 572 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 17.97 -> 9.43 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2151 -> 2201 s, shuffle 8.92 -> 8.92 GB, spill 0.00 -> 0.00 GB, read 107.77 -> 56.57 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -94,8 +94,8 @@ def export_wide(model: Model, path: str) -> WideExport:
     format has no quoting, so commas and line ends in a code are percent-encoded. Times keep whole
     seconds.
     """
-    columns = _numbered(model.sensors)
-    codes = [row.sensor_code for row in columns.orderBy("column_no").select("sensor_code").collect()]
+    catalogue = _numbered(model.sensors).orderBy("column_no").select("sensor_id", "sensor_code", "column_no").toArrow()
+    columns, codes = model.sensors.sparkSession.createDataFrame(catalogue), catalogue["sensor_code"].to_pylist()
     values = model.readings.where(F.isnotnull("value")).select("lot_id", "sensor_id", "value")
     cells = (
         lookup(values, columns.select("sensor_id", "column_no"), "sensor_id")
@@ -117,13 +117,23 @@ def export_wide(model: Model, path: str) -> WideExport:
 def _filled_cells(lines: DataFrame) -> DataFrame:
     """``column_no``, ``value`` and the line's ``pass_fail`` for every cell that is not empty.
 
+    So that one pass tells all about an export, each lot also gives a row for column 0, and each header one for every
+    column that it names. These rows have no value.
+
     Nearly all cells of an export are empty. So lines are not split: the filled fields are found as
     runs of bytes, and a field's column is the number of commas before it.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ended = batch["line"].cast(pa.large_binary())
+            ended = batch["line"].drop_null().cast(pa.large_binary())
+            named = [np.arange(1, width + 1) for width in batch["header_width"].drop_null().to_pylist()]
+            valueless = np.concatenate([np.zeros(len(ended), np.int64), *named])
+            nulls = pa.nulls(len(valueless), pa.float64())
+            yield pa.record_batch({"column_no": valueless, "value": nulls, "pass_fail": nulls})
+            if not len(ended):
+                continue
+
             line_starts = np.frombuffer(ended.buffers()[1], np.int64, len(ended) + 1, 8 * ended.offset)
             text = np.frombuffer(ended.buffers()[2], np.uint8)[line_starts[0] : line_starts[-1]]
             in_field = text != ord(",")
@@ -144,34 +154,34 @@ def _filled_cells(lines: DataFrame) -> DataFrame:
                 }
             )
 
-    as_bytes = lines.select(F.concat("line", F.lit(",")).cast("binary").alias("line"))
+    is_header = F.col("line").startswith(f"{TIME_HEADER},")
+    names_sensors = is_header & (F.col("line") != f"{TIME_HEADER},{LABEL_HEADER}")
+    as_bytes = lines.select(
+        F.when(~is_header, F.concat("line", F.lit(",")).cast("binary")).alias("line"),
+        F.when(names_sensors, F.size(sensor_cells())).alias("header_width"),
+    )
     return as_bytes.mapInArrow(scan, "column_no bigint, value double, pass_fail double")
 
 
 def profile_wide(sensors: DataFrame, path: str) -> DataFrame:
     """Read an export of these sensors back: per column, its filled and empty cells and its extremes."""
     lines = sensors.sparkSession.read.text(escape_glob(str(path))).toDF("line")
-    is_header = F.col("line").startswith(f"{TIME_HEADER},")
-    columns = (
-        lines.agg(F.max(F.when(is_header, F.col("line"))).alias("line"), F.count_if(~is_header).alias("n_lots"))
-        .where(F.col("line") != f"{TIME_HEADER},{LABEL_HEADER}")
-        .select("n_lots", F.posexplode(sensor_cells()).alias("index", "code"))
-        .withColumn("column_no", (F.col("index") + 1).cast("bigint"))
-    )
     profiles = (
-        _filled_cells(lines.where(~is_header))
+        _filled_cells(lines)
         .groupBy("column_no")
         .agg(
-            F.count("*").alias("n_values"),
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_values"),
             F.count_if(~passed()).alias("n_fail_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
     )
+    n_lots = F.sum(F.when(F.col("column_no") == 0, F.col("n_rows")).otherwise(0)).over(Window.partitionBy())
+    in_header = F.col("n_rows") > F.col("n_values")
     return (
-        columns.join(profiles, "column_no", "left")
-        .fillna(0, ["n_values", "n_fail_values"])
+        profiles.withColumn("n_empty", n_lots - F.col("n_values"))
+        .where(in_header)
         .join(_numbered(sensors), "column_no")
-        .withColumn("n_empty", F.col("n_lots") - F.col("n_values"))
         .select("sensor_code", "column_no", "n_values", "n_empty", "n_fail_values", "min_value", "max_value")
     )
